@@ -109,8 +109,9 @@ entry AS (
 -- One row per beneficiary row and coded column.
 answer AS (
     SELECT b.id, b.gender_label, q.column_name, b.record ->> q.column_name AS code
-    FROM (SELECT id, gender_label, to_json(struct_pack(*COLUMNS('_id$|ethnicity|hold_gender'))) AS record FROM beneficiary) b,
-         question q
+    FROM (
+        SELECT id, gender_label, to_json(struct_pack(*COLUMNS('_id$|ethnicity|hold_gender'))) AS record FROM beneficiary
+    ) b, question q
 ),
 -- Beneficiary rows with the label of each coded column, once per combination of matching entries.
 labelled AS (

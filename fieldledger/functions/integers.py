@@ -1,15 +1,21 @@
-"""Ids, ages and sizes as 64-bit integers, by the rules of the source database."""
+"""Ids, ages and sizes as 64-bit integers, by the rules of the source database.
+
+Text is matched against a pattern before it is cast. Spark's cast alone would also strip control
+characters, and it builds an exception for each value it refuses, which makes bad text very slow.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TEXT = r"\A\s*[+-]?[0-9]+\s*\z"
+_ANY_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
+_LOOSE_SPELLING = r"\A\s*[+-]?0*[0-9]{1,19}\s*\z"
+_PLAIN_SPELLING = r"\A(?:-?[1-9][0-9]{0,18}|0)\z"
 _LONG_LIMIT = 2.0**63
 
 
 def looks_like_integer(text: Column) -> Column:
     """Whether ``text`` is ASCII digits with an optional sign and outer white space, of any size."""
-    return text.rlike(_INTEGER_TEXT)
+    return text.rlike(_ANY_INTEGER)
 
 
 def exact_integer(text: Column) -> Column:
@@ -17,18 +23,12 @@ def exact_integer(text: Column) -> Column:
 
     Comparing an id with this value equals comparing the id, cast to text, with ``text``.
     """
-    number = text.try_cast("bigint")
-    return F.when(number.cast("string") == text, number)
+    return F.when(text.rlike(_PLAIN_SPELLING), text.try_cast("bigint"))
 
 
 def to_integer(text: Column, *, strict: bool = False) -> Column:
-    """Read ``'7'``, ``'007'``, ``'+7'`` or ``' 7 '`` as 7; other text is null, or fails if strict.
-
-    Spark's cast alone would also strip control characters. The pattern that rules those out is
-    slow, so it only sees the few values that are not plainly spelt.
-    """
-    number = text.try_cast("bigint")
-    value = F.when((number.cast("string") == text) | looks_like_integer(text), number)
+    """Read ``'7'``, ``'007'``, ``'+7'`` or ``' 7 '`` as 7; other text is null, or fails if strict."""
+    value = F.when(text.rlike(_LOOSE_SPELLING), text.try_cast("bigint"))
     if not strict:
         return value
     failure = F.raise_error(F.concat(F.lit("not a 64-bit integer: "), text))

@@ -1,5 +1,7 @@
 """Free text: names, places, identifiers and word lists."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,14 @@ def folded(text: Column) -> Column:
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
 
 
-def words(text: Column) -> Column:
-    """The lower-cased pieces between blanks; none for null text."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), " "), "")
+def tagged_words(lists: Mapping[str, Column]) -> Column:
+    """The distinct lower-cased pieces between blanks, each behind the tag of its list; a null list has none."""
+
+    def tagged(tag: str, text: Column) -> Column:
+        return F.concat(F.lit(tag), F.replace(F.lower(text), F.lit(" "), F.lit(f" {tag}")))
+
+    pieces = F.split(F.concat_ws(" ", *(tagged(tag, text) for tag, text in lists.items())), " ")
+    return F.array_except(pieces, F.lit(["", *lists]))
 
 
 def identifier_digits(text: Column) -> Column:
@@ -39,6 +46,6 @@ def masked(text: Column, visible: int = 3) -> Column:
     return F.concat(F.repeat(F.lit("*"), size - shown), F.right(text, shown))
 
 
-def names_where(conditions: dict[str, Column]) -> Column:
+def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, joined by commas; empty text if none does."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

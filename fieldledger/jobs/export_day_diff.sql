@@ -7,7 +7,8 @@ WITH old_count AS (
 compared AS (
     SELECT activity_id, members_before, total_members AS members_after,
            activity_id IN (
-               SELECT id FROM ((FROM edited EXCEPT FROM project_activity) UNION ALL (FROM project_activity EXCEPT FROM edited))
+               SELECT id
+               FROM ((FROM edited EXCEPT FROM project_activity) UNION ALL (FROM project_activity EXCEPT FROM edited))
            ) AS rows_differ
     FROM counts
     LEFT JOIN old_count ON old_count.id = activity_id

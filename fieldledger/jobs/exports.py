@@ -19,7 +19,7 @@ from fieldledger.plans.reports.registers import attendance_register, shareable_b
 from fieldledger.programme import CLOSING_DATE
 from fieldledger.running import side_by_side
 from fieldledger.sinks.datasets import ExportOptions, dated, open_dataset, stored_dates, write_dataset
-from fieldledger.sinks.formats import CSV
+from fieldledger.sinks.formats import CSV, XLSX
 from fieldledger.sources import Source, SourceLike, open_source
 from fieldledger.workspace import fresh_folder
 
@@ -69,6 +69,20 @@ def beneficiary_report_export(
     return _export(beneficiary_report(spark, source), BENEFICIARY_TITLE, folder, day, options)
 
 
+def activity_workbook_export(
+    spark: SparkSession, source: SourceLike, folder: str | None = None, day: date = CLOSING_DATE
+) -> DataFrame:
+    """Export the activity report as spreadsheet workbooks, with even the longest form kept whole."""
+    return _export(activity_report(spark, source), ACTIVITY_TITLE, folder, day, ExportOptions(XLSX))
+
+
+def beneficiary_workbook_export(
+    spark: SparkSession, source: SourceLike, folder: str | None = None, day: date = CLOSING_DATE
+) -> DataFrame:
+    """Export the listing as spreadsheet workbooks, in which ids keep their zeros and no name is a formula."""
+    return _export(beneficiary_report(spark, source), BENEFICIARY_TITLE, folder, day, ExportOptions(XLSX))
+
+
 def named_report_export(
     spark: SparkSession,
     source: SourceLike,
@@ -129,7 +143,8 @@ def attendance_chunk_export(
 
     Rows without a readable activity id come first. Returns each stored chunk's offset and id range.
     """
-    rows = open_source(spark, source).table("project_members").withColumn("activity_id", to_integer(F.col("project_uid")))
+    rows = open_source(spark, source).table("project_members")
+    rows = rows.withColumn("activity_id", to_integer(F.col("project_uid")))
     numbered = with_position(rows, [F.desc_nulls_first("activity_id")], "row_no")
     chunked = numbered.withColumn("chunk_no", F.expr(f"row_no div {options.chunk_rows} + 1"))
     stored = _export(chunked.sortWithinPartitions("chunk_no", "row_no"), "Attendance", folder, day, options, "chunk_no")

@@ -58,10 +58,10 @@ class ActivityCounts:
 
     def add(self, new_pairs: DataFrame, **notes) -> None:
         """Count pairs of activity and member that are distinct and were never added before."""
-        gains = rollup_pairs(new_pairs, ["activity_id"], "member_id", self._members.read())
+        gains = rollup_pairs(new_pairs, ["activity_id"], "member_id", self._members.read_for(new_pairs))
         totals = add_to_stored(
             gains.withColumn("gained", F.col("total_members") > 0),
-            self.table.read_if_stored(),
+            self.table.read_for(new_pairs),
             ["activity_id"],
             MEMBER_COUNTS,
         )

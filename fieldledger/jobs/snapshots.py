@@ -25,7 +25,8 @@ def write_snapshot(source: Source, folder: str, day: date, options: ExportOption
 
 def open_snapshot(spark: SparkSession, path: str) -> Source:
     """The finished snapshot at ``path``, as a source for the reports."""
-    return FrameSource(spark, {relation: stored.read() for relation, stored in open_bundle(spark, path).datasets.items()})
+    datasets = open_bundle(spark, path).datasets
+    return FrameSource(spark, {relation: stored.read() for relation, stored in datasets.items()})
 
 
 def source_snapshot_extract(

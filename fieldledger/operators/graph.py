@@ -2,16 +2,21 @@
 
 A hub is anything that nodes have in common, such as a phone number or a group. The nodes of a hub
 are never paired up, so the work grows with the number of links and not with a hub's size squared.
+Every pass is stored in the shared folder, so a lost executor costs one pass at most.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.operators.graph_pieces import finish_search, offer_roots
 from fieldledger.operators.joins import spread_join
 from fieldledger.workspace import materialize, materialize_counted
 
+# Once a search has no more links than this left to cross, one task finishes it.
+LAST_LINKS = 100_000
+
 # How many finished levels of a search may pile up before they are stored as one table.
 _LEVELS_PER_TABLE = 32
 
@@ -19,17 +24,20 @@ _LEVELS_PER_TABLE = 32
 def connected_components(links: DataFrame, node: str, hub: str) -> DataFrame:
     """Give every node that shares a hub its ``component`` (the smallest node) and ``component_size``.
 
-    Each pass merges every node into the neighbour with the lowest hash. That shrinks the graph by a
-    constant factor whatever its shape, so even a long chain needs a logarithmic number of passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each pass merges every node into the first, in a random order, of the nodes that some task sees
+    it connected to. That shrinks the graph by a constant factor or more whatever its shape, so even
+    a long chain needs a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020).
     """
-    edges, edge_count = materialize_counted(_star_edges(_distinct_links(links, node, hub)))
+    edges, edge_count = materialize_counted(_star_edges(_named_links(links, node, hub)))
     merges = []
     while edge_count or not merges:
         merges.append(materialize(_choose_roots(edges, seed=len(merges))))
         edges, edge_count = materialize_counted(_contract(edges, merges[-1]))
 
-    roots = materialize(reduce(_follow_merge, reversed(merges)))
+    roots = merges.pop()
+    while merges:
+        roots = materialize(_follow_merge(merges.pop(), roots))
     summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return spread_join(roots, summary, "root").select(F.col("node").alias(node), "component", "component_size")
 
@@ -37,42 +45,29 @@ def connected_components(links: DataFrame, node: str, hub: str) -> DataFrame:
 def nearest_origin(links: DataFrame, node: str, hub: str, origins: DataFrame) -> DataFrame:
     """Give every node that can reach one of ``origins`` its ``hops`` and its smallest nearest ``origin``.
 
-    Nodes with a common hub are one hop apart. The search spreads from hub to hub, one level per
-    pass, and only over the nodes that have several hubs; all others are looked up once at the end.
+    Nodes with a common hub are one hop apart. The search spreads from hub to hub, and only over the
+    nodes that have several links; all others are looked up once at the end.
     """
-    links = _distinct_links(links, node, hub)
+    links = materialize(_named_links(links, node, hub))
     origins = origins.select(F.col(node).alias("node"))
     in_several = links.groupBy("node").count().where(F.col("count") > 1).select("node")
-    bridges = materialize(spread_join(links, in_several, "node", "semi"))
-
     first_level = spread_join(links, origins, "node", "semi").groupBy("hub").agg(F.min("node").alias("origin"))
-    hops = 1
-    frontier, size = materialize_counted(first_level.withColumn("hops", F.lit(hops)))
-    levels = [frontier]
-    while size:
-        hops += 1
-        # Links run both ways, so a step can only lead back into the last two levels.
-        visited = reduce(DataFrame.union, levels[-2:]).select("hub")
-        reached = _step(bridges, frontier).join(visited, "hub", "anti")
-        frontier, size = materialize_counted(reached.withColumn("hops", F.lit(hops)))
-        levels.append(frontier)
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels[:-2] = [materialize(reduce(DataFrame.union, levels[:-2]))]
+    hubs = _search(spread_join(links, in_several, "node", "semi"), first_level)
 
-    routes = spread_join(links, reduce(DataFrame.union, levels), "hub").select("node", "hops", "origin")
+    routes = spread_join(links, hubs, "hub").select("node", "hops", "origin")
     at_home = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
     best = routes.union(at_home).groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
     return best.select(F.col("node").alias(node), "best.*")
 
 
-def _distinct_links(links: DataFrame, node: str, hub: str) -> DataFrame:
-    return materialize(links.select(F.col(node).alias("node"), F.col(hub).alias("hub")).dropna().distinct())
+def _named_links(links: DataFrame, node: str, hub: str) -> DataFrame:
+    return links.select(F.col(node).alias("node"), F.col(hub).alias("hub")).dropna()
 
 
 def _star_edges(links: DataFrame) -> DataFrame:
     """Tie each node to the smallest node of each of its hubs."""
-    centres = links.groupBy("hub").agg(F.min("node").alias("a"), F.count("*").alias("nodes"))
-    shared = centres.where(F.col("nodes") > 1).drop("nodes")
+    centres = links.groupBy("hub").agg(F.min("node").alias("a"), F.count("*").alias("links"))
+    shared = centres.where(F.col("links") > 1).drop("links")
     return _simple_edges(spread_join(links.withColumnRenamed("node", "b"), shared, "hub"))
 
 
@@ -82,12 +77,9 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str):
-        return F.xxhash64(F.lit(seed), name)
-
-    lower_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("root"))
-    return offers.groupBy("node").agg(F.min_by("root", priority("root")).alias("root"))
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    offers = ranked.mapInArrow(offer_roots, "node bigint, root bigint, root_rank bigint")
+    return offers.groupBy("node").agg(F.min_by("root", "root_rank").alias("root"))
 
 
 def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -98,14 +90,39 @@ def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return _simple_edges(moved)
 
 
-def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
+def _follow_merge(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Send the nodes of an earlier pass on to where their roots ended up."""
     onward = later.select(F.col("node").alias("root"), F.col("root").alias("final"))
     return spread_join(earlier, onward, "root", "left").select("node", F.coalesce("final", "root").alias("root"))
 
 
-def _step(bridges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The hubs that share a node with ``frontier``, each with the smallest origin that gets there."""
-    smallest = F.min("origin").alias("origin")
-    crossing = spread_join(bridges, frontier, "hub").groupBy("node").agg(smallest)
-    return spread_join(bridges, crossing, "node").groupBy("hub").agg(smallest)
+def _search(bridges: DataFrame, first_level: DataFrame) -> DataFrame:
+    """The ``hops`` and ``origin`` of each ``hub`` that can be reached, found one level per pass.
+
+    Crossed links are dropped, so passes get cheaper, and the thin tail of a long chain is small
+    enough to be finished in one go.
+    """
+    hops = 1
+    frontier, hub_count = materialize_counted(first_level)
+    bridges, link_count = materialize_counted(bridges)
+    levels = [frontier.withColumn("hops", F.lit(hops))]
+    while hub_count and link_count > LAST_LINKS:
+        hops += 1
+        marked = materialize(_cross(bridges, frontier))
+        frontier, hub_count = materialize_counted(marked.dropna().groupBy("hub").agg(F.min("origin").alias("origin")))
+        bridges = marked.where(F.col("origin").isNull()).drop("origin")
+        link_count = bridges.count()
+        levels.append(frontier.withColumn("hops", F.lit(hops)))
+        if len(levels) > _LEVELS_PER_TABLE:
+            levels = [materialize(reduce(DataFrame.union, levels))]
+
+    if hub_count:
+        tail = bridges.join(frontier, "hub", "left").repartition(1)
+        levels.append(materialize(tail.mapInArrow(partial(finish_search, hops), levels[0].schema)))
+    return reduce(DataFrame.union, levels)
+
+
+def _cross(bridges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The links beyond ``frontier``; those whose node touches it carry the smallest ``origin`` there."""
+    crossing = spread_join(bridges, frontier, "hub").groupBy("node").agg(F.min("origin").alias("origin"))
+    return spread_join(spread_join(bridges, frontier, "hub", "anti"), crossing, "node", "left", like=bridges)

@@ -7,87 +7,83 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.operators.sizes import fits_broadcast, reads_little, shuffle_partitions
+
 PROBE_FRACTION = 0.01
 
 # Hot keys, listed under the number of slices that each is cut into.
 HotKeys = dict[int, list]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner puts ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    if rows.isStreaming:
-        return False
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def spread_join(
-    rows: DataFrame,
-    other: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    like: DataFrame | None = None,
-    many: bool = False,
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, like: DataFrame | None = None
 ) -> DataFrame:
-    """Return ``rows.join(other, on, how)`` for an inner, left, semi or anti join.
+    """Return ``rows.join(other, on, how)`` where ``other`` has few rows per key, or only its keys matter.
 
     A side that is small enough is left to the planner to broadcast. Otherwise the hot keys of
     ``rows`` are cut into slices, and their partners in ``other`` are repeated once per slice.
     Spark's own skew handling cannot stand in for this, as it passes over joins with an aggregate.
 
-    ``like`` is a cheaper frame in which to look for the hot keys of ``rows``; a stream needs one.
-    ``many`` says that a key may be hot in ``other`` too; it needs a single key column.
+    ``like`` is a cheaper frame, such as the scan below ``rows``, in which to look for the hot keys.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"cannot spread a {how} join")
-    if many and (len(keys) > 1 or how in ("semi", "anti")):
-        raise ValueError("many applies to inner and left joins on one column")
-
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(other):
         return rows.join(other, keys, how)
     if how in ("semi", "anti"):
         other = other.select(*keys).distinct()
 
-    key = F.col(keys[0]) if many else F.xxhash64(*keys)
-    hot_here = {} if fits_broadcast(rows) else find_hot_keys(rows if like is None else like, key)
-    hot_there = find_hot_keys(other.where(key.isNotNull()), key) if many else {}
-    slices = []
-    if hot_here:
-        rows, other = _slice(rows, other, _slice_count(key, hot_here), "_left_slice")
-        slices.append("_left_slice")
-    if hot_there:
-        other, rows = _slice(other, rows, _slice_count(key, hot_there), "_right_slice")
-        other = other.withColumn("_matched", F.lit(True))
-        slices.append("_right_slice")
-
-    joined = rows.join(other, keys + slices, how)
-    if hot_there:
+    key = F.xxhash64(*keys)
+    hot = find_hot_keys(rows if like is None else like, key)
+    if not hot:
+        return rows.join(other, keys, how)
+    rows, other = _slice(rows, other, _slice_count(key, hot), "_slice")
+    return rows.join(other, [*keys, "_slice"], how).drop("_slice")
+
+
+def spread_many_to_many(
+    rows: DataFrame,
+    other: DataFrame,
+    on: str,
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    other_like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left ``spread_join`` in which a key may be hot on either side, or on both."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"cannot spread a {how} join on both sides")
+    key = F.col(on)
+    probed = other if other_like is None else other_like
+    hot = {} if fits_broadcast(other) else find_hot_keys(probed.where(key.isNotNull()), key)
+    if not hot:
+        return spread_join(rows, other, on, how, like=like)
+
+    slices = _slice_count(key, hot)
+    sliced, repeated = _slice(other.withColumn("_matched", F.lit(True)), rows, slices, "_other_slice")
+    own_slices = _slice_count(key, find_hot_keys(rows if like is None else like, key))
+    repeated, sliced = _slice(repeated, sliced, own_slices, "_slice")
+    joined = repeated.join(sliced, [on, "_slice", "_other_slice"], how)
+    if how == "left":
         # A key that is hot in ``other`` has partners, so an unmatched copy only met an empty slice.
-        joined = joined.where(F.col("_matched") | (_slice_count(key, hot_there) == 1))
-    return joined.drop(*slices, "_matched")
+        joined = joined.where(F.col("_matched") | (slices == 1))
+    return joined.drop("_slice", "_other_slice", "_matched")
 
 
 def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
     """Find the keys that would each fill half a shuffle partition or more.
 
-    There are at most two per partition. A sample is enough, since a wrong guess costs only time.
+    At most two per partition can exist, and only they are collected. A sample of the key column is
+    enough, since a wrong guess costs only time.
     """
-    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    commonest = (
-        rows.select(key.alias("key"))
-        .sample(PROBE_FRACTION, seed=0)
-        .rollup("key")
-        .agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(most + 1)
-    )
+    if reads_little(rows):
+        return {}
+    counts = rows.select(key.alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
+    load = 2 * shuffle_partitions(rows.sparkSession) * F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = defaultdict(list)
-    for candidate in commonest[1:]:
-        load = most * candidate.rows / commonest[0].rows
-        if load >= 1:
-            hot[4 * 2 ** math.ceil(math.log2(load))].append(candidate.key)
+    for found in counts.select("key", load.alias("load")).where(F.col("load") >= 1).collect():
+        hot[4 * 2 ** math.ceil(math.log2(found.load))].append(found.key)
     return dict(hot)
 
 
@@ -107,8 +103,9 @@ def _slice_count(key: Column, hot: HotKeys) -> Column:
 
 
 def _slice(cut: DataFrame, repeated: DataFrame, count: Column, name: str) -> tuple[DataFrame, DataFrame]:
-    """Slice by input partition: that parts equal rows too, and is the same when a task reruns."""
+    """Slice by a row's ids and input partition: that parts equal rows too, and holds when a task reruns."""
+    ids = [cut[column] for column, kind in cut.dtypes if kind == "bigint"]
     return (
-        cut.withColumn(name, F.spark_partition_id() % count),
+        cut.withColumn(name, F.pmod(F.hash(F.spark_partition_id(), *ids), count)),
         repeated.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1))),
     )

@@ -1,21 +1,30 @@
 """Translating coded columns through one long table of codes."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.operators.joins import spread_join
+from fieldledger.operators.sizes import fits_broadcast
 
 
 def decode_columns(rows: DataFrame, codes: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
     """Add, for each coded column in ``outputs``, the ``value`` of its code under the given name.
 
     ``codes`` has the columns ``column_name``, ``code`` and ``value``. Each column is a left join of
-    its own: an unknown code gives null, and a code that is listed twice gives its row twice.
+    its own: an unknown code gives null, and a code that is listed twice gives its row twice. The
+    column's number is part of the key, so that all joins share one scan and one broadcast.
     """
-    decoded = rows
-    for column, output in outputs.items():
-        entries = codes.where(F.col("column_name") == column).select("code", "value").toDF(column, output)
-        decoded = spread_join(decoded, entries, column, "left", like=rows)
-    return decoded
+
+    def key(column_no: Column, code: str) -> Column:
+        return F.concat(column_no.cast("string"), F.lit(":"), code)
+
+    entries = codes.select(key(F.array_position(F.lit(list(outputs)), F.col("column_name")), "code"), "value")
+    keys = {f"_{column}_key": key(F.lit(number), column) for number, column in enumerate(outputs, start=1)}
+    decoded = rows.withColumns(keys)
+    join = DataFrame.join if fits_broadcast(entries) else partial(spread_join, like=decoded)
+    for name, output in zip(keys, outputs.values()):
+        decoded = join(decoded, entries.toDF(name, output), name, "left")
+    return decoded.drop(*keys)

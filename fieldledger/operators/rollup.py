@@ -36,7 +36,9 @@ def rollup_pairs(
     return flagged.groupBy(*keys).agg(*count_flags(name for name in flags.columns if name != member))
 
 
-def add_to_stored(increments: DataFrame, stored: DataFrame | None, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def add_to_stored(
+    increments: DataFrame, stored: DataFrame | None, keys: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
     """Raise the ``counts`` of each increment by those stored for its key, and say if it ``was_stored``."""
     if stored is None:
         return increments.withColumn("was_stored", F.lit(False))

@@ -13,7 +13,8 @@ the edit distance of the whole texts decides. There are two kinds of signature,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.operators.joins import spread_join
+from fieldledger.operators.joins import spread_join, spread_many_to_many
+from fieldledger.operators.sizes import shuffle_partitions
 from fieldledger.workspace import materialize
 
 MAX_EDITS = 2
@@ -33,11 +34,11 @@ def near_duplicate_pairs(records: DataFrame) -> DataFrame:
 
     close = materialize(_close_spellings(neighbours.drop("id").distinct()))
     holders = neighbours.select("spelling", "id")
-    wanted = spread_join(holders, close, "spelling", many=True).select(
+    wanted = spread_many_to_many(holders, close, "spelling").select(
         F.col("other_spelling").alias("spelling"), "id", "distance"
     )
     wanted = wanted.union(holders.withColumn("distance", F.lit(0)))
-    pairs = spread_join(wanted, holders.withColumnRenamed("id", "other_id"), "spelling", many=True)
+    pairs = spread_many_to_many(wanted, holders.withColumnRenamed("id", "other_id"), "spelling")
     return (
         pairs.where(F.col("id") != F.col("other_id"))
         .groupBy(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
@@ -54,8 +55,7 @@ def _close_spellings(spellings: DataFrame) -> DataFrame:
     by_segments = ~crowded | (size > SHORT_TEXT)
 
     # Rows multiply from here on, so they are shared out by count and not by their present size.
-    tasks = int(spellings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spellings = spellings.repartition(tasks, "spelling")
+    spellings = spellings.repartition(shuffle_partitions(spellings.sparkSession), "spelling")
 
     def signed(segments: Column) -> DataFrame:
         signatures = F.concat(

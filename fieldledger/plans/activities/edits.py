@@ -31,7 +31,7 @@ def winning_edits(edits: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 def merge_edits(table: KeyedTable, edits: DataFrame, **notes) -> None:
     """Upsert the winning edits. Their order, and merging some of them again, make no difference."""
-    table.upsert(winning_edits(edits, table.read_if_stored()), **notes)
+    table.upsert(winning_edits(edits, table.read_for(edits)), **notes)
 
 
 def edited_activities(source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from fieldledger.functions.text import folded, identifier_digits, join_parts
 from fieldledger.operators.graph import connected_components
 from fieldledger.operators.joins import spread_join
 from fieldledger.operators.similarity import near_duplicate_pairs
-from fieldledger.plans.links import activity_cells, activity_date, attendance
+from fieldledger.plans.links import activity_cells, activity_date, listed_pairs
 from fieldledger.plans.people import member_ids, village
 from fieldledger.sources import SourceLike, open_source
 
@@ -48,7 +48,7 @@ def same_day_attendance_conflicts(spark: SparkSession, source: SourceLike) -> Da
     source = open_source(spark, source)
     venues = activity_cells(source, activity_date().alias("activity_date"), "district_id").dropna()
     conflicts = (
-        spread_join(attendance(source).drop("listed_at"), venues, "activity_id")
+        spread_join(listed_pairs(source), venues, "activity_id")
         .groupBy("member_id", "activity_date")
         .agg(F.count_distinct("activity_id").alias("activities"), F.count_distinct("district_id").alias("districts"))
         .where((F.col("activities") > 1) & (F.col("districts") > 1))

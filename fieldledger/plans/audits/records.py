@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.text import names_where
 from fieldledger.operators.joins import spread_join
+from fieldledger.operators.repeats import repeated_ids
+from fieldledger.sinks.sheets import CELL_LIMIT
 from fieldledger.sources import SourceLike, open_source
 
-SHEET_CELL_LIMIT = 32_767
-
 # The id columns of an activity, each with the column that names it.
 NAMED_IDS = {
     "project_id": "project_name",
@@ -29,15 +29,14 @@ def repeated_record_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Find beneficiary, group and activity ids with several rows, and name the columns that differ."""
     source = open_source(spark, source)
     relations = ("beneficiary", "group_register", "project_activity")
-    return reduce(DataFrame.union, (_repeated_ids(source.table(relation), relation) for relation in relations))
+    return reduce(DataFrame.union, (_compare_rows(source.table(relation), relation) for relation in relations))
 
 
-def _repeated_ids(rows: DataFrame, relation: str) -> DataFrame:
+def _compare_rows(rows: DataFrame, relation: str) -> DataFrame:
     def differs(column: str) -> Column:
         return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
 
-    repeated = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
-    variants = spread_join(rows, repeated, "id", "semi").groupBy(*rows.columns).count()
+    variants = spread_join(rows, repeated_ids(rows, "id"), "id", "semi").groupBy(*rows.columns).count()
     compared = variants.groupBy("id").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_rows"),
@@ -77,7 +76,7 @@ def sheet_unsafe_cells(spark: SparkSession, source: SourceLike) -> DataFrame:
     text = F.col("text")
     problems = names_where(
         {
-            "too_long": F.length(text) > SHEET_CELL_LIMIT,
+            "too_long": F.length(text) > CELL_LIMIT,
             "control_character": text.rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F]"),
             "formula": text.startswith("=") & (text != "="),
         }

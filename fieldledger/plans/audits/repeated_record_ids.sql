@@ -10,7 +10,8 @@ repeated AS (
 differing AS (
     SELECT r.relation_name, r.id, cell.key AS column_name
     FROM (FROM record SEMI JOIN repeated USING (relation_name, id)) r, json_each(cells) cell
-    GROUP BY ALL HAVING count(DISTINCT [replace(cell.value, '-0.0', CASE cell.type WHEN 'DOUBLE' THEN '0.0' ELSE '-0.0' END)]) > 1
+    GROUP BY ALL
+    HAVING count(DISTINCT [replace(cell.value, '-0.0', CASE cell.type WHEN 'DOUBLE' THEN '0.0' ELSE '-0.0' END)]) > 1
 )
 SELECT repeated.*, coalesce(string_agg(column_name, ',' ORDER BY column_name), '') AS differing_columns
 FROM repeated

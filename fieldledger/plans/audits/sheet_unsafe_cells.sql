@@ -6,7 +6,8 @@ WITH cell AS (
     ) r, json_each(cells) c
     WHERE c.type = 'VARCHAR'
 )
-SELECT relation_name, id, column_name, problem, count(*) AS row_count, CAST(max(length(content)) AS INTEGER) AS max_length
+SELECT relation_name, id, column_name, problem, count(*) AS row_count,
+       CAST(max(length(content)) AS INTEGER) AS max_length
 FROM (
     SELECT *, 'too_long' AS problem FROM cell WHERE length(content) > 32767
     UNION ALL SELECT *, 'control_character' FROM cell WHERE regexp_matches(content, '[\x00-\x08\x0B\x0C\x0E-\x1F]')

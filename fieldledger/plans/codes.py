@@ -27,11 +27,12 @@ def code_labels(source: Source, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     return code_entries(source).select("column_name", "code", label.alias("value"))
 
 
-def answers(source: Source, *keep: str) -> DataFrame:
+def answers(beneficiaries: DataFrame, *keep: str) -> DataFrame:
     """One row per beneficiary row and coded column: the ``keep`` columns, ``column_name`` and ``code``."""
-    return source.table("beneficiary").unpivot(list(keep), list(CODED_QUESTIONS), "column_name", "code")
+    return beneficiaries.unpivot(list(keep), list(CODED_QUESTIONS), "column_name", "code")
 
 
 def codes_in_use(source: Source) -> DataFrame:
     """The ``row_count`` of beneficiary rows that hold each non-null ``code`` of each ``column_name``."""
-    return answers(source).dropna().groupBy("column_name", "code").agg(F.count("*").alias("row_count"))
+    given = answers(source.table("beneficiary")).dropna()
+    return given.groupBy("column_name", "code").agg(F.count("*").alias("row_count"))

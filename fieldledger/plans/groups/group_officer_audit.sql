@@ -7,7 +7,8 @@ SELECT g.id AS group_id, count(member_id) AS members,
        count(*) FILTER (president) AS presidents,
        count(*) FILTER (cashier) AS cashiers,
        count(*) FILTER (secretary) AS secretaries,
-       count(*) FILTER (president AND cashier OR president AND secretary OR cashier AND secretary) AS multi_office_members,
+       count(*) FILTER (president AND cashier OR president AND secretary OR cashier AND secretary)
+           AS multi_office_members,
        presidents = 1 AND cashiers = 1 AND secretaries = 1 AND multi_office_members = 0 AS well_formed
 FROM (SELECT DISTINCT id FROM group_register) g
 LEFT JOIN member ON member.group_id = g.id

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.integers import to_integer
-from fieldledger.operators.joins import spread_join
+from fieldledger.operators.joins import spread_join, spread_many_to_many
 from fieldledger.operators.rollup import distinct_rollup
-from fieldledger.plans.links import activity_ids, attendance, group_ids, listed_memberships, memberships
+from fieldledger.plans.links import activity_ids, group_ids, listed_memberships, listed_pairs, memberships
 from fieldledger.plans.people import MEMBER_COUNTS, member_flags
 from fieldledger.sources import SourceLike, open_source
 from fieldledger.workspace import materialize
@@ -47,14 +47,12 @@ def group_activity_turnout(spark: SparkSession, source: SourceLike) -> DataFrame
     """
     source = open_source(spark, source)
     members = materialize(memberships(source, read_id=to_integer))
-    listed = attendance(source).drop("listed_at")
-    present = (
-        spread_join(listed.distinct(), members, "member_id", like=listed, many=True)
+    sized = spread_join(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
+    listed = listed_pairs(source)
+    present = spread_join(listed, activity_ids(source), "activity_id", "semi").distinct()
+    return (
+        spread_many_to_many(present, sized, "member_id", like=listed, other_like=members)
         .groupBy("activity_id", "group_id")
-        .agg(F.count("*").alias("attending"))
-    )
-    held = spread_join(present, activity_ids(source), "activity_id", "semi", like=listed)
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return spread_join(held, sizes, "group_id", like=members).select(
-        "activity_id", "group_id", "attending", "group_size", (F.col("attending") / F.col("group_size")).alias("turnout")
+        .agg(F.count("*").alias("attending"), F.max("group_size").alias("group_size"))
+        .withColumn("turnout", F.col("attending") / F.col("group_size"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.operators.ordering import top_per_group
+from fieldledger.operators.sizes import shuffle_partitions
 from fieldledger.plans.people import farm_baskets, farm_items, village
 from fieldledger.sources import SourceLike, open_source
 from fieldledger.workspace import materialize_counted
@@ -15,7 +16,8 @@ from fieldledger.workspace import materialize_counted
 
 def top_farm_items_by_village(spark: SparkSession, source: SourceLike, count: int = 3) -> DataFrame:
     """Name each village's commonest crops, animals and fish; ties go to the first in the alphabet."""
-    kept = open_source(spark, source).table("beneficiary").select("id", village(), F.explode(farm_items()).alias("item"))
+    records = open_source(spark, source).table("beneficiary")
+    kept = records.select("id", village(), F.explode(farm_items()).alias("item"))
     counted = (
         kept.groupBy("village", "item")
         .agg(F.count_distinct("id").alias("beneficiaries"))
@@ -33,9 +35,8 @@ def farm_item_combinations(
     households = max(households, 1)
     # Half a household below the threshold, so that floating-point error cannot move it.
     support = (math.ceil(min_support * households) - 0.5) / households
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    frequent = FPGrowth(itemsCol="items", minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
-    return frequent.select(
+    search = FPGrowth(itemsCol="items", minSupport=support, numPartitions=shuffle_partitions(spark))
+    return search.fit(baskets).freqItemsets.select(
         F.array_join(F.sort_array("items"), " ").alias("item_set"),
         F.size("items").alias("item_count"),
         F.col("freq").alias("beneficiaries"),

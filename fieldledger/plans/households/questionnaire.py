@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.labels import translations
 from fieldledger.operators.joins import join_null_safe, spread_join
+from fieldledger.operators.repeats import count_ids, mark_repeated
 from fieldledger.plans.codes import answers, code_entries, code_labels
 from fieldledger.programme import DEFAULT_LANGUAGE
 from fieldledger.sources import SourceLike, open_source
+from fieldledger.workspace import materialize
 
 
 def decoded_answers_long(spark: SparkSession, source: SourceLike, language: str = "Bangla") -> DataFrame:
@@ -23,17 +25,16 @@ def decoded_answers_long(spark: SparkSession, source: SourceLike, language: str
 
     label = F.coalesce(label_in(language), label_in(DEFAULT_LANGUAGE))
     entries = code_entries(source).select("column_name", "code", label.alias("label"))
-    decoded = spread_join(answers(source, "id").dropna(subset="code"), entries, ["column_name", "code"], "left")
-    return decoded.select("id", "column_name", "code", "label.*")
+    given = answers(source.table("beneficiary"), "id").dropna(subset="code")
+    return spread_join(given, entries, ["column_name", "code"], "left").select("id", "column_name", "code", "label.*")
 
 
 def answer_distribution_by_sex(spark: SparkSession, source: SourceLike, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     """Tabulate every coded question by sex, counting people and not their repeated records."""
     source = open_source(spark, source)
     question = ["column_name", "gender_label"]
-    counts = (
-        answers(source, "id", "gender_label").groupBy(*question, "code").agg(F.count_distinct("id").alias("beneficiaries"))
-    )
+    given = answers(mark_repeated(source.table("beneficiary"), "id"), "repeated_id", "gender_label")
+    counts = materialize(given.groupBy(*question, "code").agg(count_ids().alias("beneficiaries")))
     totals = counts.groupBy(*question).agg(F.sum("beneficiaries").alias("total"))
     labels = code_labels(source, language).groupBy("column_name", "code").agg(F.min("value").alias("label_text"))
     return (

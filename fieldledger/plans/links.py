@@ -34,6 +34,11 @@ def attendance(source: Source) -> DataFrame:
     return read_attendance(source.table("project_members"))
 
 
+def listed_pairs(source: Source) -> DataFrame:
+    """The ``activity_id`` and ``member_id`` of every attendance row."""
+    return attendance(source).drop("listed_at")
+
+
 def entered_by(day: date) -> Column:
     """Whether a ``project_members`` row was there at the end of ``day``; one without a time always was."""
     return F.col("created_at").isNull() | (F.col("created_at") < midnight(day + timedelta(days=1)))
@@ -56,7 +61,7 @@ def activity_cells(source: Source, *columns: Column | str) -> DataFrame:
 
 def attendees(source: Source) -> DataFrame:
     """Distinct pairs of a listed ``activity_id`` and a registered ``member_id``."""
-    listed = attendance(source).drop("listed_at")
+    listed = listed_pairs(source)
     return spread_join(listed.distinct(), member_ids(source), "member_id", "semi", like=listed)
 
 
@@ -73,8 +78,8 @@ def reached(source: Source, cells: DataFrame, people: DataFrame | None = None) -
     makes one shuffle serve the distinct, the join to the people and any later step per person.
     """
     cell = F.struct(*(name for name in cells.columns if name != "activity_id"))
-    listed = spread_join(attendance(source).drop("listed_at"), cells, "activity_id")
-    per_person = listed.groupBy("member_id").agg(F.collect_set(cell).alias("cells"))
+    visits = spread_join(listed_pairs(source), cells, "activity_id")
+    per_person = visits.groupBy("member_id").agg(F.collect_set(cell).alias("cells"))
     people = member_ids(source).distinct() if people is None else people
     return per_person.join(people, "member_id").select(*people.columns, F.inline("cells"))
 

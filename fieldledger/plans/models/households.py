@@ -57,7 +57,8 @@ def cultivated_land_imputation(spark: SparkSession, source: SourceLike) -> DataF
 
     median = F.percentile_approx("actual", 0.5).alias("unit_median")
     overall_median, with_land = training.agg(median, F.count_if(F.col("held") > 0)).first()
-    others = spread_join(households.where(~learn_from), materialize(training.groupBy("unit").agg(median)), "unit", "left")
+    unit_medians = materialize(training.groupBy("unit").agg(median))
+    others = spread_join(households.where(~learn_from), unit_medians, "unit", "left")
     if with_land:
         shares = training.where(F.col("held") > 0).withColumn("label", _share(F.col("actual") / F.col("held")))
         others = LinearRegression(regParam=0.001).fit(with_features(shares)).transform(with_features(others))

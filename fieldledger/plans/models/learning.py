@@ -65,6 +65,6 @@ def predict_probability(rows: DataFrame, label: str, learn_from: Column, numbers
     examples = with_features(training, numbers).withColumn("label", F.col(label).cast("double"))
     # A freshly fitted model holds the session, which cannot be sent to tasks; a stored one does not.
     path = fresh_folder(rows.sparkSession, "model")
-    LogisticRegression(regParam=0.005, maxIter=50, tol=1e-5).fit(examples).save(path)
+    LogisticRegression(regParam=0.005, maxIter=20).fit(examples).save(path)
     model = LogisticRegressionModel.load(path)
     return model.transform(with_features(others, numbers)).withColumn("probability", vector_to_array("probability")[1])

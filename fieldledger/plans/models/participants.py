@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.times import midnight
 from fieldledger.operators.joins import spread_join
-from fieldledger.operators.ordering import top_per_group, with_position
+from fieldledger.operators.ordering import top_per_group
+from fieldledger.operators.sizes import shuffle_partitions
 from fieldledger.plans.links import activity_cells, attendance, reached
 from fieldledger.plans.models.learning import answer_terms, is_held_out, predict_probability
 from fieldledger.programme import YEAR_END
@@ -17,6 +18,9 @@ from fieldledger.workspace import materialize
 # The spans, in days before the cut-off, over which a person's listings are counted.
 _LOOK_BACK_DAYS = (90, 180, 365, 730)
 
+# In how many neighbourhoods of similar people each participant is placed.
+_NEIGHBOURHOODS = 8
+
 
 def participant_return_prediction(
     spark: SparkSession, source: SourceLike, cutoff: date = date(YEAR_END.year, 7, 1), months: int = 6
@@ -53,47 +57,45 @@ def sub_activity_recommendations(
 ) -> DataFrame:
     """Suggest to each participant ``count`` kinds of activity that they had not tried before ``cutoff``.
 
-    A kind scores by how much its audience resembles, by cosine, the audiences of the kinds that the
-    person has tried. People with the same history get the same suggestions and are scored once.
+    People with similar histories land in the same MinHash neighbourhoods, and a kind scores by the
+    share of a person's neighbours who have tried it (Das, Datar, Garg and Rajaram, WWW 2007). Neither
+    people nor kinds are compared in pairs, and people with the same history are scored once.
     """
     source = open_source(spark, source)
     earlier = source.table("project_members").where(F.col("created_at") < midnight(cutoff))
-    kinds = activity_cells(source, F.col("sub_activity_id").alias("kind")).dropna()
+    kinds = activity_cells(source, "sub_activity_id").dropna()
     tried = reached(FrameSource(spark, {"project_members": earlier}, source), kinds)
-    people = materialize(tried.groupBy("member_id").agg(F.sort_array(F.collect_set("kind")).alias("tried")))
-    histories = materialize(people.groupBy("tried").agg(F.min("member_id").alias("history"), F.count("*").alias("people")))
-
-    scores = (
-        _votes(histories, count)
-        .where(~F.array_contains("tried", F.col("candidate")))
-        .groupBy("history", F.col("candidate").alias("sub_activity_id"))
-        .agg(F.sum("vote").alias("score"))
-    )
-    best = top_per_group(scores, ["history"], [F.desc("score"), F.asc("sub_activity_id")], count, "rank_no")
+    people = materialize(tried.groupBy("member_id").agg(F.sort_array(F.collect_set("sub_activity_id")).alias("tried")))
+    histories = people.groupBy("tried").agg(F.min("member_id").alias("history"), F.count("*").alias("people"))
+    histories = materialize(histories)
+
+    best = top_per_group(_scores(histories), ["history"], [F.desc("score"), F.asc("sub_activity_id")], count, "rank_no")
     return spread_join(people, best.join(histories, "history"), "tried").select(
         F.col("member_id").alias("beneficiary_id"), "rank_no", "sub_activity_id", "score"
     )
 
 
-def _votes(histories: DataFrame, count: int) -> DataFrame:
-    """A ``vote`` per history, kind tried and similar ``candidate``, and a zero vote for popular kinds.
-
-    The zero votes fill the list of someone whose kinds share their audience with few others.
-    """
+def _scores(histories: DataFrame) -> DataFrame:
+    """The ``score`` of each ``sub_activity_id`` that a ``history`` lacks."""
     # Rows multiply from here on, so they are shared out by count and not by their present size.
-    histories = histories.repartition(int(histories.sparkSession.conf.get("spark.sql.shuffle.partitions")), "history")
-    by_kind = histories.withColumn("kind", F.explode("tried"))
-    audiences = materialize(by_kind.groupBy("kind").agg(F.sum("people").alias("audience")))
-    shared = by_kind.withColumn("candidate", F.explode("tried")).groupBy("kind", "candidate").agg(F.sum("people").alias("shared"))
-    cosine: Column = F.col("shared") / F.sqrt("audience") / F.sqrt("candidate_audience")
-    similar = materialize(
-        shared.join(audiences, "kind")
-        .join(audiences.toDF("candidate", "candidate_audience"), "candidate")
-        .select("kind", "candidate", cosine.alias("vote"))
+    histories = histories.repartition(shuffle_partitions(histories.sparkSession), "history")
+    residents = histories.withColumn("neighbourhood", F.explode(_neighbourhoods(F.col("tried"))))
+
+    sizes = residents.groupBy("neighbourhood").agg(F.sum("people").alias("residents"))
+    takers = residents.withColumn("sub_activity_id", F.explode("tried")).groupBy("neighbourhood", "sub_activity_id")
+    shares = materialize(takers.agg(F.sum("people").alias("takers")).join(sizes, "neighbourhood"))
+    return (
+        spread_join(residents, shares, "neighbourhood")
+        .where(~F.array_contains("tried", F.col("sub_activity_id")))
+        .groupBy("history", "sub_activity_id")
+        .agg(F.sum(F.col("takers") / F.col("residents")).alias("score"))
     )
 
-    popular = with_position(audiences, [F.desc("audience"), "kind"], "place")
-    popular = popular.select("place", F.col("kind").alias("candidate"), F.lit(0.0).alias("vote"))
-    by_place = histories.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("tried") + count - 1)))
-    columns = ("history", "tried", "candidate", "vote")
-    return spread_join(by_kind, similar, "kind").select(*columns).union(spread_join(by_place, popular, "place").select(*columns))
+
+def _neighbourhoods(tried: Column) -> Column:
+    """The keys of a history's neighbourhoods. One holds everybody, so that every kind gets a score."""
+
+    def min_hash(seed: int) -> Column:
+        return F.array_min(F.transform(tried, lambda kind: F.xxhash64(F.lit(seed), kind)))
+
+    return F.array(F.lit(0), *(F.xxhash64(min_hash(2 * n), min_hash(2 * n + 1)) for n in range(_NEIGHBOURHOODS)))

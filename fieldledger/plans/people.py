@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.integers import to_integer
-from fieldledger.functions.text import folded, join_parts, words
+from fieldledger.functions.text import folded, join_parts, tagged_words
 from fieldledger.operators.rollup import flags_per_member
 from fieldledger.programme import FARM_LISTS, MAJORITY_ETHNICITY, YOUTH_AGES
 from fieldledger.sources import Source
@@ -56,18 +56,13 @@ def village() -> Column:
 
 def farm_items() -> Column:
     """The row's distinct crops, animals and fish, such as ``crop:rice``."""
-
-    def prefixed(kind: str, column: str) -> Column:
-        return F.transform(words(F.col(column)), lambda word: F.concat(F.lit(f"{kind}:"), word))
-
-    return F.array_distinct(F.concat(*(prefixed(kind, column) for kind, column in FARM_LISTS.items())))
+    return tagged_words({f"{kind}:": F.col(column) for kind, column in FARM_LISTS.items()})
 
 
 def farm_baskets(source: Source) -> DataFrame:
     """One row per ``id`` that keeps anything, with the sorted ``items`` of all its rows."""
-    rows = source.table("beneficiary").select("id", farm_items().alias("items"))
-    baskets = rows.groupBy("id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
-    return baskets.where(F.size("items") > 0)
+    kept = source.table("beneficiary").select("id", F.explode(farm_items()).alias("item"))
+    return kept.groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def possible_size(size: Column) -> Column:

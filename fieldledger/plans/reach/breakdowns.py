@@ -10,7 +10,7 @@ from fieldledger.functions.text import identifier_digits
 from fieldledger.operators.joins import join_null_safe, spread_join
 from fieldledger.operators.ordering import top_per_group
 from fieldledger.operators.rollup import count_flags, with_subtotals
-from fieldledger.plans.links import activity_cells, activity_ids, attendance, attendee_counts, memberships, reached
+from fieldledger.plans.links import activity_cells, activity_ids, attendee_counts, listed_pairs, memberships, reached
 from fieldledger.plans.people import MEMBER_COUNTS, member_flags, village
 from fieldledger.sources import Source, SourceLike, open_source
 
@@ -122,7 +122,7 @@ def top_activities_per_district(spark: SparkSession, source: SourceLike, count:
 def village_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Show per village how many registered people are in a group, are reached, or are neither."""
     source = open_source(spark, source)
-    attending = spread_join(attendance(source).drop("listed_at"), activity_ids(source), "activity_id", "semi")
+    attending = spread_join(listed_pairs(source), activity_ids(source), "activity_id", "semi")
     contacts = (
         memberships(source)
         .select("member_id", F.lit(True).alias("by_group"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldledger.operators.joins import spread_join
 from fieldledger.operators.ordering import top_per_group
 from fieldledger.operators.rollup import with_subtotals
-from fieldledger.plans.links import activity_cells, attendance, reached
+from fieldledger.plans.links import activity_cells, listed_pairs, reached
 from fieldledger.plans.people import member_ids
 from fieldledger.plans.reach.over_time import dated_cells
 from fieldledger.programme import CLOSING_DATE
@@ -31,7 +31,7 @@ def approx_reach_rollup(
 
 def monthly_summaries(source: Source) -> DataFrame:
     """One mergeable HyperLogLog ``sketch`` of the attendees per ``district_id`` and ``month_start``."""
-    listed = attendance(source).drop("listed_at")
+    listed = listed_pairs(source)
     registered = spread_join(listed, member_ids(source), "member_id", "semi")
     placed = spread_join(registered, dated_cells(source, "month", "district_id"), "activity_id", like=listed)
     return placed.groupBy("district_id", "month_start").agg(F.hll_sketch_agg("member_id", SKETCH_BITS).alias("sketch"))
@@ -64,7 +64,8 @@ def verification_sample(spark: SparkSession, source: SourceLike, size: int = 50,
     participants = reached(source, activity_cells(source, "district_id").dropna())
     ticket = F.sha2(F.concat_ws(":", F.lit(day.isoformat()), "district_id", "member_id"), 256)
     drawn = top_per_group(participants, ["district_id"], [ticket], size, "draw_no")
-    return drawn.join(participants.groupBy("district_id").agg(F.count("member_id").alias("people")), "district_id").select(
+    districts = participants.groupBy("district_id").agg(F.count("member_id").alias("people"))
+    return drawn.join(districts, "district_id").select(
         "district_id",
         F.col("member_id").alias("beneficiary_id"),
         "draw_no",

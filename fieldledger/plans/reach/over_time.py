@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldledger.operators.joins import spread_join
-from fieldledger.plans.links import activity_cells, activity_date, attendance, reached
+from fieldledger.plans.links import activity_cells, activity_date, listed_pairs, reached
 from fieldledger.plans.people import member_flags, member_ids
 from fieldledger.sources import Source, SourceLike, open_source
 
@@ -87,7 +87,7 @@ def beneficiary_participation(spark: SparkSession, source: SourceLike) -> DataFr
             F.max(activity_date()).alias("last_date"),
         )
     )
-    listed = attendance(source).drop("listed_at")
+    listed = listed_pairs(source)
     latest = F.max(F.when(F.col("last_date").isNotNull(), F.struct("last_date", "activity_id")))
     records = (
         spread_join(listed.distinct(), activities, "activity_id", like=listed)

@@ -1,4 +1,5 @@
-SELECT ['pab', 'pa', 'pb', 'p', 'ab', 'a', 'b', 'all'][grouping(project_id, agency_id, broad_activity_id) + 1] AS grouped_by,
+SELECT ['pab', 'pa', 'pb', 'p', 'ab', 'a', 'b', 'all'][grouping(project_id, agency_id, broad_activity_id) + 1]
+           AS grouped_by,
        project_id, agency_id, broad_activity_id,
        count(DISTINCT activity_id) AS activities,
        count(DISTINCT id) AS total_members,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.integers import exact_integer
-from fieldledger.operators.joins import spread_join
+from fieldledger.operators.joins import spread_join, spread_many_to_many
 from fieldledger.operators.lookups import decode_columns
 from fieldledger.plans.codes import code_labels
 from fieldledger.plans.links import memberships
@@ -69,15 +69,17 @@ def member_groups(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Name the group of each membership row; rows whose group is unknown as exact text drop out."""
     source = open_source(spark, source)
     listed = source.table("groups_members").withColumn("id", exact_integer(F.col("group_uid")))
-    named = spread_join(listed, source.table("group_register"), "id", many=True)
+    named = spread_many_to_many(listed, source.table("group_register"), "id")
     return named.select("member_uid", F.col("member_id").alias("card_no"), "group_name")
 
 
 def beneficiaries_with_groups(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Give each beneficiary row once per membership, or once with a null group if there is none."""
     source = open_source(spark, source)
-    groups = member_groups(spark, source).select(exact_integer(F.col("member_uid")).alias("id"), "card_no", "group_name")
-    return spread_join(source.table("beneficiary"), groups, "id", "left", many=True)
+    member = exact_integer(F.col("member_uid")).alias("id")
+    groups = member_groups(spark, source).select(member, "card_no", "group_name")
+    listed = source.table("groups_members").select(member)
+    return spread_many_to_many(source.table("beneficiary"), groups, "id", "left", other_like=listed)
 
 
 def beneficiary_flat_listing(spark: SparkSession, source: SourceLike, language: str = DEFAULT_LANGUAGE) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running Spark actions side by side, and again after a passing failure."""
 
 import logging
+import re
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,9 @@ log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
+# How Spark reports a job that was killed, or whose session was stopped.
+_CANCELLED = re.compile(r"Job \d+ cancelled")
+
 
 @dataclass(frozen=True)
 class Retry:
@@ -27,14 +31,14 @@ class Retry:
     def run(self, action: Callable[[], T]) -> T:
         """Return the result of ``action``, or raise its last failure.
 
-        Only input, output and job failures are tried again. A faulty query fails at once.
+        Only input, output and job failures are tried again. A faulty or cancelled query fails at once.
         """
         for attempt in range(1, self.attempts):
             try:
                 return action()
-            except AnalysisException:
-                raise
             except (OSError, Py4JJavaError, PySparkException) as failure:
+                if isinstance(failure, AnalysisException) or _CANCELLED.search(str(failure)):
+                    raise
                 pause = self.wait * 2 ** (attempt - 1)
                 log.warning("attempt %d failed, next in %.0f s: %.300s", attempt, pause, failure)
                 time.sleep(pause)

@@ -1,12 +1,13 @@
-"""Exported datasets: compressed chunks, a manifest that counts them, and a status record.
+"""Exported datasets: compressed chunks, a manifest that counts them, and a record of their shape.
 
-A dataset called ``name`` occupies three places in its folder::
+A dataset is one folder, which appears under its name only when it is complete::
 
-    name/               the chunks
-    manifest/name/      one line per chunk: dataset, file, rows and bytes
-    status/name.json    schema, format and totals; says "finished" only once they are checked
+    chunks/         the rows
+    manifest/       one line per chunk: dataset, file, rows and bytes
+    dataset.json    schema, format and totals
 """
 
+import hashlib
 import logging
 import re
 from collections.abc import Callable, Sequence
@@ -18,16 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldledger import storage
-from fieldledger.errors import ForeignFolder, RowCountMismatch, SettingsError, UnfinishedOutput
-from fieldledger.functions.text import quoted
+from fieldledger.errors import RowCountMismatch, SettingsError, UnfinishedOutput
 from fieldledger.running import Retry
 from fieldledger.sinks.formats import PARQUET, FileFormat, format_named
+from fieldledger.sinks.publishing import destination, publish, staging_path
 
 log = logging.getLogger(__name__)
 
 CHUNK_ROWS = 50_000
 
-_MANIFEST, _STATUS, _SECTION = "manifest", "status", "export_section"
+_CHUNKS, _MANIFEST, _RECORD = "chunks", "manifest", "dataset.json"
+_SECTION, _SECTION_RECORD = "export_section", "_section.json"
 _MANIFEST_COLUMNS = "dataset string, file string, row_count bigint, bytes bigint"
 
 
@@ -39,14 +41,17 @@ class ExportOptions:
     chunk_rows: int = CHUNK_ROWS
     retry: Retry = Retry()
 
+    def __post_init__(self) -> None:
+        if self.chunk_rows < 1:
+            raise SettingsError("a chunk must hold at least one row")
+
 
 @dataclass(frozen=True)
 class Dataset:
     """A finished dataset, with the totals that were counted from its files."""
 
     spark: SparkSession
-    folder: str
-    name: str
+    path: str
     schema: StructType
     file_format: FileFormat
     row_count: int
@@ -55,17 +60,17 @@ class Dataset:
     stored_bytes: int
 
     @property
-    def path(self) -> str:
-        """The folder that holds the chunks."""
-        return f"{self.folder}/{self.name}"
+    def chunks_path(self) -> str:
+        """The folder that holds the rows."""
+        return f"{self.path}/{_CHUNKS}"
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns and types that they were written with."""
-        return _scan(self.spark, self.path, self.schema, self.file_format).select(*map(quoted, self.schema.names))
+        return self.file_format.read(self.spark, self.chunks_path, self.schema)
 
     def manifest(self) -> DataFrame:
         """One row per chunk. The files of a sorted dataset follow its order by their numbers."""
-        return self.spark.read.csv(f"{self.folder}/{_MANIFEST}/{self.name}", _MANIFEST_COLUMNS, header=True)
+        return self.spark.read.csv(f"{self.path}/{_MANIFEST}", _MANIFEST_COLUMNS, header=True)
 
 
 def dated(title: str, day: date) -> str:
@@ -80,12 +85,18 @@ def write_dataset(
     options: ExportOptions = ExportOptions(),
     partition_by: Sequence[str] = (),
 ) -> Dataset:
-    """Write ``rows`` in chunks, replacing an earlier dataset of that name and touching no other."""
+    """Write ``rows`` in chunks, replacing an earlier dataset of that name whole and touching no other."""
     spark = rows.sparkSession
-    _earlier_status(spark, folder, name)
-    storage.write_record(spark, _status_path(folder, name), {"state": "writing"})
-    produced = _write_chunks(rows, f"{folder}/{name}", options, partition_by)
-    return _finish(rows, folder, name, options, produced)
+    path = destination(spark, folder, name, _RECORD)
+    publish(spark, stage_dataset(rows, path, options, partition_by), path)
+    return open_dataset(spark, folder, name)
+
+
+def stage_dataset(rows: DataFrame, path: str, options: ExportOptions, partition_by: Sequence[str] = ()) -> str:
+    """Build and check the dataset that is meant for ``path``, and return the folder in which it waits."""
+    staged, produced = _stage_chunks(rows, path, options, partition_by)
+    _seal(rows, f"{staged}/{_CHUNKS}", staged, path.rpartition("/")[2], options, produced)
+    return staged
 
 
 def write_dataset_in_sections(
@@ -97,131 +108,92 @@ def write_dataset_in_sections(
     options: ExportOptions = ExportOptions(),
     on_section: Callable[[int, int], None] | None = None,
 ) -> Dataset:
-    """Write ``rows`` section by section, and carry on after the last section that a stopped run stored.
+    """Write ``rows`` section by section, keeping the sections that a stopped run has stored.
 
     Every value of ``key`` falls in exactly one section, so no row is lost or written twice. Each
     section scans the inputs again but joins only its own share. ``on_section`` is told the number
     and the rows of each section once that is safe.
     """
-    spark, path = rows.sparkSession, f"{folder}/{name}"
-    layout = [key, sections, options.file_format.name, options.chunk_rows, rows.schema.simpleString()]
-    earlier = _earlier_status(spark, folder, name)
-    stored = earlier["section_rows"] if earlier.get("layout") == layout else []
-
-    def record_progress() -> None:
-        status = {"state": "writing", "layout": layout, "section_rows": stored}
-        storage.write_record(spark, _status_path(folder, name), status)
-
-    record_progress()
-    for section in range(len(stored), sections):
-        share = rows.where(F.pmod(F.xxhash64(key), sections) == section)
-        if section == 0:
-            # The first section replaces the whole dataset, and each later one only its own folder.
-            stored.append(_write_chunks(share.withColumn(_SECTION, F.lit(0)), path, options, [_SECTION]))
-        else:
-            stored.append(_write_chunks(share, f"{path}/{_SECTION}={section}", options))
-        record_progress()
-        log.info("%s: section %d of %d holds %d rows", name, section + 1, sections, stored[-1])
+    spark = rows.sparkSession
+    path = destination(spark, folder, name, _RECORD)
+    layout = repr((key, sections, options.file_format.name, options.chunk_rows, rows.dtypes))
+    chunks = f"{staging_path(path, hashlib.sha256(layout.encode()).hexdigest())}/{_CHUNKS}"
+    homes = [f"{chunks}/{_SECTION}={section}" for section in range(sections)]
+
+    for section, home in enumerate(homes):
+        if storage.exists(spark, home):
+            continue
+        draft, produced = _stage_chunks(rows.where(F.pmod(F.xxhash64(key), sections) == section), path, options)
+        storage.write_record(spark, f"{draft}/{_CHUNKS}/{_SECTION_RECORD}", {"rows": produced})
+        storage.move(spark, f"{draft}/{_CHUNKS}", home)
+        log.info("%s: section %d of %d holds %d rows", name, section + 1, sections, produced)
         if on_section:
-            on_section(section, stored[-1])
-    return _finish(rows, folder, name, options, sum(stored))
+            on_section(section, produced)
+
+    staged = staging_path(path)
+    produced = sum(storage.read_record(spark, f"{home}/{_SECTION_RECORD}")["rows"] for home in homes)
+    _seal(rows, chunks, staged, name, options, produced)
+    storage.move(spark, chunks, f"{staged}/{_CHUNKS}")
+    publish(spark, staged, path)
+    return open_dataset(spark, folder, name)
 
 
 def open_dataset(spark: SparkSession, folder: str, name: str) -> Dataset:
     """Open a dataset, refusing one whose export has not finished."""
-    status = _finished_status(spark, folder, name)
-    if status is None:
-        raise UnfinishedOutput(f"{folder}/{name} is not a finished export")
-    schema, file_format = StructType.fromJson(status["schema"]), format_named(status["format"])
-    return Dataset(spark, folder, name, schema, file_format, **status["totals"])
+    path = f"{folder.rstrip('/')}/{name}"
+    record = storage.read_record(spark, f"{path}/{_RECORD}")
+    if record is None:
+        raise UnfinishedOutput(f"{path} is not a finished export")
+    schema, file_format = StructType.fromJson(record["schema"]), format_named(record["format"])
+    return Dataset(spark, path, schema, file_format, **record["totals"])
 
 
 def stored_dates(spark: SparkSession, folder: str, title: str) -> list[date]:
-    """The days, in order, for which ``folder`` holds a finished dataset of that title."""
-    pattern = re.compile(rf"{re.escape(title)}_(\d{{4}}-\d\d-\d\d)\.json")
-    matches = map(pattern.fullmatch, storage.list_names(spark, f"{folder}/{_STATUS}"))
-    days = [date.fromisoformat(match[1]) for match in matches if match]
-    return [day for day in days if _finished_status(spark, folder, dated(title, day))]
-
-
-def _finished_status(spark: SparkSession, folder: str, name: str) -> dict | None:
-    status = storage.read_record(spark, _status_path(folder, name))
-    return status if status and status["state"] == "finished" else None
-
+    """The days, in order, for which ``folder`` holds a dataset of that title."""
+    pattern = re.compile(rf"{re.escape(title)}_(\d{{4}}-\d\d-\d\d)")
+    matches = map(pattern.fullmatch, storage.list_names(spark, folder))
+    return [date.fromisoformat(match[1]) for match in matches if match]
 
-def _status_path(folder: str, name: str) -> str:
-    return f"{folder}/{_STATUS}/{name}.json"
 
+def _stage_chunks(
+    rows: DataFrame, path: str, options: ExportOptions, partition_by: Sequence[str] = ()
+) -> tuple[str, int]:
+    """Write the files, each attempt to a new folder. Return that, and how many rows the query gave."""
 
-def _earlier_status(spark: SparkSession, folder: str, name: str) -> dict:
-    """What an earlier run left on record. Files that no run of this library claims are not replaced."""
-    if not name[:1].isalnum() or "/" in name or name in (_MANIFEST, _STATUS):
-        raise SettingsError(f"{name!r} cannot name a dataset")
-    status = storage.read_record(spark, _status_path(folder, name))
-    if status is not None:
-        return status
-    for path in (f"{folder}/{name}", f"{folder}/{_MANIFEST}/{name}"):
-        if storage.list_names(spark, path):
-            raise ForeignFolder(f"{path} holds files that are not an earlier export")
-    return {}
-
-
-def _scan(spark: SparkSession, path: str, schema: StructType, file_format: FileFormat) -> DataFrame:
-    return spark.read.load(path, file_format.name, schema, **file_format.read_options)
-
-
-def _write_chunks(rows: DataFrame, path: str, options: ExportOptions, partition_by: Sequence[str] = ()) -> int:
-    """Write the files, and return how many rows the query handed to the writer."""
-
-    def attempt() -> int:
-        produced = Observation()
-        rows.observe(produced, F.count("*").alias("rows")).write.save(
-            path,
-            options.file_format.name,
-            mode="overwrite",
-            partitionBy=list(partition_by),
-            partitionOverwriteMode="static",
-            maxRecordsPerFile=options.chunk_rows,
-            **options.file_format.write_options,
-        )
-        return produced.get["rows"]
+    def attempt() -> tuple[str, int]:
+        staged, produced = staging_path(path), Observation()
+        counted = rows.observe(produced, F.count("*").alias("rows"))
+        options.file_format.write(counted, f"{staged}/{_CHUNKS}", options.chunk_rows, partition_by)
+        return staged, produced.get["rows"]
 
     return options.retry.run(attempt)
 
 
-def _write_manifest(stored: DataFrame, folder: str, name: str) -> dict[str, int]:
-    """Count the rows of each stored file into the manifest, and return the totals."""
-    totals = Observation()
-    within_dataset = F.substring_index(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), f"/{name}/", -1)
-    (
-        stored.groupBy("_metadata.file_path", "_metadata.file_size")
-        .agg(F.count("*").alias("row_count"))
-        .select(
-            F.lit(name).alias("dataset"),
-            F.concat(F.lit(f"{name}/"), within_dataset).alias("file"),
-            "row_count",
-            F.col("file_size").alias("bytes"),
+def _seal(rows: DataFrame, chunks: str, staged: str, name: str, options: ExportOptions, produced: int) -> None:
+    """Count the files in ``chunks`` into the manifest in ``staged``, and add the record if no row is missing."""
+    spark, file_format = rows.sparkSession, options.file_format
+
+    def write_manifest() -> dict[str, int]:
+        totals = Observation()
+        file = F.concat(F.lit(f"{name}/{_CHUNKS}/"), F.substring_index("path", f"/{_CHUNKS}/", -1))
+        (
+            file_format.measure(spark, chunks, rows.schema)
+            .select(F.lit(name).alias("dataset"), file.alias("file"), "row_count", "bytes")
+            .observe(
+                totals,
+                F.sum("row_count").alias("row_count"),
+                F.count("*").alias("chunk_count"),
+                F.max("row_count").alias("largest_chunk"),
+                F.sum("bytes").alias("stored_bytes"),
+            )
+            .sortWithinPartitions("file")
+            .write.csv(f"{staged}/{_MANIFEST}", mode="overwrite", header=True)
         )
-        .observe(
-            totals,
-            F.sum("row_count").alias("row_count"),
-            F.count("*").alias("chunk_count"),
-            F.max("row_count").alias("largest_chunk"),
-            F.sum("bytes").alias("stored_bytes"),
-        )
-        .sortWithinPartitions("file")
-        .write.csv(f"{folder}/{_MANIFEST}/{name}", mode="overwrite", header=True)
-    )
-    return {total: value or 0 for total, value in totals.get.items()}
-
+        return {total: value or 0 for total, value in totals.get.items()}
 
-def _finish(rows: DataFrame, folder: str, name: str, options: ExportOptions, produced: int) -> Dataset:
-    spark, schema, file_format = rows.sparkSession, rows.schema, options.file_format
-    stored = _scan(spark, f"{folder}/{name}", schema, file_format)
-    totals = options.retry.run(lambda: _write_manifest(stored, folder, name))
+    totals = options.retry.run(write_manifest)
     if totals["row_count"] != produced:
         raise RowCountMismatch(f"{name}: the query gave {produced} rows but {totals['row_count']} are stored")
-    status = {"state": "finished", "format": file_format.name, "totals": totals, "schema": schema.jsonValue()}
-    storage.write_record(spark, _status_path(folder, name), status)
+    record = {"format": file_format.name, "totals": totals, "schema": rows.schema.jsonValue()}
+    storage.write_record(spark, f"{staged}/{_RECORD}", record)
     log.info("%s: %d rows in %d chunks", name, produced, totals["chunk_count"])
-    return Dataset(spark, folder, name, schema, file_format, **totals)

@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger import storage
-from fieldledger.errors import ForeignFolder, SettingsError, TransferFailed
+from fieldledger.errors import SettingsError, TransferFailed
 from fieldledger.sinks.bundles import BUNDLE_RECORD, Bundle, open_bundle
+from fieldledger.sinks.publishing import destination, publish, staging_path
 from fieldledger.sinks.transfer import Courier
-from fieldledger.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_INCOMING, _RECEIPT = "incoming", "receipt"
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -31,36 +29,29 @@ class Delivery:
 def deliver(bundle: Bundle, drive: str, courier: Courier = Courier()) -> Delivery:
     """Copy ``bundle`` into the folder ``drive``, where it replaces an earlier bundle of its name.
 
-    Files gather in ``drive/incoming`` under the bundle's run id. A broken transfer thus leaves the
-    earlier bundle readable, and the next one sends only what is missing.
+    Files gather in a staging folder that is named by the bundle's run id. A broken transfer thus
+    leaves the earlier bundle readable, and the next one sends only what is missing.
     """
     spark = bundle.spark
-    drive = storage.qualified(spark, drive)
-    destination = f"{drive}/{bundle.name}"
-    _check_destination(bundle, destination)
+    path = destination(spark, storage.qualified(spark, drive), bundle.name, BUNDLE_RECORD)
+    if path == storage.qualified(spark, bundle.path):
+        raise SettingsError("a bundle cannot be delivered onto itself")
 
-    staged = f"{drive}/{_INCOMING}/{bundle.run_id}-"
-    receipt = materialize(_copy_files(bundle, staged, courier))
-    totals = receipt.agg(F.sum("bytes"), F.sum("sent_bytes"), F.count("error"), F.min("error")).first()
+    staged = staging_path(path, bundle.run_id)
+    receipts = _copy_files(bundle, staged, courier)
+    totals = receipts.agg(F.sum("bytes"), F.sum("sent_bytes"), F.count("error"), F.min("error")).first()
     delivered_bytes, sent_bytes, failures, example = totals
     if failures:
         raise TransferFailed(f"{failures} files of {bundle.name} did not arrive, for example: {example}")
-
-    # The receipt takes the earlier bundle's place; the record that says "finished" moves in last.
-    receipt.select("file", "bytes", F.lit(bundle.run_id).alias(_RECEIPT)).write.save(
-        destination, "csv", mode="overwrite", partitionBy=_RECEIPT, partitionOverwriteMode="static", header=True
-    )
-    for entry in sorted(_entries(bundle), key=lambda name: name == BUNDLE_RECORD):
-        storage.move(spark, staged + entry, f"{destination}/{entry}")
-    log.info("%s: %d bytes delivered, %d of them in this attempt", destination, delivered_bytes, sent_bytes)
-    return Delivery(open_bundle(spark, destination), delivered_bytes, sent_bytes)
+    publish(spark, staged, path)
+    log.info("%s: %d bytes delivered, %d of them in this attempt", path, delivered_bytes, sent_bytes)
+    return Delivery(open_bundle(spark, path), delivered_bytes, sent_bytes)
 
 
 def bundle_files(bundle: Bundle) -> DataFrame:
     """One row per file: its full ``path``, its name ``file`` within the bundle, ``bytes`` and ``content``."""
     root = storage.qualified(bundle.spark, bundle.path)
-    paths = [f"{root}/{entry}" for entry in _entries(bundle)]
-    files = bundle.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    files = bundle.spark.read.load(root, "binaryFile", recursiveFileLookup=True)
     return files.select(
         "path", F.substr("path", F.lit(len(root) + 2)).alias("file"), F.col("length").alias("bytes"), "content"
     )
@@ -78,21 +69,7 @@ def compare_files(original: Bundle, copy: Bundle) -> DataFrame:
     return both.select("file", "source_bytes", "delivered_bytes", identical.alias("identical"))
 
 
-def _entries(bundle: Bundle) -> list[str]:
-    """What lies directly in the bundle, without the traces of its own delivery."""
-    names = storage.list_names(bundle.spark, bundle.path)
-    return [name for name in names if not name.startswith(("_", ".", f"{_RECEIPT}="))]
-
-
-def _check_destination(bundle: Bundle, destination: str) -> None:
-    if destination == storage.qualified(bundle.spark, bundle.path):
-        raise SettingsError("a bundle cannot be delivered onto itself")
-    found = set(storage.list_names(bundle.spark, destination)) - {"_temporary"}
-    if found and not any(name == BUNDLE_RECORD or name.startswith(f"{_RECEIPT}=") for name in found):
-        raise ForeignFolder(f"{destination} holds files that are not an earlier bundle")
-
-
-def _copy_files(bundle: Bundle, prefix: str, courier: Courier) -> DataFrame:
+def _copy_files(bundle: Bundle, folder: str, courier: Courier) -> DataFrame:
     """Copy every file. One that fails becomes a row with an ``error``, so the others still arrive."""
     outcome = pa.schema({"file": pa.string(), "bytes": pa.int64(), "sent_bytes": pa.int64(), "error": pa.string()})
 
@@ -101,7 +78,7 @@ def _copy_files(bundle: Bundle, prefix: str, courier: Courier) -> DataFrame:
             files = batch.to_pylist()
             for file in files:
                 try:
-                    file["sent_bytes"] = courier.copy(file["path"], prefix + file["file"])
+                    file["sent_bytes"] = courier.copy(file["path"], f"{folder}/{file['file']}")
                 except OSError as failure:
                     file["error"] = f"{file['file']}: {failure}"
             yield pa.RecordBatch.from_pylist(files, outcome)

@@ -1,27 +1,108 @@
-"""The file formats of an export, each with the options that make it lossless."""
+"""The file formats of an export. Each is compressed, and reads back with every value unchanged."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
-from fieldledger.errors import UnknownName
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fieldledger import storage
+from fieldledger.errors import SettingsError, UnknownName
+from fieldledger.functions.text import quoted
+from fieldledger.sinks import sheets
+
+
+class FileFormat(Protocol):
+    """How the chunks of a dataset are stored."""
+
+    name: str
+
+    def write(self, rows: DataFrame, path: str, chunk_rows: int, partition_by: Sequence[str]) -> None:
+        """Fill the new folder ``path`` with files of at most ``chunk_rows`` rows."""
+
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """The rows stored in ``path``."""
+
+    def measure(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        """The ``path``, ``bytes`` and ``row_count`` of each stored file that has rows."""
 
 
 @dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with its options for writing and for reading back."""
+class SparkFormat:
+    """One of Spark's own data sources, with its options for writing and for reading back."""
 
     name: str
     write_options: Mapping[str, str]
     read_options: Mapping[str, str]
 
+    def write(self, rows: DataFrame, path: str, chunk_rows: int, partition_by: Sequence[str]) -> None:
+        writer = rows.write.format(self.name).options(maxRecordsPerFile=chunk_rows, **self.write_options)
+        writer.partitionBy(*partition_by).save(path)
+
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        return self._scan(spark, path, schema).select(*map(quoted, schema.names))
+
+    def measure(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        files = self._scan(spark, path, schema).groupBy("_metadata.file_path", "_metadata.file_size").count()
+        unescaped = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+        return files.select(unescaped, "file_size", "count").toDF("path", "bytes", "row_count")
+
+    def _scan(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        return spark.read.load(path, self.name, schema, **self.read_options)
+
+
+class Workbooks:
+    """One spreadsheet workbook per chunk, written by the task that holds the rows.
+
+    Unlike CSV, a workbook keeps the leading zeros of ids and never takes text for a formula.
+    """
+
+    name = "xlsx"
+
+    def write(self, rows: DataFrame, path: str, chunk_rows: int, partition_by: Sequence[str]) -> None:
+        unfit = [name for name, kind in rows.dtypes if not sheets.can_hold(kind)]
+        if unfit:
+            raise SettingsError(f"a workbook cannot hold the type of {', '.join(unfit)}")
+        if chunk_rows >= sheets.ROW_LIMIT:
+            raise SettingsError(f"a workbook holds fewer than {sheets.ROW_LIMIT} rows")
+
+        spark = rows.sparkSession
+        root = storage.qualified(spark, path)
+        levels = (F.concat_ws("=", F.lit(name), F.url_encode(quoted(name).cast("string"))) for name in partition_by)
+        texts = (quoted(name).cast("string").alias(f"text_{n}") for n, name in enumerate(rows.columns))
+        placed = rows.select(F.concat_ws("/", F.lit(root), *levels).alias("folder"), *texts)
+        if partition_by:
+            numbered = placed.withColumn("row_no", F.monotonically_increasing_id())
+            placed = numbered.sortWithinPartitions("folder", "row_no").drop("row_no")
+        written = placed.mapInArrow(partial(sheets.write_chunks, rows.dtypes, chunk_rows), "file string")
+        written.write.format("noop").mode("append").save()
+        if not storage.exists(spark, root):
+            sheets.write_workbook(root, "headings.xlsx", rows.dtypes, [])
+
+    def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        texts = ", ".join(f"text_{n} string" for n in range(len(schema)))
+        as_text = self._files(spark, path).select("path").mapInArrow(sheets.read_chunks, texts)
+        return as_text.select(*(as_text[n].cast(field.dataType).alias(field.name) for n, field in enumerate(schema)))
+
+    def measure(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+        files = self._files(spark, path).select("path", F.col("length").alias("bytes"))
+        counted = files.mapInArrow(sheets.count_chunks, "path string, bytes bigint, row_count bigint")
+        return counted.where(F.col("row_count") > 0)
+
+    def _files(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
 
-PARQUET = FileFormat("parquet", {"compression": "zstd"}, {})
 
-# Quotes are doubled, as spreadsheets expect, and white space is part of a value.
+# Quotes are doubled, as spreadsheets expect, and white space is part of a value. Left to itself, the
+# reader would take a NUL character for the escape of an escape.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -32,13 +113,15 @@ _CSV_DIALECT = {
 # own name for null is not empty, so it gets a random one that no field holds.
 _CSV_NULL = f"null-{uuid.uuid4().hex}"
 
-CSV = FileFormat(
+PARQUET = SparkFormat("parquet", {"compression": "zstd"}, {})
+CSV = SparkFormat(
     "csv",
     {**_CSV_DIALECT, "compression": "gzip"},
     {**_CSV_DIALECT, "multiLine": "true", "nullValue": _CSV_NULL, "mode": "FAILFAST", "enforceSchema": "false"},
 )
+XLSX = Workbooks()
 
-FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV)}
+FORMATS: dict[str, FileFormat] = {file_format.name: file_format for file_format in (PARQUET, CSV, XLSX)}
 
 
 def format_named(name: str) -> FileFormat:

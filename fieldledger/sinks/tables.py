@@ -1,4 +1,8 @@
-"""A Parquet table whose rows can be replaced by key, all at once or not at all."""
+"""A Parquet table whose rows can be replaced by key, all at once or not at all.
+
+Plain Spark has no ``MERGE`` for Parquet. Where a table format that has one is at hand, this class is
+the only thing to swap.
+"""
 
 import uuid
 from collections.abc import Sequence
@@ -12,6 +16,7 @@ from fieldledger import storage
 from fieldledger.errors import UnfinishedOutput
 from fieldledger.operators.joins import spread_join
 from fieldledger.operators.ordering import latest_per_key
+from fieldledger.operators.sizes import fits_broadcast
 
 MAX_LAYERS = 16
 
@@ -20,8 +25,8 @@ class KeyedTable:
     """A base of rows, and on top of it one layer per upsert that holds only the changed keys.
 
     A write goes to a new folder and takes effect when its numbered record is renamed into
-    ``commits``, so a stopped write leaves the table as it was. Beyond ``max_layers`` the layers are
-    folded into a new base. There must be only one writer at a time.
+    ``commits``, so a stopped write leaves the table as it was. Beyond ``max_layers`` the newest
+    layers are folded into one. There must be only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = MAX_LAYERS):
@@ -45,11 +50,21 @@ class KeyedTable:
         """The current rows. Later writes do not alter what the returned frame holds."""
         if not self.version:
             raise UnfinishedOutput(f"nothing has been stored in {self.path}")
-        return self._combine(self._commit["layers"], StructType.fromJson(self._commit["schema"]))
+        return self._combine([self._scan(layer) for layer in self._commit["layers"]])
+
+    def read_for(self, update: DataFrame) -> DataFrame | None:
+        """At least the current rows that share a key with ``update``, or ``None`` before the first write.
 
-    def read_if_stored(self) -> DataFrame | None:
-        """The current rows, or ``None`` before the first write."""
-        return self.read() if self.version else None
+        The keys of a small update filter the scan, so that the rest of the table is never shuffled.
+        """
+        if not self.version:
+            return None
+        key = F.xxhash64(*self.keys)
+        wanted = update.select(key.alias("_wanted"))
+        if not fits_broadcast(wanted):
+            return self.read()
+        layers = map(self._scan, self._commit["layers"])
+        return self._combine([rows.join(wanted.distinct(), key == F.col("_wanted"), "semi") for rows in layers])
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table; they may hold a key several times."""
@@ -58,21 +73,26 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Let each of ``rows``, one per key, take the place of all stored rows with its key."""
         if not self.version:
-            return self.replace(rows, **notes)
-        schema = StructType.fromJson(self._commit["schema"])
-        layers = [*self._commit["layers"], self._write(rows.select(*schema.names))]
-        if len(layers) > self.max_layers:
-            layers = [self._write(self._combine(layers, schema))]
-        self._record(layers, schema, notes)
+            self.replace(rows, **notes)
+            return
+        layers = [*self._commit["layers"], self._write(rows.select(*self._schema.names))]
+        self._record(self._fold(layers) if len(layers) > self.max_layers else layers, self._schema, notes)
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention job to clear."""
         layers = storage.list_names(self.spark, f"{self.path}/layers")
         return [self._folder(layer) for layer in layers if layer not in self._commit["layers"]]
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._commit["schema"])
+
     def _folder(self, layer: str) -> str:
         return f"{self.path}/layers/{layer}"
 
+    def _scan(self, layer: str) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(self._folder(layer))
+
     def _write(self, rows: DataFrame) -> str:
         layer = uuid.uuid4().hex
         rows.write.parquet(self._folder(layer))
@@ -85,8 +105,14 @@ class KeyedTable:
         storage.move(self.spark, draft, f"{self.path}/commits/{commit['version']:010d}.json")
         self._commit = commit
 
-    def _combine(self, layers: list[str], schema: StructType) -> DataFrame:
-        base, *later = (self.spark.read.schema(schema).parquet(self._folder(layer)) for layer in layers)
+    def _fold(self, layers: list[str]) -> list[str]:
+        """A layer is rewritten only once those above it are as large, so a big base is seldom touched."""
+        sizes = [storage.size_of(self.spark, self._folder(layer)) for layer in layers]
+        first = next((n for n in range(len(layers) - 1) if sizes[n] <= sum(sizes[n + 1 :])), len(layers) - 2)
+        return [*layers[:first], self._write(self._combine([self._scan(layer) for layer in layers[first:]]))]
+
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        base, *later = layers
         if not later:
             return base
         changes = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(later)))
@@ -94,4 +120,4 @@ class KeyedTable:
         key = F.struct(*self.keys).alias("_key")
         kept = spread_join(base.select("*", key), changes.select(key), "_key", "anti")
         current = latest_per_key(changes, self.keys, ["_layer"]) if len(later) > 1 else changes
-        return kept.select(*schema.names).union(current.select(*schema.names))
+        return kept.select(*base.columns).union(current.select(*base.columns))

@@ -27,13 +27,13 @@ class Courier:
 
     def send(self, target: str, piece: bytes) -> None:
         """Add ``piece`` to the end of ``target``."""
-        files, path = _locate(target)
+        files, path = locate(target)
         with files.open_append_stream(path, compression=None) as stream:
             stream.write(piece)
 
     def copy(self, origin: str, target: str) -> int:
         """Complete ``target`` from where it ends, verify it, and return how many bytes were sent."""
-        files, path = _locate(target)
+        files, path = locate(target)
         files.create_dir(path.rpartition("/")[0])
         size, found = _size(origin), _size(target)
         for _ in range(found, size, self.piece_bytes):
@@ -44,7 +44,7 @@ class Courier:
         return size - found
 
     def _send_next_piece(self, origin: str, target: str) -> None:
-        files, path = _locate(origin)
+        files, path = locate(origin)
         for attempt in range(1, self.attempts + 1):
             try:
                 # A failed attempt may have left part of its piece, so the target says where to go on.
@@ -56,17 +56,18 @@ class Courier:
                 time.sleep(self.wait * 2 ** (attempt - 1))
 
 
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
+def locate(address: str) -> tuple[fs.FileSystem, str]:
+    """Return the Arrow file system that holds a fully spelt Hadoop ``address``, and the path within it."""
     scheme, _, rest = address.partition(":")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
 def _size(address: str) -> int:
-    files, path = _locate(address)
+    files, path = locate(address)
     return files.get_file_info(path).size or 0
 
 
 def _digest(address: str) -> bytes:
-    files, path = _locate(address)
+    files, path = locate(address)
     with files.open_input_file(path) as stream:
         return hashlib.file_digest(stream, "sha256").digest()

@@ -4,6 +4,7 @@ import os
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldledger.errors import UnknownName
@@ -22,7 +23,8 @@ class Source(ABC):
 
     def table(self, name: str) -> DataFrame:
         """The relation's declared columns, in their declared order."""
-        return self.as_stored(name).select(*SCHEMAS[relation_name(name)].names)
+        rows, declared = self.as_stored(name), SCHEMAS[relation_name(name)].names
+        return rows if rows.columns == declared else rows.select(*declared)
 
     def as_stored(self, name: str) -> DataFrame:
         """The relation with all the columns that it has."""
@@ -46,7 +48,12 @@ class ParquetSource(Source):
         self.folder = os.fspath(folder).rstrip("/")
 
     def _load(self, relation: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{relation}.parquet")
+        try:
+            return self.spark.read.parquet(f"{self.folder}/{relation}.parquet")
+        except AnalysisException as failure:
+            if failure.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise UnknownName(f"{self.folder} does not hold {relation}.parquet") from failure
 
 
 class FrameSource(Source):

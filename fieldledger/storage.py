@@ -17,6 +17,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = locate(spark, path)
+    return files.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Name the entries directly inside ``folder``, in order; a missing folder has none."""
     files, location = locate(spark, folder)
@@ -25,11 +31,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all the files under ``folder``."""
+    files, location = locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def move(spark: SparkSession, origin: str, destination: str) -> None:
-    """Rename a file or folder to a name that is still free."""
+    """Rename a file or folder to a name that is still free, creating the folder above it if needed."""
     files, target = locate(spark, destination)
     if files.exists(target):
         raise FileExistsError(destination)
+    files.mkdirs(target.getParent())
     if not files.rename(locate(spark, origin)[1], target):
         raise OSError(f"cannot move {origin} to {destination}")
 
@@ -45,14 +58,12 @@ def write_record(spark: SparkSession, path: str, record: dict) -> None:
 
 
 def read_record(spark: SparkSession, path: str) -> dict | None:
-    """Load a record: ``None`` if there is none, empty if its writer was cut off."""
+    """Load a record, or give ``None`` if there is none."""
     files, location = locate(spark, path)
     if not files.exists(location):
         return None
     stream = files.open(location)
     try:
         return json.loads(stream.readAllBytes())
-    except json.JSONDecodeError:
-        return {}
     finally:
         stream.close()

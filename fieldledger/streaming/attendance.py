@@ -10,6 +10,7 @@ from fieldledger.functions.text import names_where
 from fieldledger.functions.times import period_no
 from fieldledger.jobs.incremental import PAIR, ActivityCounts
 from fieldledger.operators.joins import spread_join
+from fieldledger.operators.packing import pack_rows, thin_out, unpack_rows
 from fieldledger.operators.rollup import add_to_stored, with_subtotals
 from fieldledger.plans.links import activity_cells, attendance, read_attendance
 from fieldledger.sinks.tables import KeyedTable
@@ -20,6 +21,9 @@ from fieldledger.workspace import fresh_folder, materialize, short_lived_copy
 # A name is entered promptly from a day before its activity is recorded until a week after.
 PROMPT_BEFORE, PROMPT_AFTER = timedelta(hours=24), timedelta(hours=168)
 
+# How the state of one activity is cut up. A job cannot resume from state that was cut in another way.
+_STRETCH, _SLICES = timedelta(days=32), 4
+
 
 def stream_attendance_ingest(
     spark: SparkSession, source: SourceLike, folder: str | None = None, pace: Pace = Pace()
@@ -45,7 +49,10 @@ def stream_attendance_ingest(
     )
 
     clean = KeyedTable(spark, f"{folder}/clean", PAIR)
-    wait_for(start_updating(clean, listings, clean.upsert, pace), start_appending(f"{folder}/quarantine", rejected, pace))
+    wait_for(
+        start_updating(clean, listings, clean.upsert, pace),
+        start_appending(f"{folder}/quarantine", rejected, pace),
+    )
     return clean.read()
 
 
@@ -85,7 +92,8 @@ def stream_daily_attendance(
             F.count(F.when(F.col("is_new"), F.col("activity_id"))).alias("activities"),
             F.count(F.when(F.col("is_new"), F.col("member_id"))).alias("listed_members"),
         )
-        totals = add_to_stored(days, figures.read_if_stored(), keys, ["activities", "listed_members"])
+        stored = figures.read() if figures.version else None
+        totals = add_to_stored(days, stored, keys, ["activities", "listed_members"])
         figures.upsert(totals.select(*days.columns), **notes)
 
     wait_for(start_updating(figures, sightings(tracked, tracked.columns), update_days, pace))
@@ -93,37 +101,36 @@ def stream_daily_attendance(
 
 
 def stream_prompt_attendance(
-    spark: SparkSession, source: SourceLike, folder: str | None = None, pace: Pace = Pace(), slices: int = 8
+    spark: SparkSession, source: SourceLike, folder: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Pair attendance with its activity while both arrive, keeping the names that were entered promptly.
 
-    The two streams meet on the activity, the stretch of time and one of ``slices`` shares of the
-    members, so a standing scheme is spread over many tasks and a row is compared only with its
-    contemporaries. ``slices`` is part of the stored state and must stay the same for a folder.
+    Names travel in packs, so the join keeps one entry per list and not per name, and a flood of
+    copies shrinks before the shuffle. The streams meet on the activity, a stretch of time and a
+    slice, so a standing scheme is spread over many tasks and is compared only with its contemporaries.
     """
     source, folder = open_source(spark, source), folder or fresh_folder(spark, "prompt")
-    stretch = PROMPT_BEFORE + PROMPT_AFTER
     opens, closes = F.col("activity_created_at") - PROMPT_BEFORE, F.col("activity_created_at") + PROMPT_AFTER
+    packed = ["member_id", "listed_at"]
 
-    # With both sides free of repeats, the join gives each pair once.
-    names = (
-        read_attendance(arriving(source, "project_members", pace))
-        .dropna()
-        .dropDuplicates()
-        .withColumns({"stretch": period_no(F.col("listed_at"), stretch), "slice": F.pmod(F.hash("member_id"), slices)})
-    )
+    names = read_attendance(arriving(source, "project_members", pace)).dropna()
+    names = names.withColumn("stretch", period_no(F.col("listed_at"), _STRETCH))
+    packs = pack_rows(names, ["activity_id", "stretch"]).withColumn("slice", F.pmod(F.xxhash64(*packed), _SLICES))
     activities = (
         arriving(source, "project_activity", pace)
         .select(F.col("id").alias("activity_id"), F.col("created_at").alias("activity_created_at"))
         .dropna()
+        .transform(thin_out)
         .dropDuplicates()
-        .withColumn("stretch", F.explode(F.sequence(period_no(opens, stretch), period_no(closes, stretch))))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        .withColumn("stretch", F.explode(F.sequence(period_no(opens, _STRETCH), period_no(closes, _STRETCH))))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1)).cast("array<bigint>")))
     )
+    met = packs.join(activities, ["activity_id", "stretch", "slice"]).repartition("activity_id", *packed)
     pairs = (
-        names.join(activities, ["activity_id", "stretch", "slice"])
+        unpack_rows(met, packed)
         .where(F.col("listed_at").between(opens, closes))
         .select(*PAIR, "activity_created_at", "listed_at")
+        .dropDuplicates()
     )
     wait_for(start_appending(f"{folder}/pairs", pairs, pace))
     return spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")

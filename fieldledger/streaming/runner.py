@@ -1,6 +1,8 @@
 """Reading arriving files, and applying each micro-batch to a table exactly once."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ _STATE_DEFAULTS = {
 # Spark would otherwise pass over a file that is a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -75,7 +79,8 @@ def start_updating(table: KeyedTable, updates: DataFrame, apply: Callable[..., N
 
 def start_appending(path: str, rows: DataFrame, pace: Pace) -> StreamingQuery:
     """Append ``rows`` to the Parquet folder ``path``, whose own log keeps a replay from doubling them."""
-    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), f"{path}_checkpoint", pace)
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return _start(rows.sparkSession, writer, f"{path}_checkpoint", pace)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -90,12 +95,18 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    # A query takes a copy of the settings as it starts, so the session can have its own back at once.
+    with _starting, _state_defaults(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query takes a copy of the settings as it starts, so the session can have its own back at once."""
     unset = [setting for setting in _STATE_DEFAULTS if spark.conf.get(setting, None) is None]
     for setting in unset:
         spark.conf.set(setting, _STATE_DEFAULTS[setting])
     try:
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        yield
     finally:
         for setting in unset:
             spark.conf.unset(setting)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldledger.sources.schemas import SCHEMAS
 
@@ -25,7 +26,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """``result`` has the columns, types and rows that ``sql`` gives over the tables in ``folder``."""
     expected = duckdb_over(folder).sql(sql)
-    types = {name: _SPARK_TYPES.get(str(kind), str(kind).lower()) for name, kind in zip(expected.columns, expected.types)}
+    kinds = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types)
+    types = dict(zip(expected.columns, kinds))
     assert dict(result.dtypes) == types
     places = [expected.columns.index(name) for name in result.columns]
     assert_same_rows(result, [[row[place] for place in places] for row in expected.fetchall()])
@@ -39,6 +41,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected)
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that its fullest partition holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [value for value in row if not isinstance(value, float)]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fieldledger.operators import joins
+from tests.sessions import planned_as_large, settings
 from tests.tables import awkward_relations, write_tables
 
 
@@ -19,6 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.host", "127.0.0.1")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with clock changes, which zone-less timestamps must not notice.
@@ -62,9 +63,12 @@ def out(tmp_path) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Plan as for tables too large to broadcast, and probe so that even a few rows show a hot key."""
-    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with planned_as_large(spark):
+        yield
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -13,10 +13,11 @@ from fieldledger.programme import CODED_QUESTIONS, FARM_LISTS, HOUSEHOLD_FORM, S
 from fieldledger.sources.schemas import SCHEMAS
 
 FREE_TEXT = [None, "", " ", "Ana", " ana ", "ANA", "Anna", "An", "Ané", "Ané", "ঘাণ", "a😀", 'a,"b"', "a\\", "=1+1", "="]
-CONTROL_TEXT = ["a\r\nb", "\rb", "a\x01", "\x00", "\t", "\\N", "null", "#1", "﻿a", '""']
+CONTROL_TEXT = ["a\r\nb", "\rb", "a\x01", "\x00", "\t", "\\N", "null", "#1", "\ufeffa", '""']
 UNREADABLE_UIDS = [None, "", "n/a", "7.0", "B-7", "٧", "\x017", "9223372036854775808", "- 7"]
 NUMBERS = [None, "", "N/A", "123", "1234", "0000000000", "0123456789", "01234-56789", "0123456780", "৯123456789"]
 SIZES = [None, 0.0, -1.0, 0.5, 1.5, 2.5, -2.5, 34.6, 7.25, 99999.0, 1e19, float("nan"), float("inf")]
+DAYS = [date(2023, 1, 31), date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 29), date(2042, 7, 1)]
 CODES = [None, "", "1", "1", "2", "2", "3", "1 ", "female", "FEMALE", "99"]
 LABELS = [
     None,
@@ -107,7 +108,7 @@ def awkward_relations(seed: int = 0) -> dict[str, list[dict]]:
             choices = {"bigint": [None, 1, 1, 2, 3], "string": [None, "", "North", "north"]}
             row[column.name] = pick(choices.get(column.dataType.simpleString(), [None]))
         for column in chance.sample(START_DATE_COLUMNS, pick([0, 1, 1, 1, 2])):
-            row[column] = pick([date(2023, 1, 31), date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 29), date(2042, 7, 1)])
+            row[column] = pick(DAYS)
         times = {column: pick([None, moment(), moment()]) for column in ("created_at", "updated_at", "deleted_at")}
         return {**row, **times, "id": number, "xml": pick(FORMS)}
 

@@ -45,7 +45,8 @@ def test_identifier_clusters(spark, folder):
         for row in read_rows(folder, "beneficiary")
         for kind in ("nid", "b_mobile_number")
     ]
-    linked = brute_force.neighbours((n, (kind, digits)) for n, kind, digits in numbers if len(digits) >= 10 and int(digits))
+    usable = [(person, (kind, digits)) for person, kind, digits in numbers if len(digits) >= 10 and int(digits)]
+    linked = brute_force.neighbours(usable)
     clusters = {person: brute_force.distances_from(person, linked) for person in ids(folder, "beneficiary")}
     expected = [(person, min(cluster), len(cluster)) for person, cluster in clusters.items()]
     assert_same_rows(shared_identifier_clusters(spark, folder), expected)
@@ -64,14 +65,16 @@ def test_group_networks(spark, folder):
 
 def test_lead_farmer_hops(spark, folder):
     leads = {row["id"] for row in read_rows(folder, "beneficiary") if row["is_beneficiary_lead_farmer_id"] == "1"}
-    routes = brute_force.nearest(leads, brute_force.neighbours((member, group) for group, member in group_members(folder)))
+    linked = brute_force.neighbours((member, group) for group, member in group_members(folder))
+    routes = brute_force.nearest(leads, linked)
     expected = [(person, *routes.get(person, (None, None))) for person in ids(folder, "beneficiary")]
     assert_same_rows(lead_farmer_hops(spark, folder), expected)
 
 
 def test_farm_inputs_and_their_quarantine(spark, folder, out):
     found, broken = defaultdict(list), []
-    for activity, district, form in {(row["id"], row["district_id"], row["xml"]) for row in read_rows(folder, "project_activity")}:
+    forms = {(row["id"], row["district_id"], row["xml"]) for row in read_rows(folder, "project_activity")}
+    for activity, district, form in forms:
         try:
             items = [] if form is None else ElementTree.fromstring(form).findall("inputs/item[@name]")
         except ElementTree.ParseError:

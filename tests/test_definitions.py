@@ -3,6 +3,9 @@
 import importlib
 import inspect
 import pkgutil
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -11,6 +14,7 @@ import fieldledger
 from fieldledger.definitions import definition_path, sql_definition
 from fieldledger.plans.reports.by_name import BUILT_IN_REPORTS
 from tests.comparing import assert_matches_sql
+from tests.sessions import planned_as_large
 
 
 def defined_queries():
@@ -21,24 +25,31 @@ def defined_queries():
 
 
 QUERIES = list(defined_queries())
-each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
 
-def test_no_definition_has_lost_its_query():
-    files = Path(fieldledger.__file__).parent.glob("*/**/*.sql")
-    assert {path for path in files if path.parent != BUILT_IN_REPORTS} == set(map(definition_path, QUERIES))
+@pytest.fixture(scope="module", params=["small_tables", "awkward_tables", "empty_tables"])
+def comparisons(request, spark) -> dict[Callable, Future]:
+    """Compare the selected queries side by side, as each leaves most cores idle on so few rows.
+
+    The awkward rows are planned as if they were many, so that their hot keys are cut into slices.
+    """
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
 
+    def compare(query: Callable) -> None:
+        assert_matches_sql(query(spark, folder), sql_definition(query), folder)
 
-@each_query
-def test_on_the_sample_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), sql_definition(query), small_tables)
+    planning = planned_as_large(spark) if request.param == "awkward_tables" else nullcontext()
+    with planning, ThreadPoolExecutor(6) as pool:
+        queries = [case["query"] for case in cases if case["comparisons"] == request.param]
+        return {query: pool.submit(compare, query) for query in queries}
 
 
-@each_query
-def test_on_awkward_rows_with_hot_keys(spark, awkward_tables, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_tables), sql_definition(query), awkward_tables)
+def test_no_definition_has_lost_its_query():
+    files = Path(fieldledger.__file__).parent.glob("*/**/*.sql")
+    assert {path for path in files if path.parent != BUILT_IN_REPORTS} == set(map(definition_path, QUERIES))
 
 
-@each_query
-def test_on_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), sql_definition(query), empty_tables)
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_a_query_gives_the_rows_of_its_definition(comparisons, query):
+    comparisons[query].result()

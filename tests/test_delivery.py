@@ -14,6 +14,7 @@ from fieldledger.session import ship_with_tasks
 from fieldledger.sinks.bundles import open_bundle, write_bundle
 from fieldledger.sinks.delivery import deliver
 from fieldledger.sinks.notices import MailServer, NoticeSettings, compose_notice
+from fieldledger.sinks.publishing import REPLACED, STAGING
 from fieldledger.sinks.transfer import Courier
 
 ship_with_tasks(__name__)
@@ -91,13 +92,15 @@ def test_a_broken_transfer_resumes_and_only_then_replaces_the_older_bundle(spark
     with pytest.raises(TransferFailed, match="line down"):
         deliver(bundle, out, DropsLongFiles(piece_bytes=1000, wait=0))
     assert open_bundle(spark, older.path).datasets["large"].read().count() == 3
-    arrived = sum(path.stat().st_size for path in Path(out, "incoming").rglob("*") if path.is_file())
+    arrived = sum(path.stat().st_size for path in Path(out, STAGING).rglob("*") if path.is_file())
 
     delivery = deliver(bundle, out)
     assert arrived > 4000 and delivery.sent_bytes == delivery.delivered_bytes - arrived
-    assert not list(Path(out).rglob("withdrawn*")) and not list(Path(out, "incoming").iterdir())
+    assert not list(Path(out, STAGING).iterdir())
+    assert [path.parents[1].name for path in Path(out).rglob("withdrawn*")] == [REPLACED]
     summary = delivery_summary(bundle, delivery.bundle).collect()
-    assert [(row.dataset, row.row_count, row.identical) for row in summary] == [("large", 20_000, True), ("none", 0, True)]
+    measured = [(row.dataset, row.row_count, row.identical) for row in summary]
+    assert measured == [("large", 20_000, True), ("none", 0, True)]
     assert summary[0].source_bytes == summary[0].delivered_bytes == bundle.datasets["large"].stored_bytes
 
 
@@ -133,7 +136,8 @@ def test_recipients_hear_of_a_bundle_only_once_it_has_arrived(bundle, out):
 
 
 def test_mail_is_encrypted_before_the_login(bundle):
-    server = MailServer.from_environment({"SMTP_SERVER": "mail.example.org", "SMTP_USER": "u", "SMTP_PASSWORD": "sesame"})
+    login = {"SMTP_USER": "u", "SMTP_PASSWORD": "sesame"}
+    server = MailServer.from_environment({"SMTP_SERVER": "mail.example.org", **login})
     with mock.patch.object(smtplib, "SMTP") as connect:
         server.send(compose_notice(bundle, NoticeSettings.from_environment(NOTICE)))
     steps = [name for name, *_ in connect.return_value.__enter__.return_value.method_calls]

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from pathlib import Path
 
@@ -12,21 +13,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from fieldledger.cli import main
 from fieldledger.errors import ForeignFolder, RowCountMismatch, SettingsError, UnfinishedOutput, UnreadableValues
 from fieldledger.jobs import exports
 from fieldledger.jobs.comparison import compare_exports
-from fieldledger.jobs.daily import daily_export_bundle, run_daily_export
+from fieldledger.jobs.daily import daily_export_bundle, daily_export_manifest, run_daily_export
 from fieldledger.jobs.recovery import ExportStopped, resumable_beneficiary_export
 from fieldledger.jobs.snapshots import open_snapshot, source_snapshot_extract
 from fieldledger.plans.reports.activities import activity_report
 from fieldledger.plans.reports.listing import beneficiary_report
 from fieldledger.programme import CLOSING_DATE
 from fieldledger.running import Retry
-from fieldledger.sinks import datasets
 from fieldledger.sinks.bundles import open_bundle, write_bundle
 from fieldledger.sinks.datasets import ExportOptions, dated, open_dataset, write_dataset
-from fieldledger.sinks.formats import CSV, PARQUET
+from fieldledger.sinks.formats import CSV, PARQUET, SparkFormat
+from fieldledger.sinks.publishing import REPLACED, STAGING
 from fieldledger.sources import open_source
 from fieldledger.sources.schemas import REPORT_RELATIONS, SCHEMAS
 from tests.comparing import assert_same_rows
@@ -52,7 +52,7 @@ def test_no_row_is_lost_at_the_border_of_a_chunk(spark, out):
 
 def test_the_activity_export_is_ordered_across_its_chunks(spark, small_tables, out):
     exports.activity_report_export(spark, small_tables, out, options=SMALL_CHUNKS)
-    files = sorted(Path(out, "Project_activity_2025-01-15").glob("*.parquet"))
+    files = sorted(Path(out, "Project_activity_2025-01-15").rglob("*.parquet"))
     ids = [number for path in files for number in pq.read_table(path)["id"].to_pylist()]
     assert len(files) > 2 and ids == sorted(ids, reverse=True)
 
@@ -67,7 +67,8 @@ def test_unreadable_rows_are_copied_or_stop_a_strict_run(spark, tables, out):
     assert not Path(out).exists()
 
     exports.activity_report_export(spark, source, out)
-    listed, people = (open_dataset(spark, out, dated(f"Rejected_{name}", DAY)).read() for name in ("project_members", "beneficiary"))
+    listed = open_dataset(spark, out, dated("Rejected_project_members", DAY)).read()
+    people = open_dataset(spark, out, dated("Rejected_beneficiary", DAY)).read()
     assert listed.collect() == [("x", "", None, "project_uid,member_uid")]
     assert people.select("id", "age", "unreadable_columns").collect() == [(2, "34.5", "age")]
 
@@ -85,9 +86,12 @@ def test_an_empty_rerun_replaces_its_day_and_no_other(spark, small_tables, empty
     for day in (date(2025, 1, 14), DAY):
         exports.activity_report_export(spark, small_tables, out, day, options)
     other_day = file_stamps(f"{out}/Project_activity_2025-01-14")
+    earlier_chunks = set(Path(out, "Project_activity_2025-01-15").rglob("part-*"))
     rerun = exports.activity_report_export(spark, empty_tables, out, DAY, options)
+    assert earlier_chunks and not any(path.exists() for path in earlier_chunks)
     assert rerun.count() == 0 and len(rerun.columns) == 41
-    assert len(spark.read.load(f"{out}/Project_activity_2025-01-15", file_format.name, header=True).columns) == 41
+    without_our_record = spark.read.load(f"{out}/Project_activity_2025-01-15/chunks", file_format.name, header=True)
+    assert len(without_our_record.columns) == 41
     assert file_stamps(f"{out}/Project_activity_2025-01-14") == other_day
 
 
@@ -97,7 +101,7 @@ def test_a_rerun_leaves_no_folder_of_a_vanished_district(spark, tables, out):
         listed = [{"project_uid": "1", "member_uid": "1"}]
         source = tables(project_activity=activities, project_members=listed, beneficiary=[{"id": 1}])
         exports.district_attendance_export(spark, source, out)
-        return {path.name for path in Path(out, "District_attendance_2025-01-15").glob("district_id=*")}
+        return {path.name for path in Path(out, "District_attendance_2025-01-15").rglob("district_id=*")}
 
     assert export(1, None) == {"district_id=1", "district_id=__HIVE_DEFAULT_PARTITION__"}
     assert export(2) == {"district_id=2"}
@@ -109,19 +113,28 @@ def test_other_peoples_files_are_never_replaced(spark, out):
     precious.write_text("mine")
     with pytest.raises(ForeignFolder):
         write_dataset(spark.range(1), out, "notes")
-    for name in ("", "..", "a/../..", "status"):
+    for name in ("", "..", "a/../..", STAGING):
         with pytest.raises(SettingsError):
             write_dataset(spark.range(1), out, name)
     assert precious.read_text() == "mine"
 
 
+def test_a_replaced_export_is_set_aside_whole(spark, out):
+    write_dataset(spark.range(7), out, "numbers")
+    assert write_dataset(spark.range(2), out, "numbers").read().count() == 2
+    (earlier,) = Path(out, REPLACED).iterdir()
+    assert_same_rows(open_dataset(spark, str(earlier.parent), earlier.name).read(), spark.range(7))
+    assert not list(Path(out, STAGING).iterdir())
+
+
 def test_a_chunk_that_goes_missing_fails_the_export(spark, out, monkeypatch):
-    write_chunks = datasets._write_chunks
+    write = SparkFormat.write
 
-    def lossy(rows, path, *arguments):
-        return write_chunks(rows.limit(40), path, *arguments) + 20
+    def lossy(file_format, rows, path, *arguments):
+        write(file_format, rows, path, *arguments)
+        max(Path(path).glob("part-*")).unlink()
 
-    monkeypatch.setattr(datasets, "_write_chunks", lossy)
+    monkeypatch.setattr(SparkFormat, "write", lossy)
     with pytest.raises(RowCountMismatch):
         write_dataset(spark.range(60), out, "numbers", SMALL_CHUNKS)
     with pytest.raises(UnfinishedOutput):
@@ -143,13 +156,32 @@ def test_a_failed_read_is_tried_again_without_doubling_rows(spark, tmp_path, out
     assert tripped.exists()
 
 
-def test_a_lasting_error_fails_the_job_and_leaves_its_bundle_unfinished(spark, out):
-    path = write_bundle(spark, {"numbers": spark.range(5)}, out, "Bundle", DAY).path
-    broken = spark.range(5).select(F.raise_error("always").cast("long").alias("id"))
+def test_a_lasting_error_fails_the_job_and_publishes_nothing(spark, out):
+    broken = {"fine": spark.range(9), "numbers": spark.range(5).withColumn("id", F.raise_error("always").cast("long"))}
     with pytest.raises(PySparkException, match="always"):
-        write_bundle(spark, {"numbers": broken}, out, "Bundle", DAY, SMALL_CHUNKS)
+        write_bundle(spark, broken, out, "Bundle", DAY, SMALL_CHUNKS)
     with pytest.raises(UnfinishedOutput):
-        open_bundle(spark, path)
+        open_bundle(spark, f"{out}/{dated('Bundle', DAY)}")
+
+    good = write_bundle(spark, {"fine": spark.range(3)}, out, "Bundle", DAY)
+    files = file_stamps(good.path)
+    with pytest.raises(PySparkException, match="always"):
+        write_bundle(spark, broken, out, "Bundle", DAY, SMALL_CHUNKS)
+    assert file_stamps(good.path) == files
+
+
+def test_a_cancelled_job_is_not_tried_again(spark):
+    attempts = []
+
+    def endless():
+        attempts.append(1)
+        spark.range(2**62).agg(F.max(F.hash("id"))).collect()
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(HASTY.run, endless)
+        while wait([running], timeout=0.2).not_done:
+            spark.sparkContext.cancelAllJobs()
+    assert "cancelled" in str(running.exception()) and len(attempts) == 1
 
 
 def test_a_faulty_query_is_not_tried_again(spark):
@@ -159,36 +191,47 @@ def test_a_faulty_query_is_not_tried_again(spark):
     assert len(attempts) == 1
 
 
-def test_a_restart_keeps_finished_sections_and_redoes_a_torn_one(spark, small_tables, out):
+def test_a_restart_keeps_finished_sections_and_redoes_a_torn_one(spark, small_tables, out, monkeypatch):
     def stop(section, rows):
         raise ExportStopped()
 
+    def tear(file_format, rows, path, *arguments):
+        rows.limit(7).write.parquet(path)
+        raise ExportStopped()
+
+    def first_section(folder: Path) -> dict[str, int]:
+        return {path.name: path.stat().st_mtime_ns for path in folder.rglob("export_section=0/part-*")}
+
     options, name = ExportOptions(chunk_rows=100), dated("Beneficiary", DAY)
     with pytest.raises(ExportStopped):
         resumable_beneficiary_export(spark, small_tables, out, DAY, options, on_section=stop)
+    finished = first_section(Path(out, STAGING))
+    with monkeypatch.context() as patched, pytest.raises(ExportStopped):
+        patched.setattr(SparkFormat, "write", tear)
+        resumable_beneficiary_export(spark, small_tables, out, DAY, options)
     with pytest.raises(UnfinishedOutput):
         open_dataset(spark, out, name)
-    finished = file_stamps(f"{out}/{name}/export_section=0")
-    beneficiary_report(spark, small_tables).limit(7).write.parquet(f"{out}/{name}/export_section=1")
 
     stored = resumable_beneficiary_export(spark, small_tables, out, DAY, options)
-    assert finished and file_stamps(f"{out}/{name}/export_section=0") == finished
+    assert finished and first_section(Path(stored.path)) == finished
     assert stored.largest_chunk == 100
+    assert all(Path(out, chunk.file).exists() for chunk in stored.manifest().collect())
     assert_same_rows(stored.read(), beneficiary_report(spark, small_tables))
 
 
 def test_numbered_chunks_are_full_and_in_order(spark, awkward_tables, out):
-    plan = sorted(exports.attendance_chunk_export(spark, awkward_tables, out, options=ExportOptions(chunk_rows=100)).collect())
+    options = ExportOptions(chunk_rows=100)
+    plan = sorted(exports.attendance_chunk_export(spark, awkward_tables, out, options=options).collect())
     assert [row[:3] for row in plan] == [(n + 1, n * 100, 100 if n < 5 else 50) for n in range(6)]
     for chunk in plan:
-        files = sorted(Path(out, "Attendance_2025-01-15", f"chunk_no={chunk.chunk_no}").glob("*.parquet"))
+        files = sorted(Path(out, "Attendance_2025-01-15", "chunks", f"chunk_no={chunk.chunk_no}").glob("*.parquet"))
         places = [place for path in files for place in pq.read_table(path)["row_no"].to_pylist()]
         assert places == list(range(chunk.start_row, chunk.start_row + chunk.row_count))
 
 
 def test_any_text_survives_csv(spark, out):
     chance = random.Random(5)
-    pieces = [*'",\\\n\r\t #\'a=\x00\x1a\x85 ﻿￿😀', "\r\n"]
+    pieces = [*'",\\\n\r\t #\'a=\x00\x1a\x85 \ufeff\uffff😀', "\r\n"]
     texts = [*FREE_TEXT, *CONTROL_TEXT, "x" * 100_000, "first"]
     texts += ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(3000)]
     sizes = [None, -0.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, float("nan"), float("inf"), float("-inf")]
@@ -202,14 +245,14 @@ def test_any_text_survives_csv(spark, out):
 def test_csv_chunks_open_in_other_tools(spark, out):
     frame = spark.createDataFrame([("007", 'a,"b"\nc')] * 3, "`Nid` string, `Father/Husband Name` string").coalesce(1)
     write_dataset(frame, out, "people", ExportOptions(CSV, 2))
-    with gzip.open(max(Path(out, "people").glob("*.csv.gz")), "rt", newline="") as chunk:
+    with gzip.open(max(Path(out, "people").rglob("*.csv.gz")), "rt", newline="") as chunk:
         assert list(csv.reader(chunk)) == [["Nid", "Father/Husband Name"], ["007", 'a,"b"\nc']]
 
 
 @pytest.mark.parametrize("content", ["id,name\nseven,a\n", "id,name\n7\n", "id,name\n7,a,b\n", "name,id\n7,7\n"])
 def test_a_record_that_does_not_fit_fails_the_read(spark, out, content):
     stored = write_dataset(spark.createDataFrame([(1, "a")], "id long, name string"), out, "people", ExportOptions(CSV))
-    Path(stored.path, "stray.csv").write_text(content)
+    Path(stored.chunks_path, "stray.csv").write_text(content)
     with pytest.raises((Py4JJavaError, PySparkException)):
         stored.read().collect()
 
@@ -265,14 +308,11 @@ def test_an_activity_that_vanishes_between_exports_is_reported(spark, small_tabl
     assert changes.collect() == [(gone.id, "removed", gone.total_members, None)]
 
 
-def test_the_command_line_goes_from_tables_to_the_drive(spark, small_tables, out):
-    dated_out = ["--out", out, "--date", "2025-02-01"]
-    assert main(["snapshot", "--tables", small_tables, *dated_out], spark) == 0
-    snapshot = ["--snapshot", f"{out}/Snapshot_2025-02-01"]
-    assert main(["daily", *snapshot, *dated_out, "--strict"], spark) == 1
-    assert main(["daily", *snapshot, *dated_out, "--format", "csv", "--drive", f"{out}/drive"], spark) == 0
-    assert main(["deliver", f"{out}/drive/Exports_2025-02-01", "--drive", f"{out}/archive"], spark) == 0
-    assert main(["sql", "group_roster", *snapshot, *dated_out], spark) == 0
-    archived = open_bundle(spark, f"{out}/archive/Exports_2025-02-01")
-    assert_same_rows(archived.datasets["Project_activity"].read(), activity_report(spark, small_tables))
-    assert open_dataset(spark, out, "group_roster_2025-02-01").row_count > 0
+def test_the_manifest_names_every_chunk_of_the_bundle(spark, awkward_tables, out):
+    manifest = daily_export_manifest(spark, awkward_tables, out, options=ExportOptions(chunk_rows=500))
+    bundle = Path(out, "Exports_2025-01-15")
+    chunks = [
+        (path.parts[-3], str(path.relative_to(bundle)), pq.read_metadata(path).num_rows, path.stat().st_size)
+        for path in bundle.rglob("*.parquet")
+    ]
+    assert_same_rows(manifest, [chunk for chunk in chunks if chunk[2]])

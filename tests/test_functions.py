@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.forms import input_items
 from fieldledger.functions.integers import exact_integer, round_to_integer, to_integer
 from fieldledger.functions.labels import is_json, json_label, translations
-from fieldledger.functions.text import folded, identifier_digits, join_parts, masked, words
+from fieldledger.functions.text import folded, identifier_digits, join_parts, masked, tagged_words
 from fieldledger.functions.times import period_no
 from tests.tables import LABELS
 
@@ -39,7 +39,8 @@ def test_loose_spellings_are_integers(check):
 
 
 def test_other_text_is_no_integer(check):
-    texts = [None, "", " ", "+", "7.", "7.0", "1e3", "7L", "0x7", "7 7", "- 7", "٧", "\x017", "7\x7f", "\xa07", str(2**63)]
+    texts = [None, "", " ", "+", "7.", "7.0", "1e3", "7L", "0x7", "7 7", "- 7", str(2**63)]
+    texts += ["\N{ARABIC-INDIC DIGIT SEVEN}", "\x017", "7\x7f", "\xa07"]
     check(to_integer, dict.fromkeys(texts))
 
 
@@ -51,6 +52,7 @@ def test_strict_reading_fails_on_bad_text_but_not_on_null(check):
 
 def test_only_the_plain_spelling_is_exact(check):
     check(exact_integer, {"7": 7, "-7": -7, "0": 0, "-0": None, "007": None, "+7": None, "7 ": None, None: None})
+    check(exact_integer, {"7\n": None, str(-(2**63)): -(2**63), str(2**63): None})
 
 
 def test_floating_point_halves_go_to_the_even_neighbour(check):
@@ -72,8 +74,10 @@ def test_folding_removes_only_blanks(check):
     check(folded, {" Hill ": "hill", "\tHill": "\thill", "  ": None, None: None})
 
 
-def test_words(check):
-    check(words, {" Rice  lentil": ["rice", "lentil"], "a\tb": ["a\tb"], "": [], None: []})
+def test_words_are_tagged_with_their_list(check):
+    cases = {" Rice  oat rice ": ["a:rice", "a:oat"], "x\ty": ["a:x\ty"], "b: a:": ["a:b:", "a:a:"], "": [], None: []}
+    check(lambda text: tagged_words({"a:": text, "b:": F.lit(None)}), cases)
+    check(lambda text: tagged_words({"a:": text, "b:": text}), {"x": ["a:x", "b:x"]})
 
 
 def test_identifiers_need_ten_digits_and_not_all_zero(check):
@@ -104,7 +108,7 @@ def test_json_is_read_as_by_a_strict_parser(evaluate):
         '{"English": "tab\there"}',
         '{"English": "\\x"}',
         '{"English": "a"} // note',
-        '﻿{"English": "a"}',
+        '\ufeff{"English": "a"}',
         '{"Engl\\u0069sh": "a\\"\\\\", "": "b", "n": 1e400, "o": {"k": 1, "k": 2}, "p": ["q"]}',
         '{"English": "' + 'long \\"' * 20_000 + '"}',
     ]
@@ -145,7 +149,8 @@ def test_only_items_directly_under_inputs_count(check):
 
 
 def test_broken_forms_have_no_items(check):
-    forms = [None, "", "<data>", "<data/><data/>", "<data/>x", "<data>&nbsp;</data>", "<!DOCTYPE data><data/>", "<a>\x00</a>"]
+    forms = [None, "", "<data>", "<data/><data/>", "<data/>x"]
+    forms += ["<data>&nbsp;</data>", "<!DOCTYPE data><data/>", "<a>\x00</a>"]
     check(input_items, dict.fromkeys(forms))
 
 

@@ -43,14 +43,16 @@ def listings(folder: str) -> list[tuple[int | None, int, datetime]]:
         return int(uid) if re.fullmatch(r"\s*[+-]?\d+\s*", uid or "", re.ASCII) else None
 
     people = {row["id"] for row in read_rows(folder, "beneficiary")}
-    rows = [(number(row["project_uid"]), number(row["member_uid"]), row["created_at"]) for row in read_rows(folder, "project_members")]
+    listed = read_rows(folder, "project_members")
+    rows = [(number(row["project_uid"]), number(row["member_uid"]), row["created_at"]) for row in listed]
     return [(activity, member, time) for activity, member, time in rows if member in people and time]
 
 
 def test_main_earning(spark, folder, medium_tables):
     labels = {person: {"1": True, "2": False}.get(row[EARNING]) for person, row in consistent(folder).items()}
     scored = main_earning_classifier(spark, folder).collect()
-    assert sorted(row[:2] for row in scored) == sorted((n, yes) for n, yes in labels.items() if yes is None or n % 5 == 0)
+    not_learned = [(person, yes) for person, yes in labels.items() if yes is None or person % 5 == 0]
+    assert sorted(row[:2] for row in scored) == sorted(not_learned)
     assert all(0 <= row.probability <= 1 for row in scored)
     if folder == medium_tables:
         assert area_under_curve([row[1:] for row in scored]) >= 0.75
@@ -70,7 +72,8 @@ def test_cultivated_land(spark, folder, medium_tables):
 
 
 @pytest.mark.parametrize(
-    "model, column, value", [(main_earning_classifier, EARNING, "2"), (cultivated_land_imputation, "land_size_cultivated", 5.0)]
+    "model, column, value",
+    [(main_earning_classifier, EARNING, "2"), (cultivated_land_imputation, "land_size_cultivated", 5.0)],
 )
 def test_held_out_answers_do_not_affect_predictions(spark, small_tables, model, column, value):
     people = open_source(spark, small_tables).table("beneficiary")
@@ -113,7 +116,8 @@ def test_segments(spark, folder, medium_tables):
     placed = farmer_segments(spark, folder).collect()
     assert sorted(row[:2] for row in placed) == sorted((n, len(items)) for n, items in baskets.items() if items)
     assert {row.segment for row in placed} <= set(range(8))
-    assert len({(frozenset(baskets[row.id]), row.segment) for row in placed}) == len({frozenset(baskets[row.id]) for row in placed})
+    placements = {(frozenset(baskets[row.id]), row.segment) for row in placed}
+    assert len(placements) == len(dict(placements))
 
     items = list(set().union(*baskets.values()))
     vectors = np.array([[item in baskets[row.id] for item in items] for row in placed], dtype=float)
@@ -156,7 +160,9 @@ def test_kinds_that_share_no_audience_still_fill_the_list(spark, tables):
     source = tables(
         beneficiary=[{"id": n} for n in range(3)],
         project_activity=[{"id": n, "sub_activity_id": n} for n in range(3)],
-        project_members=[{"project_uid": str(n), "member_uid": str(n), "created_at": datetime(2023, 1, 1)} for n in range(3)],
+        project_members=[
+            {"project_uid": str(n), "member_uid": str(n), "created_at": datetime(2023, 1, 1)} for n in range(3)
+        ],
     )
     suggestions = sub_activity_recommendations(spark, source).where("beneficiary_id = 1")
-    assert sorted(suggestions.collect()) == [(1, 1, 0, 0.0), (1, 2, 2, 0.0)]
+    assert sorted(suggestions.collect()) == [(1, 1, 0, 1 / 3), (1, 2, 2, 1 / 3)]

@@ -3,7 +3,7 @@
 import random
 import statistics
 from datetime import datetime, timedelta
-from itertools import combinations, groupby
+from itertools import combinations, groupby, product
 
 import pytest
 from hypothesis import given, settings
@@ -13,46 +13,66 @@ from pyspark.sql import functions as F
 from fieldledger.operators import graph, similarity
 from fieldledger.operators.graph import connected_components, nearest_origin
 from fieldledger.operators.history import state_periods
-from fieldledger.operators.joins import spread_join
+from fieldledger.operators.joins import find_hot_keys, spread_join, spread_many_to_many
 from fieldledger.operators.lookups import decode_columns
 from fieldledger.operators.ordering import mark_middle, with_position
+from fieldledger.operators.packing import pack_rows, thin_out, unpack_rows
+from fieldledger.operators.repeats import count_ids, mark_repeated
 from fieldledger.operators.rollup import distinct_rollup, flags_per_member
 from fieldledger.operators.similarity import near_duplicate_pairs
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, largest_share
 
 
-def largest_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
-@pytest.fixture
-def uncoalesced(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-@pytest.mark.parametrize("how, many", [("inner", True), ("left", True), ("left", False), ("semi", False), ("anti", False)])
-def test_a_spread_join_gives_the_rows_of_a_plain_join(spark, as_if_large, how, many):
+@pytest.mark.parametrize(
+    "join, how",
+    [*product([spread_join], ["inner", "left", "semi", "anti"]), *product([spread_many_to_many], ["inner", "left"])],
+)
+def test_a_spread_join_gives_the_rows_of_a_plain_join(spark, as_if_large, join, how):
     left_keys = [1] * 30 + [2] * 30 + [None] * 20 + [8] * 20 + [3, 4, 5]
     right_keys = [1] * 20 + [3] * 20 + [None] * 20 + [9] * 20 + [2, 4, 4]
     left = spark.createDataFrame(list(enumerate(left_keys)), "a int, key int")
     right = spark.createDataFrame(list(enumerate(right_keys)), "b int, key int")
-    spread = spread_join(left, right, "key", how, many=many)
+    spread = join(left, right, "key", how)
     assert spread.columns == left.join(right, "key", how).columns
     assert_same_rows(spread, left.join(right, "key", how))
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_spread_join_shares_out_copies_of_one_row(spark, as_if_large, uncoalesced, hot_key):
-    rows = spark.range(0, 32_000, 1, 32).select(F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(hot_key).alias("id"))
+    key = F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(hot_key)
+    rows = spark.range(0, 32_000, 1, 32).select(key.alias("id"))
     lookup = spark.range(32_000)
     assert largest_share(rows.join(lookup, "id", "left")) > 0.5
     assert largest_share(spread_join(rows, lookup, "id", "left")) < 0.25
 
 
+def test_a_key_that_is_hot_on_the_other_side_is_shared_out_too(spark, as_if_large, uncoalesced):
+    other = spark.range(0, 32_000, 1, 32).select(F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(7).alias("id"))
+    assert largest_share(spread_many_to_many(spark.range(32_000), other, "id", "left")) < 0.25
+
+
+def test_only_hot_keys_are_collected(spark, as_if_large):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    assert list(find_hot_keys(spark.range(9000), key).values()) == [[-1]]
+    assert find_hot_keys(spark.range(9000), F.col("id")) == find_hot_keys(spark.range(0), key) == {}
+
+
+def test_packs_hold_each_row_once_per_batch(spark):
+    values = [(1, 5, "a"), (1, 5, "a"), (1, 6, None), (None, 5, "b"), (2, None, None)]
+    rows = spark.createDataFrame(values * 3, "key int, number int, text string").coalesce(1)
+    packs = pack_rows(rows, ["key"])
+    assert packs.count() == 3
+    assert_same_rows(unpack_rows(packs, ["number", "text"]), set(values))
+    assert_same_rows(thin_out(rows), set(values))
+
+
+def test_counting_only_repeated_ids_apart_gives_the_distinct_count(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, None)], "id int, kind string")
+    counted = mark_repeated(rows, "id").groupBy("kind").agg(count_ids())
+    assert_same_rows(counted, rows.groupBy("kind").agg(F.count_distinct("id")))
+
+
 def test_a_repeated_code_multiplies_rows_and_an_unknown_one_keeps_them(spark):
     rows = spark.createDataFrame([("1", "1"), ("2", None), ("9", "1")], "a string, b string")
     entries = [("a", "1", "x"), ("a", "1", "y"), ("a", "2", None), ("b", "1", "z"), ("b", "1", "z"), ("b", None, "n")]
@@ -90,7 +110,8 @@ def test_positions_are_consecutive_and_a_run_of_ties_is_split(spark, uncoalesced
 
 def test_the_middle_rows_give_the_exact_median(spark, uncoalesced):
     chance = random.Random(1)
-    groups = {name: [chance.randint(0, 30) for _ in range(size)] for name, size in [("a", 1), ("b", 2), ("c", 301), (None, 40)]}
+    sizes = {"a": 1, "b": 2, "c": 301, None: 40}
+    groups = {name: [chance.randint(0, 30) for _ in range(size)] for name, size in sizes.items()}
     rows = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], "name string, value int")
     medians = mark_middle(rows, ["name"], "value", "middle").where("middle").groupBy("name").avg("value")
     assert dict(medians.collect()) == {name: statistics.median(values) for name, values in groups.items()}
@@ -126,7 +147,10 @@ def tangled_links(chain_length: int) -> list[tuple[int, int | None]]:
     ]
 
 
-def test_components_of_long_chains_and_large_hubs(spark):
+@pytest.mark.parametrize("in_many_tasks", [False, True])
+def test_components_of_long_chains_and_large_hubs(spark, request, in_many_tasks):
+    if in_many_tasks:
+        request.getfixturevalue("uncoalesced")
     links = tangled_links(300)
     linked = brute_force.neighbours(links)
     reach = {node: brute_force.distances_from(node, linked) for node in list(linked)}
@@ -134,17 +158,24 @@ def test_components_of_long_chains_and_large_hubs(spark):
     assert_same_rows(connected_components(spark.createDataFrame(links, "n long, h long"), "n", "h"), expected)
 
 
-def test_the_nearest_origin_and_ties_between_origins(spark, monkeypatch):
+@pytest.mark.parametrize("last_links", [0, 40, graph.LAST_LINKS])
+def test_the_nearest_origin_and_ties_between_origins(spark, monkeypatch, last_links):
+    monkeypatch.setattr(graph, "LAST_LINKS", last_links)
     monkeypatch.setattr(graph, "_LEVELS_PER_TABLE", 4)
     links = tangled_links(15)
     origins = [links[0][0], links[28][0], -7, -3, -3, 1, 2, 3, 501]
     routes = nearest_origin(
-        spark.createDataFrame(links, "n long, h long"), "n", "h", spark.createDataFrame([(n,) for n in origins], "n long")
+        spark.createDataFrame(links, "n long, h long"), "n", "h", spark.createDataFrame(origins, "long").toDF("n")
     )
     expected = brute_force.nearest(origins, brute_force.neighbours(links))
     assert_same_rows(routes, [(node, *route) for node, route in expected.items()])
 
 
+def test_a_search_follows_a_very_long_chain_to_its_end(spark):
+    links = spark.range(5000).select("id", F.explode(F.array("id", F.col("id") + 1)).alias("hub"))
+    assert_same_rows(nearest_origin(links, "id", "hub", spark.range(1)), [(n, n, 0) for n in range(5000)])
+
+
 @pytest.mark.parametrize("crowded_from", [0, 10_000])
 def test_every_near_duplicate_is_found(spark, monkeypatch, crowded_from):
     monkeypatch.setattr(similarity, "CROWDED_BLOCK", crowded_from)

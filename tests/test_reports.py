@@ -63,7 +63,8 @@ def test_the_listing_repeats_rows_for_groups_and_for_hidden_codes(spark, tables)
         listing.select("id", "Education label", "Group name", "Bid"),
         [(7, "Primary", "North", 70), (7, "Primary", "South", None)] * 2 + [(8, None, None, None)],
     )
-    assert {row["Education label"] for row in beneficiary_report(spark, source, "French").collect()} == {"Primaire", None}
+    in_french = beneficiary_report(spark, source, "French")
+    assert {row["Education label"] for row in in_french.collect()} == {"Primaire", None}
 
 
 def test_the_activity_report_reads_few_columns_and_copies_no_rows(spark, small_tables, plan_of):

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from fieldledger.errors import SchemaMismatch, SettingsError, UnknownName
 from fieldledger.jobs.exports import named_report_export
+from fieldledger.plans.reports.by_name import named_report
 from fieldledger.running import Retry
 from fieldledger.sources import FrameSource, open_source
 from fieldledger.sources.database import DatabaseSettings, DatabaseSource
 from fieldledger.sources.named_sql import run_sql
 from fieldledger.sources.schemas import SCHEMAS
-from tests.comparing import assert_same_rows
+from fieldledger.workspace import checkpoint
+from tests.comparing import assert_same_rows, largest_share
+from tests.sessions import settings
 
 
 def test_every_fault_in_a_schema_is_named(spark):
@@ -23,8 +26,16 @@ def test_every_fault_in_a_schema_is_named(spark):
         source.table("group_register")
 
 
+def test_a_missing_table_or_jar_is_named_at_once(spark, out):
+    with pytest.raises(UnknownName, match="beneficiary.parquet"):
+        open_source(spark, out).table("beneficiary")
+    with pytest.raises(SettingsError, match="--jars"):
+        DatabaseSource(spark, DatabaseSettings("jdbc:unheard-of:farm"), Retry(wait=3600)).table("beneficiary")
+
+
 def test_extra_columns_are_kept_only_on_request(spark):
-    source = FrameSource(spark, {"group_register": spark.createDataFrame([], "note string, group_name string, id long")})
+    groups = spark.createDataFrame([], "note string, group_name string, id long")
+    source = FrameSource(spark, {"group_register": groups})
     assert source.table("core.group_register").columns == ["id", "group_name"]
     assert source.as_stored("group_register").columns == ["note", "group_name", "id"]
 
@@ -50,12 +61,29 @@ def test_an_unknown_report_or_relation_writes_nothing(spark, empty_tables, tmp_p
     assert not Path(out).exists()
 
 
+def test_the_roster_splits_a_catch_all_group(spark, as_if_large):
+    groups = spark.range(1000).withColumn("group_name", F.lit("any"))
+    group = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).cast("string")
+    members = spark.range(0, 60_000, 1, 16).select(group.alias("group_uid"), F.col("id").alias("member_id"))
+    source = FrameSource(spark, {"group_register": groups, "groups_members": members.to(SCHEMAS["groups_members"])})
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, scaled_down):
+        assert largest_share(checkpoint(named_report(spark, source))) < 0.1
+
+
 def test_database_settings_come_from_the_environment():
     settings = DatabaseSettings.from_environment(
-        {"DB_HOST": "db.example.org", "DB_NAME": "farm", "DB_PORT": "", "DB_PASSWORD": "sesame", "DB_TABLE_BENEFICIARY": "people"}
+        {"DB_HOST": "db.example.org", "DB_NAME": "farm", "DB_PORT": ""}
+        | {"DB_PASSWORD": "sesame", "DB_TABLE_BENEFICIARY": "people"}
     )
     assert settings.url == "jdbc:postgresql://db.example.org:5432/farm"
-    assert [settings.table_name(name) for name in ("beneficiary", "project_members")] == ["people", "core.project_members"]
+    assert settings.table_name("beneficiary") == "people"
+    assert settings.table_name("project_members") == "core.project_members"
     assert settings.properties()["fetchsize"] == "50000"
     assert "sesame" not in repr(settings)
     with pytest.raises(SettingsError):
@@ -70,7 +98,8 @@ def database(spark):
     def holding(relation: str, rows: list[tuple], schema) -> DatabaseSource:
         url, frame = f"jdbc:derby:memory:test{uuid.uuid4().hex}", spark.createDataFrame(rows, schema)
         frame.toDF(*map(str.upper, frame.columns)).write.jdbc(f"{url};create=true", "held")
-        return DatabaseSource(spark, DatabaseSettings(url, connections=4, table_names={relation: "held"}), Retry(wait=0))
+        reached_by = DatabaseSettings(url, connections=4, table_names={relation: "held"})
+        return DatabaseSource(spark, reached_by, Retry(wait=0))
 
     return holding
 

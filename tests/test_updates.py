@@ -14,6 +14,7 @@ from fieldledger.plans.people import MEMBER_COUNTS
 from fieldledger.plans.reports.activities import activity_report
 from fieldledger.sinks.tables import KeyedTable
 from fieldledger.sources import FrameSource, open_source
+from fieldledger.workspace import materialize
 from tests.comparing import assert_same_rows
 
 
@@ -43,6 +44,18 @@ def test_upserts_replace_all_rows_of_a_key_and_are_folded_in_time(spark, rows, o
     assert_same_rows(KeyedTable(spark, out, ["key"]).read(), [*expected, (4, "h")])
 
 
+def test_folding_small_upserts_leaves_a_large_base_alone(spark, rows, out):
+    table = KeyedTable(spark, out, ["key"], max_layers=3)
+    table.replace(spark.range(5000).select(F.col("id").cast("int").alias("key"), F.uuid().alias("value")))
+    base = set(table.read().inputFiles())
+    for value in "abcde":
+        table.upsert(rows((1, value), (-ord(value), value)))
+    assert base < set(table.read().inputFiles())
+    assert table.read().count() == 5005
+    small_update = materialize(rows((1, None), (-97, None), (None, None)))
+    assert_same_rows(table.read_for(small_update), [(1, "e"), (-97, "a")])
+
+
 def test_a_stopped_write_leaves_the_old_table(spark, rows, out):
     KeyedTable(spark, out, ["key"]).replace(rows((1, "old")))
     with stopped_before_commit():
@@ -67,7 +80,8 @@ def test_edits_may_come_in_any_order_and_again(spark, awkward_tables, out):
 
 def test_a_refresh_needs_no_old_rows_and_may_be_stopped_or_repeated(spark, awkward_tables, out):
     source = open_source(spark, awkward_tables)
-    first, *others = (spark.read.parquet(str(path)) for path in Path(awkward_tables, "project_members.parquet").iterdir())
+    files = Path(awkward_tables, "project_members.parquet").iterdir()
+    first, *others = (spark.read.parquet(str(path)) for path in files)
     ActivityCounts(source, out).refresh(first)
 
     activities_only = FrameSource(spark, {"project_activity": source.table("project_activity")})
