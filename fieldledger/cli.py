@@ -1,26 +1,30 @@
 """The command line: ``python -m fieldledger <command>``."""
 
 import argparse
+import inspect
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from fieldledger.errors import LedgerError
+from fieldledger.catalogue import JOBS, REPORTS, STREAMS, purpose
+from fieldledger.errors import LedgerError, SettingsError, UnfinishedOutput, UnknownName
 from fieldledger.jobs.daily import run_daily_export, share_bundle
 from fieldledger.jobs.exports import named_report_export
 from fieldledger.jobs.snapshots import open_snapshot, write_snapshot
 from fieldledger.plans.reports.by_name import BUILT_IN_REPORTS
 from fieldledger.session import build_session
 from fieldledger.sinks.bundles import Bundle, open_bundle
-from fieldledger.sinks.datasets import CHUNK_ROWS, ExportOptions
+from fieldledger.sinks.datasets import CHUNK_ROWS, ExportOptions, dated, write_dataset
 from fieldledger.sinks.delivery import deliver
-from fieldledger.sinks.formats import FORMATS, PARQUET
+from fieldledger.sinks.formats import FORMATS
 from fieldledger.sinks.notices import MailServer, NoticeSettings
 from fieldledger.sources import ParquetSource, Source
 from fieldledger.sources.database import DatabaseSettings, DatabaseSource
+from fieldledger.streaming.runner import Pace
 
 log = logging.getLogger("fieldledger")
 
@@ -28,6 +32,10 @@ log = logging.getLogger("fieldledger")
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
     given = _parser().parse_args(arguments)
+    if given.command == "list":
+        print(_listing())
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     started = time.monotonic()
@@ -41,13 +49,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _daily(spark: SparkSession, given: argparse.Namespace) -> None:
-    bundle = run_daily_export(spark, _source(spark, given), given.out, given.date, _options(given), given.strict)
-    if given.drive:
-        _hand_over(bundle, given)
+    hand_over = _hand_over(given)
+    hand_over(run_daily_export(spark, _source(spark, given), given.out, given.date, _options(given), given.strict))
 
 
 def _deliver(spark: SparkSession, given: argparse.Namespace) -> None:
-    _hand_over(open_bundle(spark, given.bundle), given)
+    _hand_over(given)(open_bundle(spark, given.bundle))
 
 
 def _snapshot(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -58,11 +65,48 @@ def _sql(spark: SparkSession, given: argparse.Namespace) -> None:
     named_report_export(spark, _source(spark, given), given.out, given.date, _options(given), given.name, given.reports)
 
 
-def _hand_over(bundle: Bundle, given: argparse.Namespace) -> None:
-    if given.notify:
-        share_bundle(bundle, given.drive, NoticeSettings.from_environment(), MailServer.from_environment().send)
-    else:
-        deliver(bundle, given.drive)
+def _run(spark: SparkSession, given: argparse.Namespace) -> None:
+    function = _named(given.name, REPORTS | JOBS)
+    takes = inspect.signature(function).parameters
+    chosen = {name: value for name in ("strict", "language") if (value := getattr(given, name))}
+    if unsupported := chosen.keys() - takes.keys():
+        raise SettingsError(f"{given.name} has no --{min(unsupported)}")
+
+    options = _options(given, takes["options"].default if "options" in takes else ExportOptions())
+    offered = {"folder": given.out, "day": given.date, "options": options, **chosen}
+    result = function(spark, _source(spark, given), **{name: offered[name] for name in offered if name in takes})
+    if given.name in REPORTS:
+        write_dataset(result, given.out, dated(given.name, given.date), options)
+
+
+def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
+    try:
+        _named(given.name, STREAMS)(spark, given.tables, given.out, Pace(interval=given.every))
+    except UnfinishedOutput:
+        log.info("no file has arrived yet")
+
+
+def _listing() -> str:
+    lines = []
+    for heading, functions in {"Reports (run)": REPORTS, "Jobs (run)": JOBS, "Streams (stream)": STREAMS}.items():
+        lines += [f"{heading}:", *(f"  {name:32}{purpose(function)}" for name, function in functions.items())]
+    return "\n".join(lines)
+
+
+def _named(name: str, functions: dict[str, Callable]) -> Callable:
+    if name not in functions:
+        raise UnknownName(f"this command does not know {name!r}; see the list command")
+    return functions[name]
+
+
+def _hand_over(given: argparse.Namespace) -> Callable[[Bundle], object]:
+    """What to do with a finished bundle. Settings are read now, so that a gap shows before a long export."""
+    if not given.notify:
+        return lambda bundle: deliver(bundle, given.drive) if given.drive else None
+    if not given.drive:
+        raise SettingsError("--notify needs --drive")
+    notice, server = NoticeSettings.from_environment(), MailServer.from_environment()
+    return lambda bundle: share_bundle(bundle, given.drive, notice, server.send)
 
 
 def _source(spark: SparkSession, given: argparse.Namespace) -> Source:
@@ -73,35 +117,40 @@ def _source(spark: SparkSession, given: argparse.Namespace) -> Source:
     return DatabaseSource(spark, DatabaseSettings.from_environment())
 
 
-def _options(given: argparse.Namespace) -> ExportOptions:
-    return ExportOptions(FORMATS[given.format], given.chunk_rows)
+def _options(given: argparse.Namespace, usual: ExportOptions = ExportOptions()) -> ExportOptions:
+    return replace(usual, file_format=FORMATS.get(given.format, usual.file_format), chunk_rows=given.chunk_rows)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _export_arguments() -> argparse.ArgumentParser:
     export = argparse.ArgumentParser(add_help=False)
     origin = export.add_mutually_exclusive_group(required=True)
     origin.add_argument("--tables", metavar="FOLDER", help="read <relation>.parquet from this folder")
     origin.add_argument("--snapshot", metavar="FOLDER", help="read a snapshot")
     origin.add_argument("--database", action="store_true", help="read the database named by the DB_* variables")
     export.add_argument("--out", required=True, metavar="FOLDER", help="where to write; created if missing")
-    export.add_argument("--date", type=date.fromisoformat, default=date.today(), help="the export date (default: today)")
-    export.add_argument("--format", choices=FORMATS, default=PARQUET.name)
+    export.add_argument("--date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD (default: today)")
+    export.add_argument("--format", choices=FORMATS, help="the type of the files (usually parquet)")
     export.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS, help="the most rows in one file")
+    return export
+
 
+def _parser() -> argparse.ArgumentParser:
+    export = _export_arguments()
+    strict = argparse.ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="fail on unreadable uids, ages and labels")
     notice = argparse.ArgumentParser(add_help=False)
     notice.add_argument("--notify", action="store_true", help="e-mail the link once the bundle is on the drive")
 
     parser = argparse.ArgumentParser(prog="fieldledger", description="Reports and exports of a farm support programme.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
 
-    daily = commands.add_parser("daily", parents=[export, notice], help="export both reports as one bundle")
-    daily.add_argument("--strict", action="store_true", help="fail on unreadable uids, ages and labels")
+    daily = commands.add_parser("daily", parents=[export, strict, notice], help="export both reports as one bundle")
     daily.add_argument("--drive", metavar="FOLDER", help="also deliver the bundle to this shared folder")
     daily.set_defaults(run=_daily)
 
     delivery = commands.add_parser("deliver", parents=[notice], help="deliver a finished bundle, or resume doing so")
     delivery.add_argument("bundle", help="the bundle's folder")
-    delivery.add_argument("--drive", required=True, metavar="FOLDER")
+    delivery.add_argument("--drive", required=True, metavar="FOLDER", help="the shared folder")
     delivery.set_defaults(run=_deliver)
 
     snapshot = commands.add_parser("snapshot", parents=[export], help="back up the source relations")
@@ -111,4 +160,18 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("name", help="the file's name without .sql")
     sql.add_argument("--reports", default=BUILT_IN_REPORTS, metavar="FOLDER", help="where the SQL files are")
     sql.set_defaults(run=_sql)
+
+    run = commands.add_parser("run", parents=[export, strict], help="run one report or job")
+    run.add_argument("name", help="as shown by the list command")
+    run.add_argument("--language", help="the language of the labels, for reports that show them")
+    run.set_defaults(run=_run)
+
+    stream = commands.add_parser("stream", help="keep a table current while files arrive")
+    stream.add_argument("name", help="as shown by the list command")
+    stream.add_argument("--tables", required=True, metavar="FOLDER", help="where files arrive in <relation>.parquet")
+    stream.add_argument("--out", required=True, metavar="FOLDER", help="this stream's own table and checkpoint")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, looking for files every '10 minutes' or so")
+    stream.set_defaults(run=_stream)
+
+    commands.add_parser("list", help="name the reports, jobs and streams")
     return parser

@@ -8,13 +8,18 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "fieldledger") -> SparkSession:
     """Start or join a session; master, memory and partition counts come from ``spark-submit``."""
-    return (
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        # Spark's usual 200 would give a stream as many state stores on one machine.
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 def ship_with_tasks(*module_names: str) -> None:
