@@ -51,12 +51,15 @@ def spread_many_to_many(
     like: DataFrame | None = None,
     other_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left ``spread_join`` in which a key may be hot on either side, or on both."""
+    """An inner or left ``spread_join`` in which a key may be hot on either side, or on both.
+
+    ``other`` itself is searched for hot keys only if the cheaper ``other_like`` has any.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot spread a {how} join on both sides")
     key = F.col(on)
-    probed = other if other_like is None else other_like
-    hot = {} if fits_broadcast(other) else find_hot_keys(probed.where(key.isNotNull()), key)
+    is_even = fits_broadcast(other) or (other_like is not None and not find_hot_keys(other_like.dropna(subset=on), key))
+    hot = {} if is_even else find_hot_keys(other.dropna(subset=on), key)
     if not hot:
         return spread_join(rows, other, on, how, like=like)
 
@@ -66,7 +69,7 @@ def spread_many_to_many(
     repeated, sliced = _slice(repeated, sliced, own_slices, "_slice")
     joined = repeated.join(sliced, [on, "_slice", "_other_slice"], how)
     if how == "left":
-        # A key that is hot in ``other`` has partners, so an unmatched copy only met an empty slice.
+        # These keys were seen in ``other``, so they have partners and an unmatched copy only met an empty slice.
         joined = joined.where(F.col("_matched") | (slices == 1))
     return joined.drop("_slice", "_other_slice", "_matched")
 

@@ -52,6 +52,15 @@ def test_a_key_that_is_hot_on_the_other_side_is_shared_out_too(spark, as_if_larg
     assert largest_share(spread_many_to_many(spark.range(32_000), other, "id", "left")) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_misleading_guess_at_the_hot_keys_costs_no_rows(spark, as_if_large, how):
+    rows, other = spark.range(4), spark.range(2, 6).withColumn("found", F.lit(True))
+    guess = spark.range(8)
+    assert_same_rows(spread_join(rows, other, "id", how, like=guess), rows.join(other, "id", how))
+    both_sides = spread_many_to_many(rows, other, "id", how, like=guess, other_like=guess)
+    assert_same_rows(both_sides, rows.join(other, "id", how))
+
+
 def test_only_hot_keys_are_collected(spark, as_if_large):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     assert list(find_hot_keys(spark.range(9000), key).values()) == [[-1]]

@@ -67,6 +67,11 @@ def test_the_listing_repeats_rows_for_groups_and_for_hidden_codes(spark, tables)
     assert {row["Education label"] for row in in_french.collect()} == {"Primaire", None}
 
 
+def test_the_listing_keeps_someone_whose_many_memberships_all_dangle(spark, tables, as_if_large):
+    source = tables(beneficiary=[{"id": 7}], groups_members=[{"group_uid": "404", "member_uid": "7"}] * 50)
+    assert beneficiary_report(spark, source).select("id", "Group name").collect() == [(7, None)]
+
+
 def test_the_activity_report_reads_few_columns_and_copies_no_rows(spark, small_tables, plan_of):
     plan = plan_of(activity_report(spark, small_tables))
     assert "struct<project_uid:string,member_uid:string>" in plan
