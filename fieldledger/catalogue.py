@@ -1,10 +1,13 @@
 """Everything that the command line can run by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from fieldledger.errors import SettingsError
 from fieldledger.jobs import comparison, exports, incremental, recovery
 from fieldledger.plans.activities import contents, edits
 from fieldledger.plans.audits import code_list, identity, keys, records
@@ -16,6 +19,9 @@ from fieldledger.plans.reports import activities, listing
 from fieldledger.streaming import activities as activity_streams
 from fieldledger.streaming import attendance as attendance_streams
 
+# How the text of a parameter is read, by the type of its usual value.
+_READERS = {str: str, int: int, Fraction: Fraction, date: date.fromisoformat}
+
 
 def _by_name(*functions: Callable) -> dict[str, Callable]:
     return {function.__name__: function for function in functions}
@@ -104,3 +110,22 @@ STREAMS = _by_name(
 def purpose(function: Callable) -> str:
     """What ``function`` is for, in one line."""
     return inspect.getdoc(function).partition("\n")[0].replace("``", "")
+
+
+def parameters(function: Callable) -> dict[str, object]:
+    """The parameters of ``function`` that can be set from text, with their usual values; the day is set apart."""
+    taken = inspect.signature(function).parameters.values()
+    return {each.name: each.default for each in taken if type(each.default) in _READERS and each.name != "day"}
+
+
+def read_parameters(function: Callable, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn texts such as ``cutoff=2024-07-01`` into arguments of ``function``."""
+    usual, chosen = parameters(function), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in usual:
+            raise SettingsError(f"{function.__name__} has no parameter {name!r}; see the list command")
+        try:
+            chosen[name] = _READERS[type(usual[name])](text)
+        except (ValueError, ZeroDivisionError):
+            raise SettingsError(f"{name} needs a value such as {usual[name]}, not {text!r}") from None
+    return chosen

@@ -10,10 +10,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from fieldledger.catalogue import JOBS, REPORTS, STREAMS, purpose
+from fieldledger.catalogue import JOBS, REPORTS, STREAMS, parameters, purpose, read_parameters
 from fieldledger.errors import LedgerError, SettingsError, UnfinishedOutput, UnknownName
 from fieldledger.jobs.daily import run_daily_export, share_bundle
-from fieldledger.jobs.exports import named_report_export
+from fieldledger.jobs.exports import export_rejects, named_report_export
 from fieldledger.jobs.snapshots import open_snapshot, write_snapshot
 from fieldledger.plans.reports.by_name import BUILT_IN_REPORTS
 from fieldledger.session import build_session
@@ -49,8 +49,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _daily(spark: SparkSession, given: argparse.Namespace) -> None:
-    hand_over = _hand_over(given)
-    hand_over(run_daily_export(spark, _source(spark, given), given.out, given.date, _options(given), given.strict))
+    hand_over, source, options = _hand_over(given), _source(spark, given), _options(given)
+    hand_over(run_daily_export(spark, source, given.out, given.date, options, given.strict))
+    if not given.strict:
+        export_rejects(source, given.out, given.date, options)
 
 
 def _deliver(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -68,12 +70,12 @@ def _sql(spark: SparkSession, given: argparse.Namespace) -> None:
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     function = _named(given.name, REPORTS | JOBS)
     takes = inspect.signature(function).parameters
-    chosen = {name: value for name in ("strict", "language") if (value := getattr(given, name))}
-    if unsupported := chosen.keys() - takes.keys():
-        raise SettingsError(f"{given.name} has no --{min(unsupported)}")
+    if given.strict and "strict" not in takes:
+        raise SettingsError(f"{given.name} has no strict mode")
 
     options = _options(given, takes["options"].default if "options" in takes else ExportOptions())
-    offered = {"folder": given.out, "day": given.date, "options": options, **chosen}
+    offered = {"folder": given.out, "day": given.date, "options": options, "strict": given.strict}
+    offered |= read_parameters(function, given.set)
     result = function(spark, _source(spark, given), **{name: offered[name] for name in offered if name in takes})
     if given.name in REPORTS:
         write_dataset(result, given.out, dated(given.name, given.date), options)
@@ -89,7 +91,10 @@ def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
 def _listing() -> str:
     lines = []
     for heading, functions in {"Reports (run)": REPORTS, "Jobs (run)": JOBS, "Streams (stream)": STREAMS}.items():
-        lines += [f"{heading}:", *(f"  {name:32}{purpose(function)}" for name, function in functions.items())]
+        lines.append(f"{heading}:")
+        for name, function in functions.items():
+            usual = "".join(f" [--set {parameter}={value}]" for parameter, value in parameters(function).items())
+            lines.append(f"  {name:32}{purpose(function)}{usual}")
     return "\n".join(lines)
 
 
@@ -163,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[export, strict], help="run one report or job")
     run.add_argument("name", help="as shown by the list command")
-    run.add_argument("--language", help="the language of the labels, for reports that show them")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change one of its parameters")
     run.set_defaults(run=_run)
 
     stream = commands.add_parser("stream", help="keep a table current while files arrive")

@@ -18,7 +18,7 @@ from fieldledger.plans.reports.listing import beneficiary_report
 from fieldledger.plans.reports.registers import attendance_register, shareable_beneficiaries
 from fieldledger.programme import CLOSING_DATE
 from fieldledger.running import side_by_side
-from fieldledger.sinks.datasets import ExportOptions, dated, open_dataset, stored_dates, write_dataset
+from fieldledger.sinks.datasets import Dataset, ExportOptions, dated, open_dataset, stored_dates, write_dataset
 from fieldledger.sinks.formats import CSV, XLSX
 from fieldledger.sources import Source, SourceLike, open_source
 from fieldledger.workspace import fresh_folder
@@ -45,13 +45,20 @@ def activity_report_export(
     ``strict``, they fail the job before anything is written.
     """
     source, folder = open_source(spark, source), folder or fresh_folder(spark, "export")
-    outputs = {ACTIVITY_TITLE: activity_report(spark, source)}
+    export = partial(_export, activity_report(spark, source), ACTIVITY_TITLE, folder, day, options)
     if strict:
         require_readable_integers(source)
-    else:
-        outputs |= {f"Rejected_{relation}": unreadable_rows(source, relation) for relation in _PARSED_RELATIONS}
-    writes = [partial(write_dataset, rows, folder, dated(title, day), options) for title, rows in outputs.items()]
-    return side_by_side(spark, writes)[0].read()
+        return export()
+    return side_by_side(spark, [export, partial(export_rejects, source, folder, day, options)])[0]
+
+
+def export_rejects(source: Source, folder: str, day: date, options: ExportOptions = ExportOptions()) -> list[Dataset]:
+    """Copy the rows whose uid or age the activity report reads as null to the datasets ``Rejected_<relation>``."""
+
+    def export(relation: str) -> Dataset:
+        return write_dataset(unreadable_rows(source, relation), folder, dated(f"Rejected_{relation}", day), options)
+
+    return side_by_side(source.spark, [partial(export, relation) for relation in _PARSED_RELATIONS])
 
 
 def beneficiary_report_export(

@@ -1,8 +1,8 @@
 """Components and distances among nodes that are linked by the hubs they share.
 
-A hub is anything that nodes have in common, such as a phone number or a group. The nodes of a hub
-are never paired up, so the work grows with the number of links and not with a hub's size squared.
-Every pass is stored in the shared folder, so a lost executor costs one pass at most.
+Nodes are 64-bit ids. A hub is anything that nodes have in common, such as a phone number or a group.
+The nodes of a hub are never paired up, so the work grows with the number of links and not with a
+hub's size squared. Every pass is stored in the shared folder, so a lost executor costs one at most.
 """
 
 from functools import partial, reduce
@@ -116,7 +116,7 @@ def _search(bridges: DataFrame, first_level: DataFrame) -> DataFrame:
         if len(levels) > _LEVELS_PER_TABLE:
             levels = [materialize(reduce(DataFrame.union, levels))]
 
-    if hub_count:
+    if hub_count and link_count:
         tail = bridges.join(frontier, "hub", "left").repartition(1)
         levels.append(materialize(tail.mapInArrow(partial(finish_search, hops), levels[0].schema)))
     return reduce(DataFrame.union, levels)

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +59,9 @@ def spread_many_to_many(
     if how not in ("inner", "left"):
         raise ValueError(f"cannot spread a {how} join on both sides")
     key = F.col(on)
-    is_even = fits_broadcast(other) or (other_like is not None and not find_hot_keys(other_like.dropna(subset=on), key))
-    hot = {} if is_even else find_hot_keys(other.dropna(subset=on), key)
+    probe = partial(find_hot_keys, key=key, with_null=False)
+    is_even = fits_broadcast(other) or (other_like is not None and not probe(other_like))
+    hot = {} if is_even else probe(other)
     if not hot:
         return spread_join(rows, other, on, how, like=like)
 
@@ -74,7 +76,7 @@ def spread_many_to_many(
     return joined.drop("_slice", "_other_slice", "_matched")
 
 
-def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: Column, with_null: bool = True) -> HotKeys:
     """Find the keys that would each fill half a shuffle partition or more.
 
     At most two per partition can exist, and only they are collected. A sample of the key column is
@@ -82,7 +84,8 @@ def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
     """
     if reads_little(rows):
         return {}
-    counts = rows.select(key.alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
+    sampled = rows.sample(PROBE_FRACTION, seed=0).select(key.alias("key"))
+    counts = (sampled if with_null else sampled.dropna()).groupBy("key").count()
     load = 2 * shuffle_partitions(rows.sparkSession) * F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = defaultdict(list)
     for found in counts.select("key", load.alias("load")).where(F.col("load") >= 1).collect():

@@ -79,8 +79,9 @@ def farmer_segments(spark: SparkSession, source: SourceLike, segments: int = 8)
     baskets, basket_count = materialize_counted(households.groupBy("items").agg(F.count("*").alias("households")))
     if basket_count > 1:
         points = with_features(baskets.withColumn("terms", F.col("items")))
-        model = KMeans(k=segments, seed=1, weightCol="households", predictionCol="segment", tol=0.01).fit(points)
-        baskets = materialize(model.transform(points).select(*baskets.columns, "segment"))
+        # The solver that works on blocks fails if there are fewer points than segments.
+        search = KMeans(k=segments, seed=1, weightCol="households", predictionCol="segment", tol=0.01, solver="row")
+        baskets = materialize(search.fit(points).transform(points).select(*baskets.columns, "segment"))
     else:
         baskets = baskets.withColumn("segment", F.lit(0))
     placed = spread_join(households, _distances_from_mean(baskets), "items")

@@ -32,10 +32,11 @@ def test_from_tables_to_the_drive(spark, small_tables, out):
     archived = open_bundle(spark, f"{out}/archive/Exports_2025-02-01")
     assert_same_rows(archived.datasets["Project_activity"].read(), activity_report(spark, small_tables))
     assert open_dataset(spark, out, "group_roster_2025-02-01").row_count > 0
+    assert open_dataset(spark, out, "Rejected_project_members_2025-02-01").row_count > 0
 
 
 def test_a_report_is_exported_in_the_chosen_language_and_format(spark, small_tables, out, run):
-    assert run("run", "beneficiary_report", "--language", "Bangla", "--format", "xlsx") == 0
+    assert run("run", "beneficiary_report", "--set", "language=Bangla", "--format", "xlsx") == 0
     stored = open_dataset(spark, out, "beneficiary_report_2025-02-01")
     assert stored.file_format.name == "xlsx"
     assert_same_rows(stored.read(), beneficiary_report(spark, small_tables, "Bangla"))
@@ -64,6 +65,8 @@ def test_a_stream_works_off_what_has_arrived(spark, small_tables, out):
     [
         ["run", "absent"],
         ["run", "reach_by_month", "--strict"],
+        ["run", "reach_by_month", "--set", "size=3"],
+        ["run", "verification_sample", "--set", "size=many"],
         ["daily", "--notify"],
         ["daily", "--notify", "--drive", "anywhere"],
         ["daily", "--chunk-rows", "0"],

@@ -129,6 +129,13 @@ def test_segments(spark, folder, medium_tables):
         assert distances.sum() <= 0.75 * ((vectors - vectors.mean(0)) ** 2).sum()
 
 
+def test_fewer_baskets_than_segments_each_get_their_own(spark, tables):
+    crops = ["rice", "rice", "jute", "rice jute"]
+    source = tables(beneficiary=[{"id": n, FARM_LISTS["crop"]: grown} for n, grown in enumerate(crops)])
+    placed = farmer_segments(spark, source).collect()
+    assert len({row.segment for row in placed}) == 3 and [row.distance for row in placed] == [0.0] * 4
+
+
 def test_recommendations(spark, folder, medium_tables):
     kinds, tried, later = defaultdict(set), defaultdict(set), defaultdict(set)
     for row in read_rows(folder, "project_activity"):
