@@ -42,6 +42,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = _by_name(
     keys.uncastable_values,
     keys.member_key_disagreement,
     keys.orphan_links,
+    keys.attendance_reconciliation,
     keys.activities_without_reach,
     records.sheet_unsafe_cells,
     records.repeated_record_ids,

@@ -59,6 +59,11 @@ def _deliver(spark: SparkSession, given: argparse.Namespace) -> None:
     _hand_over(given)(open_bundle(spark, given.bundle))
 
 
+def _verify(spark: SparkSession, given: argparse.Namespace) -> None:
+    open_bundle(spark, given.bundle).verify()
+    log.info("%s agrees with its manifest", given.bundle)
+
+
 def _snapshot(spark: SparkSession, given: argparse.Namespace) -> None:
     write_snapshot(_source(spark, given), given.out, given.date, _options(given))
 
@@ -158,6 +163,10 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--drive", required=True, metavar="FOLDER", help="the shared folder")
     delivery.set_defaults(run=_deliver)
 
+    verify = commands.add_parser("verify", help="check a stored bundle or snapshot against its manifest")
+    verify.add_argument("bundle", help="its folder")
+    verify.set_defaults(run=_verify)
+
     snapshot = commands.add_parser("snapshot", parents=[export], help="back up the source relations")
     snapshot.set_defaults(run=_snapshot)
 

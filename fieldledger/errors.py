@@ -33,5 +33,9 @@ class RowCountMismatch(LedgerError):
     """The stored files hold another number of rows than the query produced."""
 
 
+class DamagedOutput(LedgerError):
+    """Files of a finished export have since been lost, added or changed."""
+
+
 class TransferFailed(LedgerError):
     """Some files of a bundle did not arrive; a later delivery resumes where this one stopped."""

@@ -5,14 +5,27 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldledger.plans.codes import code_labels
+from fieldledger.plans.links import attendance, memberships
+from fieldledger.plans.reports.activities import activity_report
+from fieldledger.plans.reports.listing import beneficiary_report
 from fieldledger.sources import SourceLike, open_source
-from fieldledger.sources.named_sql import load_sql, run_sql
+from fieldledger.sources.named_sql import View, load_sql, run_sql
 
 BUILT_IN_REPORTS = Path(__file__).with_name("named")
 
+# What a file may read besides the source relations, so that it need not repeat their rules.
+VIEWS: dict[str, View] = {
+    "activity_report": lambda source: activity_report(source.spark, source),
+    "beneficiary_report": lambda source: beneficiary_report(source.spark, source),
+    "attendance_ids": attendance,
+    "membership_ids": memberships,
+    "code_labels": code_labels,
+}
+
 
 def named_report(
     spark: SparkSession, source: SourceLike, name: str = "group_roster", reports: str | os.PathLike = BUILT_IN_REPORTS
 ) -> DataFrame:
     """Run ``<reports>/<name>.sql``; by default the roster of group members and officers."""
-    return run_sql(open_source(spark, source), load_sql(name, reports))
+    return run_sql(open_source(spark, source), load_sql(name, reports), VIEWS)

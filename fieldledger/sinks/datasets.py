@@ -72,6 +72,18 @@ class Dataset:
         """One row per chunk. The files of a sorted dataset follow its order by their numbers."""
         return self.spark.read.csv(f"{self.path}/{_MANIFEST}", _MANIFEST_COLUMNS, header=True)
 
+    def faults(self) -> DataFrame:
+        """Count the chunks again, and name each ``file`` that is ``missing``, ``unlisted`` or ``changed``."""
+        found = _describe(self.spark, self.chunks_path, self.path.rpartition("/")[2], self.schema, self.file_format)
+        size = F.struct("row_count", "bytes")
+        both = self.manifest().withColumn("listed", size).join(found.withColumn("found", size), "file", "full")
+        fault = (
+            F.when(F.isnull("found"), "missing")
+            .when(F.isnull("listed"), "unlisted")
+            .when(F.col("found") != F.col("listed"), "changed")
+        )
+        return both.select("file", fault.alias("fault")).dropna()
+
 
 def dated(title: str, day: date) -> str:
     """The name under which a dataset or bundle of that day is stored."""
@@ -169,16 +181,21 @@ def _stage_chunks(
     return options.retry.run(attempt)
 
 
+def _describe(spark: SparkSession, chunks: str, name: str, schema: StructType, file_format: FileFormat) -> DataFrame:
+    """The lines of a manifest for the files that lie in ``chunks`` now."""
+    file = F.concat(F.lit(f"{name}/{_CHUNKS}/"), F.substring_index("path", f"/{_CHUNKS}/", -1))
+    stored = file_format.measure(spark, chunks, schema)
+    return stored.select(F.lit(name).alias("dataset"), file.alias("file"), "row_count", "bytes")
+
+
 def _seal(rows: DataFrame, chunks: str, staged: str, name: str, options: ExportOptions, produced: int) -> None:
     """Count the files in ``chunks`` into the manifest in ``staged``, and add the record if no row is missing."""
     spark, file_format = rows.sparkSession, options.file_format
 
     def write_manifest() -> dict[str, int]:
         totals = Observation()
-        file = F.concat(F.lit(f"{name}/{_CHUNKS}/"), F.substring_index("path", f"/{_CHUNKS}/", -1))
         (
-            file_format.measure(spark, chunks, rows.schema)
-            .select(F.lit(name).alias("dataset"), file.alias("file"), "row_count", "bytes")
+            _describe(spark, chunks, name, rows.schema, file_format)
             .observe(
                 totals,
                 F.sum("row_count").alias("row_count"),

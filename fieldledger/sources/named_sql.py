@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -11,11 +12,13 @@ from fieldledger.errors import UnknownName
 from fieldledger.sources.relations import SCHEMA_PREFIX, Source
 from fieldledger.sources.schemas import SCHEMAS
 
+View = Callable[[Source], DataFrame]
+
 # Quoted text and comments come first, so that a name or semicolon inside them is left alone.
 _TOKEN = re.compile(
     r"""(?P<verbatim>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/)"""
-    rf"|(?<![\w.])(?:{re.escape(SCHEMA_PREFIX)})?(?P<tick>`?)(?P<relation>{'|'.join(SCHEMAS)})\b(?P=tick)"
-    r"|(?P<other_name>`[^`]*`)|;",
+    rf"|(?<![\w.])(?:{re.escape(SCHEMA_PREFIX)})?(?P<tick>`?)(?P<name>\w+)(?P=tick)"
+    r"|`[^`]*`|(?P<end>;)",
     re.IGNORECASE | re.DOTALL,
 )
 
@@ -28,25 +31,27 @@ def load_sql(name: str, folder: str | os.PathLike) -> str:
     return reports[name].read_text(encoding="utf-8")
 
 
-def run_sql(source: Source, text: str) -> DataFrame:
-    """Plan one query whose relations, plain or ``core.``-qualified, are those of ``source``.
+def run_sql(source: Source, text: str, views: Mapping[str, View] | None = None) -> DataFrame:
+    """Plan one query over the relations of ``source``, plain or ``core.``-qualified, and over ``views`` of it.
 
-    They are bound as common table expressions, so the session's own views stay untouched.
+    Those that it names are bound as common table expressions, so the session's own views stay untouched.
     """
-    relations: dict[str, DataFrame] = {}
+    named: dict[str, DataFrame] = {}
 
     def bind(token: re.Match) -> str:
-        if token["relation"] is None:
-            return token["verbatim"] or token["other_name"] or ""
-        relations[token["relation"].lower()] = source.as_stored(token["relation"])
-        return token["relation"]
+        name = (token["name"] or "").lower()
+        if name not in SCHEMAS and name not in (views or {}):
+            return "" if token["end"] else token[0]
+        if name not in named:
+            named[name] = source.as_stored(name) if name in SCHEMAS else views[name](source)
+        return name
 
     query = _TOKEN.sub(bind, text)
-    if relations:
-        bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in relations)
+    if named:
+        bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
         query = f"WITH {bindings} (\n" + query.replace("{", "{{").replace("}", "}}") + "\n)"
     try:
-        return source.spark.sql(query, **relations)
+        return source.spark.sql(query, **named)
     except AnalysisException as failure:
         if failure.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
             raise

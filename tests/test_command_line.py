@@ -28,6 +28,7 @@ def test_from_tables_to_the_drive(spark, small_tables, out):
     assert main(["daily", *snapshot, *dated_out, "--strict"], spark) == 1
     assert main(["daily", *snapshot, *dated_out, "--format", "csv", "--drive", f"{out}/drive"], spark) == 0
     assert main(["deliver", f"{out}/drive/Exports_2025-02-01", "--drive", f"{out}/archive"], spark) == 0
+    assert main(["verify", f"{out}/archive/Exports_2025-02-01"], spark) == 0
     assert main(["sql", "group_roster", *snapshot, *dated_out], spark) == 0
     archived = open_bundle(spark, f"{out}/archive/Exports_2025-02-01")
     assert_same_rows(archived.datasets["Project_activity"].read(), activity_report(spark, small_tables))

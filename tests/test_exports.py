@@ -13,7 +13,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from fieldledger.errors import ForeignFolder, RowCountMismatch, SettingsError, UnfinishedOutput, UnreadableValues
+from fieldledger.errors import (
+    DamagedOutput,
+    ForeignFolder,
+    RowCountMismatch,
+    SettingsError,
+    UnfinishedOutput,
+    UnreadableValues,
+)
 from fieldledger.jobs import exports
 from fieldledger.jobs.comparison import compare_exports
 from fieldledger.jobs.daily import daily_export_bundle, daily_export_manifest, run_daily_export
@@ -25,7 +32,8 @@ from fieldledger.programme import CLOSING_DATE
 from fieldledger.running import Retry
 from fieldledger.sinks.bundles import open_bundle, write_bundle
 from fieldledger.sinks.datasets import ExportOptions, dated, open_dataset, write_dataset
-from fieldledger.sinks.formats import CSV, PARQUET, SparkFormat
+from fieldledger.sinks.delivery import deliver
+from fieldledger.sinks.formats import CSV, FORMATS, PARQUET, SparkFormat
 from fieldledger.sinks.publishing import REPLACED, STAGING
 from fieldledger.sources import open_source
 from fieldledger.sources.schemas import REPORT_RELATIONS, SCHEMAS
@@ -308,6 +316,22 @@ def test_an_activity_that_vanishes_between_exports_is_reported(spark, small_tabl
     assert changes.collect() == [(gone.id, "removed", gone.total_members, None)]
 
 
+@pytest.mark.parametrize("name", FORMATS)
+def test_chunks_that_were_lost_added_or_swapped_are_named(spark, out, name):
+    options = ExportOptions(FORMATS[name], chunk_rows=20)
+    bundle = write_bundle(spark, {"numbers": spark.range(0, 50, 1, 1)}, out, "Bundle", DAY, options)
+    copy = deliver(bundle, f"{out}/drive").bundle
+    copy.verify()
+
+    first, second, last = sorted(Path(out, "drive").rglob("chunks/part-*"))
+    stray = first.rename(first.with_name(f"stray-{first.name}"))
+    second.write_bytes(last.read_bytes())
+    faults = {Path(file).name: fault for file, fault in copy.datasets["numbers"].faults().collect()}
+    assert faults == {first.name: "missing", stray.name: "unlisted", second.name: "changed"}
+    with pytest.raises(DamagedOutput, match="3 files"):
+        copy.verify()
+
+
 def test_the_manifest_names_every_chunk_of_the_bundle(spark, awkward_tables, out):
     manifest = daily_export_manifest(spark, awkward_tables, out, options=ExportOptions(chunk_rows=500))
     bundle = Path(out, "Exports_2025-01-15")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from fieldledger.plans.audits.keys import attendance_reconciliation
 from fieldledger.plans.people import MEMBER_COUNTS
 from fieldledger.plans.reach.estimates import verification_sample
 from fieldledger.plans.reach.over_time import reach_by_month
@@ -10,6 +11,7 @@ from fieldledger.plans.reports.listing import beneficiary_report
 from fieldledger.programme import CODED_QUESTIONS, HOUSEHOLD_FORM
 from fieldledger.sources.schemas import ACTIVITY_COLUMNS
 from tests.comparing import assert_same_rows
+from tests.tables import read_rows
 
 
 def code(column: str, value: str, label: str, form: int = HOUSEHOLD_FORM) -> dict:
@@ -67,6 +69,13 @@ def test_the_listing_repeats_rows_for_groups_and_for_hidden_codes(spark, tables)
     assert {row["Education label"] for row in in_french.collect()} == {"Primaire", None}
 
 
+def test_the_reconciliation_adds_up_to_the_table_and_to_the_report(spark, awkward_tables):
+    outcomes = dict(attendance_reconciliation(spark, awkward_tables).groupBy("outcome").sum("row_count").collect())
+    members = dict(activity_report(spark, awkward_tables).select("id", "total_members").collect())
+    assert sum(outcomes.values()) == len(read_rows(awkward_tables, "project_members"))
+    assert outcomes["counted"] == sum(members.values())
+
+
 def test_the_listing_keeps_someone_whose_many_memberships_all_dangle(spark, tables, as_if_large):
     source = tables(beneficiary=[{"id": 7}], groups_members=[{"group_uid": "404", "member_uid": "7"}] * 50)
     assert beneficiary_report(spark, source).select("id", "Group name").collect() == [(7, None)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.errors import SchemaMismatch, SettingsError, UnknownName
 from fieldledger.jobs.exports import named_report_export
-from fieldledger.plans.reports.by_name import named_report
+from fieldledger.plans.reports.by_name import VIEWS, named_report
 from fieldledger.running import Retry
 from fieldledger.sources import FrameSource, open_source
 from fieldledger.sources.database import DatabaseSettings, DatabaseSource
@@ -61,6 +61,16 @@ def test_an_unknown_report_or_relation_writes_nothing(spark, empty_tables, tmp_p
     assert not Path(out).exists()
 
 
+def test_a_report_may_build_on_the_prepared_views(spark, small_tables, tmp_path):
+    source = open_source(spark, small_tables)
+    for name, view in VIEWS.items():
+        (tmp_path / "all.sql").write_text(f"SELECT * FROM {name};")
+        assert named_report(spark, source, "all", tmp_path).dtypes == view(source).dtypes
+    (tmp_path / "types.sql").write_text("SELECT `Group type`, count(*) FROM beneficiary_report GROUP BY ALL")
+    expected = VIEWS["beneficiary_report"](source).groupBy("Group type").count()
+    assert_same_rows(named_report(spark, source, "types", tmp_path), expected)
+
+
 def test_the_roster_splits_a_catch_all_group(spark, as_if_large):
     groups = spark.range(1000).withColumn("group_name", F.lit("any"))
     group = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).cast("string")
