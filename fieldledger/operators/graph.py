@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, node: str, hub: str) -> DataFrame:
     merges = []
     while edge_count or not merges:
         merges.append(materialize(_choose_roots(edges, seed=len(merges))))
-        edges, edge_count = materialize_counted(_contract(edges, merges[-1]))
+        edges, edge_count = materialize_counted(_merge_ends(edges, merges[-1]))
 
     roots = merges.pop()
     while merges:
@@ -82,7 +82,7 @@ def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("root", "root_rank").alias("root"))
 
 
-def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, roots: DataFrame) -> DataFrame:
     moved = edges
     for end in ("a", "b"):
         moved = spread_join(moved, roots.withColumnRenamed("node", end), end, like=edges)

@@ -1,27 +1,39 @@
 """The Spark session that the command line uses, and shipping of task code."""
 
 import sys
+from collections.abc import Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps the generated code of plans that are run again and again, as by streams and graph passes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
-def build_session(app_name: str = "fieldledger") -> SparkSession:
-    """Start or join a session; master, memory and partition counts come from ``spark-submit``."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
-    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
-    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
-        # Spark's usual 200 would give a stream as many state stores on one machine.
-        spark.conf.set(partitions, context.defaultParallelism)
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session; master, memory and partition counts come from ``spark-submit`` or ``settings``."""
+    spark = SparkSession.builder.appName("fieldledger").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        _fit_to_one_machine(spark)
     return spark
 
 
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Spark's usual values would give a stream 200 state stores, and leave a small file to one core."""
+    fitting = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    for name, value in fitting.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' functions along with each task, so executors need no installed copy."""
     for name in module_names:

@@ -12,10 +12,10 @@ from fieldledger.jobs.incremental import PAIR, ActivityCounts
 from fieldledger.operators.joins import spread_join
 from fieldledger.operators.packing import pack_rows, thin_out, unpack_rows
 from fieldledger.operators.rollup import add_to_stored, with_subtotals
-from fieldledger.plans.links import activity_cells, attendance, read_attendance
+from fieldledger.plans.links import activity_cells, read_attendance
 from fieldledger.sinks.tables import KeyedTable
 from fieldledger.sources import SourceLike, open_source
-from fieldledger.streaming.runner import Pace, arriving, sightings, start_appending, start_updating, wait_for
+from fieldledger.streaming.runner import Pace, arrived, arriving, sightings, start_appending, start_updating, wait_for
 from fieldledger.workspace import fresh_folder, materialize, short_lived_copy
 
 # A name is entered promptly from a day before its activity is recorded until a week after.
@@ -81,7 +81,7 @@ def stream_daily_attendance(
 
     listed = read_attendance(arriving(source, "project_members", pace)).dropna(subset="listed_at")
     districts = materialize(activity_cells(source, "district_id"))
-    placed = spread_join(listed, districts, "activity_id", like=attendance(source))
+    placed = spread_join(listed, districts, "activity_id", like=read_attendance(arrived(source, "project_members")))
     entries = placed.select("district_id", F.col("listed_at").cast("date").alias("entry_date"), *PAIR)
     # The state has one entry for each day, and one for each activity and each person on it.
     tracked = with_subtotals(entries, "entry", {"day": (), "activity": ["activity_id"], "person": ["member_id"]})
@@ -115,7 +115,7 @@ def stream_prompt_attendance(
 
     names = read_attendance(arriving(source, "project_members", pace)).dropna()
     names = names.withColumn("stretch", period_no(F.col("listed_at"), _STRETCH))
-    packs = pack_rows(names, ["activity_id", "stretch"]).withColumn("slice", F.pmod(F.xxhash64(*packed), _SLICES))
+    packs = pack_rows(names, ["activity_id", "stretch"]).withColumn("slice", F.pmod(F.hash(*packed), _SLICES))
     activities = (
         arriving(source, "project_activity", pace)
         .select(F.col("id").alias("activity_id"), F.col("created_at").alias("activity_created_at"))
@@ -123,7 +123,7 @@ def stream_prompt_attendance(
         .transform(thin_out)
         .dropDuplicates()
         .withColumn("stretch", F.explode(F.sequence(period_no(opens, _STRETCH), period_no(closes, _STRETCH))))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1)).cast("array<bigint>")))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
     )
     met = packs.join(activities, ["activity_id", "stretch", "slice"]).repartition("activity_id", *packed)
     pairs = (

@@ -41,12 +41,13 @@ class Pace:
 
 def arriving(source: Source, relation: str, pace: Pace) -> DataFrame:
     """The files of ``relation`` as a stream with its declared schema."""
-    if not isinstance(source, ParquetSource):
-        raise SettingsError("only a folder of Parquet files can be read as a stream")
-    reader = source.spark.readStream.schema(SCHEMAS[relation])
-    # Written as a pattern, the path may name a single file as well as a folder.
-    path = f"{source.folder}/{{{relation}}}.parquet"
-    return reader.options(maxBytesPerTrigger=pace.bytes_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(path)
+    reader = source.spark.readStream.options(maxBytesPerTrigger=pace.bytes_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[relation]).parquet(_inbox(source, relation))
+
+
+def arrived(source: Source, relation: str) -> DataFrame:
+    """The files of ``relation`` that are there now, which may be none."""
+    return source.spark.read.schema(SCHEMAS[relation]).parquet(_inbox(source, relation))
 
 
 def sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,6 +94,13 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _inbox(source: Source, relation: str) -> str:
+    """Written as a pattern, the path may name a single file as well as a folder."""
+    if not isinstance(source, ParquetSource):
+        raise SettingsError("only a folder of Parquet files can be read as a stream")
+    return f"{source.folder}/{{{relation}}}.parquet"
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _starting, _state_defaults(spark):

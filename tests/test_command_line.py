@@ -13,7 +13,7 @@ from fieldledger.sinks.bundles import open_bundle
 from fieldledger.sinks.datasets import open_dataset
 from fieldledger.sinks.tables import KeyedTable
 from tests.comparing import assert_same_rows
-from tests.tables import read_rows
+from tests.tables import add_file, read_rows
 
 
 @pytest.fixture
@@ -61,6 +61,15 @@ def test_a_stream_works_off_what_has_arrived(spark, small_tables, out):
     assert KeyedTable(spark, out, ["id"]).read().count() == len(edited)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path, out, name):
+    for relation in ("beneficiary", "project_activity"):
+        add_file(tmp_path, relation, [])
+    for relation in ("project_members", "project_activity_edits"):
+        (tmp_path / f"{relation}.parquet").mkdir()
+    assert main(["stream", name, "--tables", str(tmp_path), "--out", out], spark) == 0
+
+
 @pytest.mark.parametrize(
     "words",
     [
