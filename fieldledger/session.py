@@ -18,20 +18,26 @@ _SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master, memory and partition counts come from ``spark-submit`` or ``settings``."""
     spark = SparkSession.builder.appName("fieldledger").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    if spark.sparkContext.master.startswith("local"):
-        _fit_to_one_machine(spark)
+    set_where_unset(spark, one_machine_settings(spark))
     return spark
 
 
-def _fit_to_one_machine(spark: SparkSession) -> None:
-    """Spark's usual values would give a stream 200 state stores, and leave a small file to one core."""
-    fitting = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+def one_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits a local session; Spark would give a stream 200 state stores, and a small file one core."""
+    if not spark.sparkContext.master.startswith("local["):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": "512k",
     }
-    for name, value in fitting.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` for which the session has no value of its own, and name them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def ship_with_tasks(*module_names: str) -> None:

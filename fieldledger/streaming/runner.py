@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fieldledger.errors import SettingsError
+from fieldledger.session import one_machine_settings, set_where_unset
 from fieldledger.sinks.tables import KeyedTable
 from fieldledger.sources import ParquetSource, Source
 from fieldledger.sources.schemas import SCHEMAS
@@ -110,11 +111,9 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query takes a copy of the settings as it starts, so the session can have its own back at once."""
-    unset = [setting for setting in _STATE_DEFAULTS if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, _STATE_DEFAULTS[setting])
+    borrowed = set_where_unset(spark, _STATE_DEFAULTS | one_machine_settings(spark))
     try:
         yield
     finally:
-        for setting in unset:
+        for setting in borrowed:
             spark.conf.unset(setting)

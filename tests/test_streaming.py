@@ -52,6 +52,15 @@ def test_late_files_a_crash_and_a_replay_change_nothing(spark, tables, out, job)
     assert_matches_sql(job(spark, inbox, out, FILE_BY_FILE), sql_definition(job), inbox)
 
 
+def test_a_local_stream_has_one_state_store_per_core_unless_the_session_says_otherwise(spark, tables, out):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    stream_attendance_ingest(session, tables(project_members=[{"project_uid": "1", "member_uid": "2"}]), out)
+    stores = list(Path(out, "clean", "checkpoint", "state", "0").glob("[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_unusable_rows_are_quarantined_once_with_the_reason(spark, tables, out):
     inbox = tables(project_members=[{"project_uid": "1", "member_uid": "2"}, {"project_uid": "x", "member_uid": "2"}])
     stream_attendance_ingest(spark, inbox, out)
