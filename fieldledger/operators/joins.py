@@ -35,7 +35,7 @@ def spread_join(
     if how in ("semi", "anti"):
         other = other.select(*keys).distinct()
 
-    key = F.xxhash64(*keys)
+    key = _key_hash(rows, other, keys)
     hot = find_hot_keys(rows if like is None else like, key)
     if not hot:
         return rows.join(other, keys, how)
@@ -100,6 +100,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def _key_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
+    """Hash the keys in the types in which they are compared: an ``int`` 7 and a ``bigint`` 7 hash differently."""
+    common = rows.select(*keys).union(other.select(*keys)).schema
+    return F.xxhash64(*(F.col(name).cast(field.dataType.simpleString()) for name, field in zip(keys, common)))
+
+
 def _slice_count(key: Column, hot: HotKeys) -> Column:
     tiers = []
     for slices, values in hot.items():
