@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.operators.graph_pieces import finish_search, offer_roots
 from fieldledger.operators.joins import spread_join
-from fieldledger.workspace import materialize, materialize_counted
+from fieldledger.workspace import Scratch, materialize, materialize_counted
 
 # Once a search has no more links than this left to cross, one task finishes it.
 LAST_LINKS = 100_000
@@ -22,24 +22,39 @@ _LEVELS_PER_TABLE = 32
 
 
 def connected_components(links: DataFrame, node: str, hub: str) -> DataFrame:
-    """Give every node that shares a hub its ``component`` (the smallest node) and ``component_size``.
+    """Give every node that shares a hub its ``component`` (the smallest node) and ``component_size``."""
+    roots = find_roots(_star_edges(_named_links(links, node, hub)))
+    summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return spread_join(roots, summary, "root").select(F.col("node").alias(node), "component", "component_size")
+
+
+def find_roots(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that an edge ``a``, ``b`` ties to another a ``root``: one node of its component.
 
     Each pass merges every node into the first, in a random order, of the nodes that some task sees
     it connected to. That shrinks the graph by a constant factor or more whatever its shape, so even
     a long chain needs a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
-    edges, edge_count = materialize_counted(_star_edges(_named_links(links, node, hub)))
-    merges = []
-    while edge_count or not merges:
-        merges.append(materialize(_choose_roots(edges, seed=len(merges))))
-        edges, edge_count = materialize_counted(_merge_ends(edges, merges[-1]))
-
-    roots = merges.pop()
-    while merges:
-        roots = materialize(_follow_merge(merges.pop(), roots))
-    summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return spread_join(roots, summary, "root").select(F.col("node").alias(node), "component", "component_size")
+    with Scratch() as scratch:
+        edges, edge_count = scratch.counted_copy(_simple_edges(edges))
+        merges = []
+        while edge_count or not merges:
+            merges.append(scratch.copy(_choose_roots(edges, seed=len(merges))))
+            merged, edge_count = scratch.counted_copy(_merge_ends(edges, merges[-1]))
+            scratch.release(edges)
+            edges = merged
+
+        roots = merges.pop()
+        while len(merges) > 1:
+            roots = scratch.copy(follow_roots(merges.pop(), roots))
+        return materialize(follow_roots(merges[0], roots) if merges else roots)
+
+
+def follow_roots(rows: DataFrame, later: DataFrame) -> DataFrame:
+    """Move the ``root`` of ``rows`` on to the root that it has itself as a node of ``later``, if any."""
+    onward = later.select(F.col("node").alias("root"), F.col("root").alias("final"))
+    return spread_join(rows, onward, "root", "left").withColumn("root", F.coalesce("final", "root")).select(rows.columns)
 
 
 def nearest_origin(links: DataFrame, node: str, hub: str, origins: DataFrame) -> DataFrame:
@@ -68,7 +83,7 @@ def _star_edges(links: DataFrame) -> DataFrame:
     """Tie each node to the smallest node of each of its hubs."""
     centres = links.groupBy("hub").agg(F.min("node").alias("a"), F.count("*").alias("links"))
     shared = centres.where(F.col("links") > 1).drop("links")
-    return _simple_edges(spread_join(links.withColumnRenamed("node", "b"), shared, "hub"))
+    return spread_join(links.withColumnRenamed("node", "b"), shared, "hub")
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -90,12 +105,6 @@ def _merge_ends(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return _simple_edges(moved)
 
 
-def _follow_merge(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Send the nodes of an earlier pass on to where their roots ended up."""
-    onward = later.select(F.col("node").alias("root"), F.col("root").alias("final"))
-    return spread_join(earlier, onward, "root", "left").select("node", F.coalesce("final", "root").alias("root"))
-
-
 def _search(bridges: DataFrame, first_level: DataFrame) -> DataFrame:
     """The ``hops`` and ``origin`` of each ``hub`` that can be reached, found one level per pass.
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldledger.workspace import checkpoint
+from fieldledger.workspace import materialize
 
 # ``monotonically_increasing_id`` holds the partition above, and the row within it below, this bit.
 _ROW_BITS = 33
@@ -33,12 +33,12 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort ``rows`` and number them from 0; ties are numbered in any order.
+    """Number ``rows`` from 0 in the given order; ties are numbered in any order.
 
-    Each partition numbers its own rows, and only the partitions' sizes are gathered. The checkpoint
-    fixes the partition borders, which Spark would otherwise sample anew for each action.
+    Each sorted partition numbers its own rows, and only the partitions' sizes are gathered. The stored
+    copy fixes the partition borders, which Spark would otherwise sample anew for each action.
     """
-    laid_out = checkpoint(sort_evenly(rows, *order).withColumn(name, F.monotonically_increasing_id()))
+    laid_out = materialize(sort_evenly(rows, *order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(laid_out.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)

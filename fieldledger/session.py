@@ -1,7 +1,8 @@
 """The Spark session that the command line uses, and shipping of task code."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -40,6 +41,17 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[st
     return unset
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_where_unset``, for the length of a ``with`` block."""
+    borrowed = set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' functions along with each task, so executors need no installed copy."""
     for name in module_names:

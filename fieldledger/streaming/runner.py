@@ -1,8 +1,7 @@
 """Reading arriving files, and applying each micro-batch to a table exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fieldledger.errors import SettingsError
-from fieldledger.session import one_machine_settings, set_where_unset
+from fieldledger.session import default_settings, one_machine_settings
 from fieldledger.sinks.tables import KeyedTable
 from fieldledger.sources import ParquetSource, Source
 from fieldledger.sources.schemas import SCHEMAS
@@ -21,10 +20,12 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each state partition would otherwise reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # Spark would otherwise pass over a file that is a week older than the newest it has seen.
-_ANY_FILE_AGE = "36500d"
+ANY_FILE_AGE = "36500d"
 
 _starting = threading.Lock()
 
@@ -42,7 +43,7 @@ class Pace:
 
 def arriving(source: Source, relation: str, pace: Pace) -> DataFrame:
     """The files of ``relation`` as a stream with its declared schema."""
-    reader = source.spark.readStream.options(maxBytesPerTrigger=pace.bytes_per_batch, maxFileAge=_ANY_FILE_AGE)
+    reader = source.spark.readStream.options(maxBytesPerTrigger=pace.bytes_per_batch, maxFileAge=ANY_FILE_AGE)
     return reader.schema(SCHEMAS[relation]).parquet(_inbox(source, relation))
 
 
@@ -76,13 +77,23 @@ def start_updating(table: KeyedTable, updates: DataFrame, apply: Callable[..., N
             rows.write.format("noop").mode("append").save()
 
     writer = updates.writeStream.outputMode("update").foreachBatch(on_batch)
-    return _start(table.spark, writer, f"{table.path}/checkpoint", pace)
+    return start_query(table.spark, writer, f"{table.path}/checkpoint", pace)
 
 
 def start_appending(path: str, rows: DataFrame, pace: Pace) -> StreamingQuery:
     """Append ``rows`` to the Parquet folder ``path``, whose own log keeps a replay from doubling them."""
     writer = rows.writeStream.format("parquet").option("path", path)
-    return _start(rows.sparkSession, writer, f"{path}_checkpoint", pace)
+    return start_query(rows.sparkSession, writer, f"{path}_checkpoint", pace)
+
+
+def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
+    """Start ``writer`` with its state on disk.
+
+    A query takes a copy of the settings as it starts, so the session can have its own back at once.
+    """
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    with _starting, default_settings(spark, _STATE_DEFAULTS | one_machine_settings(spark)):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -100,20 +111,3 @@ def _inbox(source: Source, relation: str) -> str:
     if not isinstance(source, ParquetSource):
         raise SettingsError("only a folder of Parquet files can be read as a stream")
     return f"{source.folder}/{{{relation}}}.parquet"
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _starting, _state_defaults(spark):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query takes a copy of the settings as it starts, so the session can have its own back at once."""
-    borrowed = set_where_unset(spark, _STATE_DEFAULTS | one_machine_settings(spark))
-    try:
-        yield
-    finally:
-        for setting in borrowed:
-            spark.conf.unset(setting)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from fieldledger import storage
 from fieldledger.errors import SettingsError
+from fieldledger.session import default_settings
+
+# A copy is never computed again, so the shuffle files behind it can go as soon as it is written.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,21 +33,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/fieldledger/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` and keep their partitions and order."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` with a Parquet copy that lasts until the application ends.
 
     Unlike a checkpoint, the copy tells the planner its true size and can be read by column.
     """
-    copy, folder = _write_copy(rows)
+    folder = fresh_folder(rows.sparkSession, "step")
+    copy = _write_copy(rows, folder)
     files, location = storage.locate(rows.sparkSession, folder)
     files.deleteOnExit(location)
     return copy
@@ -51,24 +47,56 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
-    seen = Observation()
-    copy = materialize(rows.observe(seen, F.count("*").alias("rows")))
-    return copy, seen.get["rows"]
+    return _counted(rows, materialize)
+
+
+class Scratch:
+    """Parquet copies that a job needs only for a while. Leaving the ``with`` block deletes those still there."""
+
+    def __init__(self) -> None:
+        self._copies: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self.release(*(copy for copy, _ in self._copies))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Cut the lineage of ``rows``."""
+        folder = fresh_folder(rows.sparkSession, "step")
+        with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+            copy = _write_copy(rows, folder)
+        self._copies.append((copy, folder))
+        return copy
+
+    def counted_copy(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Cut the lineage of ``rows`` and count them in the same pass."""
+        return _counted(rows, self.copy)
+
+    def release(self, *copies: DataFrame) -> None:
+        """Delete copies that nothing will read again; frames that were not made here are passed over."""
+        released = set(map(id, copies))
+        for copy, folder in self._copies:
+            if id(copy) in released:
+                files, location = storage.locate(copy.sparkSession, folder)
+                files.delete(location, True)
+        self._copies = [entry for entry in self._copies if id(entry[0]) not in released]
 
 
 @contextmanager
 def short_lived_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize ``rows`` for the length of a ``with`` block, for jobs that never end."""
-    copy, folder = _write_copy(rows)
-    try:
-        yield copy
-    finally:
-        files, location = storage.locate(rows.sparkSession, folder)
-        files.delete(location, True)
+    with Scratch() as scratch:
+        yield scratch.copy(rows)
 
 
-def _write_copy(rows: DataFrame) -> tuple[DataFrame, str]:
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "step")
+def _write_copy(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("errorifexists").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), folder
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _counted(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    seen = Observation()
+    copy = store(rows.observe(seen, F.count("*").alias("rows")))
+    return copy, seen.get["rows"]

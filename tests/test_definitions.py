@@ -10,18 +10,21 @@ from pathlib import Path
 
 import pytest
 
-import fieldledger
+from fieldledger import jobs, plans, streaming
 from fieldledger.definitions import definition_path, sql_definition
 from fieldledger.plans.reports.by_name import BUILT_IN_REPORTS
 from tests.comparing import assert_matches_sql
 from tests.sessions import planned_as_large
 
+PACKAGES = (jobs, plans, streaming)
+
 
 def defined_queries():
-    for found in pkgutil.walk_packages(fieldledger.__path__, "fieldledger."):
-        for _, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if function.__module__ == found.name and definition_path(function).exists():
-                yield function
+    for package in PACKAGES:
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for _, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                if function.__module__ == found.name and definition_path(function).exists():
+                    yield function
 
 
 QUERIES = list(defined_queries())
@@ -46,7 +49,7 @@ def comparisons(request, spark) -> dict[Callable, Future]:
 
 
 def test_no_definition_has_lost_its_query():
-    files = Path(fieldledger.__file__).parent.glob("*/**/*.sql")
+    files = (path for package in PACKAGES for path in Path(package.__file__).parent.rglob("*.sql"))
     assert {path for path in files if path.parent != BUILT_IN_REPORTS} == set(map(definition_path, QUERIES))
 
 

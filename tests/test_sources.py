@@ -15,8 +15,8 @@ from fieldledger.sources import FrameSource, open_source
 from fieldledger.sources.database import DatabaseSettings, DatabaseSource
 from fieldledger.sources.named_sql import run_sql
 from fieldledger.sources.schemas import SCHEMAS
-from fieldledger.workspace import checkpoint
-from tests.comparing import assert_same_rows, largest_share
+from fieldledger.workspace import materialize
+from tests.comparing import assert_same_rows
 from tests.sessions import settings
 
 
@@ -83,7 +83,8 @@ def test_the_roster_splits_a_catch_all_group(spark, as_if_large):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, scaled_down):
-        assert largest_share(checkpoint(named_report(spark, source))) < 0.1
+        tasks = materialize(named_report(spark, source).withColumn("task", F.spark_partition_id()))
+        assert tasks.groupBy("task").count().agg(F.max("count") / F.sum("count")).first()[0] < 0.1
 
 
 def test_database_settings_come_from_the_environment():
