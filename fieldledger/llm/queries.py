@@ -12,12 +12,19 @@ from fieldledger.llm.documents import in_fold, read_table, table_path, whole_tex
 from fieldledger.llm.exact_dedup import exact_duplicates
 from fieldledger.llm.jaccard_join import near_duplicate_classes
 from fieldledger.llm.language_id import identify_languages, learn_dictionaries
+from fieldledger.llm.lexicon import Lexicon
 from fieldledger.llm.line_dedup import drop_common_lines
+from fieldledger.llm.lm_scoring import score_texts, train_language_model
+from fieldledger.llm.packing import cut_pieces, pack_pieces, tokenizer_file
 from fieldledger.llm.sharding import assign_shards, document_size, text_group
 from fieldledger.llm.shingles import Similarity
 from fieldledger.llm.substring_dedup import remove_repeats
+from fieldledger.llm.toxicity import learn_lexicon, score_toxicity
 from fieldledger.workspace import short_lived_copy
 
+# The tokenizer, the id that ends each document, and the length of a training sequence.
+TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
+
 
 def common_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
@@ -56,6 +63,16 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contaminated(_texts(spark, folder), read_table(spark, folder, "benchmark")).drop("text")
 
 
+def likelihood_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a language model of four fifths, and under their word counts alone."""
+    docs, held_out = _texts(spark, folder), in_fold(1, 5)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.total_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def shard_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 24 shards of near equal bytes, equal texts together."""
     described = _texts(spark, folder).select(
@@ -68,6 +85,21 @@ def shard_report(spark: SparkSession, folder: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def corpus_lexicon(spark: SparkSession, folder: str) -> Lexicon:
+    """The toxicity lexicon that four fifths of the folder's ``labels`` teach."""
+    return learn_lexicon(_texts(spark, folder), read_table(spark, folder, "labels").where(~in_fold(0, 5)))
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity under the ``corpus_lexicon``."""
+    return score_toxicity(_texts(spark, folder), corpus_lexicon(spark, folder)).select(
+        "doc_id",
+        in_fold(0, 5).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class under a Jaccard index of 0.85 on four-word shingles."""
     return near_duplicate_classes(_texts(spark, folder), Similarity(words=4, percent=85)).drop("text")
@@ -78,5 +110,15 @@ def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(spark, table_path(folder, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def packing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of each document in the training sequences."""
+    return pack_pieces(training_pieces(_texts(spark, folder)).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` that fit a training sequence, with a checksum of their ids."""
+    return cut_pieces(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
