@@ -168,7 +168,13 @@ def _once_per_row(lines: DataFrame) -> DataFrame:
 
 
 def _merge(runs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, runs).groupBy(*_HASH).agg(F.sum("documents").alias("documents"))
+    """Add up the runs bucket by bucket.
+
+    The filter drops nothing, but must stay: Spark 4.1 plans a union of bare bucketed scans as if it kept
+    the buckets together, and then runs it in a columnar form that does not.
+    """
+    entries = reduce(DataFrame.union, (run.where(F.col("documents") > 0) for run in runs))
+    return entries.groupBy(*_HASH).agg(F.sum("documents").alias("documents"))
 
 
 @contextmanager
