@@ -25,13 +25,16 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents have. Every document stays, and ``n_chars`` follows its text."""
+    """Remove the lines that ten or more documents have; ``n_chars`` follows the text.
+
+    A document goes only if it had such lines and nothing but white space is left of it.
+    """
     stripped = drop_common_lines(wrap(docs, F.col("doc_id"), F.col("text")), min_documents=10)
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         changed["n_chars"] = F.when(F.col("n_dropped") > 0, length).otherwise(F.col("row.n_chars"))
-    return unwrap(stripped, **changed)
+    return unwrap(stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")), **changed)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
