@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldledger.llm.documents import keyed_texts, unwrap, whole_text, with_findings
+from fieldledger.llm.documents import keyed_texts, unwrap, whole_text, with_findings, with_rare_findings
 from fieldledger.llm.words import Words, hash_lists, hash_ngrams, owners, split_words, text_bytes, text_slices
 from fieldledger.operators.joins import spread_join, spread_many_to_many
 from fieldledger.session import ship_with_tasks
@@ -67,7 +67,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs``, unchanged, that hold no copy of an item."""
-    return unwrap(with_findings(docs, _closest_copies(docs, benchmark, matching)).where(F.isnull("similarity")))
+    return unwrap(with_rare_findings(docs, _closest_copies(docs, benchmark, matching)).where(F.isnull("similarity")))
 
 
 def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

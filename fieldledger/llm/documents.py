@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.operators.sieves import sift
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` in ``folder``."""
@@ -62,3 +64,17 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     broadcast, and may otherwise split the partition of a row that is repeated very often.
     """
     return wrap(docs, document_key()).join(findings, "key", "left")
+
+
+def with_rare_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """``with_findings`` where texts are carried along and most rows have none: those pass the shuffle by.
+
+    Lists of findings compress far too well for their stored size to say that they are safe to broadcast.
+    """
+    suspects, others = sift(wrap(docs, document_key()), findings, "key")
+    return suspects.join(findings.hint("merge"), "key", "left").unionByName(others, allowMissingColumns=True)
+
+
+def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add to each row of the stored table ``wanted`` the ``text`` of its ``key``; few other texts are shuffled."""
+    return sift(texts, wanted, "key")[0].dropDuplicates(["key"]).join(wanted.hint("merge"), "key")

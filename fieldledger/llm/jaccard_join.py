@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldledger.errors import SettingsError
-from fieldledger.llm.documents import keyed_texts, unwrap, with_findings
+from fieldledger.llm.documents import keyed_texts, unwrap, with_findings, with_rare_findings
 from fieldledger.llm.shingles import BAND_BITS, Similarity
 from fieldledger.llm.words import hash_lists, text_slices
 from fieldledger.operators.graph import find_roots, follow_roots
@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     is_first = F.col("key") == F.col("first")
     findings = classes.where("n_shingles > 0").where(~is_first | (F.col("rows") > 1))
     findings = materialize(findings.select("key", is_first.alias("one_stays")))
-    rows = with_findings(docs, findings)
+    rows = with_rare_findings(docs, findings)
     kept = rows.where(F.isnull("one_stays"))
     if not findings.where("one_stays").isEmpty():
         kept = kept.unionByName(rows.where("one_stays").dropDuplicates(["key"]))

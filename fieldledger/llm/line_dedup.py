@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldledger import storage
 from fieldledger.errors import SettingsError
-from fieldledger.llm.documents import ascii_lower, document_key, unwrap, whole_text, with_findings
+from fieldledger.llm.documents import ascii_lower, document_key, unwrap, whole_text, with_rare_findings
 from fieldledger.operators.joins import spread_join
 from fieldledger.operators.sizes import shuffle_partitions
 from fieldledger.session import default_settings
@@ -97,7 +97,7 @@ class LineIndex:
         dropped = spread_join(numbered.select("key", "line_no", "hash.*"), common, _HASH, "semi")
         findings = materialize(dropped.groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
 
-        rows = with_findings(docs, findings).withColumn("lines", _lines(whole_text("row.text")))
+        rows = with_rare_findings(docs, findings).withColumn("lines", _lines(whole_text("row.text")))
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         rest = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
         return unwrap(

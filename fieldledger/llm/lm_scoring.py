@@ -51,15 +51,6 @@ class Architecture:
     passes: int = 1
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """A trained network, the table of all ``token`` counts, and the frequent words from it."""
-
-    network: LogBilinear
-    counts: DataFrame
-    vocabulary: "Vocabulary"
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """The most frequent ``tokens`` with their ``counts``, in falling order, and sums over all the words."""
@@ -72,6 +63,15 @@ class Vocabulary:
     distinct_tokens: int
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A trained network, the table of all ``token`` counts, and the frequent words from it."""
+
+    network: LogBilinear
+    counts: DataFrame
+    vocabulary: Vocabulary
+
+
 def train_language_model(docs: DataFrame, architecture: Architecture = Architecture()) -> LanguageModel:
     """Count all tokens of ``docs`` and train the network on all of them; only ``text`` is read, null as empty.
 
@@ -124,7 +124,8 @@ def _vocabulary(counts: DataFrame, architecture: Architecture) -> Vocabulary:
     cells = cells.toArrow().to_pandas().sort_values("magnitude", ascending=False)
     beyond = cells.magnitude[cells.words.cumsum() > architecture.shipped_words].to_numpy().max(initial=-1)
     too_rare = int(cells.most[cells.magnitude == beyond].to_numpy().max(initial=0))
-    frequent = counts.where(F.col("count") > too_rare).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    frequent = counts.where(F.col("count") > too_rare).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     tokens, token_counts = frequent["token"].to_numpy(), frequent["count"].to_numpy()
 
     own = token_counts[: architecture.output_words] + SMOOTHING
@@ -185,8 +186,8 @@ def _train_copy(
         network.train(examples.contexts, examples.targets, squares, random)
         tokens += len(examples.targets)
     if tokens:
-        rows = np.arange(len(network.parameters))
-        yield pa.record_batch({"row": rows, "tokens": np.full_like(rows, tokens), "vector": network.parameters.tolist()})
+        rows, vectors = np.arange(len(network.parameters)), network.parameters.tolist()
+        yield pa.record_batch({"row": rows, "tokens": np.full_like(rows, tokens), "vector": vectors})
 
 
 def _score(vocabulary: Vocabulary, network: LogBilinear, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

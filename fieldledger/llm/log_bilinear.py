@@ -75,7 +75,8 @@ class LogBilinear:
         by_input, by_matrix, by_output = self._layers(gradient)
         _add_rows(by_input, contexts.ravel(), back @ matrices.T)
         by_matrix += seen.T @ back
-        _add_rows(by_output, np.append(targets, noise), np.vstack([true_errors * predicted, noise_errors.T @ predicted]))
+        _add_rows(by_output, targets, true_errors * predicted)
+        _add_rows(by_output, noise, noise_errors.T @ predicted)
         return gradient
 
     def _layers(self, stacked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

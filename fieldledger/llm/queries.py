@@ -45,7 +45,7 @@ def repeated_substring_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's closest language, learnt from two thirds; ``language`` is ``und`` where that is too close a call."""
+    """Each document's closest language, learnt from two thirds; ``language`` is ``und`` in a close call."""
     held_out = in_fold(1, 3)
     dictionaries = learn_dictionaries(read_table(spark, folder, "documents").where(~held_out))
     return identify_languages(_texts(spark, folder), dictionaries).select(

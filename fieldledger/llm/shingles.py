@@ -39,7 +39,7 @@ class Similarity:
         return sets
 
     def bands(self, size: int) -> range:
-        """Band ``n`` holds the sizes above ``2**(n - 1)`` up to ``2**n``, and a pair meets in its smaller set's band."""
+        """Band ``n`` holds the sizes above ``2**(n - 1)`` up to ``2**n``, and a pair meets in the smaller's band."""
         smallest_partner = -(-size * self.percent // 100)
         return range((smallest_partner - 1).bit_length(), (size - 1).bit_length() + 1) if size else range(0)
 

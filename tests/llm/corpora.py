@@ -55,8 +55,8 @@ def awkward_documents() -> list[Document]:
     texts += ["ab" * 900, "z" * 70_000, f"{prose(chance, 12_000)} {texts[9]} {passage}", texts[3].replace(" ", " \t")]
     ids = chance.sample(range(-50, 10_000), len(texts))
     rows = list(zip(ids, texts))
-    odd_ids = [(None, texts[11]), (None, prose(chance, 50)), (None, None), (ids[12], prose(chance, 80)), (2**63 - 1, "b")]
-    return rows + odd_ids + [rows[13], rows[13], rows[41], (ids[14], ""), (ids[14], "")]
+    odd_ids = [(None, texts[11]), (None, prose(chance, 50)), (None, None), (ids[12], prose(chance, 80))]
+    return rows + odd_ids + [(2**63 - 1, "b"), rows[13], rows[13], rows[41], (ids[14], ""), (ids[14], "")]
 
 
 def frame(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:

@@ -69,7 +69,8 @@ def test_the_sample_documents_that_quote_an_item_are_those_flagged(spark, medium
 
     items = [item.text for item in words("benchmark")]
     quoting = {row.doc_id for row in words("documents") if any(item in row.text for item in items)}
-    assert quoting and {row.doc_id for row in contamination_report(spark, medium_tables).where("contaminated").collect()} == quoting
+    flagged = contamination_report(spark, medium_tables).where("contaminated").collect()
+    assert quoting and {row.doc_id for row in flagged} == quoting
 
 
 def test_empty_tables(no_docs, awkward_docs, benchmark):

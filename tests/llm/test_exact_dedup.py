@@ -20,7 +20,9 @@ def test_colliding_digests_do_not_make_texts_equal(spark, awkward_corpus, awkwar
     groups = defaultdict(list)
     for row in sorted(awkward_rows, key=lambda row: (row[0] is None, row[0])):
         groups[re.sub(r"[ \t-\r]+", " ", row[1] or "")].append(row)
-    expected = [(row[0], smallest_id(rows), len(rows), n == 0) for rows in groups.values() for n, row in enumerate(rows)]
+    expected = [
+        (row[0], smallest_id(rows), len(rows), n == 0) for rows in groups.values() for n, row in enumerate(rows)
+    ]
 
     ledger = DuplicateLedger(spark, f"{awkward_corpus}/documents.parquet", out, lambda text: F.substring(text, 1, 1))
     wait_for(ledger.follow())
@@ -45,7 +47,8 @@ def test_the_state_outlives_a_crash_and_a_late_smaller_id_takes_over(spark, tmp_
 
     verdicts = [(5, 5, False), (6, 6, False), (2, 5, True), (7, 7, False)]
     assert_same_rows(ledger.verdicts().select("doc_id", "witness_id", "is_copy"), verdicts)
-    assert_same_rows(ledger.groups().drop("digest"), [(5, 2, 2, False), (6, 6, 1, True), (2, 2, 2, True), (7, 7, 1, True)])
+    groups = [(5, 2, 2, False), (6, 6, 1, True), (2, 2, 2, True), (7, 7, 1, True)]
+    assert_same_rows(ledger.groups().drop("digest"), groups)
     (state,) = query.lastProgress.stateOperators
     assert "rocksdbSstFileSize" in state.customMetrics and query.lastProgress.numInputRows == 2
 

@@ -39,7 +39,8 @@ def test_counts_add_up_over_batches_compactions_and_restarts(spark, out):
 
 
 def test_a_batch_is_shuffled_once_and_the_runs_never(spark, out):
-    index, lines = LineIndex(spark, out, fan_in=3), hashed_lines(spark.sql("SELECT 1 AS doc_id, 'a' AS text FROM range(9)"))
+    index = LineIndex(spark, out, fan_in=3)
+    lines = hashed_lines(spark.sql("SELECT 1 AS doc_id, 'a' AS text FROM range(9)"))
     with mock.patch.object(index, "_write_run", wraps=index._write_run) as write:
         for number in range(3):
             index.add(lines, number)
