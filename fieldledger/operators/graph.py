@@ -1,29 +1,21 @@
-"""Components and distances among nodes that are linked by the hubs they share.
+"""Components among nodes that are linked by the hubs they share.
 
 Nodes are 64-bit ids. A hub is anything that nodes have in common, such as a phone number or a group.
 The nodes of a hub are never paired up, so the work grows with the number of links and not with a
 hub's size squared. Every pass is stored in the shared folder, so a lost executor costs one at most.
 """
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.operators.graph_pieces import finish_search, offer_roots
+from fieldledger.operators.graph_pieces import offer_roots
 from fieldledger.operators.joins import spread_join
-from fieldledger.workspace import Scratch, materialize, materialize_counted
-
-# Once a search has no more links than this left to cross, one task finishes it.
-LAST_LINKS = 100_000
-
-# How many finished levels of a search may pile up before they are stored as one table.
-_LEVELS_PER_TABLE = 32
+from fieldledger.workspace import Scratch, materialize
 
 
 def connected_components(links: DataFrame, node: str, hub: str) -> DataFrame:
     """Give every node that shares a hub its ``component`` (the smallest node) and ``component_size``."""
-    roots = find_roots(_star_edges(_named_links(links, node, hub)))
+    roots = find_roots(_star_edges(named_links(links, node, hub)))
     summary = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return spread_join(roots, summary, "root").select(F.col("node").alias(node), "component", "component_size")
 
@@ -54,28 +46,12 @@ def find_roots(edges: DataFrame) -> DataFrame:
 def follow_roots(rows: DataFrame, later: DataFrame) -> DataFrame:
     """Move the ``root`` of ``rows`` on to the root that it has itself as a node of ``later``, if any."""
     onward = later.select(F.col("node").alias("root"), F.col("root").alias("final"))
-    return spread_join(rows, onward, "root", "left").withColumn("root", F.coalesce("final", "root")).select(rows.columns)
-
-
-def nearest_origin(links: DataFrame, node: str, hub: str, origins: DataFrame) -> DataFrame:
-    """Give every node that can reach one of ``origins`` its ``hops`` and its smallest nearest ``origin``.
-
-    Nodes with a common hub are one hop apart. The search spreads from hub to hub, and only over the
-    nodes that have several links; all others are looked up once at the end.
-    """
-    links = materialize(_named_links(links, node, hub))
-    origins = origins.select(F.col(node).alias("node"))
-    in_several = links.groupBy("node").count().where(F.col("count") > 1).select("node")
-    first_level = spread_join(links, origins, "node", "semi").groupBy("hub").agg(F.min("node").alias("origin"))
-    hubs = _search(spread_join(links, in_several, "node", "semi"), first_level)
-
-    routes = spread_join(links, hubs, "hub").select("node", "hops", "origin")
-    at_home = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    best = routes.union(at_home).groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
-    return best.select(F.col("node").alias(node), "best.*")
+    moved = spread_join(rows, onward, "root", "left")
+    return moved.withColumn("root", F.coalesce("final", "root")).select(rows.columns)
 
 
-def _named_links(links: DataFrame, node: str, hub: str) -> DataFrame:
+def named_links(links: DataFrame, node: str, hub: str) -> DataFrame:
+    """The complete links, as ``node`` and ``hub``."""
     return links.select(F.col(node).alias("node"), F.col(hub).alias("hub")).dropna()
 
 
@@ -103,35 +79,3 @@ def _merge_ends(edges: DataFrame, roots: DataFrame) -> DataFrame:
         moved = spread_join(moved, roots.withColumnRenamed("node", end), end, like=edges)
         moved = moved.drop(end).withColumnRenamed("root", end)
     return _simple_edges(moved)
-
-
-def _search(bridges: DataFrame, first_level: DataFrame) -> DataFrame:
-    """The ``hops`` and ``origin`` of each ``hub`` that can be reached, found one level per pass.
-
-    Crossed links are dropped, so passes get cheaper, and the thin tail of a long chain is small
-    enough to be finished in one go.
-    """
-    hops = 1
-    frontier, hub_count = materialize_counted(first_level)
-    bridges, link_count = materialize_counted(bridges)
-    levels = [frontier.withColumn("hops", F.lit(hops))]
-    while hub_count and link_count > LAST_LINKS:
-        hops += 1
-        marked = materialize(_cross(bridges, frontier))
-        frontier, hub_count = materialize_counted(marked.dropna().groupBy("hub").agg(F.min("origin").alias("origin")))
-        bridges = marked.where(F.col("origin").isNull()).drop("origin")
-        link_count = bridges.count()
-        levels.append(frontier.withColumn("hops", F.lit(hops)))
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels = [materialize(reduce(DataFrame.union, levels))]
-
-    if hub_count and link_count:
-        tail = bridges.join(frontier, "hub", "left").repartition(1)
-        levels.append(materialize(tail.mapInArrow(partial(finish_search, hops), levels[0].schema)))
-    return reduce(DataFrame.union, levels)
-
-
-def _cross(bridges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The links beyond ``frontier``; those whose node touches it carry the smallest ``origin`` there."""
-    crossing = spread_join(bridges, frontier, "hub").groupBy("node").agg(F.min("origin").alias("origin"))
-    return spread_join(spread_join(bridges, frontier, "hub", "anti"), crossing, "node", "left", like=bridges)

@@ -1,6 +1,5 @@
 """What one task does with its bounded piece of a graph."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -33,25 +32,3 @@ def _lowest_connected(edges: np.ndarray, node_count: int) -> np.ndarray:
         while (roots[roots] != roots).any():
             roots = roots[roots]
     return roots
-
-
-def finish_search(hops: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spread over the links ``node``, ``hub`` from the hubs that have an ``origin``, which lie at ``hops``."""
-    links = pa.Table.from_batches(batches)
-    nodes_of, hubs_of, frontier = defaultdict(list), defaultdict(list), {}
-    for link in links.to_pylist():
-        nodes_of[link["hub"]].append(link["node"])
-        hubs_of[link["node"]].append(link["hub"])
-        if link["origin"] is not None:
-            frontier[link["hub"]] = link["origin"]
-
-    # The queue starts in order of origin and so stays in it within each level: the first to arrive wins.
-    queue = [{"hub": hub, "origin": frontier[hub], "hops": hops} for hub in sorted(frontier, key=frontier.get)]
-    reached = set(frontier)
-    for step in queue:
-        for node in nodes_of[step["hub"]]:
-            for hub in set(hubs_of.pop(node, ())) - reached:
-                reached.add(hub)
-                queue.append({**step, "hub": hub, "hops": step["hops"] + 1})
-    columns = pa.schema([links.field("hub"), links.field("origin"), ("hops", pa.int32())])
-    yield pa.RecordBatch.from_pylist(queue[len(frontier) :], columns)

@@ -8,13 +8,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.operators.sizes import fits_broadcast, reads_little, shuffle_partitions
+from fieldledger.operators.sizes import fits_broadcast, input_bytes, reads_little, shuffle_partitions
 
 PROBE_FRACTION = 0.01
 
 # Hot keys, listed under the number of slices that each is cut into.
 HotKeys = dict[int, list]
 
+# What recent probes found, by plan and setting, so that a column is not scanned again for each of its joins.
+_probed: dict[tuple, HotKeys] = {}
+_PROBES_KEPT = 256
+
 
 def spread_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", *, like: DataFrame | None = None
@@ -36,10 +40,10 @@ def spread_join(
         other = other.select(*keys).distinct()
 
     key = _key_hash(rows, other, keys)
-    hot = find_hot_keys(rows if like is None else like, key)
+    hot = _recall_hot_keys(rows if like is None else like, key)
     if not hot:
         return rows.join(other, keys, how)
-    rows, other = _slice(rows, other, _slice_count(key, hot), "_slice")
+    rows, other = _slice(rows, other, slice_count(key, hot), "_slice")
     return rows.join(other, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -65,9 +69,9 @@ def spread_many_to_many(
     if not hot:
         return spread_join(rows, other, on, how, like=like)
 
-    slices = _slice_count(key, hot)
+    slices = slice_count(key, hot)
     sliced, repeated = _slice(other.withColumn("_matched", F.lit(True)), rows, slices, "_other_slice")
-    own_slices = _slice_count(key, find_hot_keys(rows if like is None else like, key))
+    own_slices = slice_count(key, find_hot_keys(rows if like is None else like, key))
     repeated, sliced = _slice(repeated, sliced, own_slices, "_slice")
     joined = repeated.join(sliced, [on, "_slice", "_other_slice"], how)
     if how == "left":
@@ -93,6 +97,15 @@ def find_hot_keys(rows: DataFrame, key: Column, with_null: bool = True) -> HotKe
     return dict(hot)
 
 
+def slice_count(key: Column, hot: HotKeys) -> Column:
+    """Into how many slices ``key`` is cut; one unless it is hot."""
+    tiers = []
+    for slices, values in hot.items():
+        listed = key.isin([value for value in values if value is not None])
+        tiers.append(F.when(listed | key.isNull() if None in values else listed, slices))
+    return F.coalesce(*tiers, F.lit(1))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns in which null is a value like any other, keeping the left side's keys."""
     aliases = {name: f"_other_{name}" for name in on}
@@ -100,20 +113,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def _recall_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
+    """``find_hot_keys`` for a caller to whom an outdated answer costs only time."""
+    if reads_little(rows):
+        return {}
+    probe = rows.select(key).semanticHash(), input_bytes(rows), shuffle_partitions(rows.sparkSession), PROBE_FRACTION
+    if (hot := _probed.get(probe)) is None:
+        if len(_probed) >= _PROBES_KEPT:
+            _probed.clear()
+        hot = _probed[probe] = find_hot_keys(rows, key)
+    return hot
+
+
 def _key_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
     """Hash the keys in the types in which they are compared: an ``int`` 7 and a ``bigint`` 7 hash differently."""
     common = rows.select(*keys).union(other.select(*keys)).schema
     return F.xxhash64(*(F.col(name).cast(field.dataType.simpleString()) for name, field in zip(keys, common)))
 
 
-def _slice_count(key: Column, hot: HotKeys) -> Column:
-    tiers = []
-    for slices, values in hot.items():
-        listed = key.isin([value for value in values if value is not None])
-        tiers.append(F.when(listed | key.isNull() if None in values else listed, slices))
-    return F.coalesce(*tiers, F.lit(1))
-
-
 def _slice(cut: DataFrame, repeated: DataFrame, count: Column, name: str) -> tuple[DataFrame, DataFrame]:
     """Slice by a row's ids and input partition: that parts equal rows too, and holds when a task reruns."""
     ids = [cut[column] for column, kind in cut.dtypes if kind == "bigint"]

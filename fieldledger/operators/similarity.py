@@ -8,18 +8,28 @@ the edit distance of the whole texts decides. There are two kinds of signature,
   many unrelated texts share a part, such as a family name.
 * *deletions*: both texts become equal when up to two characters are deleted from each. There are
   about half the length squared, but only close texts share one, so they suit crowded blocks.
+
+Long texts in a crowded block would have too many deletions, so they use segments too. Where a segment
+is crowded in turn, its texts form a block of their own, which is searched in the same way on what is
+left of them: close texts stay close when a part that they share is taken out of both.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.operators.joins import spread_join, spread_many_to_many
 from fieldledger.operators.sizes import shuffle_partitions
-from fieldledger.workspace import materialize
+from fieldledger.workspace import materialize, materialize_counted
 
 MAX_EDITS = 2
 CROWDED_BLOCK = 64
-SHORT_TEXT = 32
+
+# Up to these lengths, a text in a crowded block, and what is left of one after a split, use deletions.
+SHORT_TEXT, SHORT_REST = 32, 8
+
+_SPELLING = ["spelling", "block", "text"]
 
 
 def near_duplicate_pairs(records: DataFrame) -> DataFrame:
@@ -48,27 +58,34 @@ def near_duplicate_pairs(records: DataFrame) -> DataFrame:
 
 def _close_spellings(spellings: DataFrame) -> DataFrame:
     """Pairs of different spellings within one block that are at most ``MAX_EDITS`` apart."""
-    text, size = F.col("text"), F.length("text")
-    crowded = F.col("block_size") > CROWDED_BLOCK
+    crowded = (F.col("block_size") > CROWDED_BLOCK).alias("crowded")
+    entries = spellings.select(*_SPELLING, F.xxhash64("block").alias("scope"), F.col("text").alias("rest"), crowded)
+    levels, split = [entries.withColumn("short", F.lit(SHORT_TEXT))], []
+    while (found := _split_crowded_segments(levels[-1])) is not None:
+        split.append(found[0])
+        levels.append(found[1])
+
+    rest, crowded = F.col("rest"), F.col("crowded")
     # The two ranges of length overlap, so that any two close texts have one kind in common.
-    by_deletions = crowded & (size <= SHORT_TEXT + MAX_EDITS)
-    by_segments = ~crowded | (size > SHORT_TEXT)
+    by_deletions = crowded & (F.length(rest) <= F.col("short") + MAX_EDITS)
+    by_segments = ~crowded | (F.length(rest) > F.col("short"))
 
     # Rows multiply from here on, so they are shared out by count and not by their present size.
-    spellings = spellings.repartition(shuffle_partitions(spellings.sparkSession), "spelling")
+    entries = reduce(DataFrame.unionByName, levels).repartition(shuffle_partitions(spellings.sparkSession), "spelling")
 
     def signed(segments: Column) -> DataFrame:
         signatures = F.concat(
-            F.when(by_deletions, _deletions(text)).otherwise(F.array()),
-            F.when(by_segments, segments).otherwise(F.array()),
+            F.when(by_deletions, _deletions(rest)).otherwise(F.array()),
+            F.when(by_segments, segments["content"]).otherwise(F.array()),
         )
-        exploded = spellings.select("spelling", "block", "text", F.explode(signatures).alias("signature"))
-        return exploded.withColumn("signature", F.xxhash64("block", "signature"))
-
-    longer = signed(_sought_segments(text))
-    shorter = signed(_own_segments(text)).toDF("other_spelling", "other_block", "other_text", "signature")
-    other_text = F.col("other_text")
-    other_size = F.length(other_text)
+        exploded = entries.select(*_SPELLING, "scope", F.explode(signatures).alias("signature"))
+        rows = exploded.select(*_SPELLING, F.xxhash64("scope", "signature").alias("signature"))
+        return rows.join(reduce(DataFrame.union, split), "signature", "anti").select(rows.columns) if split else rows
+
+    longer = signed(_sought_segments(rest))
+    shorter = signed(_own_segments(rest)).toDF("other_spelling", "other_block", "other_text", "signature")
+    text, other_text = F.col("text"), F.col("other_text")
+    size, other_size = F.length(text), F.length(other_text)
     return (
         longer.join(shorter.hint("merge"), "signature")
         .where(F.col("block") == F.col("other_block"))
@@ -79,6 +96,39 @@ def _close_spellings(spellings: DataFrame) -> DataFrame:
     )
 
 
+def _split_crowded_segments(entries: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The signatures that too many long texts have, if any, and the entries of the scopes that replace them.
+
+    The ``rest`` of such an entry lacks the segment, and any beginning and ending that its whole scope shares.
+    """
+    rest, segment = F.col("rest"), F.col("segment")
+    long = entries.where(F.col("crowded") & (F.length(rest) > F.col("short")))
+    cut = long.withColumn("segment", F.explode(_sought_segments(rest))).select(
+        *_SPELLING,
+        F.xxhash64("scope", segment["content"]).alias("scope"),
+        F.overlay(rest, F.lit(""), segment["start"], segment["length"]).alias("rest"),
+        segment["own"].alias("own"),
+    )
+    shortest, beginning = F.min(F.length(rest)), _shared_beginning(rest)
+    ending = F.least(_shared_beginning(F.reverse(rest)), shortest - beginning)
+    shared = beginning.alias("beginning"), ending.alias("ending")
+    scopes = cut.groupBy("scope").agg(F.count("*").alias("size"), F.bool_or("own").alias("owned"), *shared)
+    scopes, count = materialize_counted(scopes.where(F.col("size") > CROWDED_BLOCK))
+    if not count:
+        return None
+    middle = F.substring(rest, F.col("beginning") + 1, F.length(rest) - F.col("beginning") - F.col("ending"))
+    # A segment that is only sought, and that no text has as its own, can give no pair.
+    narrower = spread_join(cut, scopes.where("owned"), "scope").select(*_SPELLING, "scope", middle.alias("rest"))
+    narrower = materialize(narrower.distinct()).withColumns({"crowded": F.lit(True), "short": F.lit(SHORT_REST)})
+    return scopes.select(F.col("scope").alias("signature")), narrower
+
+
+def _shared_beginning(text: Column) -> Column:
+    """An aggregate: the length of the beginning that all texts share, which the least and the greatest decide."""
+    same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda one, other: one.eqNullSafe(other))
+    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+
+
 def _deletions(text: Column) -> Column:
     """Hashes of ``text`` without up to two characters; a place beyond the end deletes nothing."""
     size = F.length(text)
@@ -119,6 +169,9 @@ def _segments(text: Column, places: list[tuple[int, int, int]]) -> Column:
     def segment(place: Column) -> Column:
         size, part, shift = F.length(text) - place[0], place[1], place[2]
         start, end = ((size * border / (MAX_EDITS + 1)).cast("int") for border in (part, part + 1))
-        return F.xxhash64(size, part, F.substring(text, start + shift + 1, end - start))
+        first, length = start + shift + 1, end - start
+        content = F.xxhash64(size, part, F.substring(text, first, length))
+        own = (place[0] == 0) & (shift == 0)
+        return F.struct(content.alias("content"), first.alias("start"), length.alias("length"), own.alias("own"))
 
     return F.transform(F.lit([list(place) for place in places]), segment)

@@ -15,8 +15,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all the inputs of ``rows`` together are within that threshold, so that skew cannot matter."""
+    return input_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are computed from."""
     inputs = _plan(rows).collectLeaves()
-    return sum(_estimated_bytes(inputs.apply(n)) for n in range(inputs.size())) <= _broadcast_limit(rows.sparkSession)
+    return sum(_estimated_bytes(inputs.apply(n)) for n in range(inputs.size()))
 
 
 def _plan(rows: DataFrame):

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.operators.graph import connected_components, nearest_origin
+from fieldledger.operators.distances import nearest_origin
+from fieldledger.operators.graph import connected_components
 from fieldledger.operators.joins import spread_join
 from fieldledger.plans.links import group_ids, memberships
 from fieldledger.programme import YES

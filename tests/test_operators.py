@@ -4,14 +4,16 @@ import random
 import statistics
 from datetime import datetime, timedelta
 from itertools import combinations, groupby, product
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fieldledger.operators import graph, similarity
-from fieldledger.operators.graph import connected_components, nearest_origin
+from fieldledger.operators import joins, sieves, similarity
+from fieldledger.operators.distances import nearest_origin
+from fieldledger.operators.graph import connected_components
 from fieldledger.operators.history import state_periods
 from fieldledger.operators.joins import find_hot_keys, spread_join, spread_many_to_many
 from fieldledger.operators.lookups import decode_columns
@@ -20,6 +22,7 @@ from fieldledger.operators.packing import pack_rows, thin_out, unpack_rows
 from fieldledger.operators.repeats import count_ids, mark_repeated
 from fieldledger.operators.rollup import distinct_rollup, flags_per_member
 from fieldledger.operators.similarity import near_duplicate_pairs
+from fieldledger.workspace import Scratch
 from tests import brute_force
 from tests.comparing import assert_same_rows, largest_share
 
@@ -28,11 +31,12 @@ from tests.comparing import assert_same_rows, largest_share
     "join, how",
     [*product([spread_join], ["inner", "left", "semi", "anti"]), *product([spread_many_to_many], ["inner", "left"])],
 )
-def test_a_spread_join_gives_the_rows_of_a_plain_join(spark, as_if_large, join, how):
+@pytest.mark.parametrize("left_type, right_type", [("int", "int"), ("int", "bigint"), ("bigint", "int")])
+def test_a_spread_join_gives_the_rows_of_a_plain_join(spark, as_if_large, join, how, left_type, right_type):
     left_keys = [1] * 30 + [2] * 30 + [None] * 20 + [8] * 20 + [3, 4, 5]
     right_keys = [1] * 20 + [3] * 20 + [None] * 20 + [9] * 20 + [2, 4, 4]
-    left = spark.createDataFrame(list(enumerate(left_keys)), "a int, key int")
-    right = spark.createDataFrame(list(enumerate(right_keys)), "b int, key int")
+    left = spark.createDataFrame(list(enumerate(left_keys)), f"a int, key {left_type}")
+    right = spark.createDataFrame(list(enumerate(right_keys)), f"b int, key {right_type}")
     spread = join(left, right, "key", how)
     assert spread.columns == left.join(right, "key", how).columns
     assert_same_rows(spread, left.join(right, "key", how))
@@ -67,6 +71,21 @@ def test_only_hot_keys_are_collected(spark, as_if_large):
     assert find_hot_keys(spark.range(9000), F.col("id")) == find_hot_keys(spark.range(0), key) == {}
 
 
+def test_a_column_is_probed_once_for_all_its_joins(spark, as_if_large):
+    with mock.patch.object(joins, "find_hot_keys", wraps=find_hot_keys) as probe:
+        for size in (3, 4):
+            spread_join(spark.range(9001), spark.range(size), "id")
+    assert probe.call_count == 1
+
+
+@pytest.mark.parametrize("cells, most_passing", [(sieves.SIEVE_CELLS, 101), (1, 3000)])
+def test_a_sieve_passes_every_row_that_has_a_partner(spark, monkeypatch, cells, most_passing):
+    monkeypatch.setattr(sieves, "SIEVE_CELLS", cells)
+    parts = sieves.sift(spark.range(3000), spark.range(100), "id")
+    passing, held = ({row.id for row in part.collect()} for part in parts)
+    assert passing >= set(range(100)) and len(passing) <= most_passing and held == set(range(3000)) - passing
+
+
 def test_packs_hold_each_row_once_per_batch(spark):
     values = [(1, 5, "a"), (1, 5, "a"), (1, 6, None), (None, 5, "b"), (2, None, None)]
     rows = spark.createDataFrame(values * 3, "key int, number int, text string").coalesce(1)
@@ -111,7 +130,7 @@ def test_the_rollup_agrees_with_both_ways_to_write_it_in_sql(spark, links, membe
 def test_positions_are_consecutive_and_a_run_of_ties_is_split(spark, uncoalesced):
     key = F.when(F.col("id") % 2 == 0, 5).when(F.col("id") % 7 != 0, F.col("id") % 11)
     numbered = with_position(spark.range(0, 4000, 1, 16).select(key.alias("key")), [F.desc_nulls_first("key")], "place")
-    keys, places = zip(*numbered.collect())
+    keys, places = zip(*numbered.orderBy("place").collect())
     assert list(places) == list(range(4000))
     assert list(keys) == sorted(keys, key=lambda value: (value is not None, -(value or 0)))
     assert largest_share(numbered) < 0.25
@@ -167,10 +186,7 @@ def test_components_of_long_chains_and_large_hubs(spark, request, in_many_tasks)
     assert_same_rows(connected_components(spark.createDataFrame(links, "n long, h long"), "n", "h"), expected)
 
 
-@pytest.mark.parametrize("last_links", [0, 40, graph.LAST_LINKS])
-def test_the_nearest_origin_and_ties_between_origins(spark, monkeypatch, last_links):
-    monkeypatch.setattr(graph, "LAST_LINKS", last_links)
-    monkeypatch.setattr(graph, "_LEVELS_PER_TABLE", 4)
+def test_the_nearest_origin_and_ties_between_origins(spark):
     links = tangled_links(15)
     origins = [links[0][0], links[28][0], -7, -3, -3, 1, 2, 3, 501]
     routes = nearest_origin(
@@ -180,12 +196,30 @@ def test_the_nearest_origin_and_ties_between_origins(spark, monkeypatch, last_li
     assert_same_rows(routes, [(node, *route) for node, route in expected.items()])
 
 
-def test_a_search_follows_a_very_long_chain_to_its_end(spark):
+def test_shortcuts_through_rings_and_chains_of_unequal_length(spark):
+    chance, links = random.Random(5), []
+    chains = [(chance.randrange(6), chance.randrange(6), chance.randint(0, 7)) for _ in range(12)]
+    chains += [(7, 7, 5), (8, 8, 4)]
+    for number, (start, end, inner) in enumerate(chains, start=1):
+        hubs = [start, *range(100 * number, 100 * number + inner), end]
+        links += [(100 * number + n, hub) for n in range(inner + 1) for hub in hubs[n : n + 2]]
+    origins = [100, 500, 1400]
+    routes = nearest_origin(
+        spark.createDataFrame(links, "n long, h long"), "n", "h", spark.createDataFrame(origins, "long").toDF("n")
+    )
+    expected = brute_force.nearest(origins, brute_force.neighbours(links))
+    assert_same_rows(routes, [(node, *route) for node, route in expected.items()])
+
+
+def test_a_search_follows_a_very_long_chain_to_its_end_in_few_passes(spark):
     links = spark.range(5000).select("id", F.explode(F.array("id", F.col("id") + 1)).alias("hub"))
-    assert_same_rows(nearest_origin(links, "id", "hub", spark.range(1)), [(n, n, 0) for n in range(5000)])
+    with mock.patch.object(Scratch, "copy", autospec=True, side_effect=Scratch.copy) as passes:
+        assert_same_rows(nearest_origin(links, "id", "hub", spark.range(1)), [(n, n, 0) for n in range(5000)])
+    plans = [call.args[1]._jdf.queryExecution().analyzed().toString() for call in passes.mock_calls]
+    assert 13 < len(plans) < 25 and not any("Repartition 1" in plan or "Arrow" in plan for plan in plans)
 
 
-@pytest.mark.parametrize("crowded_from", [0, 10_000])
+@pytest.mark.parametrize("crowded_from", [0, 12, 10_000])
 def test_every_near_duplicate_is_found(spark, monkeypatch, crowded_from):
     monkeypatch.setattr(similarity, "CROWDED_BLOCK", crowded_from)
     chance, letters = random.Random(4), "abé😀 "
@@ -205,3 +239,10 @@ def test_every_near_duplicate_is_found(spark, monkeypatch, crowded_from):
             expected[a, b] = min(brute_force.edit_distance(text_a, text_b), expected.get((a, b), 9))
     found = near_duplicate_pairs(spark.createDataFrame(records, "id long, block string, text string"))
     assert_same_rows(found, [(*pair, distance) for pair, distance in expected.items() if distance <= 2])
+
+
+def test_long_names_that_differ_only_in_a_few_letters_are_not_all_compared(spark):
+    tag = F.translate(F.substring(F.sha2((F.col("id") % 5_990).cast("string"), 256), 1, 12), "0123456789", "ghijklmnop")
+    name = F.concat_ws("", F.lit("one very long family name that everyone has "), tag, F.when(F.col("id") < 10, "s"))
+    records = spark.range(6_000).select("id", F.lit("village").alias("block"), name.alias("text"))
+    assert_same_rows(near_duplicate_pairs(records), [(n, n + 5_990, 1) for n in range(10)])
