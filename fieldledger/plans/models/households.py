@@ -1,6 +1,7 @@
 """Models of households, learned from their answers on the registration form."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +79,8 @@ def farmer_segments(spark: SparkSession, source: SourceLike, segments: int = 8)
     households = materialize(farm_baskets(open_source(spark, source)))
     baskets, basket_count = materialize_counted(households.groupBy("items").agg(F.count("*").alias("households")))
     if basket_count > 1:
-        points = with_features(baskets.withColumn("terms", F.col("items")))
+        every_item = CountVectorizer(inputCol="items", outputCol="features", binary=True, vocabSize=2**31 - 1)
+        points = every_item.fit(baskets).transform(baskets)
         # The solver that works on blocks fails if there are fewer points than segments.
         search = KMeans(k=segments, seed=1, weightCol="households", predictionCol="segment", tol=0.01, solver="row")
         baskets = materialize(search.fit(points).transform(points).select(*baskets.columns, "segment"))

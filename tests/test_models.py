@@ -4,13 +4,16 @@ import math
 import re
 import statistics
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
+from fieldledger.functions.integers import to_integer
 from fieldledger.plans.models.households import cultivated_land_imputation, farmer_segments, main_earning_classifier
+from fieldledger.plans.models.learning import HASHED_FEATURES
 from fieldledger.plans.models.participants import participant_return_prediction, sub_activity_recommendations
 from fieldledger.programme import FARM_LISTS
 from fieldledger.sources import FrameSource, open_source
@@ -108,6 +111,23 @@ def test_returning_participants(spark, folder, medium_tables):
         assert area_under_curve([row[1:] for row in scored]) >= 0.68
 
 
+def test_what_held_out_people_did_later_has_no_effect_on_their_probability(spark, medium_tables):
+    source = open_source(spark, medium_tables)
+    is_later = (to_integer(F.col("member_uid")) % 5 == 0) & (F.col("created_at").cast("date") >= date(2024, 7, 1))
+    others = source.table("project_members").where(~is_later.eqNullSafe(True))
+    rest = FrameSource(spark, {"project_members": others}, source)
+    whole, without = (sorted(participant_return_prediction(spark, given).collect()) for given in (source, rest))
+    assert any(row.returned for row in whole) and not any(row.returned for row in without)
+    assert [row.probability for row in without] == pytest.approx([row.probability for row in whole])
+
+
+def test_no_two_items_are_taken_for_one(spark, tables):
+    hashing = HashingTF(numFeatures=HASHED_FEATURES)
+    twins = [name for name in (f"item{n}" for n in range(1500)) if hashing.indexOf(f"crop:{name}") < 3]
+    source = tables(beneficiary=[{"id": n, FARM_LISTS["crop"]: name} for n, name in enumerate(twins[:4])])
+    assert len({row.segment for row in farmer_segments(spark, source).collect()}) == 4
+
+
 def test_segments(spark, folder, medium_tables):
     baskets = defaultdict(set)
     for row in read_rows(folder, "beneficiary"):
