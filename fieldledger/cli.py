@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -19,7 +20,7 @@ from fieldledger.plans.reports.by_name import BUILT_IN_REPORTS
 from fieldledger.session import build_session
 from fieldledger.sinks.bundles import Bundle, open_bundle
 from fieldledger.sinks.datasets import CHUNK_ROWS, ExportOptions, dated, write_dataset
-from fieldledger.sinks.delivery import deliver
+from fieldledger.sinks.delivery import Drive, deliver
 from fieldledger.sinks.formats import FORMATS
 from fieldledger.sinks.notices import MailServer, NoticeSettings
 from fieldledger.sources import ParquetSource, Source
@@ -113,10 +114,11 @@ def _hand_over(given: argparse.Namespace) -> Callable[[Bundle], object]:
     """What to do with a finished bundle. Settings are read now, so that a gap shows before a long export."""
     if not given.notify:
         return lambda bundle: deliver(bundle, given.drive) if given.drive else None
-    if not given.drive:
-        raise SettingsError("--notify needs --drive")
+    if not given.drive or not os.environ.get("DRIVE_URL"):
+        raise SettingsError("--notify needs --drive and DRIVE_URL")
+    drive = Drive(given.drive, os.environ["DRIVE_URL"])
     notice, server = NoticeSettings.from_environment(), MailServer.from_environment()
-    return lambda bundle: share_bundle(bundle, given.drive, notice, server.send)
+    return lambda bundle: share_bundle(bundle, drive, notice, server.send)
 
 
 def _source(spark: SparkSession, given: argparse.Namespace) -> Source:
@@ -128,7 +130,8 @@ def _source(spark: SparkSession, given: argparse.Namespace) -> Source:
 
 
 def _options(given: argparse.Namespace, usual: ExportOptions = ExportOptions()) -> ExportOptions:
-    return replace(usual, file_format=FORMATS.get(given.format, usual.file_format), chunk_rows=given.chunk_rows)
+    file_format = FORMATS.get(given.format, usual.file_format)
+    return replace(usual, file_format=file_format, chunk_rows=given.chunk_rows, archive=given.archive)
 
 
 def _export_arguments() -> argparse.ArgumentParser:
@@ -141,6 +144,7 @@ def _export_arguments() -> argparse.ArgumentParser:
     export.add_argument("--date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD (default: today)")
     export.add_argument("--format", choices=FORMATS, help="the type of the files (usually parquet)")
     export.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS, help="the most rows in one file")
+    export.add_argument("--archive", metavar="FOLDER", help="where replaced exports go (default: <out>/_replaced)")
     return export
 
 

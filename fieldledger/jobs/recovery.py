@@ -8,14 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.errors import LedgerError
+from fieldledger.errors import LedgerError, UnfinishedOutput
 from fieldledger.jobs.exports import BENEFICIARY_TITLE
 from fieldledger.plans.reports.listing import beneficiary_report
 from fieldledger.programme import CLOSING_DATE
-from fieldledger.sinks.datasets import Dataset, ExportOptions, dated, stored_dates, write_dataset_in_sections
+from fieldledger.sinks.datasets import Dataset, ExportOptions, dated, open_dataset, write_dataset_in_sections
 from fieldledger.sources import SourceLike, open_source
 from fieldledger.workspace import fresh_folder
 
+_LISTING_RELATIONS = ("beneficiary", "group_register", "groups_members", "xform_extracted")
+
 
 class ExportStopped(LedgerError):
     """Raised from ``on_section`` to end an export at a point from which it can resume."""
@@ -30,9 +32,14 @@ def resumable_beneficiary_export(
     sections: int = 3,
     on_section: Callable[[int, int], None] | None = None,
 ) -> Dataset:
-    """Export the listing in sections. Called again after a stop, it writes only the missing ones."""
+    """Export the listing in sections. Called again after a stop, it writes only the missing ones.
+
+    If the source has changed since, it starts over, so that an export never mixes two states of it.
+    """
+    source = open_source(spark, source)
     rows, name = beneficiary_report(spark, source), dated(BENEFICIARY_TITLE, day)
-    return write_dataset_in_sections(rows, folder, name, "id", sections, options, on_section)
+    version = options.retry.run(partial(source.fingerprint, *_LISTING_RELATIONS))
+    return write_dataset_in_sections(rows, folder, name, "id", sections, version, options, on_section)
 
 
 def restart_drill(
@@ -52,8 +59,14 @@ def restart_drill(
     def stop(section: int, rows: int) -> None:
         raise ExportStopped(f"stopped after section {section} with {rows} rows")
 
+    def published() -> set[str] | None:
+        """The files of the export's manifest, whose names are new in each run."""
+        with suppress(UnfinishedOutput):
+            return set(open_dataset(spark, folder, dated(BENEFICIARY_TITLE, day)).manifest().inputFiles())
+
+    before = published()
     with suppress(ExportStopped):
         export(on_section=stop)
-    if day in stored_dates(spark, folder, BENEFICIARY_TITLE):
+    if published() != before:
         raise LedgerError(f"the stopped export in {folder} passes for a finished one")
     return export().read().groupBy("id").agg(F.count("*").alias("row_count"))

@@ -22,7 +22,7 @@ from fieldledger import storage
 from fieldledger.errors import RowCountMismatch, SettingsError, UnfinishedOutput
 from fieldledger.running import Retry
 from fieldledger.sinks.formats import PARQUET, FileFormat, format_named
-from fieldledger.sinks.publishing import destination, publish, staging_path
+from fieldledger.sinks.publishing import destination, publish, readable_names, readable_path, staging_path
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +35,12 @@ _MANIFEST_COLUMNS = "dataset string, file string, row_count bigint, bytes bigint
 
 @dataclass(frozen=True)
 class ExportOptions:
-    """How datasets are written."""
+    """How datasets are written. With an ``archive``, what a rerun replaces leaves the output folder for that one."""
 
     file_format: FileFormat = PARQUET
     chunk_rows: int = CHUNK_ROWS
     retry: Retry = Retry()
+    archive: str | None = None
 
     def __post_init__(self) -> None:
         if self.chunk_rows < 1:
@@ -52,6 +53,7 @@ class Dataset:
 
     spark: SparkSession
     path: str
+    name: str
     schema: StructType
     file_format: FileFormat
     row_count: int
@@ -74,7 +76,7 @@ class Dataset:
 
     def faults(self) -> DataFrame:
         """Count the chunks again, and name each ``file`` that is ``missing``, ``unlisted`` or ``changed``."""
-        found = _describe(self.spark, self.chunks_path, self.path.rpartition("/")[2], self.schema, self.file_format)
+        found = _describe(self.spark, self.chunks_path, self.name, self.schema, self.file_format)
         size = F.struct("row_count", "bytes")
         both = self.manifest().withColumn("listed", size).join(found.withColumn("found", size), "file", "full")
         fault = (
@@ -99,8 +101,8 @@ def write_dataset(
 ) -> Dataset:
     """Write ``rows`` in chunks, replacing an earlier dataset of that name whole and touching no other."""
     spark = rows.sparkSession
-    path = destination(spark, folder, name, _RECORD)
-    publish(spark, stage_dataset(rows, path, options, partition_by), path)
+    path = destination(spark, folder, name, _RECORD, options.archive)
+    publish(spark, stage_dataset(rows, path, options, partition_by), path, options.archive)
     return open_dataset(spark, folder, name)
 
 
@@ -117,18 +119,20 @@ def write_dataset_in_sections(
     name: str,
     key: str,
     sections: int,
+    source_version: str,
     options: ExportOptions = ExportOptions(),
     on_section: Callable[[int, int], None] | None = None,
 ) -> Dataset:
     """Write ``rows`` section by section, keeping the sections that a stopped run has stored.
 
-    Every value of ``key`` falls in exactly one section, so no row is lost or written twice. Each
-    section scans the inputs again but joins only its own share. ``on_section`` is told the number
+    Every value of ``key`` falls in exactly one section, so no row is lost or written twice. Sections
+    are reused only under the same ``source_version``, which must change whenever the rows may have.
+    Each section scans the inputs again but joins only its own share. ``on_section`` is told the number
     and the rows of each section once that is safe.
     """
     spark = rows.sparkSession
-    path = destination(spark, folder, name, _RECORD)
-    layout = repr((key, sections, options.file_format.name, options.chunk_rows, rows.dtypes))
+    path = destination(spark, folder, name, _RECORD, options.archive)
+    layout = repr((source_version, key, sections, options.file_format.name, options.chunk_rows, rows.dtypes))
     chunks = f"{staging_path(path, hashlib.sha256(layout.encode()).hexdigest())}/{_CHUNKS}"
     homes = [f"{chunks}/{_SECTION}={section}" for section in range(sections)]
 
@@ -146,24 +150,24 @@ def write_dataset_in_sections(
     produced = sum(storage.read_record(spark, f"{home}/{_SECTION_RECORD}")["rows"] for home in homes)
     _seal(rows, chunks, staged, name, options, produced)
     storage.move(spark, chunks, f"{staged}/{_CHUNKS}")
-    publish(spark, staged, path)
+    publish(spark, staged, path, options.archive)
     return open_dataset(spark, folder, name)
 
 
 def open_dataset(spark: SparkSession, folder: str, name: str) -> Dataset:
     """Open a dataset, refusing one whose export has not finished."""
-    path = f"{folder.rstrip('/')}/{name}"
+    path = readable_path(spark, f"{folder.rstrip('/')}/{name}")
     record = storage.read_record(spark, f"{path}/{_RECORD}")
     if record is None:
         raise UnfinishedOutput(f"{path} is not a finished export")
     schema, file_format = StructType.fromJson(record["schema"]), format_named(record["format"])
-    return Dataset(spark, path, schema, file_format, **record["totals"])
+    return Dataset(spark, path, name, schema, file_format, **record["totals"])
 
 
 def stored_dates(spark: SparkSession, folder: str, title: str) -> list[date]:
     """The days, in order, for which ``folder`` holds a dataset of that title."""
     pattern = re.compile(rf"{re.escape(title)}_(\d{{4}}-\d\d-\d\d)")
-    matches = map(pattern.fullmatch, storage.list_names(spark, folder))
+    matches = map(pattern.fullmatch, readable_names(spark, folder))
     return [date.fromisoformat(match[1]) for match in matches if match]
 
 

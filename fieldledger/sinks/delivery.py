@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,12 +12,29 @@ from pyspark.sql import functions as F
 from fieldledger import storage
 from fieldledger.errors import SettingsError, TransferFailed
 from fieldledger.sinks.bundles import BUNDLE_RECORD, Bundle, open_bundle
-from fieldledger.sinks.publishing import destination, publish, staging_path
+from fieldledger.sinks.publishing import archive_beside, destination, has_earlier_copy, publish, staging_path
 from fieldledger.sinks.transfer import Courier
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Drive:
+    """A shared ``folder``, which recipients see under the web address ``url``.
+
+    Exports hold national ids and phone numbers, so who may open a link is left to the drive. For a
+    service that issues a link for each folder, override ``view_link``.
+    """
+
+    folder: str
+    url: str
+    courier: Courier = Courier()
+
+    def view_link(self, bundle: Bundle) -> str:
+        """Where recipients can view a ``bundle`` that has been delivered here."""
+        return f"{self.url.rstrip('/')}/{quote(bundle.name)}"
+
+
 @dataclass(frozen=True)
 class Delivery:
     """The delivered bundle, its size, and how much of that this attempt still had to send."""
@@ -31,9 +49,13 @@ def deliver(bundle: Bundle, drive: str, courier: Courier = Courier()) -> Deliver
 
     Files gather in a staging folder that is named by the bundle's run id. A broken transfer thus
     leaves the earlier bundle readable, and the next one sends only what is missing.
+
+    The earlier bundle may hold data that has since been withdrawn, so it is taken off the drive into the
+    archive beside ``bundle``. If no rename leads there it goes to the drive's own, with a warning.
     """
     spark = bundle.spark
-    path = destination(spark, storage.qualified(spark, drive), bundle.name, BUNDLE_RECORD)
+    archive = archive_beside(bundle.path) if storage.on_one_file_system(spark, drive, bundle.path) else None
+    path = destination(spark, storage.qualified(spark, drive), bundle.name, BUNDLE_RECORD, archive)
     if path == storage.qualified(spark, bundle.path):
         raise SettingsError("a bundle cannot be delivered onto itself")
 
@@ -43,7 +65,9 @@ def deliver(bundle: Bundle, drive: str, courier: Courier = Courier()) -> Deliver
     delivered_bytes, sent_bytes, failures, example = totals
     if failures:
         raise TransferFailed(f"{failures} files of {bundle.name} did not arrive, for example: {example}")
-    publish(spark, staged, path)
+    publish(spark, staged, path, archive)
+    if has_earlier_copy(spark, path):
+        log.warning("an earlier %s is still on the drive, in %s", bundle.name, archive_beside(path))
     log.info("%s: %d bytes delivered, %d of them in this attempt", path, delivered_bytes, sent_bytes)
     return Delivery(open_bundle(spark, path), delivered_bytes, sent_bytes)
 
@@ -77,8 +101,9 @@ def _copy_files(bundle: Bundle, folder: str, courier: Courier) -> DataFrame:
         for batch in batches:
             files = batch.to_pylist()
             for file in files:
+                target, workshop = f"{folder}/{file['file']}", f"{folder}-pieces/{file['file']}"
                 try:
-                    file["sent_bytes"] = courier.copy(file["path"], f"{folder}/{file['file']}")
+                    file["sent_bytes"] = courier.copy(file["path"], target, workshop)
                 except OSError as failure:
                     file["error"] = f"{file['file']}: {failure}"
             yield pa.RecordBatch.from_pylist(files, outcome)

@@ -8,7 +8,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from email.message import EmailMessage
 from email.utils import formataddr
-from urllib.parse import quote
 
 from fieldledger.errors import SettingsError
 from fieldledger.sinks.bundles import Bundle
@@ -16,12 +15,8 @@ from fieldledger.sinks.bundles import Bundle
 
 @dataclass(frozen=True)
 class NoticeSettings:
-    """Who writes to whom, and the web address under which the drive shows the delivery folder.
+    """Who writes to whom."""
 
-    Exports hold national ids and phone numbers, so who may open that address is left to the drive.
-    """
-
-    drive_url: str
     sender: str
     recipients: str
     copies: str | None = None
@@ -31,14 +26,10 @@ class NoticeSettings:
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "NoticeSettings":
         """Read the settings; several addresses are separated by commas."""
-        required = {"drive_url": "DRIVE_URL", "sender": "SENDER_EMAIL", "recipients": "RECIPIENT_EMAIL"}
+        required = {"sender": "SENDER_EMAIL", "recipients": "RECIPIENT_EMAIL"}
         optional = {"copies": "CC_EMAIL", "sender_name": "SENDER_NAME", "recipient_name": "RECIPIENT_NAME"}
         return cls(**_settings(environment, required, optional))
 
-    def link_to(self, bundle: Bundle) -> str:
-        """Where recipients can view ``bundle``."""
-        return f"{self.drive_url.rstrip('/')}/{quote(bundle.name)}"
-
 
 @dataclass(frozen=True)
 class MailServer:
@@ -64,9 +55,8 @@ class MailServer:
             connection.send_message(message)
 
 
-def compose_notice(bundle: Bundle, settings: NoticeSettings) -> EmailMessage:
-    """A message with the link to ``bundle`` and the size of each dataset, as text and as HTML."""
-    link = settings.link_to(bundle)
+def compose_notice(bundle: Bundle, link: str, settings: NoticeSettings) -> EmailMessage:
+    """A message with the ``link`` to ``bundle`` and the size of each dataset, as text and as HTML."""
     sizes = "; ".join(f"{name}: {dataset.row_count:,} rows" for name, dataset in bundle.datasets.items())
     opening = [f"Hello {settings.recipient_name},", f"The exports of {bundle.day} are ready ({sizes})."]
 

@@ -1,8 +1,9 @@
 """Putting finished output in place, so that readers never see a part of it or a mix of two runs.
 
 Output is built in ``_staging`` beside its destination and renamed once it has been checked. What it
-replaces is renamed into ``_replaced``. A failed rerun thus leaves the good output where it was, and
-a mistaken one can be undone. Nothing is deleted, so both folders need a retention rule.
+replaces is renamed into an archive, by default ``_replaced`` beside it. A failed rerun thus leaves the
+good output where it was, and a mistaken one can be undone. Nothing is deleted, so both folders need a
+retention rule.
 """
 
 import uuid
@@ -15,12 +16,21 @@ from fieldledger.errors import ForeignFolder, SettingsError
 
 STAGING, REPLACED = "_staging", "_replaced"
 
+# The tag under which earlier output waits in ``_staging`` while its successor is being renamed.
+_OUTGOING = "outgoing"
 
-def destination(spark: SparkSession, folder: str, name: str, record: str) -> str:
-    """The path of the output ``name``. It must be free, or hold earlier output, known by its ``record`` file."""
+
+def destination(spark: SparkSession, folder: str, name: str, record: str, archive: str | None = None) -> str:
+    """The path of the output ``name``. It must be free, or hold earlier output, known by its ``record`` file.
+
+    If a run was stopped in the middle of a swap, that is first undone or completed.
+    """
     if not name[:1].isalnum() or "/" in name:
         raise SettingsError(f"{name!r} cannot name an export")
+    if archive and not storage.on_one_file_system(spark, folder, archive):
+        raise SettingsError(f"the archive {archive} must be on the file system of {folder}")
     path = f"{folder.rstrip('/')}/{name}"
+    _settle(spark, path, archive)
     found = storage.list_names(spark, path)
     if found and record not in found:
         raise ForeignFolder(f"{path} holds files that are not an earlier export")
@@ -29,16 +39,45 @@ def destination(spark: SparkSession, folder: str, name: str, record: str) -> str
 
 def staging_path(path: str, tag: str | None = None) -> str:
     """Where to build the output for ``path``: a new folder, or with a ``tag`` one that a later run finds again."""
-    return _beside(path, STAGING, tag or uuid.uuid4().hex)
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{STAGING}/{name}-{tag or uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, staged: str, path: str) -> None:
+def archive_beside(path: str) -> str:
+    """The usual archive of the folder that holds ``path``."""
+    return f"{path.rpartition('/')[0]}/{REPLACED}"
+
+
+def publish(spark: SparkSession, staged: str, path: str, archive: str | None = None) -> None:
     """Let the folder ``staged`` take the place of ``path``."""
     if storage.exists(spark, path):
-        storage.move(spark, path, _beside(path, REPLACED, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
+        storage.move(spark, path, staging_path(path, _OUTGOING))
     storage.move(spark, staged, path)
+    _settle(spark, path, archive)
 
 
-def _beside(path: str, area: str, tag: str) -> str:
-    folder, _, name = path.rpartition("/")
-    return f"{folder}/{area}/{name}-{tag}"
+def readable_path(spark: SparkSession, path: str) -> str:
+    """``path``, or where its earlier output waits if a swap is under way or was stopped halfway."""
+    outgoing = staging_path(path, _OUTGOING)
+    return path if storage.exists(spark, path) or not storage.exists(spark, outgoing) else outgoing
+
+
+def readable_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in ``folder``, in order, with those whose swap is not complete."""
+    staged = (name.rpartition("-") for name in storage.list_names(spark, f"{folder}/{STAGING}"))
+    return sorted({*storage.list_names(spark, folder), *(name for name, _, tag in staged if tag == _OUTGOING)})
+
+
+def has_earlier_copy(spark: SparkSession, path: str) -> bool:
+    """Whether output that ``path`` has replaced still lies under the same folder."""
+    name = path.rpartition("/")[2]
+    archived = (found.rpartition("-")[0] for found in storage.list_names(spark, archive_beside(path)))
+    return name in archived or storage.exists(spark, staging_path(path, _OUTGOING))
+
+
+def _settle(spark: SparkSession, path: str, archive: str | None) -> None:
+    """Archive the outgoing output if its successor is in place, and put it back if not."""
+    outgoing, name = staging_path(path, _OUTGOING), path.rpartition("/")[2]
+    if storage.exists(spark, outgoing):
+        archived = f"{archive or archive_beside(path)}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        storage.move(spark, outgoing, archived if storage.exists(spark, path) else path)

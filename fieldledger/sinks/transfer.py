@@ -2,7 +2,10 @@
 
 import hashlib
 import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -13,61 +16,92 @@ ship_with_tasks(__name__)
 
 PIECE_BYTES = 10 * 1024 * 1024
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Courier:
-    """Copies files to a file system that can append, such as a mounted share or HDFS.
+    """Copies files to any file system that PyArrow knows. It never appends, so an object store will do.
 
-    Override ``send`` to deliver pieces in another way.
+    Each piece is stored as a file of its own, and the pieces of a larger file are then put together.
+    Override ``send``, ``compose`` or ``locate`` for a service that has its own way to do these.
     """
 
     piece_bytes: int = PIECE_BYTES
     attempts: int = 5
     wait: float = 2.0
 
+    def copy(self, origin: str, target: str, workshop: str) -> int:
+        """Copy a file, verify it, and return how many bytes had to be sent.
+
+        Pieces wait in the folder ``workshop``, and one that is found intact there is not sent again.
+        """
+        files, path = self.locate(origin)
+        offsets = range(0, files.get_file_info(path).size or 1, self.piece_bytes)
+        if len(offsets) == 1:
+            return self._with_retries(partial(self._send_piece, origin, 0, target))
+        if self._digest(target) == (digest := self._digest(origin)):
+            return 0
+
+        pieces = {f"{workshop}/{offset:016d}": offset for offset in offsets}
+        sent = {piece: self._with_retries(partial(self._send_piece, origin, pieces[piece], piece)) for piece in pieces}
+        self._with_retries(partial(self.compose, list(pieces), target))
+        if self._digest(target) != digest:
+            raise OSError(f"{target} differs from its source")
+        for piece in filter(sent.get, pieces):
+            files, path = self.locate(piece)
+            files.delete_file(path)
+        return sum(sent.values())
+
     def send(self, target: str, piece: bytes) -> None:
-        """Add ``piece`` to the end of ``target``."""
-        files, path = locate(target)
-        with files.open_append_stream(path, compression=None) as stream:
+        """Store ``piece`` as the file ``target``."""
+        with self._create(target) as stream:
             stream.write(piece)
 
-    def copy(self, origin: str, target: str) -> int:
-        """Complete ``target`` from where it ends, verify it, and return how many bytes were sent."""
-        files, path = locate(target)
-        files.create_dir(path.rpartition("/")[0])
-        size, found = _size(origin), _size(target)
-        for _ in range(found, size, self.piece_bytes):
-            self._send_next_piece(origin, target)
-        if _digest(origin) != _digest(target):
-            files.open_output_stream(path, compression=None).close()
-            raise OSError(f"{target} differs from its source and will be sent anew")
-        return size - found
-
-    def _send_next_piece(self, origin: str, target: str) -> None:
-        files, path = locate(origin)
-        for attempt in range(1, self.attempts + 1):
+    def compose(self, pieces: Sequence[str], target: str) -> None:
+        """Store the files ``pieces``, end to end, as the file ``target``."""
+        with self._create(target) as stream:
+            for files, path in map(self.locate, pieces):
+                with files.open_input_file(path) as piece:
+                    stream.write(piece.read())
+
+    def locate(self, address: str) -> tuple[fs.FileSystem, str]:
+        """The file system that holds ``address``, and the path within it."""
+        return locate(address)
+
+    def _send_piece(self, origin: str, offset: int, target: str) -> int:
+        files, path = self.locate(origin)
+        with files.open_input_file(path) as stream:
+            piece = stream.read_at(self.piece_bytes, offset)
+        if self._digest(target) == (digest := hashlib.sha256(piece).digest()):
+            return 0
+        self.send(target, piece)
+        if self._digest(target) != digest:
+            raise OSError(f"{target} differs from what was sent")
+        return len(piece)
+
+    def _with_retries(self, action: Callable[[], T]) -> T:
+        for attempt in range(1, self.attempts):
             try:
-                # A failed attempt may have left part of its piece, so the target says where to go on.
-                with files.open_input_file(path) as stream:
-                    return self.send(target, stream.read_at(self.piece_bytes, _size(target)))
+                return action()
             except OSError:
-                if attempt == self.attempts:
-                    raise
                 time.sleep(self.wait * 2 ** (attempt - 1))
+        return action()
+
+    def _create(self, address: str):
+        files, path = self.locate(address)
+        files.create_dir(path.rpartition("/")[0])
+        return files.open_output_stream(path, compression=None)
+
+    def _digest(self, address: str) -> bytes | None:
+        files, path = self.locate(address)
+        if not files.get_file_info(path).is_file:
+            return None
+        with files.open_input_file(path) as stream:
+            return hashlib.file_digest(stream, "sha256").digest()
 
 
 def locate(address: str) -> tuple[fs.FileSystem, str]:
     """Return the Arrow file system that holds a fully spelt Hadoop ``address``, and the path within it."""
     scheme, _, rest = address.partition(":")
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
-def _size(address: str) -> int:
-    files, path = locate(address)
-    return files.get_file_info(path).size or 0
-
-
-def _digest(address: str) -> bytes:
-    files, path = locate(address)
-    with files.open_input_file(path) as stream:
-        return hashlib.file_digest(stream, "sha256").digest()

@@ -3,9 +3,11 @@
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldledger.errors import UnknownName
 from fieldledger.sources.schemas import SCHEMAS, check_schema
@@ -35,6 +37,12 @@ class Source(ABC):
             self._checked[relation] = rows
         return self._checked[relation]
 
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes with the rows of these relations, but not with their order. It takes one scan."""
+        hashes = (self.table(name).select(F.xxhash64(F.lit(name), F.to_json(F.struct("*")))) for name in names)
+        rows = reduce(DataFrame.union, hashes).toDF("hash")
+        return "{}:{}".format(*rows.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38)"))).first())
+
     @abstractmethod
     def _load(self, relation: str) -> DataFrame:
         """Open one relation."""

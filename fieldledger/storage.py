@@ -17,6 +17,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def on_one_file_system(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether a rename can lead from the one path to the other."""
+    return locate(spark, path)[0].getUri().equals(locate(spark, other)[0].getUri())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = locate(spark, path)

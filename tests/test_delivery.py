@@ -6,21 +6,23 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyarrow import fs
 
+from fieldledger import storage
 from fieldledger.errors import ForeignFolder, SettingsError, TransferFailed
 from fieldledger.jobs.daily import delivery_summary, share_bundle
 from fieldledger.programme import CLOSING_DATE
 from fieldledger.session import ship_with_tasks
 from fieldledger.sinks.bundles import open_bundle, write_bundle
-from fieldledger.sinks.delivery import deliver
+from fieldledger.sinks.delivery import Drive, deliver
 from fieldledger.sinks.notices import MailServer, NoticeSettings, compose_notice
 from fieldledger.sinks.publishing import REPLACED, STAGING
 from fieldledger.sinks.transfer import Courier
 
 ship_with_tasks(__name__)
 
+DRIVE_URL = "https://drive.example.org/exports/"
 NOTICE = {
-    "DRIVE_URL": "https://drive.example.org/exports/",
     "SENDER_EMAIL": "reports@example.org",
     "RECIPIENT_EMAIL": "a@example.org, b@example.org",
     "RECIPIENT_NAME": "<all>",
@@ -30,11 +32,10 @@ NOTICE = {
 
 @dataclass(frozen=True)
 class DropsLongFiles(Courier):
-    """Loses the connection for good once a file has 2,000 bytes."""
+    """Loses the connection for good once 2,000 bytes of a file have arrived."""
 
     def send(self, target, piece):
-        path = Path(target.removeprefix("file:"))
-        if path.exists() and path.stat().st_size >= 2000:
+        if Path(target).name.isdigit() and int(Path(target).name) >= 2000:
             raise ConnectionResetError("line down")
         super().send(target, piece)
 
@@ -54,6 +55,20 @@ class Stutters(Courier):
         super().send(target, piece)
 
 
+@dataclass(frozen=True)
+class ToObjectStore(Courier):
+    """Sees the local disk as an object store, which can neither append nor rename."""
+
+    def locate(self, address):
+        files, path = super().locate(address)
+        offered = set(dir(fs.FileSystem)) - {"open_append_stream", "move"}
+        return mock.Mock(sorted(offered), wraps=files), path
+
+
+class BrokenObjectStore(DropsLongFiles, ToObjectStore):
+    """Both at once."""
+
+
 @pytest.fixture(scope="module")
 def bundle(spark, tmp_path_factory):
     contents = {"large": spark.range(0, 20_000, 1, 2), "none": spark.range(0)}
@@ -61,9 +76,9 @@ def bundle(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def ends(tmp_path) -> tuple[Path, Path]:
+def ends(tmp_path) -> tuple[Path, Path, Path]:
     (tmp_path / "origin.gz").write_bytes(bytes(range(250)))
-    return tmp_path / "origin.gz", tmp_path / "drive" / "target.gz"
+    return tmp_path / "origin.gz", tmp_path / "drive" / "target.gz", tmp_path / "pieces"
 
 
 def test_a_piece_that_fails_halfway_is_completed(ends):
@@ -79,31 +94,39 @@ def test_a_piece_is_tried_five_times(ends):
     assert len(courier.tries) == 5
 
 
-def test_a_damaged_partial_file_is_noticed_and_then_sent_anew(ends):
-    ends[1].parent.mkdir()
-    ends[1].write_bytes(b"garbage")
-    with pytest.raises(OSError, match="differs"):
-        Courier().copy(*(f"file:{end}" for end in ends))
-    assert Courier().copy(*(f"file:{end}" for end in ends)) == 250
+def test_a_damaged_piece_is_noticed_and_sent_anew(ends):
+    ends[2].mkdir()
+    (ends[2] / f"{0:016d}").write_bytes(bytes(range(100)))
+    (ends[2] / f"{100:016d}").write_bytes(bytes(100))
+    assert Courier(piece_bytes=100).copy(*(f"file:{end}" for end in ends)) == 150
+    assert ends[1].read_bytes() == ends[0].read_bytes()
 
 
 def test_a_broken_transfer_resumes_and_only_then_replaces_the_older_bundle(spark, bundle, out):
     older = write_bundle(spark, {"large": spark.range(3), "withdrawn": spark.range(3)}, out, "Exports", CLOSING_DATE)
     with pytest.raises(TransferFailed, match="line down"):
-        deliver(bundle, out, DropsLongFiles(piece_bytes=1000, wait=0))
+        deliver(bundle, out, BrokenObjectStore(piece_bytes=1000, wait=0))
     assert open_bundle(spark, older.path).datasets["large"].read().count() == 3
     arrived = sum(path.stat().st_size for path in Path(out, STAGING).rglob("*") if path.is_file())
 
-    delivery = deliver(bundle, out)
+    delivery = deliver(bundle, out, ToObjectStore(piece_bytes=1000))
     assert arrived > 4000 and delivery.sent_bytes == delivery.delivered_bytes - arrived
-    assert not list(Path(out, STAGING).iterdir())
-    assert [path.parents[1].name for path in Path(out).rglob("withdrawn*")] == [REPLACED]
+    assert not list(Path(out).rglob("withdrawn*"))
+    assert len(list(Path(bundle.path).with_name(REPLACED).rglob("withdrawn*"))) == 1
     summary = delivery_summary(bundle, delivery.bundle).collect()
     measured = [(row.dataset, row.row_count, row.identical) for row in summary]
     assert measured == [("large", 20_000, True), ("none", 0, True)]
     assert summary[0].source_bytes == summary[0].delivered_bytes == bundle.datasets["large"].stored_bytes
 
 
+def test_a_delivery_is_not_identical_while_an_older_bundle_is_left_on_the_drive(spark, bundle, out):
+    write_bundle(spark, {"withdrawn": spark.range(3)}, out, "Exports", CLOSING_DATE)
+    with mock.patch.object(storage, "on_one_file_system", return_value=False):
+        delivered = deliver(bundle, out).bundle
+    assert list(Path(out, REPLACED).rglob("withdrawn*"))
+    assert not any(row.identical for row in delivery_summary(bundle, delivered).collect())
+
+
 def test_a_stray_file_in_the_delivered_copy_is_noticed(bundle, out):
     delivered = deliver(bundle, out).bundle
     Path(out, bundle.name, "leftover.txt").write_text("old")
@@ -124,10 +147,10 @@ def test_a_delivery_replaces_only_bundles_and_never_its_own_source(bundle, out):
 def test_recipients_hear_of_a_bundle_only_once_it_has_arrived(bundle, out):
     settings, outbox = NoticeSettings.from_environment(NOTICE), []
     with pytest.raises(TransferFailed):
-        share_bundle(bundle, out, settings, outbox.append, DropsLongFiles(piece_bytes=1000, wait=0))
+        share_bundle(bundle, Drive(out, DRIVE_URL, DropsLongFiles(piece_bytes=1000, wait=0)), settings, outbox.append)
     assert not outbox
 
-    share_bundle(bundle, out, settings, outbox.append)
+    share_bundle(bundle, Drive(out, DRIVE_URL), settings, outbox.append)
     (message,) = outbox
     page = message.get_body(["html"]).get_content()
     assert (len(message["To"].addresses), message["Cc"]) == (2, None)
@@ -135,15 +158,25 @@ def test_recipients_hear_of_a_bundle_only_once_it_has_arrived(bundle, out):
     assert "large: 20,000 rows" in page and "&lt;all&gt;" in page
 
 
+def test_the_link_is_the_one_that_the_drive_issues(bundle, out):
+    class IssuingDrive(Drive):
+        def view_link(self, bundle):
+            return f"{self.url}?item={bundle.run_id}"
+
+    outbox = []
+    share_bundle(bundle, IssuingDrive(out, DRIVE_URL), NoticeSettings.from_environment(NOTICE), outbox.append)
+    assert f"{DRIVE_URL}?item={bundle.run_id}" in outbox[0].get_body(["plain"]).get_content()
+
+
 def test_mail_is_encrypted_before_the_login(bundle):
     login = {"SMTP_USER": "u", "SMTP_PASSWORD": "sesame"}
     server = MailServer.from_environment({"SMTP_SERVER": "mail.example.org", **login})
     with mock.patch.object(smtplib, "SMTP") as connect:
-        server.send(compose_notice(bundle, NoticeSettings.from_environment(NOTICE)))
+        server.send(compose_notice(bundle, DRIVE_URL, NoticeSettings.from_environment(NOTICE)))
     steps = [name for name, *_ in connect.return_value.__enter__.return_value.method_calls]
     assert steps == ["starttls", "login", "send_message"] and "sesame" not in repr(server)
 
 
 def test_missing_notice_settings_are_named():
-    with pytest.raises(SettingsError, match="DRIVE_URL, RECIPIENT_EMAIL"):
-        NoticeSettings.from_environment({"SENDER_EMAIL": "reports@example.org"})
+    with pytest.raises(SettingsError, match="SENDER_EMAIL, RECIPIENT_EMAIL"):
+        NoticeSettings.from_environment({"CC_EMAIL": "files@example.org"})

@@ -6,6 +6,7 @@ import random
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from fieldledger import storage
 from fieldledger.errors import (
     DamagedOutput,
     ForeignFolder,
@@ -24,14 +26,14 @@ from fieldledger.errors import (
 from fieldledger.jobs import exports
 from fieldledger.jobs.comparison import compare_exports
 from fieldledger.jobs.daily import daily_export_bundle, daily_export_manifest, run_daily_export
-from fieldledger.jobs.recovery import ExportStopped, resumable_beneficiary_export
+from fieldledger.jobs.recovery import ExportStopped, restart_drill, resumable_beneficiary_export
 from fieldledger.jobs.snapshots import open_snapshot, source_snapshot_extract
 from fieldledger.plans.reports.activities import activity_report
 from fieldledger.plans.reports.listing import beneficiary_report
 from fieldledger.programme import CLOSING_DATE
 from fieldledger.running import Retry
 from fieldledger.sinks.bundles import open_bundle, write_bundle
-from fieldledger.sinks.datasets import ExportOptions, dated, open_dataset, write_dataset
+from fieldledger.sinks.datasets import ExportOptions, dated, open_dataset, stored_dates, write_dataset
 from fieldledger.sinks.delivery import deliver
 from fieldledger.sinks.formats import CSV, FORMATS, PARQUET, SparkFormat
 from fieldledger.sinks.publishing import REPLACED, STAGING
@@ -135,6 +137,33 @@ def test_a_replaced_export_is_set_aside_whole(spark, out):
     assert not list(Path(out, STAGING).iterdir())
 
 
+def test_with_an_archive_no_file_of_the_earlier_run_stays_in_the_output_folder(spark, tmp_path, out):
+    options = ExportOptions(archive=str(tmp_path / "archive"))
+    write_dataset(spark.range(7), out, "numbers", options)
+    earlier = {path.name for path in Path(out).rglob("part-*")}
+    write_dataset(spark.range(2), out, "numbers", options)
+    assert earlier.isdisjoint(path.name for path in Path(out).rglob("*"))
+    assert earlier == {path.name for path in Path(options.archive).rglob("part-*")}
+
+
+def test_a_stop_in_the_middle_of_a_swap_leaves_the_earlier_export(spark, out):
+    name, move = dated("numbers", DAY), storage.move
+
+    def stop_before_arrival(session, origin, target):
+        if target == f"{out}/{name}":
+            raise InterruptedError()
+        move(session, origin, target)
+
+    write_dataset(spark.range(7), out, name)
+    with mock.patch.object(storage, "move", stop_before_arrival), pytest.raises(InterruptedError):
+        write_dataset(spark.range(2), out, name)
+    assert stored_dates(spark, out, "numbers") == [DAY] and open_dataset(spark, out, name).read().count() == 7
+
+    with pytest.raises(PySparkException, match="always"):
+        write_dataset(spark.range(1).select(F.raise_error("always").cast("long")), out, name, SMALL_CHUNKS)
+    assert spark.read.parquet(f"{out}/{name}/chunks").count() == 7
+
+
 def test_a_chunk_that_goes_missing_fails_the_export(spark, out, monkeypatch):
     write = SparkFormat.write
 
@@ -227,6 +256,23 @@ def test_a_restart_keeps_finished_sections_and_redoes_a_torn_one(spark, small_ta
     assert_same_rows(stored.read(), beneficiary_report(spark, small_tables))
 
 
+def test_a_restart_on_a_changed_source_holds_the_rows_of_that_source_alone(spark, tables, out):
+    def stop(section, rows):
+        raise ExportStopped()
+
+    before, after = (tables(beneficiary=[{"id": n, "nid": nid} for n in range(30)]) for nid in ("1", "2"))
+    with pytest.raises(ExportStopped):
+        resumable_beneficiary_export(spark, before, out, DAY, sections=2, on_section=stop)
+    stored = resumable_beneficiary_export(spark, after, out, DAY, sections=2)
+    assert_same_rows(stored.read(), beneficiary_report(spark, after))
+
+
+def test_the_drill_may_be_run_again_into_one_folder(spark, tables, out):
+    for people in (9, 4):
+        source = tables(beneficiary=[{"id": n} for n in range(people)])
+        assert_same_rows(restart_drill(spark, source, out), [(n, 1) for n in range(people)])
+
+
 def test_numbered_chunks_are_full_and_in_order(spark, awkward_tables, out):
     options = ExportOptions(chunk_rows=100)
     plan = sorted(exports.attendance_chunk_export(spark, awkward_tables, out, options=options).collect())
