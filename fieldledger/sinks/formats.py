@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from fieldledger import storage
 from fieldledger.errors import SettingsError, UnknownName
 from fieldledger.functions.text import quoted
-from fieldledger.sinks import sheets
+from fieldledger.sinks import cells, sheets
+from fieldledger.workspace import short_lived_copy
 
 
 class FileFormat(Protocol):
@@ -59,37 +60,42 @@ class Workbooks:
     """One spreadsheet workbook per chunk, written by the task that holds the rows.
 
     Unlike CSV, a workbook keeps the leading zeros of ids and never takes text for a formula.
+    Tasks write drafts and list them in a table. Spark commits only the lines of the attempts that
+    succeeded, and only those drafts become chunks.
     """
 
     name = "xlsx"
 
     def write(self, rows: DataFrame, path: str, chunk_rows: int, partition_by: Sequence[str]) -> None:
-        unfit = [name for name, kind in rows.dtypes if not sheets.can_hold(kind)]
+        unfit = [name for name, kind in rows.dtypes if not cells.can_hold(kind)]
         if unfit:
             raise SettingsError(f"a workbook cannot hold the type of {', '.join(unfit)}")
-        if chunk_rows >= sheets.ROW_LIMIT:
-            raise SettingsError(f"a workbook holds fewer than {sheets.ROW_LIMIT} rows")
+        if chunk_rows >= cells.ROW_LIMIT:
+            raise SettingsError(f"a workbook holds fewer than {cells.ROW_LIMIT} rows")
 
         spark = rows.sparkSession
         root = storage.qualified(spark, path)
         levels = (F.concat_ws("=", F.lit(name), F.url_encode(quoted(name).cast("string"))) for name in partition_by)
-        texts = (quoted(name).cast("string").alias(f"text_{n}") for n, name in enumerate(rows.columns))
-        placed = rows.select(F.concat_ws("/", F.lit(root), *levels).alias("folder"), *texts)
+        placed = cells.to_cells(rows, F.concat_ws("/", F.lit(root), *levels).alias("folder"))
         if partition_by:
             numbered = placed.withColumn("row_no", F.monotonically_increasing_id())
             placed = numbered.sortWithinPartitions("folder", "row_no").drop("row_no")
-        written = placed.mapInArrow(partial(sheets.write_chunks, rows.dtypes, chunk_rows), "file string")
-        written.write.format("noop").mode("append").save()
-        if not storage.exists(spark, root):
-            sheets.write_workbook(root, "headings.xlsx", rows.dtypes, [])
+
+        drafts, headings = f"{root}/_drafts-{uuid.uuid4().hex}", cells.heading_cells(spark, rows.columns)
+        zip_up = partial(sheets.draft_chunks, drafts, headings, chunk_rows)
+        with short_lived_copy(placed.mapInArrow(zip_up, "draft string, file string")) as committed:
+            chunk_count = committed.mapInArrow(sheets.adopt_drafts, committed.schema).count()
+        files, location = storage.locate(spark, drafts)
+        files.delete(location, True)
+        if not chunk_count:
+            sheets.write_workbook(f"{root}/headings.xlsx", [headings[0].encode()])
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        texts = ", ".join(f"text_{n} string" for n in range(len(schema)))
-        as_text = self._files(spark, path).select("path").mapInArrow(sheets.read_chunks, texts)
-        return as_text.select(*(as_text[n].cast(field.dataType).alias(field.name) for n, field in enumerate(schema)))
+        rows = self._files(spark, path).select("content").mapInArrow(sheets.read_chunks, "cells string")
+        return cells.from_cells(rows, schema)
 
     def measure(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-        files = self._files(spark, path).select("path", F.col("length").alias("bytes"))
+        files = self._files(spark, path).select("path", F.col("length").alias("bytes"), "content")
         counted = files.mapInArrow(sheets.count_chunks, "path string, bytes bigint, row_count bigint")
         return counted.where(F.col("row_count") > 0)
 

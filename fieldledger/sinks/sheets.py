@@ -1,19 +1,11 @@
-"""The part of a workbook export that runs inside tasks: one chunk of rows to one ``.xlsx`` file and back.
+"""The part of a workbook export that runs inside tasks: zipping rows of finished XML, and unzipping them."""
 
-Values come and go as text, and Spark casts them. Nothing is cut or rounded. A number or date that a
-sheet cannot hold is stored as text, and text that is too long for a cell goes on to the right of
-the last column, in pairs of cells with the column's name and the next piece.
-"""
-
-import html
 import io
-import re
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
 from operator import itemgetter
-from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,12 +15,6 @@ from fieldledger.sinks.transfer import locate
 
 ship_with_tasks(__name__)
 
-# What a sheet can hold: rows, UTF-16 units per cell, and exact digits per number.
-ROW_LIMIT, CELL_LIMIT, DIGIT_LIMIT = 1_048_576, 32_767, 15
-
-# Names and types, as in ``DataFrame.dtypes``.
-Columns = Sequence[tuple[str, str]]
-
 # The fixed parts of a workbook with one sheet (ECMA-376). Style 1 shows a date and style 2 a time.
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN, _LINKS = f"{_SCHEMAS}/spreadsheetml/2006/main", f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -55,126 +41,66 @@ _PARTS = {
         </styleSheet>""",
 }
 
-# Characters that XML cannot carry are spelt _xHHHH_, and so is an underscore that would look like that.
-_TO_SPELL = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
-_SPELT = re.compile(r"_x([0-9A-Fa-f]{4})_")
-
-
-def _text_cell(value: str) -> str:
-    spelt = _TO_SPELL.sub(lambda found: f"_x{ord(found[0]):04X}_", html.escape(value, quote=False))
-    return f'<c t="inlineStr"><is><t xml:space="preserve">{spelt}</t></is></c>'
-
-
-def _exact_cell(value: str) -> str:
-    return f"<c><v>{value}</v></c>" if len(value) <= DIGIT_LIMIT else _text_cell(value)
-
-
-def _float_cell(value: str) -> str:
-    return f"<c><v>{value}</v></c>" if value[-1].isdigit() else _text_cell(value)
-
-
-def _flag_cell(value: str) -> str:
-    return f'<c t="b"><v>{int(value == "true")}</v></c>'
-
-
-def _time_cell(value: str) -> str:
-    if value < "1900-03-01":
-        return _text_cell(value)
-    return f'<c t="d" s="{2 if " " in value else 1}"><v>{value.replace(" ", "T")}</v></c>'
-
-
-_CELLS = {
-    "string": _text_cell,
-    "boolean": _flag_cell,
-    **dict.fromkeys(["tinyint", "smallint", "int", "bigint", "decimal"], _exact_cell),
-    **dict.fromkeys(["float", "double"], _float_cell),
-    **dict.fromkeys(["date", "timestamp_ntz"], _time_cell),
-}
-
-
-def can_hold(kind: str) -> bool:
-    """Whether a sheet has cells for the Spark type ``kind``."""
-    return kind.partition("(")[0] in _CELLS
 
+def draft_chunks(
+    drafts: str, headings: tuple[str, str], chunk_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Zip a partition's ``cells`` into workbooks in ``drafts``, and name the ``file`` that each is to become.
 
-def write_chunks(columns: Columns, chunk_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a partition as numbered workbooks. Each row starts with its folder, by which the rows are sorted.
-
-    A task that is run again replaces its own files.
+    Rows come sorted by ``folder``. ``headings`` are those of the columns, and those above each of the
+    ``continuations`` that the chunk's longest row has.
     """
     placed = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for folder, run in groupby(placed, key=itemgetter(0)):
-        rows = (row[1:] for row in run)
-        for number, first in enumerate(rows):
+    for folder, rows in groupby(placed, key=itemgetter(0)):
+        for number, chunk in enumerate(iter(lambda: list(islice(rows, chunk_rows)), [])):
+            _, cells, continuations = zip(*chunk)
+            draft = f"{drafts}/{uuid.uuid4().hex}"
+            write_workbook(draft, [(headings[0] + headings[1] * max(continuations)).encode(), *cells])
             name = f"part-{TaskContext.get().partitionId():07d}-{number:05d}.xlsx"
-            write_workbook(folder, name, columns, chain([first], islice(rows, chunk_rows - 1)))
-            yield pa.record_batch({"file": [f"{folder}/{name}"]})
+            yield pa.record_batch({"draft": [draft], "file": [f"{folder}/{name}"]})
+
+
+def adopt_drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rename each ``draft`` to its ``file``, unless an earlier attempt at this task has."""
+    for batch in batches:
+        for draft, file in zip(batch["draft"].to_pylist(), batch["file"].to_pylist()):
+            files, path = locate(file)
+            if not files.get_file_info(path).is_file:
+                files.create_dir(path.rpartition("/")[0])
+                files.move(locate(draft)[1], path)
+        yield batch
 
 
-def write_workbook(folder: str, name: str, columns: Columns, rows: Iterable[Sequence[str | None]]) -> None:
-    """Store ``rows`` under one line of headings; the file gets its name only when it is whole."""
+def write_workbook(address: str, rows: Iterable[bytes]) -> None:
+    """Store a workbook whose rows have the given cells."""
+    sheet = b"</row><row>".join(rows)
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as workbook:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as workbook:
         for part, text in _PARTS.items():
             workbook.writestr(part, text)
-        with io.TextIOWrapper(workbook.open(_SHEET, "w"), "utf-8", newline="") as sheet:
-            sheet.writelines(_sheet_lines(columns, rows))
+        opening = f'<worksheet xmlns="{_MAIN}"><sheetData><row>'.encode()
+        workbook.writestr(_SHEET, b"".join([opening, sheet, b"</row></sheetData></worksheet>"]))
 
-    files, path = locate(folder)
-    draft = f"{path}/.{uuid.uuid4().hex}"
-    files.create_dir(path)
-    with files.open_output_stream(draft) as stream:
+    files, path = locate(address)
+    files.create_dir(path.rpartition("/")[0])
+    with files.open_output_stream(path) as stream:
         stream.write(content.getbuffer())
-    files.move(draft, f"{path}/{name}")
 
 
 def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of the workbook at each ``path``, as text."""
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        headings, *rows = ([_cell_text(cell) for cell in row] for row in _sheet_rows(path))
-        for row in rows:
-            for heading, piece in zip(row[len(headings) :: 2], row[len(headings) + 1 :: 2]):
-                row[headings.index(heading)] += piece
-        yield pa.record_batch([pa.array([row[n] for row in rows], pa.string()) for n in range(len(headings))], headings)
+    """The ``cells`` of each row below the headings, for each workbook's ``content``."""
+    for content in (content for batch in batches for content in batch["content"]):
+        _, *rows = _sheet(content).rpartition(b"</row>")[0].split(b"</row><row>")
+        yield pa.record_batch({"cells": pa.array(rows, pa.string())})
 
 
 def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the ``row_count``, without headings, of the workbook at each ``path``."""
+    """Replace each workbook's ``content`` by its ``row_count``, without headings."""
     for batch in batches:
-        counts = [_sheet_text(path).count(b"<row>") - 1 for path in batch["path"].to_pylist()]
-        yield batch.append_column("row_count", pa.array(counts, pa.int64()))
-
-
-def _sheet_lines(columns: Columns, rows: Iterable[Sequence[str | None]]) -> Iterator[str]:
-    headings = [_text_cell(name) for name, _ in columns]
-    makers = [_CELLS[kind.partition("(")[0]] for _, kind in columns]
-    piece = CELL_LIMIT // 2
-    yield f'<worksheet xmlns="{_MAIN}"><sheetData><row>{"".join(headings)}</row>'
-    for row in rows:
-        cells, overflow = [], []
-        for heading, make_cell, value in zip(headings, makers, row):
-            if value and len(value) > piece and len(value.encode("utf-16-le")) > 2 * CELL_LIMIT:
-                overflow += [heading + _text_cell(value[at : at + piece]) for at in range(piece, len(value), piece)]
-                cells.append(_text_cell(value[:piece]))
-            else:
-                cells.append("<c/>" if value is None else make_cell(value))
-        yield f"<row>{''.join(cells + overflow)}</row>"
-    yield "</sheetData></worksheet>"
-
-
-def _sheet_text(address: str) -> bytes:
-    files, path = locate(address)
-    with files.open_input_file(path) as stream, zipfile.ZipFile(stream) as workbook:
-        return workbook.read(_SHEET)
+        counts = [_sheet(content).count(b"<row>") - 1 for content in batch["content"]]
+        yield batch.drop_columns("content").append_column("row_count", pa.array(counts, pa.int64()))
 
 
-def _sheet_rows(address: str) -> Iterator[ElementTree.Element]:
-    row_tag = f"{{{_MAIN}}}row"
-    for _, element in ElementTree.iterparse(io.BytesIO(_sheet_text(address))):
-        if element.tag == row_tag:
-            yield element
-            element.clear()
-
-
-def _cell_text(cell: ElementTree.Element) -> str | None:
-    return _SPELT.sub(lambda found: chr(int(found[1], 16)), "".join(cell.itertext())) if len(cell) else None
+def _sheet(content: pa.BinaryScalar) -> bytes:
+    with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as workbook:
+        return workbook.read(_SHEET)

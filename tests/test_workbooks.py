@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldledger.errors import SettingsError
+from fieldledger.sinks.cells import CELL_LIMIT, CONTINUATION_HEADINGS, ROW_LIMIT
 from fieldledger.sinks.datasets import Dataset, ExportOptions, write_dataset
 from fieldledger.sinks.formats import XLSX
-from fieldledger.sinks.sheets import CELL_LIMIT, ROW_LIMIT
+from fieldledger.sinks.sheets import draft_chunks
 from tests.comparing import assert_same_rows
 from tests.tables import CONTROL_TEXT, FREE_TEXT
 
@@ -61,8 +62,9 @@ def test_text_beyond_the_limit_of_a_cell_goes_on_in_further_cells(spark, out):
     faces = "\N{GRINNING FACE}" * (CELL_LIMIT // 2 + 1)
     rows = [("a" * CELL_LIMIT, None), ("ab" * 50_000, faces)]
     stored = write_dataset(spark.createDataFrame(rows, "form string, note string").coalesce(1), out, "forms", WORKBOOKS)
-    ((_, fitting, continued),) = sheets_of(stored)
+    ((headings, fitting, continued),) = sheets_of(stored)
     assert len(fitting) == 2
+    assert [text for _, text in headings] == ["form", "note", *CONTINUATION_HEADINGS * (len(continued) // 2 - 1)]
     assert max(len(text.encode("utf-16-le")) for _, text in continued) <= 2 * CELL_LIMIT
     assert stored.read().collect() == rows
 
@@ -84,6 +86,18 @@ def test_workbooks_may_be_filed_by_a_column(spark, out):
     assert_same_rows(stored.read(), rows)
 
 
+def test_what_a_failed_attempt_of_a_task_wrote_is_not_published(spark, out, monkeypatch):
+    def fails_first(drafts, headings, chunk_rows, batches):
+        batches = list(batches)
+        list(draft_chunks(drafts, headings, 1, batches))
+        return draft_chunks(drafts, headings, chunk_rows, batches)
+
+    monkeypatch.setattr("fieldledger.sinks.sheets.draft_chunks", fails_first)
+    stored = write_dataset(spark.range(0, 5, 1, 1), out, "numbers", WORKBOOKS)
+    assert [path.name for path in Path(stored.chunks_path).rglob("*")] == ["part-0000000-00000.xlsx"]
+    assert stored.row_count == 5
+
+
 def test_an_empty_export_keeps_its_headings_in_a_complete_package(spark, out):
     stored = write_dataset(spark.range(0), out, "nothing", WORKBOOKS)
     assert sheets_of(stored) == [[[("inlineStr", "id")]]] and stored.read().count() == stored.row_count == 0
