@@ -1,17 +1,17 @@
 """Keeping the activity report's counts current from new attendance rows alone."""
 
-import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.operators.rollup import add_to_stored, rollup_pairs
+from fieldledger.operators.joins import spread_join
+from fieldledger.operators.rollup import add_to_stored, count_flags, rollup_pairs
 from fieldledger.plans.links import activity_ids, entered_by, read_attendance
 from fieldledger.plans.people import MEMBER_COUNTS, member_flags
 from fieldledger.programme import YEAR_END
-from fieldledger.sinks.tables import KeyedTable
-from fieldledger.sources import Source, SourceLike, open_source
+from fieldledger.sinks.tables import KeyedLog, KeyedTable
+from fieldledger.sources import FrameSource, Source, SourceLike, open_source
 from fieldledger.workspace import fresh_folder, short_lived_copy
 
 PAIR = ["activity_id", "member_id"]
@@ -20,51 +20,77 @@ PAIR = ["activity_id", "member_id"]
 class ActivityCounts:
     """The six member counts per activity, stored in ``folder``.
 
-    Distinct counts cannot be added up, but counts of people who are new to an activity can. People
-    are classed by the beneficiary table as it was when the store was made; start a new store to
-    take in later registrations. Activities may be registered at any time.
+    Distinct counts cannot be added up, but counts of people who are new to an activity can. So the store
+    also keeps what each person counts as, and every pair of activity and member that it has seen. An
+    update opens only the buckets of the people and activities that it names. People and activities may
+    be registered after they were first listed.
+
+    The commit of the counts names the versions of the other two tables, so a stopped update leaves no
+    trace and can simply be run again.
     """
 
     def __init__(self, source: Source, folder: str):
         self.source, self.folder = source, folder
         self.table = KeyedTable(source.spark, f"{folder}/counts", ["activity_id"])
-        self._members = KeyedTable(source.spark, f"{folder}/members", ["member_id"])
-        if not self._members.version:
-            self._members.replace(member_flags(source))
 
-    def read(self) -> DataFrame:
-        """The counts of existing activities, and whether the latest update ``changed`` or added them."""
+    def read(self, updates: int = 1) -> DataFrame:
+        """The counts of existing activities, and whether one of the latest ``updates`` ``changed`` or added them."""
         existing = self.table.read().join(activity_ids(self.source).distinct(), "activity_id", "semi")
-        changed = F.col("changed_in") == self.table.version
+        changed = F.col("changed_in") > self.table.version - updates
         return existing.select("activity_id", *MEMBER_COUNTS, changed.alias("changed"))
 
     def refresh(self, rows: DataFrame) -> None:
-        """Take in ``project_members`` rows. Those that were taken in before change nothing.
-
-        The pairs of activity and member that are new go to a folder of their own. It becomes part of
-        the store in the same commit as the counts, so a stopped refresh can simply be run again.
-        """
+        """Take in ``project_members`` rows. Those that were taken in before change nothing."""
         pairs = read_attendance(rows).select(*PAIR).dropna(subset="activity_id").distinct()
-        reader = self.source.spark.read.schema(pairs.schema)
-        counted, added = self.table.notes.get("pairs", []), f"pairs/{uuid.uuid4().hex}"
-        if counted:
-            stored = reader.parquet(*(f"{self.folder}/{name}" for name in counted))
-            with short_lived_copy(pairs) as arrived:
-                # With its size known, a small arrival is broadcast and the stored pairs are only scanned.
-                arrived.join(stored.join(arrived, PAIR, "semi"), PAIR, "anti").write.parquet(f"{self.folder}/{added}")
-        else:
-            pairs.write.parquet(f"{self.folder}/{added}")
-        self.add(reader.parquet(f"{self.folder}/{added}"), pairs=[*counted, added])
+        if not self.table.version:
+            self.add(pairs)
+            return
+        with short_lived_copy(pairs) as arrived:
+            self.add(arrived.join(self._pairs().read_for(arrived), PAIR, "anti"))
 
     def add(self, new_pairs: DataFrame, **notes) -> None:
-        """Count pairs of activity and member that are distinct and were never added before."""
-        gains = rollup_pairs(new_pairs, ["activity_id"], "member_id", self._members.read_for(new_pairs))
-        totals = add_to_stored(
-            gains.withColumn("gained", F.col("total_members") > 0),
-            self.table.read_for(new_pairs),
-            ["activity_id"],
-            MEMBER_COUNTS,
-        )
+        """Count pairs of activity and member that are distinct and were never added before.
+
+        The first call also takes in the people who are registered in the source.
+        """
+        members, pairs = self._members(), self._pairs()
+        if not members.version:
+            members.replace(member_flags(self.source))
+        new_pairs = pairs.upsert(new_pairs)
+        gains = rollup_pairs(new_pairs, ["activity_id"], "member_id", members.read_for(new_pairs))
+        self._raise_counts(gains, new_pairs, members=members.version, pairs=pairs.version, **notes)
+
+    def register(self, people: DataFrame) -> None:
+        """Take in ``beneficiary`` rows, and count them wherever they have been listed so far.
+
+        Like the report, the store counts an id as whatever any of its rows says, so rows that it has seen
+        change nothing. It cannot take a row back; start a new store after registrations were corrected.
+        """
+        if not self.table.version:
+            self.add(self.source.spark.createDataFrame([], ", ".join(f"{name} bigint" for name in PAIR)))
+        members = self._members()
+        offered = member_flags(FrameSource(self.source.spark, {"beneficiary": people})).fillna(False)
+        known = members.read_for(offered).select("member_id", F.struct(*MEMBER_COUNTS).alias("known"))
+        was = {name: F.col("known")[name].eqNullSafe(True) for name in MEMBER_COUNTS}
+        gained = [(F.col(name) & ~was[name]).alias(name) for name in MEMBER_COUNTS]
+        news = offered.join(known, "member_id", "left").where(F.greatest(*gained))
+        with short_lived_copy(news) as news:
+            members.upsert(news.withColumns({name: F.col(name) | was[name] for name in MEMBER_COUNTS}))
+            listed = spread_join(self._pairs().read_for(news), news.select("member_id", *gained), "member_id")
+            with short_lived_copy(listed.groupBy("activity_id").agg(*count_flags(MEMBER_COUNTS))) as gains:
+                self._raise_counts(gains, gains, members=members.version)
+
+    def _members(self) -> KeyedTable:
+        as_of = self.table.notes.get("members", 0)
+        return KeyedTable(self.source.spark, f"{self.folder}/members", ["member_id"], as_of=as_of)
+
+    def _pairs(self) -> KeyedLog:
+        as_of = self.table.notes.get("pairs", 0)
+        return KeyedLog(self.source.spark, f"{self.folder}/pairs", ["member_id"], as_of=as_of)
+
+    def _raise_counts(self, gains: DataFrame, activities: DataFrame, **notes) -> None:
+        gains = gains.withColumn("gained", F.greatest(*MEMBER_COUNTS) > 0)
+        totals = add_to_stored(gains, self.table.read_for(activities), ["activity_id"], MEMBER_COUNTS)
         changed = totals.where(F.col("gained") | ~F.col("was_stored")).select("activity_id", *MEMBER_COUNTS)
         self.table.upsert(changed.withColumn("changed_in", F.lit(self.table.version + 1)), **notes)
 
@@ -74,12 +100,16 @@ def activity_report_incremental(
 ) -> DataFrame:
     """Refresh the counts in ``folder`` with the attendance entered from ``since`` on.
 
-    A new store is first loaded with everything that was entered earlier or has no time.
+    A new store is first loaded with everything that was entered earlier or has no time. An older one
+    first takes in the people who have registered since.
     """
     source = open_source(spark, source)
     counts = ActivityCounts(source, folder or fresh_folder(spark, "counts"))
     rows, is_earlier = source.table("project_members"), entered_by(since - timedelta(days=1))
-    if not counts.table.version:
+    is_new = not counts.table.version
+    if is_new:
         counts.refresh(rows.where(is_earlier))
+    else:
+        counts.register(source.table("beneficiary"))
     counts.refresh(rows.where(~is_earlier))
-    return counts.read()
+    return counts.read(updates=1 if is_new else 2)

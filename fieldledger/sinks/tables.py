@@ -5,10 +5,10 @@ the only thing to swap.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,11 @@ from fieldledger.operators.sizes import fits_broadcast
 
 MAX_LAYERS = 16
 
+# A larger layer is filed in buckets of about this size by a hash of its keys, up to a limit on their number.
+BUCKET_BYTES, MAX_BUCKETS = 32 * 1024**2, 2**16
+
+_BUCKET = "key_bucket"
+
 
 class KeyedTable:
     """A base of rows, and on top of it one layer per upsert that holds only the changed keys.
@@ -27,23 +32,33 @@ class KeyedTable:
     A write goes to a new folder and takes effect when its numbered record is renamed into
     ``commits``, so a stopped write leaves the table as it was. Beyond ``max_layers`` the newest
     layers are folded into one. There must be only one writer at a time.
+
+    Opened ``as_of`` an earlier version, the table goes on from there and the writes since are void.
+    That lets one table's commit decide for others too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = MAX_LAYERS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_layers: int = MAX_LAYERS,
+        as_of: int | None = None,
+    ):
         self.spark, self.path, self.keys, self.max_layers = spark, path, list(keys), max_layers
         commits = [name for name in storage.list_names(spark, f"{path}/commits") if name.endswith(".json")]
-        self._commit = {"version": 0, "layers": [], "notes": {}}
-        if commits:
-            self._commit = storage.read_record(spark, f"{path}/commits/{commits[-1]}")
+        self._newest = int(commits[-1].removesuffix(".json")) if commits else 0
+        stored = storage.read_record(spark, self._commit_path(self._newest if as_of is None else as_of))
+        self._commit = stored or {"version": 0, "layers": [], "notes": {}}
 
     @property
     def version(self) -> int:
-        """How many writes have taken effect."""
+        """The number of the write that is in effect, or 0."""
         return self._commit["version"]
 
     @property
     def notes(self) -> dict:
-        """What the writer recorded together with its latest write."""
+        """The latest value of everything that the writer has recorded together with its writes."""
         return self._commit["notes"]
 
     def read(self) -> DataFrame:
@@ -55,28 +70,30 @@ class KeyedTable:
     def read_for(self, update: DataFrame) -> DataFrame | None:
         """At least the current rows that share a key with ``update``, or ``None`` before the first write.
 
-        The keys of a small update filter the scan, so that the rest of the table is never shuffled.
+        Only the buckets of those keys are opened. The keys of a small update also filter the scan, so
+        that the other rows there are never shuffled.
         """
         if not self.version:
             return None
-        key = F.xxhash64(*self.keys)
+        key = self._key_hash(self._schema)
         wanted = update.select(key.alias("_wanted"))
-        if not fits_broadcast(wanted):
-            return self.read()
-        layers = map(self._scan, self._commit["layers"])
-        return self._combine([rows.join(wanted.distinct(), key == F.col("_wanted"), "semi") for rows in layers])
+        finest = max(map(_bucket_count, self._commit["layers"]))
+        buckets = wanted.select(F.pmod("_wanted", F.lit(finest))).distinct().collect() if finest > 1 else []
+        layers = [self._scan(layer, [bucket for (bucket,) in buckets]) for layer in self._commit["layers"]]
+        if fits_broadcast(wanted):
+            layers = [rows.join(wanted.distinct(), key == F.col("_wanted"), "semi") for rows in layers]
+        return self._combine(layers)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table; they may hold a key several times."""
         self._record([self._write(rows)], rows.schema, notes)
 
-    def upsert(self, rows: DataFrame, **notes) -> None:
-        """Let each of ``rows``, one per key, take the place of all stored rows with its key."""
-        if not self.version:
-            self.replace(rows, **notes)
-            return
-        layers = [*self._commit["layers"], self._write(rows.select(*self._schema.names))]
-        self._record(self._fold(layers) if len(layers) > self.max_layers else layers, self._schema, notes)
+    def upsert(self, rows: DataFrame, **notes) -> DataFrame:
+        """Let each of ``rows``, one per key, take the place of all stored rows with its key. Returns them as stored."""
+        schema = self._schema if self.version else rows.schema
+        layers = [*self._commit["layers"], self._write(rows.select(*schema.names))]
+        self._record(self._fold(layers) if len(layers) > self.max_layers else layers, schema, notes)
+        return self._scan(layers[-1])
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not read, for a retention job to clear."""
@@ -90,20 +107,41 @@ class KeyedTable:
     def _folder(self, layer: str) -> str:
         return f"{self.path}/layers/{layer}"
 
-    def _scan(self, layer: str) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(self._folder(layer))
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
+
+    def _key_hash(self, schema: StructType) -> Column:
+        return F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in self.keys))
+
+    def _scan(self, layer: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """A layer's rows, or those in ``buckets``. Counts of buckets are powers of two, so they nest."""
+        reader, folder, count = self.spark.read.schema(self._schema), self._folder(layer), _bucket_count(layer)
+        if buckets is None or count == 1:
+            return reader.parquet(folder, recursiveFileLookup=True)
+        names = {f"{_BUCKET}={bucket % count}" for bucket in buckets} & set(storage.list_names(self.spark, folder))
+        return reader.parquet(*(f"{folder}/{name}" for name in sorted(names)))
 
     def _write(self, rows: DataFrame) -> str:
-        layer = uuid.uuid4().hex
-        rows.write.parquet(self._folder(layer))
-        return layer
+        """Store a layer. Its size is known only then, so a large one is written a second time, in buckets."""
+        plain = uuid.uuid4().hex
+        rows.write.parquet(self._folder(plain))
+        count = min(2 ** (storage.size_of(self.spark, self._folder(plain)) // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+        if count == 1:
+            return plain
+        stored = self.spark.read.schema(rows.schema).parquet(self._folder(plain))
+        filed = stored.withColumn(_BUCKET, F.pmod(self._key_hash(rows.schema), F.lit(count)))
+        filed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(self._folder(f"{plain}-{count}"))
+        files, location = storage.locate(self.spark, self._folder(plain))
+        files.delete(location, True)
+        return f"{plain}-{count}"
 
     def _record(self, layers: list[str], schema: StructType, notes: dict) -> None:
-        commit = {"version": self.version + 1, "layers": layers, "notes": notes, "schema": schema.jsonValue()}
+        version = self._newest + 1
+        commit = {"version": version, "layers": layers, "notes": self.notes | notes, "schema": schema.jsonValue()}
         draft = f"{self.path}/commits/{layers[-1]}.draft"
         storage.write_record(self.spark, draft, commit)
-        storage.move(self.spark, draft, f"{self.path}/commits/{commit['version']:010d}.json")
-        self._commit = commit
+        storage.move(self.spark, draft, self._commit_path(version))
+        self._commit, self._newest = commit, version
 
     def _fold(self, layers: list[str]) -> list[str]:
         """A layer is rewritten only once those above it are as large, so a big base is seldom touched."""
@@ -121,3 +159,15 @@ class KeyedTable:
         kept = spread_join(base.select("*", key), changes.select(key), "_key", "anti")
         current = latest_per_key(changes, self.keys, ["_layer"]) if len(later) > 1 else changes
         return kept.select(*base.columns).union(current.select(*base.columns))
+
+
+class KeyedLog(KeyedTable):
+    """A table in which new rows join those with their key, and replace none."""
+
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, layers)
+
+
+def _bucket_count(layer: str) -> int:
+    """The name of a layer in buckets ends in their number."""
+    return int(layer.partition("-")[2] or 1)

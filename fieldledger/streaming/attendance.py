@@ -2,27 +2,40 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger import storage
 from fieldledger.functions.integers import to_integer
 from fieldledger.functions.text import names_where
 from fieldledger.functions.times import period_no
 from fieldledger.jobs.incremental import PAIR, ActivityCounts
-from fieldledger.operators.joins import spread_join
+from fieldledger.operators.joins import find_hot_keys, slice_count, spread_join
 from fieldledger.operators.packing import pack_rows, thin_out, unpack_rows
 from fieldledger.operators.rollup import add_to_stored, with_subtotals
 from fieldledger.plans.links import activity_cells, read_attendance
 from fieldledger.sinks.tables import KeyedTable
-from fieldledger.sources import SourceLike, open_source
-from fieldledger.streaming.runner import Pace, arrived, arriving, sightings, start_appending, start_updating, wait_for
+from fieldledger.sources import Source, SourceLike, open_source
+from fieldledger.streaming.runner import (
+    Pace,
+    arrived,
+    arriving,
+    sightings,
+    start_appending,
+    start_updating,
+    state_partitions,
+    wait_for,
+)
 from fieldledger.workspace import fresh_folder, materialize, short_lived_copy
 
 # A name is entered promptly from a day before its activity is recorded until a week after.
 PROMPT_BEFORE, PROMPT_AFTER = timedelta(hours=24), timedelta(hours=168)
 
-# How the state of one activity is cut up. A job cannot resume from state that was cut in another way.
-_STRETCH, _SLICES = timedelta(days=32), 4
+# How the state of one activity is cut in time. A job cannot resume from state that was cut in another way.
+_STRETCH = timedelta(days=32)
+
+# The slices of state that was stored without a record of them.
+_UNRECORDED_SLICES = {"usual": 4, "hot": {}}
 
 
 def stream_attendance_ingest(
@@ -59,14 +72,18 @@ def stream_attendance_ingest(
 def stream_activity_counts(
     spark: SparkSession, source: SourceLike, folder: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the activity report's six member counts current; a person counts when first listed."""
+    """Keep the activity report's six member counts current; a person counts when first listed.
+
+    People who have registered since the stream last started are taken in as it starts again.
+    """
     source = open_source(spark, source)
     counts = ActivityCounts(source, folder or fresh_folder(spark, "counts"))
+    if counts.table.version:
+        counts.register(source.table("beneficiary"))
     listed = read_attendance(arriving(source, "project_members", pace)).dropna(subset="activity_id")
 
     def count_newcomers(pairs: DataFrame, **notes) -> None:
-        with short_lived_copy(pairs.where("is_new").select(*PAIR)) as newcomers:
-            counts.add(newcomers, **notes)
+        counts.add(pairs.where("is_new").select(*PAIR), **notes)
 
     wait_for(start_updating(counts.table, sightings(listed, PAIR), count_newcomers, pace))
     return counts.read().drop("changed")
@@ -92,9 +109,9 @@ def stream_daily_attendance(
             F.count(F.when(F.col("is_new"), F.col("activity_id"))).alias("activities"),
             F.count(F.when(F.col("is_new"), F.col("member_id"))).alias("listed_members"),
         )
-        stored = figures.read() if figures.version else None
-        totals = add_to_stored(days, stored, keys, ["activities", "listed_members"])
-        figures.upsert(totals.select(*days.columns), **notes)
+        with short_lived_copy(days) as days:
+            totals = add_to_stored(days, figures.read_for(days), keys, ["activities", "listed_members"])
+            figures.upsert(totals.select(*days.columns), **notes)
 
     wait_for(start_updating(figures, sightings(tracked, tracked.columns), update_days, pace))
     return figures.read()
@@ -111,11 +128,11 @@ def stream_prompt_attendance(
     """
     source, folder = open_source(spark, source), folder or fresh_folder(spark, "prompt")
     opens, closes = F.col("activity_created_at") - PROMPT_BEFORE, F.col("activity_created_at") + PROMPT_AFTER
-    packed = ["member_id", "listed_at"]
+    packed, slices = ["member_id", "listed_at"], _state_slices(source, f"{folder}/pairs_checkpoint")
 
     names = read_attendance(arriving(source, "project_members", pace)).dropna()
     names = names.withColumn("stretch", period_no(F.col("listed_at"), _STRETCH))
-    packs = pack_rows(names, ["activity_id", "stretch"]).withColumn("slice", F.pmod(F.hash(*packed), _SLICES))
+    packs = pack_rows(names, ["activity_id", "stretch"]).withColumn("slice", F.pmod(F.hash(*packed), slices))
     activities = (
         arriving(source, "project_activity", pace)
         .select(F.col("id").alias("activity_id"), F.col("created_at").alias("activity_created_at"))
@@ -123,7 +140,7 @@ def stream_prompt_attendance(
         .transform(thin_out)
         .dropDuplicates()
         .withColumn("stretch", F.explode(F.sequence(period_no(opens, _STRETCH), period_no(closes, _STRETCH))))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     )
     met = packs.join(activities, ["activity_id", "stretch", "slice"]).repartition("activity_id", *packed)
     pairs = (
@@ -134,3 +151,19 @@ def stream_prompt_attendance(
     )
     wait_for(start_appending(f"{folder}/pairs", pairs, pace))
     return spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
+
+
+def _state_slices(source: Source, checkpoint: str) -> Column:
+    """Into how many slices each activity is cut. That is settled at the first start and kept with the checkpoint.
+
+    Every activity's row is copied to all its slices, so their usual number grows only slowly with the
+    state partitions. Activities that are hot in the files at hand get as many as their share needs.
+    """
+    spark, record = source.spark, f"{checkpoint}/slices.json"
+    if not storage.exists(spark, f"{checkpoint}/metadata"):
+        listed = read_attendance(arrived(source, "project_members"))
+        hot = find_hot_keys(listed, F.col("activity_id"), with_null=False)
+        storage.write_record(spark, record, {"usual": 2 * state_partitions(spark).bit_length(), "hot": hot})
+    slices = storage.read_record(spark, record) or _UNRECORDED_SLICES
+    hot = {int(count): activities for count, activities in slices["hot"].items()}
+    return F.greatest(slice_count(F.col("activity_id"), hot), F.lit(slices["usual"]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fieldledger.errors import SettingsError
+from fieldledger.operators.sizes import shuffle_partitions
 from fieldledger.session import default_settings, one_machine_settings
 from fieldledger.sinks.tables import KeyedTable
 from fieldledger.sources import ParquetSource, Source
@@ -52,6 +53,12 @@ def arrived(source: Source, relation: str) -> DataFrame:
     return source.spark.read.schema(SCHEMAS[relation]).parquet(_inbox(source, relation))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts a stream that starts now for the first time cuts its state."""
+    with _starting, default_settings(spark, one_machine_settings(spark)):
+        return shuffle_partitions(spark)
+
+
 def sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key in a micro-batch, the ``times`` it has come so far and whether it ``is_new``.
 

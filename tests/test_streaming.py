@@ -1,6 +1,7 @@
 """Streams end with the rows of their SQL definition, however files arrive and wherever they stop."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,13 +16,14 @@ from fieldledger.streaming.attendance import (
 )
 from fieldledger.streaming.runner import Pace
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.sessions import settings
 from tests.tables import add_file, awkward_relations
 
 FILE_BY_FILE = Pace(bytes_per_batch=1)
 
 STREAMED_RELATIONS = {
     stream_attendance_ingest: ["project_members"],
-    stream_activity_counts: ["project_members"],
+    stream_activity_counts: ["project_members", "beneficiary"],
     stream_daily_attendance: ["project_members"],
     stream_prompt_attendance: ["project_members", "project_activity"],
     stream_activity_upsert: ["project_activity_edits"],
@@ -73,3 +75,20 @@ def test_unusable_rows_are_quarantined_once_with_the_reason(spark, tables, out):
         [("x", "2", None, "unusable_project_uid"), (None, "", None, "unusable_project_uid,unusable_member_uid")],
     )
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_one_activity_is_spread_over_many_join_tasks_also_after_a_resume(spark, tables, tmp_path):
+    out = str(tmp_path / "prompt")
+    noon, small_packs = datetime(2024, 5, 6, 12), {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    names = [{"project_uid": "1", "member_uid": str(n), "created_at": noon} for n in range(400)]
+    inbox = tables(project_activity=[{"id": 1, "created_at": noon}], project_members=names[:200])
+    with settings(spark, {**small_packs, "spark.sql.shuffle.partitions": "16"}):
+        stream_prompt_attendance(spark, inbox, out)
+    add_file(inbox, "project_members", names[200:])
+    with settings(spark, {**small_packs, "spark.sql.shuffle.partitions": "64"}):
+        assert stream_prompt_attendance(spark, inbox, out).count() == 400
+
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": rocksdb}):
+        packs = spark.read.load(f"{out}/pairs_checkpoint", "statestore", operatorId=1, joinSide="left")
+        assert packs.where("value.member_id[0] >= 200").select("partition_id").distinct().count() > 4

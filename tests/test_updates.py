@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldledger import storage
-from fieldledger.jobs.incremental import ActivityCounts
+from fieldledger.jobs.incremental import ActivityCounts, activity_report_incremental
 from fieldledger.plans.activities.edits import activity_upsert, edited_activities
 from fieldledger.plans.people import MEMBER_COUNTS
 from fieldledger.plans.reports.activities import activity_report
 from fieldledger.sinks.tables import KeyedTable
 from fieldledger.sources import FrameSource, open_source
+from fieldledger.sources.schemas import SCHEMAS
 from fieldledger.workspace import materialize
 from tests.comparing import assert_same_rows
 
@@ -94,3 +95,40 @@ def test_a_refresh_needs_no_old_rows_and_may_be_stopped_or_repeated(spark, awkwa
         counts.refresh(arrived)
         assert_same_rows(counts.read().drop("changed"), expected)
         assert counts.read().agg(F.bool_or("changed")).first()[0] == changes_anything
+
+
+def test_people_who_register_late_are_counted_where_they_were_listed(spark, awkward_tables, out):
+    source = open_source(spark, awkward_tables)
+    early = spark.read.parquet(str(min(Path(awkward_tables, "beneficiary.parquet").iterdir())))
+    before = activity_report_incremental(spark, FrameSource(spark, {"beneficiary": early}, source), out)
+    expected = activity_report(spark, source).select("id", *MEMBER_COUNTS).distinct().collect()
+    behind = set(expected) - set(before.drop("changed").collect())
+
+    counts = ActivityCounts(source, out)
+    with mock.patch.object(counts.table, "upsert", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        counts.register(source.table("beneficiary"))
+    assert behind
+    assert_same_rows(activity_report_incremental(spark, source, out), [(*row, row in behind) for row in expected])
+
+
+def test_a_small_update_opens_a_small_share_of_the_stored_files(spark, out, monkeypatch):
+    def listed(numbers):
+        uids = (F.col("id") % 20_000).cast("string"), F.col("id").cast("string"), F.lit(None).cast("timestamp_ntz")
+        return numbers.select(*uids).toDF("project_uid", "member_uid", "created_at")
+
+    monkeypatch.setattr("fieldledger.sinks.tables.BUCKET_BYTES", 2500)
+    monkeypatch.setattr("fieldledger.sinks.tables.MAX_BUCKETS", 64)
+    people, activities = (spark.range(50_000).to(SCHEMAS[name]) for name in ("beneficiary", "project_activity"))
+    counts = ActivityCounts(FrameSource(spark, {"beneficiary": people, "project_activity": activities}), out)
+    counts.refresh(listed(spark.range(40_000)))
+    stored, opened, scan = {path.parts[-3:] for path in Path(out).rglob("*.parquet")}, set(), KeyedTable._scan
+
+    def watched_scan(*arguments):
+        rows = scan(*arguments)
+        opened.update(Path(file).parts[-3:] for file in rows.inputFiles())
+        return rows
+
+    with mock.patch.object(KeyedTable, "_scan", watched_scan):
+        counts.refresh(listed(spark.range(39_995, 40_005)))
+    assert 0 < len(opened & stored) < len(stored) / 5
+    assert_same_rows(counts.read().where("changed").select("activity_id", "total_members"), [(n, 3) for n in range(5)])
