@@ -154,7 +154,8 @@ def attendance_chunk_export(
     rows = rows.withColumn("activity_id", to_integer(F.col("project_uid")))
     numbered = with_position(rows, [F.desc_nulls_first("activity_id")], "row_no")
     chunked = numbered.withColumn("chunk_no", F.expr(f"row_no div {options.chunk_rows} + 1"))
-    stored = _export(chunked.sortWithinPartitions("chunk_no", "row_no"), "Attendance", folder, day, options, "chunk_no")
+    one_file_each = chunked.repartition("chunk_no").sortWithinPartitions("chunk_no", "row_no")
+    stored = _export(one_file_each, "Attendance", folder, day, options, "chunk_no")
     return stored.groupBy("chunk_no").agg(
         F.min("row_no").alias("start_row"),
         F.count("*").alias("row_count"),

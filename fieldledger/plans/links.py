@@ -59,26 +59,31 @@ def activity_cells(source: Source, *columns: Column | str) -> DataFrame:
     return source.table("project_activity").select(F.col("id").alias("activity_id"), *columns).distinct()
 
 
-def attendees(source: Source) -> DataFrame:
-    """Distinct pairs of a listed ``activity_id`` and a registered ``member_id``."""
-    listed = listed_pairs(source)
-    return spread_join(listed.distinct(), member_ids(source), "member_id", "semi", like=listed)
+def distinct_pairs(source: Source) -> DataFrame:
+    """The complete pairs of ``listed_pairs``, once each. A plan that uses them twice reads attendance once."""
+    return listed_pairs(source).where("activity_id IS NOT NULL AND member_id IS NOT NULL").distinct()
 
 
 def attendee_counts(source: Source) -> DataFrame:
     """The number of registered ``attendees`` of each listed ``activity_id`` that has any."""
-    return attendees(source).groupBy("activity_id").agg(F.count("*").alias("attendees"))
+    # A semi join would be moved below the distinct, whose shuffle could then not be shared.
+    pairs = spread_join(distinct_pairs(source), member_ids(source).distinct(), "member_id", like=listed_pairs(source))
+    return pairs.groupBy("activity_id").agg(F.count("*").alias("attendees"))
 
 
-def reached(source: Source, cells: DataFrame, people: DataFrame | None = None) -> DataFrame:
+def reached(
+    source: Source, cells: DataFrame, people: DataFrame | None = None, pairs: DataFrame | None = None
+) -> DataFrame:
     """One row per registered ``member_id`` and cell of ``cells`` in which they attended.
 
     ``people`` has one row per ``member_id`` and adds its columns. Cells are coarse, such as district
     and month, so a person's set of them is small however often they are listed. Gathering that set
     makes one shuffle serve the distinct, the join to the people and any later step per person.
+    ``pairs`` stands in for the listed pairs where the plan has their distinct ones anyway.
     """
     cell = F.struct(*(name for name in cells.columns if name != "activity_id"))
-    visits = spread_join(listed_pairs(source), cells, "activity_id")
+    listed = listed_pairs(source)
+    visits = spread_join(listed if pairs is None else pairs, cells, "activity_id", like=listed)
     per_person = visits.groupBy("member_id").agg(F.collect_set(cell).alias("cells"))
     people = member_ids(source).distinct() if people is None else people
     return per_person.join(people, "member_id").select(*people.columns, F.inline("cells"))

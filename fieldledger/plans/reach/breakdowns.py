@@ -10,7 +10,15 @@ from fieldledger.functions.text import identifier_digits
 from fieldledger.operators.joins import join_null_safe, spread_join
 from fieldledger.operators.ordering import top_per_group
 from fieldledger.operators.rollup import count_flags, with_subtotals
-from fieldledger.plans.links import activity_cells, activity_ids, attendee_counts, listed_pairs, memberships, reached
+from fieldledger.plans.links import (
+    activity_cells,
+    activity_ids,
+    attendee_counts,
+    distinct_pairs,
+    listed_pairs,
+    memberships,
+    reached,
+)
 from fieldledger.plans.people import MEMBER_COUNTS, member_flags, village
 from fieldledger.sources import Source, SourceLike, open_source
 
@@ -56,8 +64,8 @@ def _reach_with_subtotals(
     activities = per_cell(cells.join(attendee_counts(source), "activity_id")).agg(
         F.count("*").alias("activities"), F.sum("attendees").alias("attendances")
     )
-    people = per_cell(reached(source, cells, member_flags(source, counts))).agg(*count_flags(counts))
-    return join_null_safe(activities, people, keys)
+    people = per_cell(reached(source, cells, member_flags(source, counts), distinct_pairs(source)))
+    return join_null_safe(activities, people.agg(*count_flags(counts)), keys)
 
 
 def reach_by_unique_person(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -109,7 +117,8 @@ def top_activities_per_district(spark: SparkSession, source: SourceLike, count:
     districts = activity_cells(source, "district_id")
     attended = districts.join(attendee_counts(source), "activity_id")
     best = top_per_group(attended, ["district_id"], [F.desc("attendees"), F.desc("activity_id")], count, "rank_no")
-    reach = reached(source, districts).groupBy("district_id").agg(F.count("*").alias("reach"))
+    people = reached(source, districts, pairs=distinct_pairs(source))
+    reach = people.groupBy("district_id").agg(F.count("*").alias("reach"))
     return join_null_safe(best, reach, ["district_id"]).select(
         "district_id",
         "rank_no",

@@ -1,13 +1,21 @@
 """The rules of the two daily reports, on rows small enough to work out by hand, and their plans."""
 
+import re
+
 import pytest
 
 from fieldledger.plans.audits.keys import attendance_reconciliation
 from fieldledger.plans.people import MEMBER_COUNTS
+from fieldledger.plans.reach.breakdowns import (
+    reach_by_geography,
+    reach_by_project_agency_type,
+    top_activities_per_district,
+)
 from fieldledger.plans.reach.estimates import verification_sample
 from fieldledger.plans.reach.over_time import reach_by_month
 from fieldledger.plans.reports.activities import activity_report
 from fieldledger.plans.reports.listing import beneficiary_report
+from fieldledger.plans.tracing.activity_steps import activities_newest_first
 from fieldledger.programme import CODED_QUESTIONS, HOUSEHOLD_FORM
 from fieldledger.sources.schemas import ACTIVITY_COLUMNS
 from tests.comparing import assert_same_rows
@@ -76,6 +84,11 @@ def test_the_reconciliation_adds_up_to_the_table_and_to_the_report(spark, awkwar
     assert outcomes["counted"] == sum(members.values())
 
 
+def test_activities_come_newest_first(spark, small_tables, uncoalesced):
+    expected = sorted((row["id"] for row in read_rows(small_tables, "project_activity")), reverse=True)
+    assert [row.id for row in activities_newest_first(spark, small_tables).collect()] == expected
+
+
 def test_the_listing_keeps_someone_whose_many_memberships_all_dangle(spark, tables, as_if_large):
     source = tables(beneficiary=[{"id": 7}], groups_members=[{"group_uid": "404", "member_uid": "7"}] * 50)
     assert beneficiary_report(spark, source).select("id", "Group name").collect() == [(7, None)]
@@ -104,5 +117,21 @@ def test_reach_shuffles_attendance_by_person_only_once(spark, small_tables, plan
     assert plan.count("hashpartitioning(member_id") == once_for_attendance_and_once_for_people
 
 
+@pytest.mark.parametrize("report", [reach_by_geography, reach_by_project_agency_type, top_activities_per_district])
+@pytest.mark.parametrize("large", [False, True])
+def test_reach_in_activities_and_in_people_comes_from_one_scan(spark, small_tables, request, report, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    result = report(spark, small_tables)
+    result.collect()
+    as_run = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert as_run.count("FileScan parquet [project_uid") == 1
+
+
+def test_the_wide_activity_rows_are_shuffled_only_to_be_joined_and_sorted(spark, small_tables, as_if_large, plan_of):
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(activity_report(spark, small_tables)))
+    assert sum("project_name" in columns for columns in shuffles) == 2
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, small_tables, plan_of):
     assert "50, Partial" in plan_of(verification_sample(spark, small_tables))
