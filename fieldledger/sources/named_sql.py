@@ -22,6 +22,15 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 
+# A file that begins with this line may use the spellings below.
+POSTGRESQL_MARK = "-- spelling: postgresql"
+
+_POSTGRESQL = re.compile(
+    r"""(?P<json>[\w.]+)::jsonb?\s*->>\s*'(?P<member>\w+)'"""
+    r"""|"(?P<quoted>(?:[^"]|"")*)"|(?P<cast>::text\b)|'(?:[^'\\]|\\.)*'|--[^\n]*|/\*.*?\*/""",
+    re.IGNORECASE | re.DOTALL,
+)
+
 
 def load_sql(name: str, folder: str | os.PathLike) -> str:
     """The text of ``<folder>/<name>.sql``."""
@@ -35,6 +44,7 @@ def run_sql(source: Source, text: str, views: Mapping[str, View] | None = None)
     """Plan one query over the relations of ``source``, plain or ``core.``-qualified, and over ``views`` of it.
 
     Those that it names are bound as common table expressions, so the session's own views stay untouched.
+    After ``POSTGRESQL_MARK``, ``"Quoted Name"``, ``value::text`` and ``column::json->>'member'`` are understood too.
     """
     named: dict[str, DataFrame] = {}
 
@@ -46,6 +56,8 @@ def run_sql(source: Source, text: str, views: Mapping[str, View] | None = None)
             named[name] = source.as_stored(name) if name in SCHEMAS else views[name](source)
         return name
 
+    if text.lstrip().startswith(POSTGRESQL_MARK):
+        text = _POSTGRESQL.sub(_respell, text)
     query = _TOKEN.sub(bind, text)
     if named:
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
@@ -56,3 +68,11 @@ def run_sql(source: Source, text: str, views: Mapping[str, View] | None = None)
         if failure.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
             raise
         raise UnknownName(f"unknown relation {failure.getMessageParameters()['relationName']}") from failure
+
+
+def _respell(token: re.Match) -> str:
+    if token["json"]:
+        return f"get_json_object({token['json']}, '$.{token['member']}')"
+    if token["quoted"]:
+        return "`" + token["quoted"].replace('""', '"').replace("`", "``") + "`"
+    return "::string" if token["cast"] else token[0]

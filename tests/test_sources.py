@@ -53,6 +53,15 @@ def test_sql_may_qualify_a_relation_or_not_and_keeps_its_literals(spark, tables)
     assert spark.catalog.listTables() == views_before
 
 
+def test_sql_may_keep_its_postgresql_spelling(spark, tables):
+    source = open_source(spark, tables(xform_extracted=[{"xform_id": 7, "value_label": '{"English": "Yes"}'}]))
+    text = """-- spelling: postgresql
+        SELECT x.xform_id::text AS "The ""x"" form", x.value_label::json ->> 'English' "A/B label", '"a"::text' AS note
+        FROM core."xform_extracted" x;
+    """
+    assert run_sql(source, text).first().asDict() == {'The "x" form': "7", "A/B label": "Yes", "note": '"a"::text'}
+
+
 @pytest.mark.parametrize("name, problem", [("absent", "unknown report"), ("stray", "unknown relation")])
 def test_an_unknown_report_or_relation_writes_nothing(spark, empty_tables, tmp_path, out, name, problem):
     (tmp_path / "stray.sql").write_text("SELECT * FROM beneficiary JOIN core.payments USING (id)")
