@@ -6,7 +6,7 @@ import pytest
 
 from fieldledger import storage
 from fieldledger.errors import SettingsError
-from fieldledger.workspace import materialize, shared_folder, short_lived_copy
+from fieldledger.workspace import Scratch, materialize, shared_folder, short_lived_copy
 
 
 def session_on_a_cluster(setting: str | None) -> mock.Mock:
@@ -33,3 +33,12 @@ def test_a_short_lived_copy_is_gone_after_its_block(spark):
         folder = copy.inputFiles()[0].rpartition("/")[0]
         assert copy.count() == 9 and storage.list_names(spark, folder)
     assert storage.list_names(spark, folder) == []
+
+
+def test_scratch_space_frees_its_own_copies_and_no_others(spark):
+    lasting = materialize(spark.range(9))
+    with Scratch() as scratch:
+        first, second = scratch.copy(lasting), scratch.copy(lasting)
+        scratch.release(first, lasting)
+        assert [storage.exists(spark, copy.inputFiles()[0]) for copy in (lasting, first, second)] == [True, False, True]
+    assert lasting.count() == 9 and not storage.exists(spark, second.inputFiles()[0])
