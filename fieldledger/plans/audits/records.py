@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.text import names_where
 from fieldledger.operators.joins import spread_join
 from fieldledger.operators.repeats import repeated_ids
-from fieldledger.sinks.sheets import CELL_LIMIT
+from fieldledger.sinks.cells import CELL_LIMIT
 from fieldledger.sources import SourceLike, open_source
 
 # The id columns of an activity, each with the column that names it.
