@@ -10,11 +10,11 @@ from fieldledger.functions.integers import to_integer
 from fieldledger.functions.text import names_where
 from fieldledger.functions.times import period_no
 from fieldledger.jobs.incremental import PAIR, ActivityCounts
-from fieldledger.operators.joins import find_hot_keys, slice_count, spread_join
+from fieldledger.operators.joins import find_hot_keys, join_null_safe, slice_count, spread_join
 from fieldledger.operators.packing import pack_rows, thin_out, unpack_rows
 from fieldledger.operators.rollup import add_to_stored, with_subtotals
 from fieldledger.plans.links import activity_cells, read_attendance
-from fieldledger.sinks.tables import KeyedTable
+from fieldledger.sinks.tables import KeyedLog, KeyedTable
 from fieldledger.sources import Source, SourceLike, open_source
 from fieldledger.streaming.runner import (
     Pace,
@@ -26,11 +26,13 @@ from fieldledger.streaming.runner import (
     state_partitions,
     wait_for,
 )
-from fieldledger.workspace import fresh_folder, materialize, short_lived_copy
+from fieldledger.workspace import fresh_folder, short_lived_copy
 
 # A name is entered promptly from a day before its activity is recorded until a week after.
 PROMPT_BEFORE, PROMPT_AFTER = timedelta(hours=24), timedelta(hours=168)
 
+_DAILY_FIGURES = ["listed_rows", "activities", "listed_members"]
+
 # How the state of one activity is cut in time. A job cannot resume from state that was cut in another way.
 _STRETCH = timedelta(days=32)
 
@@ -92,28 +94,33 @@ def stream_activity_counts(
 def stream_daily_attendance(
     spark: SparkSession, source: SourceLike, folder: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the rows, activities and people that each district entered per day; late rows go to their own day."""
+    """Keep the rows, activities and people that each district entered per day; late rows go to their own day.
+
+    A batch looks up only the activities that it names, and compares itself only with the days that it touches.
+    """
     source, keys = open_source(spark, source), ["district_id", "entry_date"]
     figures = KeyedTable(spark, folder or fresh_folder(spark, "daily"), keys)
-
+    districts = KeyedTable(spark, fresh_folder(spark, "districts"), ["activity_id"])
+    districts.replace(activity_cells(source, "district_id"))
     listed = read_attendance(arriving(source, "project_members", pace)).dropna(subset="listed_at")
-    districts = materialize(activity_cells(source, "district_id"))
-    placed = spread_join(listed, districts, "activity_id", like=read_attendance(arrived(source, "project_members")))
-    entries = placed.select("district_id", F.col("listed_at").cast("date").alias("entry_date"), *PAIR)
-    # The state has one entry for each day, and one for each activity and each person on it.
-    tracked = with_subtotals(entries, "entry", {"day": (), "activity": ["activity_id"], "person": ["member_id"]})
-
-    def update_days(seen: DataFrame, **notes) -> None:
-        days = seen.groupBy(*keys).agg(
-            F.max(F.when(F.col("entry") == "day", F.col("times"))).alias("listed_rows"),
-            F.count(F.when(F.col("is_new"), F.col("activity_id"))).alias("activities"),
-            F.count(F.when(F.col("is_new"), F.col("member_id"))).alias("listed_members"),
-        )
-        with short_lived_copy(days) as days:
-            totals = add_to_stored(days, figures.read_for(days), keys, ["activities", "listed_members"])
-            figures.upsert(totals.select(*days.columns), **notes)
 
-    wait_for(start_updating(figures, sightings(tracked, tracked.columns), update_days, pace))
+    def update_days(rows: DataFrame, **notes) -> None:
+        seen = KeyedLog(spark, f"{figures.path}/seen", keys, as_of=figures.notes.get("seen", 0))
+        placed = spread_join(rows, districts.read_for(rows), "activity_id")
+        # Each row is entered twice for its day: under its activity, and under its person.
+        entries = with_subtotals(placed, "entry", {"activity": ["activity_id"], "person": ["member_id"]})
+        with short_lived_copy(entries.groupBy(entries.columns).count()) as counted:
+            firsts = counted.drop("count")
+            if seen.version:
+                firsts = join_null_safe(firsts, seen.read_for(counted), firsts.columns, "anti")
+            row_counts = counted.where(F.col("entry") == "activity").select(*keys, "count")
+            days = seen.upsert(firsts).unionByName(row_counts, allowMissingColumns=True).groupBy(*keys)
+            gains = days.agg(F.sum("count"), F.count("activity_id"), F.count("member_id")).toDF(*keys, *_DAILY_FIGURES)
+            totals = add_to_stored(gains, figures.read_for(counted), keys, _DAILY_FIGURES)
+            figures.upsert(totals.select(gains.columns), seen=seen.version, **notes)
+
+    dated = listed.select(*PAIR, F.col("listed_at").cast("date").alias("entry_date"))
+    wait_for(start_updating(figures, dated, update_days, pace))
     return figures.read()
 
 
