@@ -122,10 +122,12 @@ def test_what_held_out_people_did_later_has_no_effect_on_their_probability(spark
 
 
 def test_no_two_items_are_taken_for_one(spark, tables):
-    hashing = HashingTF(numFeatures=HASHED_FEATURES)
-    twins = [name for name in (f"item{n}" for n in range(1500)) if hashing.indexOf(f"crop:{name}") < 3]
-    source = tables(beneficiary=[{"id": n, FARM_LISTS["crop"]: name} for n, name in enumerate(twins[:4])])
-    assert len({row.segment for row in farmer_segments(spark, source).collect()}) == 4
+    hashing, by_hash = HashingTF(numFeatures=HASHED_FEATURES), defaultdict(list)
+    for name in (f"item{n}" for n in range(200)):
+        by_hash[hashing.indexOf(f"crop:{name}")].append(name)
+    one, other, *_ = max(by_hash.values(), key=len)
+    source = tables(beneficiary=[{"id": 1, FARM_LISTS["crop"]: one}, {"id": 2, FARM_LISTS["crop"]: other}])
+    assert len({row.segment for row in farmer_segments(spark, source).collect()}) == 2
 
 
 def test_segments(spark, folder, medium_tables):
