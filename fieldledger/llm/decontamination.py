@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldledger.llm.documents import keyed_texts, unwrap, whole_text, with_findings, with_rare_findings
+from fieldledger.llm.documents import keyed_texts, unwrap, whole_text, with_findings, with_rare_findings, with_texts
 from fieldledger.llm.words import Words, hash_lists, hash_ngrams, owners, split_words, text_bytes, text_slices
 from fieldledger.operators.joins import spread_join, spread_many_to_many
+from fieldledger.operators.sieves import single_bit
 from fieldledger.session import ship_with_tasks
 from fieldledger.workspace import Scratch, materialize
 
@@ -93,7 +94,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
 
         passage = F.substring(F.col("text").cast("binary"), F.col("offset") + 1, F.col("length"))
         align = F.arrow_udf(align_all, "struct<score: long, start: long, end: long>").asNondeterministic()
-        aligned = texts.join(seeded, "key").withColumn("text", passage).withColumn("best", align("text", "words"))
+        aligned = with_texts(seeded, texts).withColumn("text", passage).withColumn("best", align("text", "words"))
         return materialize(_best_copies(aligned, matching))
 
 
@@ -143,8 +144,7 @@ def _sieve(grams: DataFrame) -> np.ndarray:
     """A bitmap of bounded size in which the bit of every ``gram`` is set. A false hit only fails to join later."""
     fewest, most = _SIEVE_BITS
     sieve = np.zeros(1 << min(max(grams.count().bit_length() + 5, fewest), most) - 6, np.int64)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("gram").bitwiseAND(63).cast("int"))
-    cell = F.shiftright("gram", 6).bitwiseAND(len(sieve) - 1)
+    cell, bit = F.shiftright("gram", 6).bitwiseAND(len(sieve) - 1), single_bit(F.col("gram"))
     cells = grams.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
     sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return sieve
