@@ -18,6 +18,9 @@ _STEP_TOKENS, _NOISE_SAMPLES, _LEARNING_RATE = 1024, 64, 0.1
 # The scores of this many tokens for all outputs stay within a processor's cache.
 _SCORED_AT_ONCE = 256
 
+# Up to here an exponential is safely within single precision.
+_LARGEST_EXPONENT = 60
+
 
 @dataclass(frozen=True)
 class LogBilinear:
@@ -44,7 +47,8 @@ class LogBilinear:
         inputs, matrices, outputs = self._layers(self.parameters)
         predicted = inputs.take(contexts, axis=0).reshape(len(targets), len(matrices)) @ matrices
         # No score exceeds this, so with it taken off the exponentials cannot overflow.
-        ceiling = np.maximum(np.linalg.norm(predicted, axis=1) * np.linalg.norm(outputs, axis=1).max() - 60, 0)
+        largest = np.linalg.norm(predicted, axis=1) * np.linalg.norm(outputs, axis=1).max()
+        ceiling = np.maximum(largest - _LARGEST_EXPONENT, 0)
         lowered, columns = np.column_stack([predicted, -ceiling]), np.insert(outputs.T, outputs.shape[1], 1, axis=0)
         frequencies, totals = self.frequencies.astype(np.float32), np.empty(len(targets))
         for start in range(0, len(targets), _SCORED_AT_ONCE):
@@ -86,11 +90,17 @@ class LogBilinear:
 
 
 def _taken_for_true(scores: np.ndarray) -> np.ndarray:
-    """The frequency is in both the model and the noise, and cancels."""
-    return (1 + np.tanh((scores - np.float32(np.log(_NOISE_SAMPLES))) / 2)) / 2
+    """Overwrite ``scores`` with the chance of not being noise. The frequency is in model and noise, and cancels."""
+    odds = np.exp(np.minimum(scores, _LARGEST_EXPONENT, out=scores), out=scores)
+    return np.divide(odds, odds + _NOISE_SAMPLES, out=odds)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` where rows repeat. NumPy does that much faster in one dimension."""
-    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    """``table[rows] += values`` where rows repeat.
+
+    NumPy's fast loop for that needs one dimension and its own type object, which an unpickled array lacks
+    but a view has. Taken as complex numbers, two columns go at once.
+    """
+    kind = np.float32 if table.shape[1] % 2 else np.complex64
+    for column, addends in zip(table.view(kind).T, values.reshape(len(rows), -1).view(kind).T):
+        np.add.at(column, rows, addends)
