@@ -7,7 +7,7 @@ one level are compacted into one of the next, so their number grows with the log
 
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -97,13 +97,15 @@ class LineIndex:
         dropped = spread_join(numbered.select("key", "line_no", "hash.*"), common, _HASH, "semi")
         findings = materialize(dropped.groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
 
-        rows = with_rare_findings(docs, findings).withColumn("lines", _lines(whole_text("row.text")))
-        kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-        rest = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
+        def rest(text_lines: Column) -> Column:
+            kept = F.array_except(F.sequence(F.lit(0), F.size(text_lines) - 1), "dropped")
+            return F.array_join(F.transform(kept, lambda line_no: F.get(text_lines, line_no)), "\n")
+
+        text = F.col("row.text")
         return unwrap(
-            rows,
-            text=F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(rest),
-            n_lines=F.size("lines").cast("long"),
+            with_rare_findings(docs, findings),
+            text=F.when(F.col("dropped").isNull(), text).otherwise(_computed_once(_lines(text), rest)),
+            n_lines=F.size(_lines(whole_text(text))).cast("long"),
             n_dropped=F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
         )
 
@@ -162,9 +164,16 @@ def _lines(text: Column) -> Column:
 
 def _once_per_row(lines: DataFrame) -> DataFrame:
     """The distinct hashes of each row, found by sorting, as ``array_distinct`` compares all pairs of structs."""
-    in_order = lines.select(F.sort_array(F.array_compact("hashes")).alias("sorted"))
-    distinct = F.filter("sorted", lambda line_hash, place: ~line_hash.eqNullSafe(F.get("sorted", place - 1)))
-    return in_order.select(F.inline(distinct))
+
+    def distinct(in_order: Column) -> Column:
+        return F.filter(in_order, lambda line_hash, place: ~line_hash.eqNullSafe(F.get(in_order, place - 1)))
+
+    return lines.select(F.inline(_computed_once(F.sort_array(F.array_compact("hashes")), distinct)))
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without the risk that the optimiser moves ``value`` into a loop and repeats it for each line."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _merge(runs: list[DataFrame]) -> DataFrame:

@@ -19,6 +19,12 @@ def test_odd_rows_lose_the_lines_that_counting_by_hand_finds(awkward_docs, awkwa
     assert "sign up" not in texts.lower() and "Élan" in texts and "nine" in texts
 
 
+def test_a_filter_on_a_text_of_very_many_lines_does_not_cut_it_again_for_each(spark):
+    own = "\n".join(map(str, range(200_000)))
+    stripped = drop_common_lines(frame(spark, [(1, f"menu\n{own}"), (2, "menu")]), min_documents=2, batches=1)
+    assert stripped.where("text != ''").collect() == [(1, own, 200_001, 1)]
+
+
 def test_an_empty_corpus(no_docs):
     stripped = drop_common_lines(no_docs)
     assert stripped.columns == ["doc_id", "text", "n_lines", "n_dropped"] and stripped.isEmpty()
