@@ -11,7 +11,7 @@ from fieldledger.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
 
 
 class Encoder:
@@ -35,20 +35,24 @@ class Encoder:
             return np.concatenate(encoded), np.cumsum([0, *map(len, encoded)])
 
         data, offsets = text_bytes(texts)
-        cuts = _word_cuts(data, offsets)
+        is_cut = _ends_word(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
         by_word = self._encode_words(words.dictionary).take(words.indices)
         return by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        calls = (words.slice(start, _WORDS_PER_CALL) for start in range(0, len(words) + 1, _WORDS_PER_CALL))
-        ids = np.concatenate([self._ids(some.to_pylist(), is_pretokenized=True) for some in calls])
+        """Words are encoded as running text, which is broken wherever two neighbours would not be cut apart again."""
+        data, offsets = text_bytes(words)
+        breaks = np.union1d(offsets[~_ends_word(data)[offsets]], offsets[::_WORDS_PER_CALL])
+        ids = np.concatenate([self._ids(text.tobytes().decode()) for text in np.split(data, breaks)])
         token_offsets = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
-        return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, text_bytes(words)[1]), ids)
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
 
-    def _ids(self, text: str | list[str], **options) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False, **options)
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
 
@@ -66,13 +70,12 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(np.int64)
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets at which a text starts or ends, or ASCII white space follows anything but white space."""
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """For each offset up to the end, whether ASCII white space there follows anything but white space."""
     is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = is_space[1:] & (data[:-1] > ord(" "))
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = is_space[1:] & (data[:-1] > ord(" "))
     # Every other white space is two bytes from C2, or three bytes from E1, E2 or E3.
-    cuts[2:-1] &= data[:-2] != 0xC2
-    cuts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    cuts[offsets] = True
-    return np.flatnonzero(cuts)
+    ends[2:-1] &= data[:-2] != 0xC2
+    ends[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    return ends
