@@ -27,6 +27,7 @@ from fieldledger.workspace import materialize
 ship_with_tasks(__name__)
 
 _ID = np.dtype("<u4")
+_PLACES = "piece_id long, sequence_id long, offset long"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,9 +69,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 20_000, ste
     def place(pool: pa.Table) -> pa.Table:
         return _place(pool, capacity, steps_per_piece * len(pool))
 
-    pool = F.pmod(F.xxhash64("piece_id"), F.lit(short // pool_pieces + 1)).alias("pool")
-    places = stored.where(is_short).select(pool, "piece_id", "length").groupBy("pool")
-    places = places.applyInArrow(place, "piece_id long, sequence_id long, offset long")
+    pools = short // pool_pieces + 1
+    lengths = stored.where(is_short).select("piece_id", "length", F.pmod(F.xxhash64("piece_id"), pools).alias("pool"))
+    # Pools are small in bytes but not in work, so Spark must not be left to merge them into few tasks.
+    places = lengths.repartition(pools, "pool").groupBy("pool").applyInArrow(place, _PLACES)
     alone = stored.where(~is_short).withColumns({"sequence_id": F.col("piece_id"), "offset": F.lit(0).cast("long")})
     placed = stored.where(is_short).join(places, "piece_id").unionByName(alone)
     return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
@@ -80,9 +82,8 @@ def join_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return placed.groupBy("sequence_id").agg(pieces).select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    sequences = placed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids, "pieces.doc_id", "pieces.offset")
+    return sequences.toDF("sequence_id", "ids", "doc_ids", "offsets")
 
 
 def _cut(definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
