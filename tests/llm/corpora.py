@@ -51,7 +51,7 @@ def awkward_documents() -> list[Document]:
     texts += [f"{prose(chance, 20)}\n{spelling}\r\n\n " for spelling in ["Sign UP", " sign up\t", "SIGN UP"] * 4]
     texts += [f"{spelling}\nnine\nnine\n{prose(chance, 9)}" for spelling in ["Élan"] * 5 + ["élan"] * 4] + ["élan"]
     texts += [edited(chance, base, chance.randint(0, 6)) for _ in range(40)] + texts[:5] + [texts[7]] * 30
-    texts += [None, None, "", "", " ", "\n\n", "a", "A\x0b", "a b", "a b", "\x00", "😀 中文", "x" * 400, "y" * 401]
+    texts += [None, None, "", "", " ", "\n\n", "a", "A\x0b", "a b", "a\u00a0b", "\x00", "😀 中文", "x" * 400, "y" * 401]
     texts += ["ab" * 900, "z" * 70_000, f"{prose(chance, 12_000)} {texts[9]} {passage}", texts[3].replace(" ", " \t")]
     ids = chance.sample(range(-50, 10_000), len(texts))
     rows = list(zip(ids, texts))

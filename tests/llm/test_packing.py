@@ -57,7 +57,8 @@ def test_the_search_reaches_the_optimum_wherever_best_fit_misses_it():
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_batches_get_the_ids_that_the_tokenizer_gives_each_text(name):
     chance = random.Random(9)
-    pieces = [*"   \n\n\t\r\x0b\x1c\x85\xa0   　\0a1.é中😀’", "'s", "'", "ll", "word", "<|endoftext|>"]
+    pieces = [*"   \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\0a1.é中😀’", "'s", "'", "ll"]
+    pieces += ["word", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 25))) for _ in range(3000)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     for batch in (texts, [""]):
