@@ -28,7 +28,7 @@ _TIMES = ["date", "timestamp_ntz"]
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 # Characters that XML cannot carry are spelt _xHHHH_, and so is an underscore that would look like that.
-_TO_SPELL = r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})"
+_TO_SPELL = r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})"
 _SPELT = r"_x[0-9A-Fa-f]{4}_"
 
 _TEXT_TAGS = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
