@@ -61,10 +61,12 @@ class DuplicateLedger:
         """Judge the files that have not been judged yet. A stream that was stopped goes on where it was."""
         reader = self.spark.readStream.options(maxBytesPerTrigger=pace.bytes_per_batch, maxFileAge=ANY_FILE_AGE)
         documents = reader.schema(_DOCUMENTS).parquet(self._files)
+        # Documents compare by id, nulls last, and then by where they lie.
+        document = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", _locator()).alias("document")
         # Both branches below read this one shuffle, so each text is read and hashed once.
-        rows = documents.select("doc_id", _locator(), self._digest(_content()).alias("digest")).repartition("locator")
+        rows = documents.select(self._digest(_content()).alias("digest"), document).repartition("document")
         # An aggregate merges a flood of copies before the shuffle. A batch keeps its time when it is replayed.
-        first = F.min(F.struct("arrived", F.isnull("doc_id").alias("nameless"), "doc_id", "locator"))
+        first = F.min(F.struct("arrived", "document"))["document"]
         witnesses = rows.withColumn("arrived", F.current_timestamp()).groupBy("digest").agg(first.alias("witness"))
         writer = rows.unionByName(witnesses, allowMissingColumns=True).writeStream.outputMode("update")
         return start_query(self.spark, writer.foreachBatch(self._record), f"{self.folder}/checkpoint", pace)
@@ -109,7 +111,8 @@ class DuplicateLedger:
         witnesses = updates.where(F.isnotnull("witness")).select(
             "digest", F.col("witness.doc_id").alias("witness_id"), F.col("witness.locator").alias("witness_locator")
         )
-        rows = scratch.copy(spread_join(updates.where(F.isnull("witness")).drop("witness"), witnesses, "digest"))
+        arrivals = updates.where(F.isnull("witness")).select("digest", "document.doc_id", "document.locator")
+        rows = scratch.copy(spread_join(arrivals, witnesses, "digest"))
         is_hit = F.col("locator") != F.col("witness_locator")
         hits = rows.where(is_hit)
         wanted = hits.select(F.explode(F.array("locator", "witness_locator")).alias("locator")).distinct()
