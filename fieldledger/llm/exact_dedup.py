@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldledger import storage
 from fieldledger.llm.documents import whole_text
 from fieldledger.operators.joins import spread_join
+from fieldledger.operators.sieves import sift
 from fieldledger.streaming.runner import ANY_FILE_AGE, Pace, start_query, wait_for
 from fieldledger.workspace import Scratch, fresh_folder
 
@@ -132,7 +133,9 @@ class DuplicateLedger:
         files = [file for (file,) in locators.select("locator.file").distinct().limit(_NAMED_FILES + 1).collect()]
         if len(files) <= _NAMED_FILES:
             documents = documents.where(F.col("_metadata.file_path").isin(files))
-        found = documents.select(_locator(), "text").join(locators, "locator", "semi")
+        suspects, _ = sift(documents.select(_locator(), "text"), locators, "locator")
+        # Locators compress far too well for their stored size to say that they are safe to broadcast.
+        found = suspects.join(locators.hint("merge"), "locator", "semi")
         return found.select("locator", _content().alias("content"))
 
 
