@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.errors import SettingsError
@@ -49,9 +49,9 @@ def learn_dictionaries(docs: DataFrame, sample_texts: int = 256, dictionary_byte
     excerpts = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
         "lang", F.xxhash64("text").alias("draw"), F.substring("text", middle, _EXCERPT_CHARS).alias("excerpt")
     )
-    # Spark applies a limit on the rank before the shuffle as well, so only a few rows of each task move.
-    ranked = excerpts.withColumn("rank", F.dense_rank().over(Window.partitionBy("lang").orderBy("draw")))
-    drawn = ranked.where(F.col("rank") <= sample_texts).select("lang", "rank", "excerpt").distinct()
+    # Each place in the sample goes to the lowest draw among its share of the texts, so no language meets in one task.
+    places = excerpts.groupBy("lang", F.pmod("draw", F.lit(sample_texts)))
+    drawn = places.agg(F.min_by("excerpt", "draw"))
 
     samples = defaultdict(list)
     for language, _, excerpt in sorted(drawn.limit(MAX_LANGUAGES * sample_texts + 1).collect()):
