@@ -49,7 +49,7 @@ _SHARD_REPORT = pa.schema([*_REPEATS, *_RUN, ("lone", _LONE_WINDOWS)])
 _CUT = pa.struct([("kept", pa.binary()), ("removed", pa.list_(pa.struct(_SPAN)))])
 
 
-def remove_repeats(docs: DataFrame, width: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = 400, shard_bytes: int = 1 << 17) -> DataFrame:
     """Cut out each UTF-8 byte that lies in a ``width``-byte string which also starts anywhere else.
 
     All occurrences go, also within one text and overlapping ones; matches never cross texts. Every row
@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, width: int = 400, shard_bytes: int = 1 << 19
     texts = keyed_texts(docs)
     with Scratch() as scratch:
         occurrences = _shared_passages(texts, width, scratch)
-        passages = _sliced_passages(texts, occurrences, max(shard_bytes // 8, 1), scratch)
+        passages = _sliced_passages(texts, occurrences, max(shard_bytes // 2, 1), scratch)
         in_shards = passages.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice")
         search = partial(_search_shards, width, shard_bytes)
         reports = scratch.copy(in_shards.mapInArrow(search, from_arrow_schema(_SHARD_REPORT)))

@@ -16,11 +16,14 @@ _FIRST_DEPTH = 7
 # Kasai's pass runs over stretches of this many offsets side by side.
 _LANE = 32
 
+# It compares a few bytes first, which is mostly enough, and then a block at a time.
+_GLANCE, _BLOCK = 8, 256
+
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The offsets of all suffixes in sorted order (Larsson and Sadakane, "Faster suffix sorting", 2007).
 
-    Suffixes that agree to some depth form a group, numbered by its place in the array. Each round sorts
+    Suffixes that agree to some depth form a group, numbered by its place in the array. Each pass sorts
     the groups that still have several members by the group one depth further on, and so doubles the depth.
     """
     order = np.arange(len(data))
@@ -45,7 +48,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     Going through the text, a suffix shares at most one byte fewer than the previous one did, so those
     bytes need no comparing (Kasai et al., "Linear-time longest-common-prefix computation", 2001).
     """
-    size, octets = len(data), octets_at(data)
+    size = len(data)
+    blocks = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(_BLOCK, np.uint8)), _BLOCK)
     neighbour, shared = np.full(size, size), np.zeros(size, np.int64)
     neighbour[order[1:]] = order[:-1]
     for step in range(min(_LANE, size)):
@@ -53,12 +57,14 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         there = neighbour[here]
         room = np.minimum(size - np.maximum(here, there), limit)
         length = np.maximum(shared[here - 1] - 1, 0) if step else np.zeros_like(here)
-        growing = np.flatnonzero(length < room)
+        growing, stride = np.flatnonzero(length < room), _GLANCE
         while len(growing):
             known = length[growing]
-            difference = octets[here[growing] + known] ^ octets[there[growing] + known]
-            length[growing] = known = known + (np.bitwise_count(~difference & (difference - 1)) >> 3)
-            growing = growing[(difference == 0) & (known < room[growing])]
+            differs = blocks[here[growing] + known, :stride] != blocks[there[growing] + known, :stride]
+            first = differs.argmax(axis=1)
+            all_equal = (first == 0) & ~differs[:, 0]
+            length[growing] = known = known + first + stride * all_equal
+            growing, stride = growing[all_equal & (known < room[growing])], _BLOCK
         shared[here] = np.minimum(length, room)
     return shared[order]
 

@@ -22,7 +22,7 @@ def plain(rows: list[tuple]) -> list[tuple]:
     return [(*row, bytes(kept), list(map(tuple, removed))) for *row, kept, removed in rows]
 
 
-@given(REPETITIVE, st.integers(1, 60))
+@given(REPETITIVE, st.integers(1, 400))
 @settings(deadline=None)
 def test_suffixes_and_their_common_prefixes(text, limit):
     data = np.frombuffer(text, np.uint8)
@@ -42,7 +42,7 @@ def test_merging_finds_the_strings_that_several_runs_have(runs):
     assert found.tolist() == [seen[string] > 1 for string in sum(runs, [])]
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 19, 4000])
+@pytest.mark.parametrize("shard_bytes", [1 << 17, 1000])
 def test_odd_rows_lose_the_bytes_that_brute_force_finds(awkward_docs, awkward_rows, as_if_large, shard_bytes):
     result = remove_repeats(with_clashes(awkward_docs, "kept"), 400, shard_bytes)
     assert_same_rows(plain(without_clashes(result)), without_repeats(awkward_rows, 400))
@@ -55,7 +55,7 @@ def test_short_windows_that_repeat_across_many_tiny_shards(spark, width):
     rows = [(n, "".join(chance.choices(pieces, k=chance.randint(0, 60)))) for n in range(150)]
     expected = without_repeats(rows, width)
     assert sum(len(removed) > 1 for *_, removed in expected) > 5
-    assert_same_rows(plain(remove_repeats(frame(spark, rows), width, shard_bytes=2000).collect()), expected)
+    assert_same_rows(plain(remove_repeats(frame(spark, rows), width, shard_bytes=500).collect()), expected)
 
 
 def test_an_empty_corpus(no_docs):
