@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from fieldledger.errors import SettingsError
-from fieldledger.llm.documents import keyed_texts, unwrap, whole_text, with_findings
+from fieldledger.llm.documents import keyed_texts, unwrap, whole_text, with_rare_findings, with_texts
 from fieldledger.llm.suffix_arrays import common_prefixes, found_in_several, suffix_array
 from fieldledger.llm.words import first_of_run, mix, octets_at, owners, text_bytes, text_slices
 from fieldledger.operators.joins import spread_join
@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, width: int = 400, shard_bytes: int = 1 << 17
         findings = materialize(_spans_by_document(occurrences, repeats))
 
     cut = F.arrow_udf(_cut_out, from_arrow_type(_CUT))(whole_text("row.text"), "spans")
-    rows = with_findings(docs, findings).withColumn("cut", cut)
+    rows = with_rare_findings(docs, findings).withColumn("cut", cut)
     return unwrap(rows, kept=F.col("cut.kept"), removed=F.col("cut.removed"))
 
 
@@ -96,8 +96,8 @@ def _sliced_passages(texts: DataFrame, occurrences: DataFrame, slice_bytes: int,
     slices = distinct.groupBy("anchor").agg(F.ceil(F.sum("length") / slice_bytes).alias("slices")).where("slices > 1")
     wanted = spread_join(distinct, scratch.copy(slices), "anchor", "left").fillna({"slices": 1})
     passage = F.struct("anchor", "digest", "copies", "slices", "home.start", "length")
-    wanted = wanted.groupBy("home.key").agg(F.collect_list(passage).alias("passages"))
-    homes = texts.dropDuplicates(["key"]).join(wanted, "key").select("text", "passages")
+    wanted = scratch.copy(wanted.groupBy("home.key").agg(F.collect_list(passage).alias("passages")))
+    homes = with_texts(wanted, texts).select("text", "passages")
     passages = homes.mapInArrow(_read_passages, "anchor long, digest binary, copies long, slices long, text binary")
     return passages.withColumn("slice", F.pmod(F.xxhash64("digest"), "slices"))
 
