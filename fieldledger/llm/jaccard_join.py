@@ -33,7 +33,7 @@ ship_with_tasks(__name__)
 FIRST_BLOCK_SETS, GRID_BLOCK_SETS, BLOCK_SHINGLES = 96, 1024, 1 << 21
 
 # Boilerplate is recognised in a sample. That only orders the signatures: it saves time and cannot lose a link.
-_PROBE_FRACTION, _COMMON_SIGNATURES = 0.02, 1 << 17
+_PROBE_FRACTION, _PROBE_TEXTS, _COMMON_SIGNATURES = 0.02, 1_000_000, 1 << 17
 
 _TILE = ["band", "leader"]
 
@@ -178,7 +178,8 @@ def _on_grid(members: DataFrame) -> DataFrame:
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    sample = texts.select("text").sample(_PROBE_FRACTION, seed=0).distinct()
+    fraction = min(_PROBE_FRACTION, _PROBE_TEXTS / max(texts.count(), 1))
+    sample = texts.select("text").sample(fraction, seed=0).distinct()
     counts = sample.mapInArrow(partial(_all_signatures, similarity), "signature long").groupBy("signature").count()
     common = counts.where("count > 1").orderBy(F.desc("count"), "signature").limit(_COMMON_SIGNATURES).toArrow()
     common = np.sort(common["signature"].to_numpy().view(np.uint64))
