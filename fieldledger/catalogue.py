@@ -91,6 +91,7 @@ JOBS = _by_name(
     exports.beneficiary_text_export,
     exports.district_attendance_export,
     exports.attendance_chunk_export,
+    exports.officer_contacts_export,
     recovery.resumable_beneficiary_export,
     recovery.restart_drill,
     edits.activity_upsert,

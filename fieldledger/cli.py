@@ -70,7 +70,8 @@ def _snapshot(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, given: argparse.Namespace) -> None:
-    named_report_export(spark, _source(spark, given), given.out, given.date, _options(given), given.name, given.reports)
+    report = given.name, given.reports, given.postgresql, given.strict
+    named_report_export(spark, _source(spark, given), given.out, given.date, _options(given), *report)
 
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -174,9 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = commands.add_parser("snapshot", parents=[export], help="back up the source relations")
     snapshot.set_defaults(run=_snapshot)
 
-    sql = commands.add_parser("sql", parents=[export], help="export a report that is kept as a SQL file")
+    sql = commands.add_parser("sql", parents=[export, strict], help="export a report that is kept as a SQL file")
     sql.add_argument("name", help="the file's name without .sql")
     sql.add_argument("--reports", default=BUILT_IN_REPORTS, metavar="FOLDER", help="where the SQL files are")
+    sql.add_argument("--postgresql", action="store_true", help="read the file in the source database's spelling")
     sql.set_defaults(run=_sql)
 
     run = commands.add_parser("run", parents=[export, strict], help="run one report or job")

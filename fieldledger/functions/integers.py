@@ -7,6 +7,8 @@ characters, and it builds an exception for each value it refuses, which makes ba
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldledger.functions.text import sql_text
+
 _ANY_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _LOOSE_SPELLING = r"\A\s*[+-]?0*[0-9]{1,19}\s*\z"
 _PLAIN_SPELLING = r"\A(?:-?[1-9][0-9]{0,18}|0)\z"
@@ -49,3 +51,18 @@ def round_to_integer(number: Column, *, decimal: bool = False) -> Column:
         return F.round(number).try_cast("bigint")
     nearest = F.rint(number)
     return F.when((nearest >= -_LONG_LIMIT) & (nearest < _LONG_LIMIT), nearest.try_cast("bigint"))
+
+
+def to_integer_sql(operand: str, *, strict: bool = False) -> str:
+    """SQL that reads text like ``to_integer`` and a number like ``round_to_integer``.
+
+    The type of the SQL expression ``operand`` is a constant, so the optimiser keeps only one branch.
+    """
+    text, kind = f"CAST({operand} AS STRING)", f"typeof({operand})"
+    value = (
+        f"CASE WHEN {kind} IN ('float', 'double') THEN try_cast(rint(try_cast({operand} AS DOUBLE)) AS BIGINT)"
+        f" WHEN {kind} LIKE 'decimal%' THEN try_cast(try_cast({operand} AS DECIMAL(38)) AS BIGINT)"
+        f" WHEN {kind} <> 'string' OR {text} RLIKE {sql_text(_LOOSE_SPELLING)} THEN try_cast({operand} AS BIGINT) END"
+    )
+    failure = f"CASE WHEN {text} IS NOT NULL THEN raise_error('not a 64-bit integer: ' || {text}) END"
+    return f"(coalesce({value}, {failure}))" if strict else f"({value})"

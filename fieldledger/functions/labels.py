@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fieldledger.functions.text import sql_name, sql_text
 from fieldledger.programme import DEFAULT_LANGUAGE
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -44,6 +45,16 @@ def json_label(text: Column, language: str = DEFAULT_LANGUAGE, *, strict: bool =
     return label
 
 
+def json_label_sql(operand: str, language: str, *, strict: bool = False) -> str:
+    """``json_label`` of the SQL expression ``operand``, as SQL."""
+    options = "map({})".format(", ".join(sql_text(part) for option in _STANDARD_JSON.items() for part in option))
+    text, member = f"CAST({operand} AS STRING)", sql_name(language)
+    elements = f"""from_json('[' || {text} || ',"' || sha1({text}) || '"]', 'array<string>', {options})"""
+    label = f"from_json({text}, {sql_text(f'{member} string')}, {options}).{member}"
+    failure = f" WHEN {text} IS NOT NULL THEN raise_error('malformed JSON: ' || {text})" if strict else ""
+    return f"(CASE WHEN slice({elements}, 2, 2) = array(sha1({text})) THEN {label}{failure} END)"
+
+
 def translations(text: Column) -> Column:
     """A map of the object's members whose value is a JSON string; null if it is no object."""
     members = F.from_json(text, "map<string,string>", _STANDARD_JSON)

@@ -10,7 +10,17 @@ MIN_IDENTIFIER_DIGITS = 10
 
 def quoted(name: str) -> Column:
     """The column called exactly ``name``, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql_name(name))
+
+
+def sql_name(name: str) -> str:
+    """``name`` as a quoted name in Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a literal in Spark SQL, in which not even ``${...}`` is replaced."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def join_parts(*parts: Column) -> Column:

@@ -4,6 +4,7 @@ import os
 from datetime import date
 from functools import partial, reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from fieldledger.running import side_by_side
 from fieldledger.sinks.datasets import Dataset, ExportOptions, dated, open_dataset, stored_dates, write_dataset
 from fieldledger.sinks.formats import CSV, XLSX
 from fieldledger.sources import Source, SourceLike, open_source
-from fieldledger.workspace import fresh_folder
+from fieldledger.workspace import Scratch, fresh_folder
 
 # The titles under which the two daily reports are exported.
 BENEFICIARY_TITLE = "Beneficiary"
@@ -98,9 +99,45 @@ def named_report_export(
     options: ExportOptions = ExportOptions(),
     name: str = "group_roster",
     reports: str | os.PathLike = BUILT_IN_REPORTS,
+    postgresql: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Export the report in ``<reports>/<name>.sql``; an unknown name or relation writes nothing."""
-    return _export(named_report(spark, source, name, reports), name, folder, day, options)
+    """Export the report in ``<reports>/<name>.sql``; an unknown name or relation writes nothing.
+
+    With ``postgresql`` the file is read in the source database's spelling. A value that its casts cannot
+    read is exported as null or, if ``strict``, fails the job, which then publishes nothing.
+    """
+    report = named_report(spark, source, name, reports, postgresql, strict)
+    if not strict:
+        return _export(report, name, folder, day, options)
+    with Scratch() as scratch:
+        try:
+            checked = scratch.copy(report)
+        except PySparkException as failure:
+            if failure.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise UnreadableValues(f"{name}: {failure.getMessageParameters()['errorMessage']}") from failure
+        return _export(checked, name, folder, day, options)
+
+
+def officer_contacts_export(
+    spark: SparkSession,
+    source: SourceLike,
+    folder: str | None = None,
+    day: date = CLOSING_DATE,
+    options: ExportOptions = ExportOptions(),
+    strict: bool = False,
+) -> DataFrame:
+    """Export the contact list of group officers from its file in the source database's spelling.
+
+    The stored headings are the file's; the rows come back under plain column names. If ``strict``, an
+    officer's unreadable age or malformed education label fails the job.
+    """
+    stored = named_report_export(
+        spark, source, folder, day, options, "officer_contacts", postgresql=True, strict=strict
+    )
+    person = ("full_name", "fathersname", "age_years", "education_english", "b_mobile_number")
+    return stored.toDF("member_uid", "group_name", *person, "is_president", "is_cashier", "is_secretary")
 
 
 def beneficiary_shareable_export(

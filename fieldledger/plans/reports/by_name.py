@@ -25,7 +25,12 @@ VIEWS: dict[str, View] = {
 
 
 def named_report(
-    spark: SparkSession, source: SourceLike, name: str = "group_roster", reports: str | os.PathLike = BUILT_IN_REPORTS
+    spark: SparkSession,
+    source: SourceLike,
+    name: str = "group_roster",
+    reports: str | os.PathLike = BUILT_IN_REPORTS,
+    postgresql: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Run ``<reports>/<name>.sql``; by default the roster of group members and officers."""
-    return run_sql(open_source(spark, source), load_sql(name, reports), VIEWS)
+    return run_sql(open_source(spark, source), load_sql(name, reports), VIEWS, postgresql, strict)

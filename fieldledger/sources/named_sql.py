@@ -1,4 +1,4 @@
-"""Reports that are kept as Spark SQL files and run by name."""
+"""Reports that are kept as SQL files and run by name."""
 
 import os
 import re
@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from fieldledger.errors import UnknownName
+from fieldledger.sources.postgresql import as_spark_sql
 from fieldledger.sources.relations import SCHEMA_PREFIX, Source
 from fieldledger.sources.schemas import SCHEMAS
 
@@ -17,20 +18,14 @@ View = Callable[[Source], DataFrame]
 # Quoted text and comments come first, so that a name or semicolon inside them is left alone.
 _TOKEN = re.compile(
     r"""(?P<verbatim>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/)"""
-    rf"|(?<![\w.])(?:{re.escape(SCHEMA_PREFIX)})?(?P<tick>`?)(?P<name>\w+)(?P=tick)"
+    rf"|(?<![\w.])(?:`?{SCHEMA_PREFIX.rstrip('.')}`?\.)?(?P<spelt>(?P<tick>`?)(?P<name>\w+)(?P=tick))"
     r"|`[^`]*`|(?P<end>;)",
     re.IGNORECASE | re.DOTALL,
 )
 
-# A file that begins with this line may use the spellings below.
+# A file that begins with this line is always read in PostgreSQL's spelling.
 POSTGRESQL_MARK = "-- spelling: postgresql"
 
-_POSTGRESQL = re.compile(
-    r"""(?P<json>[\w.]+)::jsonb?\s*->>\s*'(?P<member>\w+)'"""
-    r"""|"(?P<quoted>(?:[^"]|"")*)"|(?P<cast>::text\b)|'(?:[^'\\]|\\.)*'|--[^\n]*|/\*.*?\*/""",
-    re.IGNORECASE | re.DOTALL,
-)
-
 
 def load_sql(name: str, folder: str | os.PathLike) -> str:
     """The text of ``<folder>/<name>.sql``."""
@@ -40,11 +35,13 @@ def load_sql(name: str, folder: str | os.PathLike) -> str:
     return reports[name].read_text(encoding="utf-8")
 
 
-def run_sql(source: Source, text: str, views: Mapping[str, View] | None = None) -> DataFrame:
+def run_sql(
+    source: Source, text: str, views: Mapping[str, View] | None = None, postgresql: bool = False, strict: bool = False
+) -> DataFrame:
     """Plan one query over the relations of ``source``, plain or ``core.``-qualified, and over ``views`` of it.
 
     Those that it names are bound as common table expressions, so the session's own views stay untouched.
-    After ``POSTGRESQL_MARK``, ``"Quoted Name"``, ``value::text`` and ``column::json->>'member'`` are understood too.
+    With ``postgresql`` the text is in that spelling, and ``strict`` makes its casts fail on what they cannot read.
     """
     named: dict[str, DataFrame] = {}
 
@@ -54,10 +51,10 @@ def run_sql(source: Source, text: str, views: Mapping[str, View] | None = None)
             return "" if token["end"] else token[0]
         if name not in named:
             named[name] = source.as_stored(name) if name in SCHEMAS else views[name](source)
-        return name
+        return token["spelt"]
 
-    if text.lstrip().startswith(POSTGRESQL_MARK):
-        text = _POSTGRESQL.sub(_respell, text)
+    if postgresql or text.lstrip().startswith(POSTGRESQL_MARK):
+        text = as_spark_sql(text, strict)
     query = _TOKEN.sub(bind, text)
     if named:
         bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in named)
@@ -68,11 +65,3 @@ def run_sql(source: Source, text: str, views: Mapping[str, View] | None = None)
         if failure.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
             raise
         raise UnknownName(f"unknown relation {failure.getMessageParameters()['relationName']}") from failure
-
-
-def _respell(token: re.Match) -> str:
-    if token["json"]:
-        return f"get_json_object({token['json']}, '$.{token['member']}')"
-    if token["quoted"]:
-        return "`" + token["quoted"].replace('""', '"').replace("`", "``") + "`"
-    return "::string" if token["cast"] else token[0]
