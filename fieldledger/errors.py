@@ -39,3 +39,7 @@ class DamagedOutput(LedgerError):
 
 class TransferFailed(LedgerError):
     """Some files of a bundle did not arrive; a later delivery resumes where this one stopped."""
+
+
+class LinkRefused(LedgerError):
+    """A bundle has been uploaded, but the store issued no link to it."""

@@ -8,7 +8,7 @@ from functools import partial
 from typing import TypeVar
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 from fieldledger.session import ship_with_tasks
 
@@ -39,13 +39,13 @@ class Courier:
         files, path = self.locate(origin)
         offsets = range(0, files.get_file_info(path).size or 1, self.piece_bytes)
         if len(offsets) == 1:
-            return self._with_retries(partial(self._send_piece, origin, 0, target))
+            return self.with_retries(partial(self._send_piece, origin, 0, target))
         if self._digest(target) == (digest := self._digest(origin)):
             return 0
 
         pieces = {f"{workshop}/{offset:016d}": offset for offset in offsets}
-        sent = {piece: self._with_retries(partial(self._send_piece, origin, pieces[piece], piece)) for piece in pieces}
-        self._with_retries(partial(self.compose, list(pieces), target))
+        sent = {piece: self.with_retries(partial(self._send_piece, origin, pieces[piece], piece)) for piece in pieces}
+        self.with_retries(partial(self.compose, list(pieces), target))
         if self._digest(target) != digest:
             raise OSError(f"{target} differs from its source")
         for piece in filter(sent.get, pieces):
@@ -55,12 +55,12 @@ class Courier:
 
     def send(self, target: str, piece: bytes) -> None:
         """Store ``piece`` as the file ``target``."""
-        with self._create(target) as stream:
+        with self.create(target) as stream:
             stream.write(piece)
 
     def compose(self, pieces: Sequence[str], target: str) -> None:
         """Store the files ``pieces``, end to end, as the file ``target``."""
-        with self._create(target) as stream:
+        with self.create(target) as stream:
             for files, path in map(self.locate, pieces):
                 with files.open_input_file(path) as piece:
                     stream.write(piece.read())
@@ -69,6 +69,21 @@ class Courier:
         """The file system that holds ``address``, and the path within it."""
         return locate(address)
 
+    def create(self, address: str) -> NativeFile:
+        """Open the file ``address`` for writing from its start, creating its folder if needed."""
+        files, path = self.locate(address)
+        files.create_dir(path.rpartition("/")[0])
+        return files.open_output_stream(path, compression=None)
+
+    def with_retries(self, action: Callable[[], T]) -> T:
+        """Try ``action`` up to ``attempts`` times, waiting twice as long after each ``OSError``."""
+        for attempt in range(1, self.attempts):
+            try:
+                return action()
+            except OSError:
+                time.sleep(self.wait * 2 ** (attempt - 1))
+        return action()
+
     def _send_piece(self, origin: str, offset: int, target: str) -> int:
         files, path = self.locate(origin)
         with files.open_input_file(path) as stream:
@@ -80,19 +95,6 @@ class Courier:
             raise OSError(f"{target} differs from what was sent")
         return len(piece)
 
-    def _with_retries(self, action: Callable[[], T]) -> T:
-        for attempt in range(1, self.attempts):
-            try:
-                return action()
-            except OSError:
-                time.sleep(self.wait * 2 ** (attempt - 1))
-        return action()
-
-    def _create(self, address: str):
-        files, path = self.locate(address)
-        files.create_dir(path.rpartition("/")[0])
-        return files.open_output_stream(path, compression=None)
-
     def _digest(self, address: str) -> bytes | None:
         files, path = self.locate(address)
         if not files.get_file_info(path).is_file:
