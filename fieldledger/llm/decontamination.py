@@ -1,8 +1,9 @@
 """Finding benchmark items, also edited ones, in training documents: seed first, then align.
 
-Words are compared without case and punctuation. The rarer word n-grams of each item are its seeds.
-Where a passage of a document holds two seeds of one item, the two are aligned word by word with the
-Smith-Waterman algorithm, which tolerates changed, added and missing words.
+Words are compared without case and punctuation. The rarer word n-grams of each item are its seeds, both
+unbroken ones and those that skip a word, so that evenly spread edits cannot hit them all. Where a passage
+of a document holds two seeds of one item, the two are aligned word by word with the Smith-Waterman
+algorithm, which tolerates changed, added and missing words.
 """
 
 import unicodedata
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldledger.llm.documents import keyed_texts, unwrap, whole_text, with_findings, with_rare_findings, with_texts
-from fieldledger.llm.words import Words, hash_lists, hash_ngrams, owners, split_words, text_bytes, text_slices
+from fieldledger.llm.words import Words, hash_lists, hash_ngrams, mix, owners, split_words, text_bytes, text_slices
 from fieldledger.operators.joins import spread_join, spread_many_to_many
 from fieldledger.operators.sieves import single_bit
 from fieldledger.session import ship_with_tasks
@@ -39,10 +40,10 @@ _START_BITS = 32
 class Matching:
     """When a passage counts as a copy of an item.
 
-    A seed has ``seed_words`` words. The ``common_share`` of an item's n-grams that is most frequent in
-    the corpus is not used, and neither are phrases of a template, which more than ``template_items``
-    items have, unless the item has nothing else. Rarity is judged within each item, so an item keeps
-    its seeds however often it has leaked.
+    A seed has ``seed_words`` words, in a row or with any one word before the last. The ``common_share``
+    of an item's n-grams that is most frequent in the corpus is not used, and neither are phrases of a
+    template, which more than ``template_items`` items have, unless the item has nothing else. Rarity
+    is judged within each item, so an item keeps its seeds however often it has leaked.
 
     A copy scores ``min_similarity`` of what the item scores against itself, or as much as
     ``ample_words`` equal words do. It never scores less than ``least_words`` do, unless it is the whole item.
@@ -129,7 +130,7 @@ def _distinct_items(benchmark: DataFrame, folding: np.ndarray, seed_words: int)
         for batch in text_slices(batches):
             words, offsets = _folded_words(folding, batch["text"])
             items = np.split(words.hashes, words.bounds[1:-1])
-            grams = [np.unique(hash_ngrams(item, seed_words)) for item in items]
+            grams = [np.unique(np.concatenate([*_grams_by_span(item, seed_words).values()])) for item in items]
             columns = [batch["item_id"], np.diff(offsets), hash_lists(items), hash_lists(grams)]
             yield pa.record_batch(columns, ["item_id", "bytes", "words", "grams"])
 
@@ -140,6 +141,15 @@ def _distinct_items(benchmark: DataFrame, folding: np.ndarray, seed_words: int)
     return items.withColumn("item", F.monotonically_increasing_id())
 
 
+def _grams_by_span(words: np.ndarray, seed_words: int) -> dict[int, np.ndarray]:
+    """The hashes of the unbroken and of the skipping n-gram from each word on, by the number of words they span."""
+    grams = {seed_words: hash_ngrams(words, seed_words)}
+    if seed_words > 1:
+        lasts = words[seed_words:]
+        grams[seed_words + 1] = mix(mix(hash_ngrams(words, seed_words - 1)[: len(lasts)]) ^ lasts)
+    return grams
+
+
 def _sieve(grams: DataFrame) -> np.ndarray:
     """A bitmap of bounded size in which the bit of every ``gram`` is set. A false hit only fails to join later."""
     fewest, most = _SIEVE_BITS
@@ -156,13 +166,14 @@ def _find_hits(
     """The n-grams of the texts that pass the sieve, with their offsets in bytes."""
     for batch in text_slices(batches):
         words, offsets = _folded_words(folding, batch["text"])
-        grams = hash_ngrams(words.hashes, seed_words).view(np.int64)
-        places = np.flatnonzero(sieve[grams >> 6 & len(sieve) - 1] >> (grams & 63) & 1)
-        rows = owners(words.bounds)[places]
-        whole = places + seed_words <= words.bounds[rows + 1]
-        places, rows = places[whole], rows[whole]
-        columns = [batch["key"].take(rows), grams[places], words.starts[places] - offsets[rows]]
-        yield pa.record_batch(columns, ["key", "gram", "offset"])
+        row_of = owners(words.bounds)
+        for span, grams in _grams_by_span(words.hashes, seed_words).items():
+            grams = grams.view(np.int64)
+            places = np.flatnonzero(sieve[grams >> 6 & len(sieve) - 1] >> (grams & 63) & 1)
+            places = places[places + span <= words.bounds[row_of[places] + 1]]
+            rows = row_of[places]
+            columns = [batch["key"].take(rows), grams[places], words.starts[places] - offsets[rows]]
+            yield pa.record_batch(columns, ["key", "gram", "offset"])
 
 
 def _rare_seeds(grams: DataFrame, hits: DataFrame, matching: Matching) -> DataFrame:

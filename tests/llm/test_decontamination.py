@@ -56,6 +56,14 @@ def test_exact_and_edited_copies_are_flagged_and_nothing_else(spark, benchmark,
     assert_same_rows([row[:-1] for row in without_clashes(flag_contaminated(docs, benchmark))], expected)
 
 
+def test_a_copy_that_keeps_no_three_words_in_a_row_is_flagged(spark, benchmark):
+    def with_every_third_changed(item: str, first: int) -> str:
+        return " ".join("other" if place % 3 == first else word for place, word in enumerate(item.split()))
+
+    docs = frame(spark, [(item, with_every_third_changed(ITEMS[item], first)) for item in (1, 2) for first in range(3)])
+    assert_same_rows(flag_contaminated(docs, benchmark).select("doc_id", "item_id"), [(1, 1), (2, 2)] * 3)
+
+
 def test_a_copy_is_located_in_bytes(spark, benchmark):
     before = "é😀 " * 500
     (copy,) = find_copies(frame(spark, [(4, f"{before}{ITEMS[1]}, and again {ITEMS[1]}")] * 2), benchmark).collect()
