@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldledger.errors import SettingsError
-from fieldledger.llm.documents import keyed_texts, unwrap, with_findings, with_rare_findings
+from fieldledger.llm.documents import keyed_texts, unwrap, with_findings, with_rare_findings, with_texts
 from fieldledger.llm.shingles import BAND_BITS, Similarity
 from fieldledger.llm.words import hash_lists, text_slices
 from fieldledger.operators.graph import find_roots, follow_roots
 from fieldledger.operators.joins import spread_join
+from fieldledger.operators.sieves import sift
 from fieldledger.session import ship_with_tasks
 from fieldledger.workspace import Scratch, materialize
 
@@ -114,10 +115,14 @@ class _Join:
         nodes = self.rows.where("row_id = node").select("node", "key", "n_shingles")
         self.members = _tile_members(signed, nodes, scratch)
         scratch.release(signed)
-        wanted = nodes.join(self.members.select("node").distinct(), "node").select("key", "node")
-        wanted = texts.dropDuplicates(["key"]).join(wanted, "key").select("node", "text")
+        wanted = scratch.copy(nodes.join(self.members.select("node").distinct(), "node").select("key", "node"))
+        wanted = with_texts(wanted, texts).select("node", "text")
         self._sets = scratch.copy(wanted.mapInArrow(partial(_read_sets, similarity), "node long, shingles array<long>"))
 
+    def narrow(self, members: DataFrame) -> None:
+        """Keep most sets that the stored table ``members`` does not name out of the shuffles of later comparisons."""
+        self._sets, _ = sift(self._sets, members, "node")
+
     def compare(self, cells: DataFrame, spanning: bool) -> DataFrame:
         """The links ``a``, ``b``, ``jaccard`` within each ``cell`` of each tile."""
         similarity = self._similarity
@@ -150,6 +155,7 @@ def _connect(join: _Join, scratch: Scratch) -> Iterator[DataFrame]:
     tiles = components.agg(largest.alias("largest"), (F.sum("count") - F.max("count")).alias("strays"))
     tiles, unsettled = scratch.counted_copy(tiles.where("strays > 0"))
     if unsettled:
+        join.narrow(crowded)
         crowded = spread_join(crowded, tiles, _TILE).withColumn("stray", F.col("root") != F.col("largest"))
         links, found = scratch.counted_copy(join.compare(_on_grid(crowded), spanning=True))
         if found:
@@ -193,7 +199,8 @@ def _tile_members(signed: DataFrame, nodes: DataFrame, scratch: Scratch) -> Data
     leaders = postings.groupBy("signature").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
     leaders = scratch.copy(leaders.where("nodes > 1").drop("nodes"))
     band = F.col("signature").bitwiseAND(2**BAND_BITS - 1).cast("int").alias("band")
-    members = spread_join(postings, leaders, "signature").select(band, "leader", "node").distinct()
+    shared, _ = sift(postings, leaders, "signature")
+    members = spread_join(shared, leaders, "signature").select(band, "leader", "node").distinct()
     members = scratch.copy(members.join(nodes.drop("key"), "node"))
     tiles = members.groupBy(*_TILE).agg(F.count("*").alias("members"), F.min("n_shingles").alias("smallest"))
     tiles = tiles.where((F.col("members") > 1) & (F.col("smallest") <= F.pow(2, "band")))
