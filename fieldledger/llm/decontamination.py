@@ -13,7 +13,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,9 +41,8 @@ class Matching:
     """When a passage counts as a copy of an item.
 
     A seed has ``seed_words`` words, in a row or with any one word before the last. The ``common_share``
-    of an item's n-grams that is most frequent in the corpus is not used, and neither are phrases of a
-    template, which more than ``template_items`` items have, unless the item has nothing else. Rarity
-    is judged within each item, so an item keeps its seeds however often it has leaked.
+    of an item's n-grams that is most frequent in the corpus is not used. Rarity is judged within each
+    item, so an item keeps its seeds however often it has leaked, and however many items share them.
 
     A copy scores ``min_similarity`` of what the item scores against itself, or as much as
     ``ample_words`` equal words do. It never scores less than ``least_words`` do, unless it is the whole item.
@@ -51,7 +50,6 @@ class Matching:
 
     seed_words: int = 3
     common_share: float = 0.1
-    template_items: int = 16
     min_similarity: float = 0.5
     ample_words: int = 13
     least_words: int = 7
@@ -90,12 +88,13 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
         seeded = scratch.copy(_seeded_passages(hits, scratch.copy(_rare_seeds(grams, hits, matching))))
         seeded = scratch.copy(spread_join(seeded, items.select("item", "item_id", "words"), "item"))
 
-        def align_all(passages: pa.Array, item_words: pa.Array) -> pa.Array:
-            return _align_batch(folding, passages, item_words)
+        def align_all(passages: pa.Array, item_words: pa.Array, least_scores: pa.Array) -> pa.Array:
+            return _align_batch(folding, passages, item_words, least_scores)
 
         passage = F.substring(F.col("text").cast("binary"), F.col("offset") + 1, F.col("length"))
         align = F.arrow_udf(align_all, "struct<score: long, start: long, end: long>").asNondeterministic()
-        aligned = with_texts(seeded, texts).withColumn("text", passage).withColumn("best", align("text", "words"))
+        best = align("text", "words", _least_score(matching))
+        aligned = with_texts(seeded, texts).withColumn("text", passage).withColumn("best", best)
         return materialize(_best_copies(aligned, matching))
 
 
@@ -119,6 +118,43 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, in
     return best
 
 
+def passing_alignment(item: np.ndarray, passage: np.ndarray, least: float, known: dict) -> tuple[int, int, int]:
+    """The ``local_alignment`` if it scores ``least`` or more, else zeros.
+
+    Only the stretches that can hold it are aligned, and the result is kept in ``known``. So a stretch that
+    many items share is aligned once for all of them, and a template's phrase that is too short for none.
+    """
+    item = item[_promising_stretch(item, passage, least)]
+    if not len(item):
+        return 0, 0, 0
+    stretch = _promising_stretch(passage, item, least)
+    passage = passage[stretch]
+    if not len(passage):
+        return 0, 0, 0
+    pair = item.tobytes(), passage.tobytes()
+    if pair not in known:
+        known[pair] = local_alignment(item, passage)
+    score, start, end = known[pair]
+    return (score, stretch.start + start, stretch.start + end) if score >= least else (0, 0, 0)
+
+
+def _promising_stretch(words: np.ndarray, other: np.ndarray, least: float) -> slice:
+    """The part of ``words`` that holds every best alignment with ``other``, if that scores ``least`` or more.
+
+    No part of an alignment scores more than it would if each word that ``other`` has anywhere were a match,
+    and a best alignment neither starts nor ends with a part that loses points.
+    """
+    other = np.sort(other)
+    shared = other.searchsorted(words) < other.searchsorted(words, "right")
+    totals = np.zeros(len(words) + 1, np.int64)
+    np.where(shared, MATCH, EDIT).cumsum(out=totals[1:])
+    ends = np.flatnonzero(totals - np.minimum.accumulate(totals) >= least)
+    if not len(ends):
+        return slice(0, 0)
+    starts = np.flatnonzero(np.maximum.accumulate(totals[::-1])[::-1] - totals >= least)
+    return slice(int(totals[: ends[0] + 1].argmin()), len(words) - int(totals[starts[-1] :][::-1].argmax()))
+
+
 def _closest_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     closest = F.min_by("item_id", F.struct(-F.col("similarity"), F.isnull("item_id"), "item_id"))
     copies = find_copies(docs, benchmark, matching).groupBy("key")
@@ -178,13 +214,11 @@ def _find_hits(
 
 def _rare_seeds(grams: DataFrame, hits: DataFrame, matching: Matching) -> DataFrame:
     """The seeds of each item, and how many of them a passage ``needs``."""
-    sharing = grams.groupBy("gram").agg(F.count("*").alias("items"))
-    usage = sharing.join(hits.groupBy("gram").agg(F.count("*").alias("hits")), "gram", "left").fillna({"hits": 0})
+    usage = hits.groupBy("gram").agg(F.count("*").alias("hits"))
     item = Window.partitionBy("item")
-    own = F.col("items") <= F.greatest(F.min("items").over(item), F.lit(matching.template_items))
     rank = F.row_number().over(item.orderBy(F.desc("hits"), "gram"))
     rare = rank > F.count("*").over(item) * matching.common_share
-    seeds = spread_join(grams, usage, "gram").withColumn("own", own).where("own").withColumn("rare", rare).where("rare")
+    seeds = spread_join(grams, usage, "gram", "left").fillna({"hits": 0}).withColumn("rare", rare).where("rare")
     return seeds.select("gram", "item", "bytes", F.least(F.count("*").over(item), F.lit(2)).alias("needs"))
 
 
@@ -199,21 +233,28 @@ def _seeded_passages(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     return passages.select("key", "item", F.col("offset").cast("int"), (2 * stride).cast("int").alias("length"))
 
 
-def _align_batch(folding: np.ndarray, passages: pa.Array, item_words: pa.Array) -> pa.Array:
+def _align_batch(folding: np.ndarray, passages: pa.Array, item_words: pa.Array, least_scores: pa.Array) -> pa.Array:
     found = []
-    for batch in text_slices([pa.record_batch({"text": passages, "item": item_words})]):
+    for batch in text_slices([pa.record_batch({"text": passages, "item": item_words, "least": least_scores})]):
         words, offsets = _folded_words(folding, batch["text"])
-        for item, offset, first, last in zip(batch["item"], offsets, words.bounds, words.bounds[1:]):
-            score, start, end = local_alignment(item.values.to_numpy().view(np.uint64), words.hashes[first:last])
+        leasts, known = batch["least"].to_pylist(), {}
+        for item, least, offset, first, last in zip(batch["item"], leasts, offsets, words.bounds, words.bounds[1:]):
+            hashes = item.values.to_numpy().view(np.uint64)
+            score, start, end = passing_alignment(hashes, words.hashes[first:last], least, known)
             span = (words.starts[first + start] - offset, words.ends[first + end - 1] - offset) if score else (0, 0)
             found.append((score, *span))
     return pa.array(found, pa.struct([(name, pa.int64()) for name in ("score", "start", "end")]))
 
 
+def _least_score(matching: Matching) -> Column:
+    length = F.size("words")
+    enough = F.greatest(length * matching.min_similarity, F.lit(matching.least_words))
+    return MATCH * F.least(enough, F.lit(matching.ample_words), length)
+
+
 def _best_copies(aligned: DataFrame, matching: Matching) -> DataFrame:
     length, worth = F.size("words"), F.col("best.score") / MATCH
-    enough = F.greatest(length * matching.min_similarity, F.lit(matching.least_words))
-    copies = aligned.where(worth >= F.least(enough, F.lit(matching.ample_words), length))
+    copies = aligned.where(F.col("best.score") >= _least_score(matching))
     span = [(F.col("offset") + F.col("best")[edge]).alias(edge) for edge in ("start", "end")]
     best = F.min(F.struct((-worth).alias("order"), (worth / length).alias("similarity"), *span))
     copies = copies.groupBy("key", "item", "item_id").agg(best.alias("best"))

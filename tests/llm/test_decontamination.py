@@ -8,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fieldledger.llm.decontamination import EDIT, MATCH, find_copies, flag_contaminated, local_alignment
+from fieldledger.llm.decontamination import (
+    EDIT,
+    MATCH,
+    find_copies,
+    flag_contaminated,
+    local_alignment,
+    passing_alignment,
+)
 from fieldledger.llm.documents import read_table
 from fieldledger.llm.queries import contamination_report
 from tests.comparing import assert_same_rows
@@ -40,6 +47,21 @@ def test_an_alignment_scores_what_the_whole_table_does(item, passage):
     assert score == best_score(item, passage) == best_score(item, passage[start:end])
 
 
+@given(st.lists(st.integers(0, 7), max_size=40), st.lists(st.integers(4, 11), max_size=40), st.integers(1, 10))
+@settings(deadline=None, max_examples=500)
+def test_aligning_only_the_promising_stretches_changes_no_alignment_that_passes(item, passage, least):
+    item, passage = np.array(item), np.array(passage)
+    whole = local_alignment(item, passage)
+    assert passing_alignment(item, passage, least, {}) == (whole if whole[0] >= least else (0, 0, 0))
+
+
+@pytest.mark.parametrize(("shared", "expected", "alignments"), [(60, (120, 10, 70), 1), (5, (0, 0, 0), 0)])
+def test_a_stretch_that_items_share_is_aligned_once_at_most(shared, expected, alignments):
+    items, known = [np.r_[1000 + number, 10 : 10 + shared, 2000 + number] for number in range(50)], {}
+    assert {passing_alignment(item, np.arange(100), 26, known) for item in items} == {expected}
+    assert len(known) == alignments
+
+
 def test_exact_and_edited_copies_are_flagged_and_nothing_else(spark, benchmark, awkward_rows, as_if_large):
     chance = random.Random(3)
     copies = [(0, ITEMS[0]), (3, ITEMS[3]), (1, "“" + ITEMS[1].upper().replace(" ", "”—“"))]
@@ -64,6 +86,16 @@ def test_a_copy_that_keeps_no_three_words_in_a_row_is_flagged(spark, benchmark):
     assert_same_rows(flag_contaminated(docs, benchmark).select("doc_id", "item_id"), [(1, 1), (2, 2)] * 3)
 
 
+def test_text_that_many_items_share_is_a_copy_of_each(spark):
+    chance = random.Random(11)
+    passage, head, tail = prose(chance, 60), prose(chance, 20), prose(chance, 19)
+    items = [f"{passage} {prose(chance, 10)}" for _ in range(17)] + [f"{head} {n} {tail}" for n in range(40)]
+    families = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    docs = frame(spark, [(1, f"it says {passage}"), (2, f"{head} 999 {tail}"), (3, " ".join(passage.split()[:6]))])
+    expected = [(1 if item < 17 else 2, item) for item in range(len(items))]
+    assert_same_rows(find_copies(docs, families).select("doc_id", "item_id"), expected)
+
+
 def test_a_copy_is_located_in_bytes(spark, benchmark):
     before = "é😀 " * 500
     (copy,) = find_copies(frame(spark, [(4, f"{before}{ITEMS[1]}, and again {ITEMS[1]}")] * 2), benchmark).collect()
