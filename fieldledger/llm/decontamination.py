@@ -1,6 +1,6 @@
 """Finding benchmark items, also edited ones, in training documents: seed first, then align.
 
-Words are compared without case and punctuation. The rarer word n-grams of each item are its seeds, both
+Words are compared without case and punctuation. All word n-grams of each item are its seeds, both
 unbroken ones and those that skip a word, so that evenly spread edits cannot hit them all. Where a passage
 of a document holds two seeds of one item, the two are aligned word by word with the Smith-Waterman
 algorithm, which tolerates changed, added and missing words.
@@ -13,7 +13,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,16 +40,14 @@ _START_BITS = 32
 class Matching:
     """When a passage counts as a copy of an item.
 
-    A seed has ``seed_words`` words, in a row or with any one word before the last. The ``common_share``
-    of an item's n-grams that is most frequent in the corpus is not used. Rarity is judged within each
-    item, so an item keeps its seeds however often it has leaked, and however many items share them.
+    A seed has ``seed_words`` words, in a row or with any one word before the last. Every such n-gram
+    of an item is a seed, however frequent it is in the corpus and however many items share it.
 
     A copy scores ``min_similarity`` of what the item scores against itself, or as much as
     ``ample_words`` equal words do. It never scores less than ``least_words`` do, unless it is the whole item.
     """
 
     seed_words: int = 3
-    common_share: float = 0.1
     min_similarity: float = 0.5
     ample_words: int = 13
     least_words: int = 7
@@ -81,11 +79,12 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     folding, texts = _folding_table(), keyed_texts(docs)
     with Scratch() as scratch:
         items = scratch.copy(_distinct_items(benchmark, folding, matching.seed_words))
-        grams = items.select("item", "bytes", F.explode("grams").alias("gram"))
-        scan = partial(_find_hits, folding, matching.seed_words, _sieve(grams))
+        needs = F.least(F.size("grams"), F.lit(2)).alias("needs")
+        seeds = scratch.copy(items.select("item", "bytes", needs, F.explode("grams").alias("gram")))
+        scan = partial(_find_hits, folding, matching.seed_words, _sieve(seeds))
         schema = StructType([texts.schema["key"]]).add("gram", "long").add("offset", "long")
         hits = scratch.copy(texts.mapInArrow(scan, schema))
-        seeded = scratch.copy(_seeded_passages(hits, scratch.copy(_rare_seeds(grams, hits, matching))))
+        seeded = scratch.copy(_seeded_passages(hits, seeds))
         seeded = scratch.copy(spread_join(seeded, items.select("item", "item_id", "words"), "item"))
 
         def align_all(passages: pa.Array, item_words: pa.Array, least_scores: pa.Array) -> pa.Array:
@@ -212,16 +211,6 @@ def _find_hits(
             yield pa.record_batch(columns, ["key", "gram", "offset"])
 
 
-def _rare_seeds(grams: DataFrame, hits: DataFrame, matching: Matching) -> DataFrame:
-    """The seeds of each item, and how many of them a passage ``needs``."""
-    usage = hits.groupBy("gram").agg(F.count("*").alias("hits"))
-    item = Window.partitionBy("item")
-    rank = F.row_number().over(item.orderBy(F.desc("hits"), "gram"))
-    rare = rank > F.count("*").over(item) * matching.common_share
-    seeds = spread_join(grams, usage, "gram", "left").fillna({"hits": 0}).withColumn("rare", rare).where("rare")
-    return seeds.select("gram", "item", "bytes", F.least(F.count("*").over(item), F.lit(2)).alias("needs"))
-
-
 def _seeded_passages(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     """Passages overlap by half, so a copy of up to twice the item's length lies whole in one of them."""
     stride = 2 * F.col("bytes")

@@ -96,6 +96,17 @@ def test_text_that_many_items_share_is_a_copy_of_each(spark):
     assert_same_rows(find_copies(docs, families).select("doc_id", "item_id"), expected)
 
 
+def test_a_short_excerpt_of_a_long_item_is_flagged_however_often_it_has_leaked(spark):
+    chance = random.Random(12)
+    sizes = [(103, 13), (300, 13), (300, 32), (600, 60), (300, 12)]
+    items = [prose(chance, size) for size, _ in sizes]
+    excerpts = [" ".join(item.split()[50 : 50 + length]) for item, (_, length) in zip(items, sizes)]
+    long_items = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    docs = frame(spark, enumerate(excerpts + [excerpts[1]] * 200))
+    expected = [*enumerate([0, 1, 2, 3, None] + [1] * 200)]
+    assert_same_rows(flag_contaminated(docs, long_items).select("doc_id", "item_id"), expected)
+
+
 def test_a_copy_is_located_in_bytes(spark, benchmark):
     before = "é😀 " * 500
     (copy,) = find_copies(frame(spark, [(4, f"{before}{ITEMS[1]}, and again {ITEMS[1]}")] * 2), benchmark).collect()
