@@ -1,9 +1,9 @@
 """Finding benchmark items, also edited ones, in training documents: seed first, then align.
 
 Words are compared without case and punctuation. All word n-grams of each item are its seeds, both
-unbroken ones and those that skip a word, so that evenly spread edits cannot hit them all. Where a passage
-of a document holds two seeds of one item, the two are aligned word by word with the Smith-Waterman
-algorithm, which tolerates changed, added and missing words.
+unbroken ones and those that skip a word, so that a seed reaches across a changed, added or missing word.
+Where a passage of a document holds two seeds of one item, the two are aligned word by word with the
+Smith-Waterman algorithm, which tolerates such edits. A copy that keeps no two words in a row has no seed.
 """
 
 import unicodedata
@@ -79,8 +79,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     folding, texts = _folding_table(), keyed_texts(docs)
     with Scratch() as scratch:
         items = scratch.copy(_distinct_items(benchmark, folding, matching.seed_words))
-        needs = F.least(F.size("grams"), F.lit(2)).alias("needs")
-        seeds = scratch.copy(items.select("item", "bytes", needs, F.explode("grams").alias("gram")))
+        seeds = scratch.copy(_seeds(items))
         scan = partial(_find_hits, folding, matching.seed_words, _sieve(seeds))
         schema = StructType([texts.schema["key"]]).add("gram", "long").add("offset", "long")
         hits = scratch.copy(texts.mapInArrow(scan, schema))
@@ -165,7 +164,7 @@ def _distinct_items(benchmark: DataFrame, folding: np.ndarray, seed_words: int)
         for batch in text_slices(batches):
             words, offsets = _folded_words(folding, batch["text"])
             items = np.split(words.hashes, words.bounds[1:-1])
-            grams = [np.unique(np.concatenate([*_grams_by_span(item, seed_words).values()])) for item in items]
+            grams = [np.concatenate([*_grams_by_span(item, seed_words).values()]) for item in items]
             columns = [batch["item_id"], np.diff(offsets), hash_lists(items), hash_lists(grams)]
             yield pa.record_batch(columns, ["item_id", "bytes", "words", "grams"])
 
@@ -177,11 +176,14 @@ def _distinct_items(benchmark: DataFrame, folding: np.ndarray, seed_words: int)
 
 
 def _grams_by_span(words: np.ndarray, seed_words: int) -> dict[int, np.ndarray]:
-    """The hashes of the unbroken and of the skipping n-gram from each word on, by the number of words they span."""
+    """The hashes of the unbroken and of the skipping n-gram from each word on, by the number of words they span.
+
+    The same words hash alike in both kinds, so that one kind meets the other where a word is missing or added.
+    """
     grams = {seed_words: hash_ngrams(words, seed_words)}
     if seed_words > 1:
         lasts = words[seed_words:]
-        grams[seed_words + 1] = mix(mix(hash_ngrams(words, seed_words - 1)[: len(lasts)]) ^ lasts)
+        grams[seed_words + 1] = mix(hash_ngrams(words, seed_words - 1)[: len(lasts)] + lasts)
     return grams
 
 
@@ -211,14 +213,24 @@ def _find_hits(
             yield pa.record_batch(columns, ["key", "gram", "offset"])
 
 
+def _seeds(items: DataFrame) -> DataFrame:
+    """The distinct n-grams of each item, and how many hits of one a passage ``needs`` if it has no other.
+
+    One is enough of an item's only n-gram, and two of one that the item repeats, as in a run of one word.
+    """
+    grams = items.select("item", "bytes", F.size("grams").alias("total"), F.explode("grams").alias("gram"))
+    needs = F.when(F.col("total") == 1, 1).when(F.col("count") > 1, 2)
+    return grams.groupBy(*grams.columns).count().select("gram", "item", "bytes", needs.alias("needs"))
+
+
 def _seeded_passages(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     """Passages overlap by half, so a copy of up to twice the item's length lies whole in one of them."""
     stride = 2 * F.col("bytes")
     offset = F.col("offset") - F.col("offset") % stride
     offsets = F.array_distinct(F.array(F.greatest(offset - stride, F.lit(0)), offset))
     votes = spread_many_to_many(hits, seeds, "gram").withColumn("offset", F.explode(offsets))
-    passages = votes.groupBy("key", "item", "offset", "bytes", "needs")
-    passages = passages.agg((F.min("gram") != F.max("gram")).alias("several")).where("several OR needs = 1")
+    seeded = (F.min("gram") != F.max("gram")) | (F.count("*") >= F.min("needs"))
+    passages = votes.groupBy("key", "item", "offset", "bytes").agg(seeded.alias("seeded")).where("seeded")
     return passages.select("key", "item", F.col("offset").cast("int"), (2 * stride).cast("int").alias("length"))
 
 

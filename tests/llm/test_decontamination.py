@@ -107,6 +107,26 @@ def test_a_short_excerpt_of_a_long_item_is_flagged_however_often_it_has_leaked(s
     assert_same_rows(flag_contaminated(docs, long_items).select("doc_id", "item_id"), expected)
 
 
+def test_a_copy_with_evenly_missing_or_added_words_is_flagged(spark, benchmark):
+    def with_every_third_missing(item: str, first: int) -> str:
+        return " ".join(word for place, word in enumerate(item.split()) if place % 3 != first)
+
+    def with_one_after_every_second(item: str, first: int) -> str:
+        return " ".join(f"{word} other" if place % 2 == first else word for place, word in enumerate(item.split()))
+
+    rows = [(item, with_every_third_missing(ITEMS[item], first)) for item in (1, 2) for first in range(3)]
+    rows += [(item, with_one_after_every_second(ITEMS[item], first)) for item in (0, 1, 2) for first in range(2)]
+    flagged = flag_contaminated(frame(spark, rows), benchmark)
+    assert_same_rows(flagged.select("doc_id", "item_id"), [(item, item) for item, _ in rows])
+
+
+def test_a_copy_with_a_single_distinct_seed_is_flagged(spark):
+    items = spark.createDataFrame([(1, ITEMS[2] + " 0" * 13), (2, "just three words")], "item_id long, text string")
+    docs = frame(spark, [(1, "0 " * 13), (2, "just three words"), (3, "0 " * 12), (4, "just three more words")])
+    expected = [(1, 1), (2, 2), (3, None), (4, None)]
+    assert_same_rows(flag_contaminated(docs, items).select("doc_id", "item_id"), expected)
+
+
 def test_a_copy_is_located_in_bytes(spark, benchmark):
     before = "é😀 " * 500
     (copy,) = find_copies(frame(spark, [(4, f"{before}{ITEMS[1]}, and again {ITEMS[1]}")] * 2), benchmark).collect()
