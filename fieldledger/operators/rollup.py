@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.operators.joins import join_null_safe, spread_join
+from fieldledger.operators.joins import distinct_join, join_null_safe, spread_join
 
 
 def flags_per_member(rows: DataFrame, member: Column, conditions: Mapping[str, Column]) -> DataFrame:
@@ -25,14 +25,17 @@ def distinct_rollup(links: DataFrame, keys: Sequence[str], member: str, flags: D
     by copying every row once per count. Here the links are made distinct once and the rest is plain
     counting. A key whose members are all null or unknown keeps its row, with zeros.
     """
-    return rollup_pairs(links.select(*keys, member).distinct(), keys, member, flags, like=links)
+    return _count_members(distinct_join(links.select(*keys, member), flags, member, "left"), keys, member, flags)
 
 
 def rollup_pairs(
     pairs: DataFrame, keys: Sequence[str], member: str, flags: DataFrame, like: DataFrame | None = None
 ) -> DataFrame:
     """``distinct_rollup`` for links that are known to be distinct; ``like`` is as in ``spread_join``."""
-    flagged = spread_join(pairs, flags, member, "left", like=like)
+    return _count_members(spread_join(pairs, flags, member, "left", like=like), keys, member, flags)
+
+
+def _count_members(flagged: DataFrame, keys: Sequence[str], member: str, flags: DataFrame) -> DataFrame:
     return flagged.groupBy(*keys).agg(*count_flags(name for name in flags.columns if name != member))
 
 
