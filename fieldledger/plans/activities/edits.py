@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.operators.history import state_periods
-from fieldledger.operators.joins import spread_join
+from fieldledger.operators.joins import sized_join, spread_join
 from fieldledger.operators.ordering import latest_per_key
 from fieldledger.programme import CLOSING_DATE
 from fieldledger.sinks.datasets import dated, write_dataset
@@ -26,7 +26,7 @@ def winning_edits(edits: DataFrame, stored: DataFrame | None) -> DataFrame:
         return newest
     held = stored.groupBy("id").agg(F.max(F.struct(*RECENCY)).alias("held"))
     is_newer = F.col("held").isNull() | (F.struct(*RECENCY) > F.col("held"))
-    return newest.join(held, "id", "left").where(is_newer).select(*edits.columns)
+    return sized_join(newest, held, "id", "left").where(is_newer).select(*edits.columns)
 
 
 def merge_edits(table: KeyedTable, edits: DataFrame, **notes) -> None:

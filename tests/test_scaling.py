@@ -2,13 +2,16 @@
 
 import re
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.jobs.comparison import export_day_diff
 from fieldledger.operators import joins, sizes
 from fieldledger.plans.reports.activities import member_counts
+from fieldledger.sinks import datasets
 from fieldledger.sources import open_source
 from tests.comparing import assert_same_rows, largest_share
 from tests.sessions import settings
@@ -67,3 +70,13 @@ def test_a_distinct_join_gives_the_rows_of_a_grouping_and_a_plain_join(spark, as
 def test_a_distinct_join_shares_out_a_hot_key(spark, as_if_large, hot_key):
     rows = spark.range(32_000).withColumn("key", F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(hot_key))
     assert largest_share(joins.distinct_join(rows, spark.range(32_000).toDF("key"), "key", "left")) < 0.25
+
+
+def written_by(job, *arguments) -> list[DataFrame]:
+    with mock.patch.object(datasets, "_stage_chunks", wraps=datasets._stage_chunks) as staging:
+        job(*arguments)
+    return [call.args[0] for call in staging.call_args_list]
+
+
+def test_compared_exports_broadcast_neither_people_nor_stored_versions(spark, large_tables, out):
+    assert list(map(broadcasts_ids, written_by(export_day_diff, spark, large_tables, out))) == [False, False]
