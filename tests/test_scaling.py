@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.jobs.comparison import export_day_diff
 from fieldledger.operators import joins, sizes
+from fieldledger.plans.groups.profiles import group_composition
 from fieldledger.plans.reports.activities import member_counts
 from fieldledger.sinks import datasets
 from fieldledger.sources import open_source
@@ -72,6 +73,10 @@ def test_a_distinct_join_shares_out_a_hot_key(spark, as_if_large, hot_key):
     assert largest_share(joins.distinct_join(rows, spark.range(32_000).toDF("key"), "key", "left")) < 0.25
 
 
+def test_group_counts_do_not_broadcast_the_people(spark, large_tables):
+    assert not broadcasts_ids(group_composition(spark, large_tables))
+
+
 def written_by(job, *arguments) -> list[DataFrame]:
     with mock.patch.object(datasets, "_stage_chunks", wraps=datasets._stage_chunks) as staging:
         job(*arguments)
