@@ -65,3 +65,29 @@ def with_subtotals(rows: DataFrame, label: str, levels: Mapping[str, Sequence[st
         for level, used in levels.items()
     ]
     return rows.select(F.inline(F.array(*cells)), *(name for name in rows.columns if name not in columns))
+
+
+def distinct_subtotals(rows: DataFrame, cells: str, label: str, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Sum the other columns of ``rows`` per subtotal, taking a row once however many of its ``cells`` lie there.
+
+    ``cells`` is a short array of structs. At each level a row is credited to the first of its cells in each
+    subtotal. That makes the figures additive, so only their sums are repeated per level, and not the rows.
+    """
+    columns = rows.schema[cells].dataType.elementType.names
+    sums = [F.sum(F.col(name).cast("bigint")).alias(name) for name in rows.columns if name != cells]
+    coarse = {
+        f"_level_{number}": F.arrays_zip(*(F.col(cells)[name] for name in used))
+        for number, used in enumerate(levels.values())
+        if used
+    }
+
+    def credit(number: int) -> Column:
+        name, place = f"_level_{number}", F.col("_place")
+        first = F.array_position(name, F.col(name)[place]) - 1 if name in coarse else 0
+        return F.when(place == first, 1 << number).otherwise(0)
+
+    placed = rows.withColumns(coarse).select("*", F.posexplode(cells).alias("_place", "_cell"))
+    credited = sum(map(credit, range(len(levels)))).alias("_credited")
+    shares = placed.groupBy(*(F.col("_cell")[name].alias(name) for name in columns), credited).agg(*sums)
+    counts_here = F.getbit("_credited", F.array_position(F.lit(list(levels)), F.col(label)).cast("int") - 1) == 1
+    return with_subtotals(shares, label, levels).where(counts_here).groupBy(label, *columns).agg(*sums)

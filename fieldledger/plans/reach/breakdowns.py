@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.text import identifier_digits
-from fieldledger.operators.joins import join_null_safe, spread_join
+from fieldledger.operators.joins import distinct_join, join_null_safe, spread_join
 from fieldledger.operators.ordering import top_per_group
-from fieldledger.operators.rollup import count_flags, with_subtotals
+from fieldledger.operators.rollup import count_flags, distinct_subtotals
 from fieldledger.plans.links import (
     activity_cells,
     activity_ids,
@@ -56,16 +56,17 @@ def _reach_with_subtotals(
     source: Source, label: str, columns: Sequence[str], levels: Mapping[str, Sequence[str]], counts: Sequence[str]
 ) -> DataFrame:
     """Count activities and people apart, so that attendance rows are never copied once per level."""
-    cells, keys = activity_cells(source, *columns), [label, *columns]
+    listed, cells = listed_pairs(source), F.collect_set(F.struct(*columns)).alias("cells")
+    visits = distinct_join(listed, activity_cells(source, *columns), "activity_id")
+    attended = distinct_join(visits, member_flags(source, counts), "member_id", like=listed)
 
-    def per_cell(rows: DataFrame):
-        return with_subtotals(rows, label, levels).distinct().groupBy(*keys)
+    def per_cell(rows: DataFrame, owner: str, *figures: Column) -> DataFrame:
+        return distinct_subtotals(rows.groupBy(owner).agg(cells, *figures).drop(owner), "cells", label, levels)
 
-    activities = per_cell(cells.join(attendee_counts(source), "activity_id")).agg(
-        F.count("*").alias("activities"), F.sum("attendees").alias("attendances")
-    )
-    people = per_cell(reached(source, cells, member_flags(source, counts), distinct_pairs(source)))
-    return join_null_safe(activities, people.agg(*count_flags(counts)), keys)
+    lists = attended.groupBy("activity_id", *columns).count()
+    activities = per_cell(lists, "activity_id", F.lit(1).alias("activities"), F.max("count").alias("attendances"))
+    people = per_cell(attended, "member_id", *((F.count_if(name) > 0).alias(name) for name in counts))
+    return join_null_safe(activities, people, [label, *columns])
 
 
 def reach_by_unique_person(spark: SparkSession, source: SourceLike) -> DataFrame:

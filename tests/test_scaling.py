@@ -1,7 +1,9 @@
 """Neither a broadcast nor the share of one task grows with the tables."""
 
+import random
 import re
 from datetime import datetime
+from itertools import combinations
 from unittest import mock
 
 import pytest
@@ -9,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.jobs.comparison import export_day_diff
-from fieldledger.operators import joins, sizes
+from fieldledger.operators import joins, rollup, sizes
 from fieldledger.plans.groups.profiles import group_composition
+from fieldledger.plans.reach.breakdowns import reach_by_project_agency_type
 from fieldledger.plans.reports.activities import member_counts
 from fieldledger.sinks import datasets
 from fieldledger.sources import open_source
@@ -85,3 +88,24 @@ def written_by(job, *arguments) -> list[DataFrame]:
 
 def test_compared_exports_broadcast_neither_people_nor_stored_versions(spark, large_tables, out):
     assert list(map(broadcasts_ids, written_by(export_day_diff, spark, large_tables, out))) == [False, False]
+
+
+def test_subtotals_take_each_row_once_like_a_cube_of_distinct_counts(spark):
+    chance, values = random.Random(1), [None, 1, 2]
+    visits = [(chance.randrange(40), *chance.choices(values, k=3)) for _ in range(200)]
+    rows = spark.createDataFrame(visits, "person int, a int, b int, c int")
+    levels = {"".join(used): used for size in range(4) for used in combinations("abc", size)}
+    is_odd = F.col("person") % 2 == 1
+    people = rows.groupBy("person").agg(F.collect_list(F.struct(*"abc")).alias("cells"))
+    people = people.select("cells", F.lit(1).alias("everyone"), is_odd.alias("odd"))
+
+    level = F.concat_ws("", *(F.when(F.grouping(name) == 0, name) for name in "abc")).alias("level")
+    counts = F.count_distinct("person").alias("everyone"), F.count_distinct(F.when(is_odd, rows.person)).alias("odd")
+    expected = rows.cube(*"abc").agg(level, *counts)
+    assert_same_rows(rollup.distinct_subtotals(people, "cells", "level", levels).select(expected.columns), expected)
+
+
+def test_reach_keeps_no_entry_per_person_and_subtotal(spark, large_tables):
+    groupings = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan(reach_by_project_agency_type(spark, large_tables)))
+    by_subtotal = [keys for keys in groupings if "grouped_by" in keys]
+    assert by_subtotal and not any(re.search(r"\b(member|activity)_id", keys) for keys in by_subtotal)
