@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.jobs.comparison import export_day_diff
 from fieldledger.operators import joins, rollup, sizes
+from fieldledger.plans.audits.keys import activities_without_reach
 from fieldledger.plans.groups.profiles import group_composition
 from fieldledger.plans.reach.breakdowns import reach_by_project_agency_type
 from fieldledger.plans.reports.activities import member_counts
@@ -109,3 +110,10 @@ def test_reach_keeps_no_entry_per_person_and_subtotal(spark, large_tables):
     groupings = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan(reach_by_project_agency_type(spark, large_tables)))
     by_subtotal = [keys for keys in groupings if "grouped_by" in keys]
     assert by_subtotal and not any(re.search(r"\b(member|activity)_id", keys) for keys in by_subtotal)
+
+
+def test_activities_without_reach_are_found_without_broadcasting_the_people(spark, large_tables):
+    unreached = activities_without_reach(spark, large_tables)
+    assert not broadcasts_ids(unreached)
+    assert not re.search(r"hashpartitioning\(activity_id#\w+, member_id", plan(unreached))
+    assert unreached.collect() == [(400, "zero_members", 1, 1)]
