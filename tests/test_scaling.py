@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.jobs.comparison import export_day_diff
+from fieldledger.jobs.exports import activity_report_export
 from fieldledger.operators import joins, rollup, sizes
 from fieldledger.plans.audits.keys import activities_without_reach
 from fieldledger.plans.groups.profiles import group_composition
@@ -91,6 +92,11 @@ def test_compared_exports_broadcast_neither_people_nor_stored_versions(spark, la
     assert list(map(broadcasts_ids, written_by(export_day_diff, spark, large_tables, out))) == [False, False]
 
 
+def test_a_repeated_export_does_not_broadcast_the_people(spark, large_tables, out):
+    for _ in range(2):
+        assert list(map(broadcasts_ids, written_by(activity_report_export, spark, large_tables, out))) == [False] * 3
+
+
 def test_subtotals_take_each_row_once_like_a_cube_of_distinct_counts(spark):
     chance, values = random.Random(1), [None, 1, 2]
     visits = [(chance.randrange(40), *chance.choices(values, k=3)) for _ in range(200)]
