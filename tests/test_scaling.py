@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.jobs.comparison import export_day_diff
+from fieldledger.jobs.daily import run_daily_export
 from fieldledger.jobs.exports import activity_report_export, activity_workbook_export
 from fieldledger.operators import joins, rollup, sizes
 from fieldledger.plans.audits.keys import activities_without_reach
@@ -101,6 +102,10 @@ def test_a_workbook_export_does_not_broadcast_the_people(spark, large_tables, ou
     assert list(map(broadcasts_ids, written_by(activity_workbook_export, spark, large_tables, out))) == [False]
 
 
+def test_the_daily_bundle_broadcasts_no_table_of_ids(spark, large_tables, out):
+    assert list(map(broadcasts_ids, written_by(run_daily_export, spark, large_tables, out))) == [False, False]
+
+
 def test_subtotals_take_each_row_once_like_a_cube_of_distinct_counts(spark):
     chance, values = random.Random(1), [None, 1, 2]
     visits = [(chance.randrange(40), *chance.choices(values, k=3)) for _ in range(200)]
