@@ -14,7 +14,7 @@ from fieldledger.jobs.comparison import export_day_diff
 from fieldledger.jobs.daily import run_daily_export
 from fieldledger.jobs.exports import activity_report_export, activity_workbook_export
 from fieldledger.operators import joins, rollup, sizes
-from fieldledger.plans.audits.keys import activities_without_reach
+from fieldledger.plans.audits.keys import activities_without_reach, orphan_links
 from fieldledger.plans.groups.profiles import group_composition
 from fieldledger.plans.reach.breakdowns import reach_by_project_agency_type
 from fieldledger.plans.reports.activities import member_counts
@@ -106,6 +106,10 @@ def test_the_daily_bundle_broadcasts_no_table_of_ids(spark, large_tables, out):
     assert list(map(broadcasts_ids, written_by(run_daily_export, spark, large_tables, out))) == [False, False]
 
 
+def test_the_search_for_orphans_does_not_broadcast_the_existing_ids(spark, large_tables, out):
+    assert list(map(broadcasts_ids, written_by(orphan_links, spark, large_tables, out))) == [False, False]
+
+
 def test_subtotals_take_each_row_once_like_a_cube_of_distinct_counts(spark):
     chance, values = random.Random(1), [None, 1, 2]
     visits = [(chance.randrange(40), *chance.choices(values, k=3)) for _ in range(200)]
