@@ -131,6 +131,13 @@ def test_reach_keeps_no_entry_per_person_and_subtotal(spark, large_tables):
     assert by_subtotal and not any(re.search(r"\b(member|activity)_id", keys) for keys in by_subtotal)
 
 
+def test_an_export_of_more_attendance_is_counted_in_more_tasks(spark, large_tables, out, monkeypatch):
+    monkeypatch.setattr(sizes, "PARTITION_INPUT", sizes.input_bytes(large_tables.table("project_members")) // 20)
+    plans = "".join(map(plan, written_by(activity_report_export, spark, large_tables, out)))
+    (tasks,) = re.findall(r"hashpartitioning\(member_id.*, (\d+)\), REPARTITION_BY_NUM", plans)
+    assert int(tasks) >= 20
+
+
 def test_activities_without_reach_are_found_without_broadcasting_the_people(spark, large_tables):
     unreached = activities_without_reach(spark, large_tables)
     assert not broadcasts_ids(unreached)
