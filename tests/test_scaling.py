@@ -17,7 +17,7 @@ from fieldledger.operators import joins, rollup, sizes
 from fieldledger.plans.audits.keys import activities_without_reach, orphan_links
 from fieldledger.plans.groups.profiles import group_composition
 from fieldledger.plans.reach.breakdowns import reach_by_project_agency_type
-from fieldledger.plans.reports.activities import member_counts
+from fieldledger.plans.reports.activities import activity_report, member_counts
 from fieldledger.sinks import datasets
 from fieldledger.sources import open_source
 from tests.comparing import assert_same_rows, largest_share
@@ -138,6 +138,10 @@ def test_an_export_of_more_attendance_is_counted_in_more_tasks(spark, large_tabl
     assert int(tasks) >= 20
 
 
+def test_no_task_of_the_activity_report_holds_all_the_people(spark, large_tables):
+    assert not broadcasts_ids(activity_report(spark, large_tables))
+
+
 def test_activities_without_reach_are_found_without_broadcasting_the_people(spark, large_tables):
     unreached = activities_without_reach(spark, large_tables)
     assert not broadcasts_ids(unreached)
