@@ -10,9 +10,10 @@ from fieldledger.functions.integers import to_integer
 from fieldledger.functions.text import names_where
 from fieldledger.functions.times import period_no
 from fieldledger.jobs.incremental import PAIR, ActivityCounts
-from fieldledger.operators.joins import find_hot_keys, join_null_safe, slice_count, spread_join
+from fieldledger.operators.joins import PROBE_FRACTION, find_hot_keys, join_null_safe, slice_count, spread_join
 from fieldledger.operators.packing import pack_rows, thin_out, unpack_rows
 from fieldledger.operators.rollup import add_to_stored, with_subtotals
+from fieldledger.operators.sizes import reads_little
 from fieldledger.plans.links import activity_cells, read_attendance
 from fieldledger.sinks.tables import KeyedLog, KeyedTable
 from fieldledger.sources import Source, SourceLike, open_source
@@ -165,12 +166,24 @@ def _state_slices(source: Source, checkpoint: str) -> Column:
 
     Every activity's row is copied to all its slices, so their usual number grows only slowly with the
     state partitions. Activities that are hot in the files at hand get as many as their share needs.
+    The usual slices provide for activities that turn hot later. So the others stay whole in the stretches
+    that those files already cover, which are taken to end where their newest hundredth begins.
     """
     spark, record = source.spark, f"{checkpoint}/slices.json"
     if not storage.exists(spark, f"{checkpoint}/metadata"):
         listed = read_attendance(arrived(source, "project_members"))
         hot = find_hot_keys(listed, F.col("activity_id"), with_null=False)
-        storage.write_record(spark, record, {"usual": 2 * state_partitions(spark).bit_length(), "hot": hot})
+        usual = 2 * state_partitions(spark).bit_length()
+        storage.write_record(spark, record, {"usual": usual, "hot": hot, "open_from": _first_open_stretch(listed)})
     slices = storage.read_record(spark, record) or _UNRECORDED_SLICES
     hot = {int(count): activities for count, activities in slices["hot"].items()}
-    return F.greatest(slice_count(F.col("activity_id"), hot), F.lit(slices["usual"]))
+    fewest = F.when(F.col("stretch") < F.lit(slices.get("open_from")), 1).otherwise(slices["usual"])
+    return F.greatest(slice_count(F.col("activity_id"), hot), fewest)
+
+
+def _first_open_stretch(listed: DataFrame) -> int | None:
+    """The stretch in which the newest hundredth of ``listed`` begins, or ``None`` if they are too few to tell."""
+    if reads_little(listed):
+        return None
+    stretch = period_no(F.col("listed_at"), _STRETCH)
+    return listed.sample(PROBE_FRACTION, seed=0).agg(F.percentile_approx(stretch, 0.99)).first()[0]

@@ -92,3 +92,23 @@ def test_one_activity_is_spread_over_many_join_tasks_also_after_a_resume(spark,
     with settings(spark, {"spark.sql.streaming.stateStore.providerClass": rocksdb}):
         packs = spark.read.load(f"{out}/pairs_checkpoint", "statestore", operatorId=1, joinSide="left")
         assert packs.where("value.member_id[0] >= 200").select("partition_id").distinct().count() > 4
+
+
+def test_past_activities_are_sliced_only_if_hot_and_still_meet_late_names(spark, tables, tmp_path, as_if_large):
+    out, past, lately = str(tmp_path / "prompt"), datetime(2021, 5, 6, 12), datetime(2024, 5, 6, 12)
+    times = {n: past if n < 100 else lately for n in range(200)}
+
+    def names(activity: int, members: range) -> list[dict]:
+        return [{"project_uid": str(activity), "member_uid": str(n), "created_at": times[activity]} for n in members]
+
+    listed = [name for activity in times for name in names(activity, range(1000 if activity == 7 else 10))]
+    inbox = tables(project_activity=[{"id": n, "created_at": times[n]} for n in times], project_members=listed)
+    stream_prompt_attendance(spark, inbox, out)
+    add_file(inbox, "project_members", [name for activity in (3, 7, 150) for name in names(activity, range(5, 1100))])
+    assert_matches_sql(stream_prompt_attendance(spark, inbox, out), sql_definition(stream_prompt_attendance), inbox)
+
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": rocksdb}):
+        kept = spark.read.load(f"{out}/pairs_checkpoint", "statestore", operatorId=1, joinSide="right")
+        sliced = {activity for (activity,) in kept.where("value.slice > 0").select("value.activity_id").collect()}
+    assert sliced == {7, *range(100, 200)}
