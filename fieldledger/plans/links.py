@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.integers import exact_integer, to_integer
 from fieldledger.functions.times import midnight
-from fieldledger.operators.joins import spread_join
+from fieldledger.operators.joins import sized_join, spread_join
 from fieldledger.plans.people import member_ids
 from fieldledger.programme import START_DATE_COLUMNS
 from fieldledger.sources import Source
@@ -86,7 +86,7 @@ def reached(
     visits = spread_join(listed if pairs is None else pairs, cells, "activity_id", like=listed)
     per_person = visits.groupBy("member_id").agg(F.collect_set(cell).alias("cells"))
     people = member_ids(source).distinct() if people is None else people
-    return per_person.join(people, "member_id").select(*people.columns, F.inline("cells"))
+    return sized_join(per_person, people, "member_id").select(*people.columns, F.inline("cells"))
 
 
 def group_ids(source: Source) -> DataFrame:

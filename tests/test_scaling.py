@@ -16,7 +16,7 @@ from fieldledger.jobs.exports import activity_report_export, activity_workbook_e
 from fieldledger.operators import joins, rollup, sizes
 from fieldledger.plans.audits.keys import activities_without_reach, orphan_links
 from fieldledger.plans.groups.profiles import group_composition
-from fieldledger.plans.reach.breakdowns import reach_by_project_agency_type
+from fieldledger.plans.reach.breakdowns import reach_by_geography, reach_by_project_agency_type, reach_by_unique_person
 from fieldledger.plans.reports.activities import activity_report, member_counts
 from fieldledger.sinks import datasets
 from fieldledger.sources import open_source
@@ -147,3 +147,8 @@ def test_activities_without_reach_are_found_without_broadcasting_the_people(spar
     assert not broadcasts_ids(unreached)
     assert not re.search(r"hashpartitioning\(activity_id#\w+, member_id", plan(unreached))
     assert unreached.collect() == [(400, "zero_members", 1, 1)]
+
+
+@pytest.mark.parametrize("report", [reach_by_geography, reach_by_unique_person])
+def test_reach_broadcasts_neither_people_nor_activities(spark, large_tables, report):
+    assert not broadcasts_ids(report(spark, large_tables))
