@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldledger.llm.documents import keyed_texts, unwrap, whole_text, with_findings, with_rare_findings, with_texts
+from fieldledger.llm.memory import small_batches
 from fieldledger.llm.words import Words, hash_lists, hash_ngrams, mix, owners, split_words, text_bytes, text_slices
 from fieldledger.operators.joins import spread_join, spread_many_to_many
 from fieldledger.operators.sieves import single_bit
@@ -77,7 +78,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
     than a seed matches nothing, and neither does an empty benchmark.
     """
     folding, texts = _folding_table(), keyed_texts(docs)
-    with Scratch() as scratch:
+    with small_batches(docs.sparkSession), Scratch() as scratch:
         items = scratch.copy(_distinct_items(benchmark, folding, matching.seed_words))
         seeds = scratch.copy(_seeds(items))
         scan = partial(_find_hits, folding, matching.seed_words, _sieve(seeds))

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from fieldledger.errors import SettingsError
 from fieldledger.llm.documents import keyed_texts, unwrap, with_findings, with_rare_findings, with_texts
+from fieldledger.llm.memory import small_batches
 from fieldledger.llm.shingles import BAND_BITS, Similarity
 from fieldledger.llm.words import hash_lists, text_slices
 from fieldledger.operators.graph import find_roots, follow_roots
@@ -70,7 +71,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     The membership gives each row's ``doc_id`` with its ``representative_id``, the smallest id of a row
     with the same set. Pairs have the smaller id first. Among many near copies they are quadratic in number.
     """
-    with Scratch() as scratch:
+    with small_batches(docs.sparkSession), Scratch() as scratch:
         join = _Join(docs, similarity, scratch)
         members = join.members.withColumns({"root": F.col("node"), "stray": F.lit(True), "strays": F.col("members")})
         links = scratch.copy(join.compare(_on_grid(members), spanning=False).distinct())
@@ -86,7 +87,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``key``: its ``rows``, its ``n_shingles``, and the ``first`` key of its class."""
-    with Scratch() as scratch:
+    with small_batches(docs.sparkSession), Scratch() as scratch:
         join = _Join(docs, similarity, scratch)
         keys = join.rows.groupBy("key", "n_shingles").agg(F.min("node").alias("root"), F.count("*").alias("rows"))
         for roots in _connect(join, scratch):

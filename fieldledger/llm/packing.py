@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fieldledger.errors import SettingsError
 from fieldledger.llm.bin_completion import complete_bins
 from fieldledger.llm.documents import unwrap, whole_text, wrap
+from fieldledger.llm.memory import return_free_memory, small_batches
 from fieldledger.llm.tokenizing import Encoder
 from fieldledger.llm.words import SLICE_BYTES, owners, text_slices
 from fieldledger.session import ship_with_tasks
@@ -26,6 +27,9 @@ from fieldledger.workspace import materialize
 
 ship_with_tasks(__name__)
 
+# A word is encoded once for each run of this much text that has it.
+_RUN_BYTES = 16 * SLICE_BYTES
+
 _ID = np.dtype("<u4")
 _PLACES = "piece_id long, sequence_id long, offset long"
 
@@ -58,7 +62,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 20_000, ste
     search ends when the packing is proved optimal or after ``steps_per_piece`` steps for each piece.
     """
     length = F.col("length").cast("long").alias("length")
-    stored = materialize(wrap(pieces, length).withColumn("piece_id", F.monotonically_increasing_id()))
+    with small_batches(pieces.sparkSession):
+        stored = materialize(wrap(pieces, length).withColumn("piece_id", F.monotonically_increasing_id()))
     is_short = F.col("length") < capacity
     fitting, short, total = stored.agg(
         F.count_if(F.col("length").between(1, capacity)), F.count_if(is_short), F.count("*")
@@ -88,22 +93,39 @@ def join_sequences(placed: DataFrame) -> DataFrame:
 
 def _cut(definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = None
-    # Large slices, because a word is encoded once for each slice that has it.
-    for batch in text_slices(batches, 16 * SLICE_BYTES):
+    for run in _runs(text_slices(batches)):
         encoder = encoder or Encoder(definition)
-        ids, bounds = encoder.encode(batch["text"])
-        ids, bounds = np.insert(ids, bounds[1:], end_id).astype(_ID, copy=False), bounds + np.arange(len(bounds))
-
-        sizes = np.diff(bounds)
-        first_pieces = np.cumulative_sum(-(-sizes // capacity), include_initial=True)
-        rows = owners(first_pieces)
-        piece = np.arange(len(rows)) - first_pieces[rows]
-        ends = (sizes[rows] - 1) % capacity + 1 + piece * capacity
-        starts = np.maximum(ends - capacity, 0)
-        buffers = [None, pa.py_buffer(_ID.itemsize * np.append(0, bounds[rows] + ends)), pa.py_buffer(ids)]
-        contents = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
-        columns = [batch["doc_id"].take(rows), piece.astype(np.int32), starts, ends - starts, contents]
-        yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+        for batch, (ids, bounds) in zip(run, encoder.encode_slices([batch["text"] for batch in run])):
+            yield _pieces(batch["doc_id"], ids, bounds, end_id, capacity)
+        run.clear()
+    del encoder
+    return_free_memory()
+
+
+def _runs(slices: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    run, size = [], 0
+    for batch in slices:
+        run.append(batch)
+        size += batch.nbytes
+        if size >= _RUN_BYTES:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int, capacity: int) -> pa.RecordBatch:
+    ids, bounds = np.insert(ids, bounds[1:], end_id).astype(_ID, copy=False), bounds + np.arange(len(bounds))
+    sizes = np.diff(bounds)
+    first_pieces = np.cumulative_sum(-(-sizes // capacity), include_initial=True)
+    rows = owners(first_pieces)
+    piece = np.arange(len(rows)) - first_pieces[rows]
+    ends = (sizes[rows] - 1) % capacity + 1 + piece * capacity
+    starts = np.maximum(ends - capacity, 0)
+    buffers = [None, pa.py_buffer(_ID.itemsize * np.append(0, bounds[rows] + ends)), pa.py_buffer(ids)]
+    contents = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
+    columns = [doc_ids.take(rows), piece.astype(np.int32), starts, ends - starts, contents]
+    return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
 
 def _place(pool: pa.Table, capacity: int, steps: int) -> pa.Table:

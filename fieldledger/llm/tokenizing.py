@@ -1,6 +1,7 @@
 """Token ids of many texts at once, with a tokenizer of the ``tokenizers`` library."""
 
 import json
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +31,24 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null ``texts`` in a row, and where those of each text begin and the last ones end."""
+        return next(self.encode_slices([texts]))
+
+    def encode_slices(self, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``encode`` each slice in turn. They share their distinct words, but only one has its ids in memory."""
         if self._token_bytes is None:
-            encoded = [self._ids(text.as_py()) for text in texts]
-            return np.concatenate(encoded), np.cumsum([0, *map(len, encoded)])
-
-        data, offsets = text_bytes(texts)
-        is_cut = _ends_word(data)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        by_word = self._encode_words(words.dictionary).take(words.indices)
-        return by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+            for texts in slices:
+                encoded = [self._ids(text.as_py()) for text in texts]
+                yield np.concatenate(encoded), np.cumsum([0, *map(len, encoded)])
+            return
+
+        words, first_words = zip(*map(_words, slices))
+        # Arrow drops empty chunks, so texts that are all empty leave none.
+        words = pa.concat_arrays(pa.chunked_array(words).dictionary_encode().chunks or [words[0].dictionary_encode()])
+        encoded, done = self._encode_words(words.dictionary), 0
+        for firsts in first_words:
+            by_word = encoded.take(words.indices.slice(done, firsts[-1]))
+            done += firsts[-1]
+            yield by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[firsts]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words are encoded as running text, which is broken wherever two neighbours would not be cut apart again."""
@@ -70,6 +77,16 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     return np.bincount(list(model["vocab"].values()), list(map(len, model["vocab"]))).astype(np.int64)
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of ``texts``, each with the white space before it, and where each text begins and the last ends."""
+    data, offsets = text_bytes(texts)
+    is_cut = _ends_word(data)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, offsets)
+
+
 def _ends_word(data: np.ndarray) -> np.ndarray:
     """For each offset up to the end, whether ASCII white space there follows anything but white space."""
     is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
