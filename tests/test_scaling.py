@@ -152,3 +152,8 @@ def test_activities_without_reach_are_found_without_broadcasting_the_people(spar
 @pytest.mark.parametrize("report", [reach_by_geography, reach_by_unique_person])
 def test_reach_broadcasts_neither_people_nor_activities(spark, large_tables, report):
     assert not broadcasts_ids(report(spark, large_tables))
+
+
+def test_the_daily_bundle_finishes_its_counts_before_the_stage_that_the_sort_repeats(spark, large_tables, out):
+    plans = "".join(map(plan, written_by(run_daily_export, spark, large_tables, out)))
+    assert re.search(r"Exchange .*\n.*HashAggregate\(keys=\[activity_id#\w+\], functions=\[count", plans)
