@@ -142,6 +142,21 @@ def test_no_task_of_the_activity_report_holds_all_the_people(spark, large_tables
     assert not broadcasts_ids(activity_report(spark, large_tables))
 
 
+def activity_tasks(*frames: DataFrame) -> list[int]:
+    """The sizes of the shuffles by ``id`` that Spark may not merge into fewer tasks."""
+    sized = re.findall(r"hashpartitioning\(id#.*, (\d+)\), REPARTITION_BY_NUM", "".join(map(plan, frames)))
+    return list(map(int, sized))
+
+
+@pytest.mark.parametrize("shares", [20, 60])
+def test_more_activities_are_made_distinct_in_more_tasks(spark, large_tables, monkeypatch, shares):
+    monkeypatch.setattr(sizes, "PARTITION_INPUT", sizes.input_bytes(large_tables.table("project_activity")) // shares)
+    report = activity_report(spark, large_tables)
+    (tasks,) = activity_tasks(report)
+    assert tasks >= shares
+    assert [(row.id, row.total_members) for row in report.collect()] == [(n, int(n < 400)) for n in range(400, 0, -1)]
+
+
 def test_activities_without_reach_are_found_without_broadcasting_the_people(spark, large_tables):
     unreached = activities_without_reach(spark, large_tables)
     assert not broadcasts_ids(unreached)
