@@ -5,12 +5,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.operators.joins import distinct_join, join_null_safe, spread_join
+from fieldledger.operators.joins import distinct_join, join_null_safe, spread_for_grouping, spread_join
 
 
 def flags_per_member(rows: DataFrame, member: Column, conditions: Mapping[str, Column]) -> DataFrame:
     """One row per member, with a flag for each condition that any of the member's rows meets."""
-    return rows.groupBy(member).agg(*(F.bool_or(holds).alias(name) for name, holds in conditions.items()))
+    marked = spread_for_grouping(rows.withColumns(dict(conditions)), member)
+    return marked.groupBy(member).agg(*(F.bool_or(name).alias(name) for name in conditions))
 
 
 def count_flags(names: Iterable[str]) -> list[Column]:

@@ -142,9 +142,10 @@ def test_no_task_of_the_activity_report_holds_all_the_people(spark, large_tables
     assert not broadcasts_ids(activity_report(spark, large_tables))
 
 
-def activity_tasks(*frames: DataFrame) -> list[int]:
-    """The sizes of the shuffles by ``id`` that Spark may not merge into fewer tasks."""
-    sized = re.findall(r"hashpartitioning\(id#.*, (\d+)\), REPARTITION_BY_NUM", "".join(map(plan, frames)))
+def fixed_tasks(keys: list[str], *frames: DataFrame) -> list[int]:
+    """The sizes of the shuffles by ``keys`` that Spark may not merge into fewer tasks."""
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    sized = re.findall(rf"hashpartitioning\({columns}(\d+)\), REPARTITION_BY_NUM", "".join(map(plan, frames)))
     return list(map(int, sized))
 
 
@@ -152,11 +153,27 @@ def activity_tasks(*frames: DataFrame) -> list[int]:
 def test_more_activities_are_made_distinct_in_more_tasks(spark, large_tables, monkeypatch, shares):
     monkeypatch.setattr(sizes, "PARTITION_INPUT", sizes.input_bytes(large_tables.table("project_activity")) // shares)
     report = activity_report(spark, large_tables)
-    (tasks,) = activity_tasks(report)
+    (tasks,) = fixed_tasks(["id", "_slice"], report)
     assert tasks >= shares
     assert [(row.id, row.total_members) for row in report.collect()] == [(n, int(n < 400)) for n in range(400, 0, -1)]
 
 
+@pytest.mark.parametrize("shares", [20, 60])
+def test_an_export_gathers_more_people_in_more_tasks(spark, large_tables, out, monkeypatch, shares):
+    monkeypatch.setattr(sizes, "PARTITION_INPUT", sizes.input_bytes(large_tables.table("beneficiary")) // shares)
+    (tasks,) = fixed_tasks(["id"], *written_by(activity_report_export, spark, large_tables, out))
+    assert tasks >= shares
+
+
+@pytest.mark.parametrize("flood", [0, 400])
+def test_the_rows_of_a_member_who_floods_the_table_are_merged_before_the_shuffle(spark, as_if_large, flood):
+    values = [(n, age) for n in (*range(99), None) for age in (10, n, None)] + [(7, 10)] * flood
+    rows = spark.createDataFrame(values, "id bigint, age int")
+    flags = rollup.flags_per_member(rows, F.col("id").alias("member"), {"adult": F.col("age") >= 18})
+    assert len(fixed_tasks(["id"], flags)) == (0 if flood else 1)
+    assert_same_rows(flags, [(None, False), *((n, n >= 18) for n in range(99))])
+
+
 def test_activities_without_reach_are_found_without_broadcasting_the_people(spark, large_tables):
     unreached = activities_without_reach(spark, large_tables)
     assert not broadcasts_ids(unreached)
