export_same_day_replace: count members and find rejects once

Symptom: Several activity exports in one run each counted the members and searched for unreadable rows again, though attendance and registrations had not changed.
Evidence: On 0.10 GB the three exports scanned the 5.1 million attendance rows seven times and ran the same distinct-and-count stage three times.
Fix: Exports can take a share from shared_copies(), which keeps one Parquet copy per plan until the block ends. Counts and rejected rows go through it, so a source with other attendance still gets its own. Each export still joins, sorts, writes and publishes everything, and the join keeps its number of tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1694 -> 1044 s, shuffle 6.41 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 2.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 7238 -> 3980 s, shuffle 38.90 -> 22.55 GB, spill 0.00 -> 0.00 GB, read 27.10 -> 13.27 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1495 -> 1130 s, shuffle 6.13 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.13 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -13,7 +13,7 @@ from fieldledger.functions.integers import to_integer
 from fieldledger.operators.ordering import with_position
 from fieldledger.plans.audits.code_list import malformed_labels_in_use
 from fieldledger.plans.audits.keys import unreadable_rows
-from fieldledger.plans.reports.activities import activity_report
+from fieldledger.plans.reports.activities import activity_report, reported_counts
 from fieldledger.plans.reports.by_name import BUILT_IN_REPORTS, named_report
 from fieldledger.plans.reports.listing import beneficiary_report
 from fieldledger.plans.reports.registers import attendance_register, shareable_beneficiaries
@@ -22,7 +22,7 @@ from fieldledger.running import side_by_side
 from fieldledger.sinks.datasets import Dataset, ExportOptions, dated, open_dataset, stored_dates, write_dataset
 from fieldledger.sinks.formats import CSV, XLSX
 from fieldledger.sources import Source, SourceLike, open_source
-from fieldledger.workspace import Scratch, fresh_folder
+from fieldledger.workspace import Scratch, Share, fresh_folder
 
 # The titles under which the two daily reports are exported.
 BENEFICIARY_TITLE = "Beneficiary"
@@ -39,25 +39,33 @@ def activity_report_export(
     day: date = CLOSING_DATE,
     options: ExportOptions = ExportOptions(),
     strict: bool = False,
+    share: Share | None = None,
 ) -> DataFrame:
     """Export the activity report, newest first across its chunks.
 
     Rows with an unreadable uid or age are copied to the datasets ``Rejected_<relation>``. If
     ``strict``, they fail the job before anything is written.
+
+    Exports that get one ``share`` from ``shared_copies`` count the members and look for those rows
+    only once, as far as their sources have the same attendance and registrations.
     """
     source, folder = open_source(spark, source), folder or fresh_folder(spark, "export")
-    export = partial(_export, activity_report(spark, source), ACTIVITY_TITLE, folder, day, options)
+    counts = share(reported_counts(source)) if share else None
+    export = partial(_export, activity_report(spark, source, counts), ACTIVITY_TITLE, folder, day, options)
     if strict:
         require_readable_integers(source)
         return export()
-    return side_by_side(spark, [export, partial(export_rejects, source, folder, day, options)])[0]
+    return side_by_side(spark, [export, partial(export_rejects, source, folder, day, options, share)])[0]
 
 
-def export_rejects(source: Source, folder: str, day: date, options: ExportOptions = ExportOptions()) -> list[Dataset]:
+def export_rejects(
+    source: Source, folder: str, day: date, options: ExportOptions = ExportOptions(), share: Share | None = None
+) -> list[Dataset]:
     """Copy the rows whose uid or age the activity report reads as null to the datasets ``Rejected_<relation>``."""
 
     def export(relation: str) -> Dataset:
-        return write_dataset(unreadable_rows(source, relation), folder, dated(f"Rejected_{relation}", day), options)
+        rows = unreadable_rows(source, relation)
+        return write_dataset(share(rows) if share else rows, folder, dated(f"Rejected_{relation}", day), options)
 
     return side_by_side(source.spark, [partial(export, relation) for relation in _PARSED_RELATIONS])
 

@@ -75,12 +75,15 @@ def distinct_join(
     *,
     copies: str | None = None,
     like: DataFrame | None = None,
+    other_origin: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left ``spread_join`` of the distinct ``rows``; the column ``copies`` says how often each came.
 
     Equal rows share their key and their slice, so one shuffle serves both steps. Its partitions follow
     the size of the input, since ids compress so well that Spark would give one task millions of them.
     No slice parts the copies of one row, so if those are hot they are merged in a shuffle of their own.
+
+    If ``other`` is a stored copy of ``other_origin``, the size of its input is taken from there.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot spread a {how} join of distinct rows")
@@ -93,10 +96,11 @@ def distinct_join(
     if reads_little(rows) or (hot and _recall_hot_keys(like, F.xxhash64(*like.columns))):
         return spread_join(merged(rows), other, on, how, like=like)
 
-    slices, partitions = slice_count(key, hot), max(partitions_for(rows), partitions_for(other))
+    origin = other if other_origin is None else other_origin
+    slices, partitions = slice_count(key, hot), max(partitions_for(rows), partitions_for(origin))
     # Slices come in powers of two. Unlike a remainder, a mask is never null, so the scan gets no filter for it.
     cut = rows.withColumn("_slice", F.hash(*rows.columns).bitwiseAND(slices - 1))
-    method = "shuffle_hash" if input_bytes(other) <= partitions * PARTITION_INPUT else "merge"
+    method = "shuffle_hash" if input_bytes(origin) <= partitions * PARTITION_INPUT else "merge"
     partners = _repeat(other, slices, "_slice").hint(method)
     return merged(cut.repartition(partitions, on, "_slice")).join(partners, [on, "_slice"], how).drop("_slice")
 

@@ -15,6 +15,8 @@ from fieldledger.session import default_settings
 # A copy is never computed again, so the shuffle files behind it can go as soon as it is written.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Share = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``; only a local session may go without."""
@@ -91,6 +93,26 @@ def short_lived_copy(rows: DataFrame) -> Iterator[DataFrame]:
         yield scratch.copy(rows)
 
 
+@contextmanager
+def shared_copies() -> Iterator[Share]:
+    """For the length of a ``with`` block, a function that gives all frames with the same plan one Parquet copy.
+
+    A plan names its tables and not their rows, so no table may be written to within the block.
+    """
+    copies: list[tuple[DataFrame, DataFrame]] = []
+
+    def share(rows: DataFrame) -> DataFrame:
+        for original, copy in copies:
+            if original.schema == rows.schema and original.sameSemantics(rows):
+                return copy
+        copy = scratch.copy(rows)
+        copies.append((rows, copy))
+        return copy
+
+    with Scratch() as scratch:
+        yield share
+
+
 def _write_copy(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("errorifexists").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -28,6 +28,7 @@ from fieldledger.jobs.comparison import compare_exports
 from fieldledger.jobs.daily import daily_export_bundle, daily_export_manifest, run_daily_export
 from fieldledger.jobs.recovery import ExportStopped, restart_drill, resumable_beneficiary_export
 from fieldledger.jobs.snapshots import open_snapshot, source_snapshot_extract
+from fieldledger.plans.audits.keys import unreadable_rows
 from fieldledger.plans.reports.activities import activity_report
 from fieldledger.plans.reports.listing import beneficiary_report
 from fieldledger.programme import CLOSING_DATE
@@ -37,8 +38,9 @@ from fieldledger.sinks.datasets import ExportOptions, dated, open_dataset, store
 from fieldledger.sinks.delivery import deliver
 from fieldledger.sinks.formats import CSV, FORMATS, PARQUET, SparkFormat
 from fieldledger.sinks.publishing import REPLACED, STAGING
-from fieldledger.sources import open_source
+from fieldledger.sources import FrameSource, open_source
 from fieldledger.sources.schemas import REPORT_RELATIONS, SCHEMAS
+from fieldledger.workspace import shared_copies
 from tests.comparing import assert_same_rows
 from tests.tables import CONTROL_TEXT, FREE_TEXT, read_rows
 
@@ -105,6 +107,27 @@ def test_an_empty_rerun_replaces_its_day_and_no_other(spark, small_tables, empty
     assert file_stamps(f"{out}/Project_activity_2025-01-14") == other_day
 
 
+@pytest.mark.parametrize(
+    ("relation", "kept"),
+    [
+        ("project_activity", "deleted_at IS NULL"),
+        ("project_members", "created_at IS NULL"),
+        ("project_members", "false"),
+        ("beneficiary", "id > 40"),
+    ],
+)
+def test_a_rerun_that_shares_results_stores_those_of_its_own_source(spark, awkward_tables, out, relation, kept):
+    source = open_source(spark, awkward_tables)
+    changed = FrameSource(spark, {relation: source.table(relation).where(kept)}, source)
+    with shared_copies() as share:
+        for state in (source, changed):
+            rerun = exports.activity_report_export(spark, state, out, share=share)
+    assert_same_rows(rerun, activity_report(spark, changed))
+    for parsed in ("project_members", "beneficiary"):
+        rejects = open_dataset(spark, out, dated(f"Rejected_{parsed}", DAY))
+        assert_same_rows(rejects.read(), unreadable_rows(changed, parsed))
+
+
 def test_a_rerun_leaves_no_folder_of_a_vanished_district(spark, tables, out):
     def export(*districts):
         activities = [{"id": 1, "district_id": district} for district in districts]

@@ -20,6 +20,7 @@ from fieldledger.plans.reach.breakdowns import reach_by_geography, reach_by_proj
 from fieldledger.plans.reports.activities import activity_report, member_counts
 from fieldledger.sinks import datasets
 from fieldledger.sources import open_source
+from fieldledger.workspace import short_lived_copy
 from tests.comparing import assert_same_rows, largest_share
 from tests.sessions import settings
 
@@ -158,6 +159,20 @@ def test_more_activities_are_made_distinct_in_more_tasks(spark, large_tables, mo
     assert [(row.id, row.total_members) for row in report.collect()] == [(n, int(n < 400)) for n in range(400, 0, -1)]
 
 
+@pytest.mark.parametrize("shares", [20, 600])
+def test_stored_counts_are_joined_in_as_many_tasks_as_fresh_ones(spark, large_tables, monkeypatch, shares):
+    counted = member_counts(spark, large_tables)
+    monkeypatch.setattr(sizes, "PARTITION_INPUT", sizes.input_bytes(counted) // shares)
+    with short_lived_copy(counted) as stored, short_lived_copy(counted.select("activity_id")) as ids:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            fresh = joins.distinct_join(ids, counted, "activity_id")
+            reused = joins.distinct_join(ids, stored, "activity_id", other_origin=counted)
+        (tasks,) = fixed_tasks(["activity_id", "_slice"], fresh)
+        assert fixed_tasks(["activity_id", "_slice"], reused) == [tasks]
+        assert re.search(r"\w+Join", plan(reused))[0] == re.search(r"\w+Join", plan(fresh))[0]
+        assert_same_rows(reused, fresh)
+
+
 @pytest.mark.parametrize("shares", [20, 60])
 def test_an_export_gathers_more_people_in_more_tasks(spark, large_tables, out, monkeypatch, shares):
     monkeypatch.setattr(sizes, "PARTITION_INPUT", sizes.input_bytes(large_tables.table("beneficiary")) // shares)

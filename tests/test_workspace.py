@@ -6,7 +6,7 @@ import pytest
 
 from fieldledger import storage
 from fieldledger.errors import SettingsError
-from fieldledger.workspace import Scratch, materialize, shared_folder, short_lived_copy
+from fieldledger.workspace import Scratch, materialize, shared_copies, shared_folder, short_lived_copy
 
 
 def session_on_a_cluster(setting: str | None) -> mock.Mock:
@@ -35,6 +35,15 @@ def test_a_short_lived_copy_is_gone_after_its_block(spark):
     assert storage.list_names(spark, folder) == []
 
 
+def test_only_frames_with_the_same_plan_share_a_copy_and_only_within_the_block(spark):
+    with shared_copies() as share:
+        copy = share(spark.range(9))
+        assert share(spark.range(9)) is copy
+        assert share(spark.range(8)).count() == 8
+        assert [share(spark.range(9).toDF(name)).columns for name in "ab"] == [["a"], ["b"]]
+    assert not storage.exists(spark, copy.inputFiles()[0])
+
+
 def test_scratch_space_frees_its_own_copies_and_no_others(spark):
     lasting = materialize(spark.range(9))
     with Scratch() as scratch:
