export_day_diff: do the work common to both days once

Symptom: The two dated reports were built apart, so each searched for hot keys and prepared the people again, and all their shuffle files lay on disk together.
Evidence: On 0.10 GB attendance was scanned four times, two of them only for hot keys. The people were scanned and shuffled once per day, and the edits were merged a second time just to sample their ids.
Fix: Both days take their hot keys from the source and are counted in one plan, in which Spark reuses the shuffles of the people. The small counts are kept in a short-lived copy, which frees their shuffle files before the exports are written. Each day still reads its own attendance and activities.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1275 -> 1205 s, shuffle 5.02 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.08 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 287 -> 287 MB; at 6 GB of input CPU 4662 -> 4268 s, shuffle 30.43 -> 28.66 GB, spill 0.00 -> 0.00 GB, read 19.81 -> 12.46 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 493 -> 493 MB; with hot keys, at 1 GB of input CPU 1311 -> 1073 s, shuffle 4.84 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.00 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -1,7 +1,9 @@
 """What changed between two dated exports of the activity report."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,13 @@ from pyspark.sql import functions as F
 from fieldledger.jobs.exports import ACTIVITY_TITLE
 from fieldledger.plans.activities.edits import edited_activities
 from fieldledger.plans.links import entered_by
-from fieldledger.plans.reports.activities import activity_report
+from fieldledger.plans.reports.activities import activity_report, reported_counts
 from fieldledger.programme import CLOSING_DATE, YEAR_END
 from fieldledger.running import side_by_side
 from fieldledger.sinks.datasets import ExportOptions, dated, write_dataset
-from fieldledger.sources import FrameSource, SourceLike, open_source
+from fieldledger.sources import FrameSource, Source, SourceLike, open_source
 from fieldledger.sources.schemas import ACTIVITY_COLUMNS
-from fieldledger.workspace import fresh_folder
+from fieldledger.workspace import fresh_folder, short_lived_copy
 
 
 def export_day_diff(
@@ -37,9 +39,11 @@ def export_day_diff(
         year_end: {"project_members": source.table("project_members").where(entered_by(year_end))},
         day: {"project_activity": edited_activities(source)},
     }
-    reports = {on: activity_report(spark, FrameSource(spark, frames, source)) for on, frames in states.items()}
-    writes = [partial(write_dataset, rows, folder, dated(ACTIVITY_TITLE, on), options) for on, rows in reports.items()]
-    before, after = side_by_side(spark, writes)
+    sources = {on: FrameSource(spark, frames, source) for on, frames in states.items()}
+    with _counts_by_day(sources, like=source) as counts:
+        reports = {on: activity_report(spark, state, counts[on], like=source) for on, state in sources.items()}
+        writes = [partial(write_dataset, reports[on], folder, dated(ACTIVITY_TITLE, on), options) for on in reports]
+        before, after = side_by_side(spark, writes)
     return compare_exports(before.read(), after.read())
 
 
@@ -73,3 +77,18 @@ def compare_exports(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(was != now, "members")
     )
     return activities.select("activity_id", kind.alias("change_kind"), was, now).dropna(subset="change_kind")
+
+
+@contextmanager
+def _counts_by_day(sources: Mapping[date, Source], like: Source) -> Iterator[dict[date, DataFrame]]:
+    """A copy of each day's ``reported_counts``, for the length of a ``with`` block.
+
+    Made in one plan and with the hot keys of ``like``, they share the scan and the shuffles of the people.
+    """
+    # With a bare ``id`` column, the union would finish a partition of every day in the same task.
+    counted = [
+        reported_counts(source, like).select(F.lit(on).alias("day"), F.struct("*").alias("counts"))
+        for on, source in sources.items()
+    ]
+    with short_lived_copy(reduce(DataFrame.union, counted)) as stored:
+        yield {on: stored.where(F.col("day") == on).select("counts.*") for on in sources}

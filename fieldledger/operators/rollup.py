@@ -19,14 +19,19 @@ def count_flags(names: Iterable[str]) -> list[Column]:
     return [F.count_if(name).alias(name) for name in names]
 
 
-def distinct_rollup(links: DataFrame, keys: Sequence[str], member: str, flags: DataFrame) -> DataFrame:
+def distinct_rollup(
+    links: DataFrame, keys: Sequence[str], member: str, flags: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Count, per key of ``links``, the distinct members that have each flag of ``flags``.
 
     The answer is that of one ``COUNT(DISTINCT CASE WHEN ...)`` per flag, which Spark would compute
     by copying every row once per count. Here the links are made distinct once and the rest is plain
-    counting. A key whose members are all null or unknown keeps its row, with zeros.
+    counting. A key whose members are all null or unknown keeps its row, with zeros. ``like`` is as in
+    ``spread_join``.
     """
-    return _count_members(distinct_join(links.select(*keys, member), flags, member, "left"), keys, member, flags)
+    like = None if like is None else like.select(*keys, member)
+    flagged = distinct_join(links.select(*keys, member), flags, member, "left", like=like)
+    return _count_members(flagged, keys, member, flags)
 
 
 def rollup_pairs(

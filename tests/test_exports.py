@@ -24,11 +24,13 @@ from fieldledger.errors import (
     UnreadableValues,
 )
 from fieldledger.jobs import exports
-from fieldledger.jobs.comparison import compare_exports
+from fieldledger.jobs.comparison import compare_exports, export_day_diff
 from fieldledger.jobs.daily import daily_export_bundle, daily_export_manifest, run_daily_export
 from fieldledger.jobs.recovery import ExportStopped, restart_drill, resumable_beneficiary_export
 from fieldledger.jobs.snapshots import open_snapshot, source_snapshot_extract
+from fieldledger.plans.activities.edits import edited_activities
 from fieldledger.plans.audits.keys import unreadable_rows
+from fieldledger.plans.links import entered_by
 from fieldledger.plans.reports.activities import activity_report
 from fieldledger.plans.reports.listing import beneficiary_report
 from fieldledger.programme import CLOSING_DATE
@@ -378,6 +380,18 @@ def test_a_snapshot_holds_the_source_and_serves_the_reports(spark, awkward_table
     assert_same_rows(source_snapshot_extract(spark, empty_tables, out, options=options), profile(empty_tables))
 
 
+@pytest.mark.parametrize("year_end", [date(2020, 12, 31), date(2024, 12, 31)])
+def test_each_compared_export_is_the_whole_report_of_its_day(spark, awkward_tables, as_if_large, out, year_end):
+    source = open_source(spark, awkward_tables)
+    export_day_diff(spark, source, out, year_end=year_end)
+    earlier = {"project_members": source.table("project_members").where(entered_by(year_end))}
+    for day, frames in {year_end: earlier, DAY: {"project_activity": edited_activities(source)}}.items():
+        stored = open_dataset(spark, out, dated(exports.ACTIVITY_TITLE, day)).read()
+        report = activity_report(spark, FrameSource(spark, frames, source))
+        assert stored.dtypes == report.dtypes
+        assert_same_rows(stored, report)
+
+
 def test_an_activity_that_vanishes_between_exports_is_reported(spark, small_tables):
     before = activity_report(spark, small_tables)
     gone = before.first()

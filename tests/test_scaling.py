@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger import workspace
 from fieldledger.jobs.comparison import export_day_diff
 from fieldledger.jobs.daily import run_daily_export
 from fieldledger.jobs.exports import activity_report_export, activity_workbook_export
@@ -94,6 +95,29 @@ def test_compared_exports_broadcast_neither_people_nor_stored_versions(spark, la
     assert list(map(broadcasts_ids, written_by(export_day_diff, spark, large_tables, out))) == [False, False]
 
 
+def reading(relation: str, frames: list[DataFrame]) -> list[DataFrame]:
+    return [rows for rows in frames if any(f"/{relation}.parquet/" in file for file in rows.inputFiles())]
+
+
+def test_compared_exports_search_attendance_for_hot_keys_once_and_the_edits_never(spark, large_tables, out):
+    with mock.patch.object(joins, "find_hot_keys", wraps=joins.find_hot_keys) as probing:
+        export_day_diff(spark, large_tables, out)
+    probed = [call.args[0] for call in probing.call_args_list]
+    assert len(reading("project_members", probed)) == 1
+    assert not reading("project_activity_edits", probed)
+
+
+def test_compared_exports_share_a_scan_of_the_people_but_no_counting_task(spark, large_tables, uncoalesced, out):
+    with mock.patch.object(workspace, "_write_copy", wraps=workspace._write_copy) as copying:
+        exported = written_by(export_day_diff, spark, large_tables, out)
+    (counts,) = reading("beneficiary", exported + [call.args[0] for call in copying.call_args_list])
+    assert not broadcasts_ids(counts)
+    assert len(counts.collect()) == 800
+    as_run = plan(counts).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet .*gender_label", as_run)) == 1
+    assert counts.groupBy(F.spark_partition_id()).agg(F.count_distinct("day").alias("days")).where("days > 1").isEmpty()
+
+
 def test_a_repeated_export_does_not_broadcast_the_people(spark, large_tables, out):
     for _ in range(2):
         assert list(map(broadcasts_ids, written_by(activity_report_export, spark, large_tables, out))) == [False] * 3
