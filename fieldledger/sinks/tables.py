stream_attendance_ingest: write a large batch only once

Symptom: Each large batch of the clean table was written, read back, shuffled and written again to file it in buckets.
Evidence: On 0.06 GB that round trip took two of six stages, 4,617,779 rows read and half of the shuffle, although the aggregate had already partitioned the pairs by the table's keys.
Fix: An upsert can keep the partitions of a shuffle by its keys as buckets, and the stream does so: each task writes one, without sorting. Lookups by key understand both layouts, so existing tables and checkpoints go on. Small batches are stored as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1033 -> 904 s, shuffle 2.26 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.31 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5080 -> 4456 s, shuffle 14.06 -> 6.66 GB, spill 0.00 -> 0.00 GB, read 21.20 -> 13.86 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 851 -> 850 s, shuffle 1.86 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.11 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,8 +4,9 @@ Plain Spark has no ``MERGE`` for Parquet. Where a table format that has one is a
 the only thing to swap.
 """
 
+import math
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +17,25 @@ from fieldledger import storage
 from fieldledger.errors import UnfinishedOutput
 from fieldledger.operators.joins import spread_join
 from fieldledger.operators.ordering import latest_per_key
-from fieldledger.operators.sizes import fits_broadcast
+from fieldledger.operators.sizes import fits_broadcast, input_bytes
+from fieldledger.session import default_settings
 
 MAX_LAYERS = 16
 
 # A larger layer is filed in buckets of about this size by a hash of its keys, up to a limit on their number.
 BUCKET_BYTES, MAX_BUCKETS = 32 * 1024**2, 2**16
 
+# Partitions below this size are worth merging, so they are not kept as buckets.
+MIN_PARTITION_BYTES = 1024**2
+
 _BUCKET = "key_bucket"
 
+# How the name of a layer begins if its buckets are the partitions of a shuffle by the keys.
+_SHUFFLED = "shuffled_"
+
+# Spark would otherwise sort a task's rows by their bucket, even if they all have the same.
+_NO_SORT = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 class KeyedTable:
     """A base of rows, and on top of it one layer per upsert that holds only the changed keys.
@@ -77,9 +88,8 @@ class KeyedTable:
             return None
         key = self._key_hash(self._schema)
         wanted = update.select(key.alias("_wanted"))
-        finest = max(map(_bucket_count, self._commit["layers"]))
-        buckets = wanted.select(F.pmod("_wanted", F.lit(finest))).distinct().collect() if finest > 1 else []
-        layers = [self._scan(layer, [bucket for (bucket,) in buckets]) for layer in self._commit["layers"]]
+        buckets = {hashing: self._buckets_of(update, hashing) for hashing in set(map(_hashing, self._commit["layers"]))}
+        layers = [self._scan(layer, buckets[_hashing(layer)]) for layer in self._commit["layers"]]
         if fits_broadcast(wanted):
             layers = [rows.join(wanted.distinct(), key == F.col("_wanted"), "semi") for rows in layers]
         return self._combine(layers)
@@ -88,10 +98,13 @@ class KeyedTable:
         """Make ``rows`` the whole table; they may hold a key several times."""
         self._record([self._write(rows)], rows.schema, notes)
 
-    def upsert(self, rows: DataFrame, **notes) -> DataFrame:
-        """Let each of ``rows``, one per key, take the place of all stored rows with its key. Returns them as stored."""
+    def upsert(self, rows: DataFrame, *, key_partitions: int = 1, **notes) -> DataFrame:
+        """Let each of ``rows``, one per key, take the place of all stored rows with its key. Returns them as stored.
+
+        If a shuffle by the keys has left many rows in ``key_partitions`` parts, those become their buckets.
+        """
         schema = self._schema if self.version else rows.schema
-        layers = [*self._commit["layers"], self._write(rows.select(*schema.names))]
+        layers = [*self._commit["layers"], self._write(rows.select(*schema.names), key_partitions)]
         self._record(self._fold(layers) if len(layers) > self.max_layers else layers, schema, notes)
         return self._scan(layers[-1])
 
@@ -110,19 +123,27 @@ class KeyedTable:
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
-    def _key_hash(self, schema: StructType) -> Column:
-        return F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in self.keys))
+    def _key_hash(self, schema: StructType, hashing: Callable[..., Column] = F.xxhash64) -> Column:
+        return hashing(*(F.col(name).cast(schema[name].dataType) for name in self.keys))
+
+    def _buckets_of(self, update: DataFrame, hashing: Callable[..., Column]) -> list[int]:
+        """The buckets of the keys of ``update``, cut so finely that they nest in every layer with that ``hashing``."""
+        finest = math.lcm(*(_bucket_count(layer) for layer in self._commit["layers"] if _hashing(layer) is hashing))
+        buckets = update.select(F.pmod(self._key_hash(self._schema, hashing), F.lit(finest))).distinct()
+        return [bucket for (bucket,) in buckets.collect()] if finest > 1 else []
 
     def _scan(self, layer: str, buckets: Collection[int] | None = None) -> DataFrame:
-        """A layer's rows, or those in ``buckets``. Counts of buckets are powers of two, so they nest."""
+        """A layer's rows, or those in ``buckets``, whose count may be any multiple of the layer's own."""
         reader, folder, count = self.spark.read.schema(self._schema), self._folder(layer), _bucket_count(layer)
         if buckets is None or count == 1:
             return reader.parquet(folder, recursiveFileLookup=True)
         names = {f"{_BUCKET}={bucket % count}" for bucket in buckets} & set(storage.list_names(self.spark, folder))
         return reader.parquet(*(f"{folder}/{name}" for name in sorted(names)))
 
-    def _write(self, rows: DataFrame) -> str:
-        """Store a layer. Its size is known only then, so a large one is written a second time, in buckets."""
+    def _write(self, rows: DataFrame, key_partitions: int = 1) -> str:
+        """Store a layer. Unless its partitions can be kept, one that proves large is written again, in buckets."""
+        if key_partitions > 1 and input_bytes(rows) >= max(BUCKET_BYTES, key_partitions * MIN_PARTITION_BYTES):
+            return self._write_partitions(rows, key_partitions)
         plain = uuid.uuid4().hex
         rows.write.parquet(self._folder(plain))
         count = min(2 ** (storage.size_of(self.spark, self._folder(plain)) // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
@@ -135,6 +156,14 @@ class KeyedTable:
         files.delete(location, True)
         return f"{plain}-{count}"
 
+    def _write_partitions(self, rows: DataFrame, count: int) -> str:
+        """File ``rows`` by the hash that shuffled them, so that each task writes one bucket."""
+        layer = f"{_SHUFFLED}{uuid.uuid4().hex}-{count}"
+        filed = rows.withColumn(_BUCKET, F.pmod(self._key_hash(rows.schema, _hashing(layer)), F.lit(count)))
+        with default_settings(rows.sparkSession, _NO_SORT):
+            filed.write.partitionBy(_BUCKET).parquet(self._folder(layer))
+        return layer
+
     def _record(self, layers: list[str], schema: StructType, notes: dict) -> None:
         version = self._newest + 1
         commit = {"version": version, "layers": layers, "notes": self.notes | notes, "schema": schema.jsonValue()}
@@ -168,6 +197,11 @@ class KeyedLog(KeyedTable):
         return reduce(DataFrame.union, layers)
 
 
+def _hashing(layer: str) -> Callable[..., Column]:
+    """The hash by which a layer is filed; ``F.hash`` is the one that Spark's shuffles use."""
+    return F.hash if layer.startswith(_SHUFFLED) else F.xxhash64
+
+
 def _bucket_count(layer: str) -> int:
     """The name of a layer in buckets ends in their number."""
     return int(layer.partition("-")[2] or 1)

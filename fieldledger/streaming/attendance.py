@@ -65,8 +65,12 @@ def stream_attendance_ingest(
     )
 
     clean = KeyedTable(spark, f"{folder}/clean", PAIR)
+
+    def store_pairs(pairs: DataFrame, **notes) -> None:
+        clean.upsert(pairs, key_partitions=pairs.rdd.getNumPartitions(), **notes)
+
     wait_for(
-        start_updating(clean, listings, clean.upsert, pace),
+        start_updating(clean, listings, store_pairs, pace),
         start_appending(f"{folder}/quarantine", rejected, pace),
     )
     return clean.read()

@@ -74,6 +74,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def small_buckets(monkeypatch):
+    """Let a few kilobytes count as a large layer of a table."""
+    monkeypatch.setattr("fieldledger.sinks.tables.BUCKET_BYTES", 1500)
+    monkeypatch.setattr("fieldledger.sinks.tables.MIN_PARTITION_BYTES", 100)
+
+
 @pytest.fixture
 def uncoalesced(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

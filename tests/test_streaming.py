@@ -3,8 +3,10 @@
 import os
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fieldledger.definitions import sql_definition
 from fieldledger.streaming.activities import stream_activity_upsert
@@ -77,6 +79,29 @@ def test_unusable_rows_are_quarantined_once_with_the_reason(spark, tables, out):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_large_batch_is_written_once_also_after_a_replay_with_other_settings(spark, tables, out, small_buckets):
+    listed = awkward_relations(seed=2)["project_members"]
+    inbox = tables(project_members=listed[::2])
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writing:
+        with settings(spark, {"spark.sql.shuffle.partitions": "6"}):
+            stream_attendance_ingest(spark, inbox, out)
+        lose_last_acknowledgement(out)
+        add_file(inbox, "project_members", listed[1::2])
+        clean = stream_attendance_ingest(spark, inbox, out)
+    assert writing.call_count == 2
+    buckets = Path(out, "clean", "layers").glob("*/key_bucket=*")
+    assert [len(list(bucket.glob("*.parquet"))) for bucket in buckets] == [1] * 12
+    assert_matches_sql(clean, sql_definition(stream_attendance_ingest), inbox)
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    assert sum(row.times_listed for row in clean.collect()) + quarantined == len(listed)
+
+
+def test_a_large_batch_without_a_usable_row_leaves_an_empty_table(spark, tables, out, small_buckets):
+    inbox = tables(project_members=[{"project_uid": str(n)} for n in range(1000)])
+    assert_matches_sql(stream_attendance_ingest(spark, inbox, out), sql_definition(stream_attendance_ingest), inbox)
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1000
+
+
 def test_one_activity_is_spread_over_many_join_tasks_also_after_a_resume(spark, tables, tmp_path):
     out = str(tmp_path / "prompt")
     noon, small_packs = datetime(2024, 5, 6, 12), {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}

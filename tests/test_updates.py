@@ -57,6 +57,27 @@ def test_folding_small_upserts_leaves_a_large_base_alone(spark, rows, out):
     assert_same_rows(table.read_for(small_update), [(1, "e"), (-97, "a")])
 
 
+@pytest.mark.parametrize(("shuffled_by", "partitions"), [("key", 6), ("value", 6), ("key", 200)])
+def test_keys_are_found_in_few_buckets_however_their_layers_are_filed(
+    spark, rows, out, small_buckets, shuffled_by, partitions
+):
+    def layer(value: str, keys: range):
+        return materialize(rows(*((key, value) for key in (None, *keys))).coalesce(1))
+
+    table = KeyedTable(spark, out, ["key"], max_layers=3)
+    table.replace(layer("a", range(3000)).union(rows((1, "a"))))
+    table.upsert(layer("b", range(2000)).repartition(10, "key"), key_partitions=10)
+    newest = table.upsert(layer("c", range(1000)).repartition(partitions, shuffled_by), key_partitions=partitions)
+    assert len(newest.inputFiles()) < 200
+
+    table, update = KeyedTable(spark, out, ["key"], max_layers=3), materialize(rows((1, None)))
+    assert len(table.read_for(update).inputFiles()) < len(table.read().inputFiles()) / 3
+    expected = [(None, "c"), (1, "c"), (1500, "b"), (2500, "a")]
+    assert_same_rows(table.read_for(materialize(rows(*expected))), expected)
+    table.upsert(rows((-1, "folded")))
+    assert_same_rows(table.read_for(materialize(rows(*expected))), expected)
+
+
 def test_a_stopped_write_leaves_the_old_table(spark, rows, out):
     KeyedTable(spark, out, ["key"]).replace(rows((1, "old")))
     with stopped_before_commit():
